@@ -120,7 +120,7 @@ class Preprocessor:
         ]
         kind = F.when(F.col("feature").isin(list(feature_set.coded)), "code").otherwise("target")
         state = small_table(spark, constants, STATE_SCHEMA).coalesce(1)
-        version = max(files.complete_versions(spark, folder), default=0) + 1
+        version = (files.latest_version(spark, folder) or 0) + 1
         write_table(state.unionByName(self.categories.table.withColumn("kind", kind)), folder, f"version={version}")
 
     @classmethod
@@ -140,12 +140,17 @@ class Preprocessor:
         return cls(feature_set, global_mean, CategoryMap.measure(state.where(per_category)), limits)
 
 
+def training_features(feature_set: FeatureSet, train: DataFrame) -> DataFrame:
+    """The training features alone, for experiments that will not transform other persons."""
+    return Preprocessor.fit(feature_set, train)[1]
+
+
 def read_state(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the latest state that was saved to its end."""
-    versions = files.complete_versions(spark, folder)
-    if not versions:
+    version = files.latest_version(spark, folder)
+    if version is None:
         raise FileNotFoundError(f"{folder} holds no completely saved state")
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/version={versions[-1]}")
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/version={version}")
 
 
 def _with_household(feature_set: FeatureSet, persons: DataFrame) -> DataFrame:

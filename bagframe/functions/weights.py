@@ -12,6 +12,9 @@ from bagframe.functions.classes import by_class
 PERSON_CLASS_WEIGHTS = (1.5, 0.7, 0.8)
 HOUSEHOLD_CLASS_WEIGHTS = (1.6, 0.7, 0.7)
 
+# The class weights that are tried: the usual ones, two that stress the lower class more, and one that stresses it less.
+CANDIDATE_CLASS_WEIGHTS = (PERSON_CLASS_WEIGHTS, (1.8, 0.6, 0.7), (2.0, 0.5, 0.6), (1.3, 0.8, 0.9))
+
 # Traits that are rare in the lower class, and the factor by which each raises such a person's weight.
 SIGNAL_FACTORS = {
     "capital_gain > 0": 2.0,
@@ -49,14 +52,14 @@ def weightings(class_weights: Sequence[float] = PERSON_CLASS_WEIGHTS) -> dict[st
     }
 
 
-def clipped_probabilities() -> Column:
-    """The three class probabilities as an array, kept away from 0 and 1."""
-    low, high = F.lit(PROBABILITY_MARGIN), F.lit(1 - PROBABILITY_MARGIN)
-    return F.array(*(F.least(F.greatest(name, low), high) for name in PROBABILITIES))
+def clipped(probability: Column | str) -> Column:
+    """A probability kept away from 0 and 1."""
+    return F.least(F.greatest(probability, F.lit(PROBABILITY_MARGIN)), F.lit(1 - PROBABILITY_MARGIN))
 
 
 def true_class_probability(code: str) -> Column:
-    return F.get(clipped_probabilities(), code)
+    """The clipped probability of the class that the column ``code`` names."""
+    return clipped(F.get(F.array(*PROBABILITIES), code))
 
 
 def focal_weight(p_true: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bagframe.domain import N_FOLDS
 from bagframe.operators.counts import value_counts
-from bagframe.operators.joins import lookup, row_bytes
+from bagframe.operators.joins import LookupTable, row_bytes
 from bagframe.operators.ordering import report_rank, with_running_totals
 from bagframe.sources.workspace import checkpoint
 
@@ -43,8 +43,8 @@ class CategoryMap:
         for column, target in targets.items():
             values = self.table.where(f"feature = '{column}'").selectExpr("category", f"value as {target}")
             keyed = rows.selectExpr("*", f"string({column}) as category")
-            size = self.sizes.get(column, 0)
-            rows = lookup(keyed, values, ["category"], row_key=row_key, table_bytes=size).drop("category")
+            rows = LookupTable(values, ["category"], self.sizes.get(column, 0)).join(keyed, row_key=row_key)
+            rows = rows.drop("category")
         return rows
 
 

@@ -1,6 +1,7 @@
 """Joining many rows to a table with one row per key, whatever its size and however skewed the keys."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,27 +30,37 @@ def row_bytes(frame: DataFrame) -> Column:
     return F.expr(" + ".join(terms))
 
 
+@dataclass(frozen=True)
+class LookupTable:
+    """A stored table with one or a few rows per key, and an upper bound on its size."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    n_bytes: int
+
+    @classmethod
+    def measure(cls, table: DataFrame, keys: Sequence[str]) -> "LookupTable":
+        """Compute the table once and add up its rows."""
+        stored = checkpoint(table)
+        return cls(stored, keys, stored.agg(F.sum(row_bytes(stored))).first()[0] or 0)
+
+    def join(self, rows: DataFrame, *, row_key: str = "row_id", how: str = "left") -> DataFrame:
+        """Join ``rows`` to the table: by broadcast if it is small enough, else by a shuffle that salts hot keys.
+
+        ``row_key`` is a column that tells the rows of one key apart. ``how`` is ``left``, ``inner``,
+        ``left_semi`` or ``left_anti``.
+        """
+        if self.n_bytes <= BROADCAST_BYTES.get(rows.sparkSession):
+            return rows.join(F.broadcast(self.table), list(self.keys), how)
+        hot = HotKeys(rows, self.keys)
+        return hot.scatter(rows, row_key).join(hot.replicate(self.table), [*self.keys, SALT], how).drop(SALT)
+
+
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    *,
-    row_key: str = "row_id",
-    how: str = "left",
-    table_bytes: int | None = None,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, row_key: str = "row_id", how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to ``table``: by broadcast if it measures small enough, else by a salted shuffle.
-
-    ``row_key`` is a column that tells the rows of one key apart. ``how`` is ``left``, ``inner``, ``left_semi``
-    or ``left_anti``. The table is computed once and measured, unless ``table_bytes`` is already known.
-    """
-    if table_bytes is None:
-        table = checkpoint(table)
-        table_bytes = table.agg(F.sum(row_bytes(table))).first()[0] or 0
-    if table_bytes <= BROADCAST_BYTES.get(rows.sparkSession):
-        return rows.join(F.broadcast(table), list(keys), how)
-    hot = HotKeys(rows, keys)
-    return hot.scatter(rows, row_key).join(hot.replicate(table), [*keys, SALT], how).drop(SALT)
+    """Measure the table and join the rows to it, as ``LookupTable`` describes."""
+    return LookupTable.measure(table, keys).join(rows, row_key=row_key, how=how)
 
 
 class HotKeys:

@@ -30,3 +30,6 @@ CELL_POINTS = Setting("spark.bagframe.cellPoints", 1_500)
 
 # Independent Spark jobs, such as the fits of a sweep, that are submitted at the same time.
 CONCURRENT_JOBS = Setting("spark.bagframe.concurrentJobs", 10)
+
+# A stream takes in at most this many new files in one batch.
+FILES_PER_BATCH = Setting("spark.bagframe.filesPerBatch", 1_000)

@@ -1,6 +1,7 @@
 """The few questions about paths that the DataFrame API cannot ask, on any file system Spark can reach."""
 
 import hashlib
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -28,20 +29,22 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{COMPLETION_MARKER}")
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Declare a folder finished that took several writes; Spark marks single writes itself."""
-    file_system, location = _locate(spark, f"{folder}/{COMPLETION_MARKER}")
-    file_system.create(location).close()
+def fill_once(spark: SparkSession, folder: str, fill: Callable[[], object]) -> None:
+    """Run a stage that writes into the folder, unless an earlier run has already seen it through."""
+    if not is_complete(spark, folder):
+        fill()
+        file_system, location = _locate(spark, f"{folder}/{COMPLETION_MARKER}")
+        file_system.create(location).close()
 
 
-def complete_versions(spark: SparkSession, folder: str) -> list[int]:
-    """The numbers of the finished ``version=<number>`` subfolders, ascending."""
+def latest_version(spark: SparkSession, folder: str) -> int | None:
+    """The highest number among the complete ``version=<number>`` subfolders, if there is one."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
-        return []
+        return None
     names = [status.getPath().getName() for status in file_system.listStatus(location)]
-    versions = [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
-    return sorted(version for version in versions if is_complete(spark, f"{folder}/version={version}"))
+    versions = sorted((int(name.removeprefix("version=")) for name in names if name.startswith("version=")), reverse=True)
+    return next((version for version in versions if is_complete(spark, f"{folder}/version={version}")), None)
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:

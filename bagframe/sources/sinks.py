@@ -1,7 +1,11 @@
 """Job outputs. Each is a named subfolder of the output folder, which a rerun replaces as a whole."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from bagframe.concurrency import concurrently
+
 # Headed CSV in which a quote is escaped by doubling it and white space is data.
 CSV_DIALECT = {
     "header": "true",
@@ -18,6 +22,12 @@ def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_tables(folder: str, **tables: DataFrame) -> None:
+    """Write several tables side by side, each under its keyword."""
+    spark = next(iter(tables.values())).sparkSession
+    concurrently(spark, [partial(write_table, frame, folder, name) for name, frame in tables.items()])
+
+
 def write_csv(frame: DataFrame, folder: str, name: str) -> None:
     """Write headed CSV, one file per partition."""
     frame.write.mode("overwrite").options(**CSV_DIALECT).csv(f"{folder}/{name}")

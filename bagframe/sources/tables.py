@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
+from bagframe.settings import FILES_PER_BATCH
 from bagframe.sources import files
 from bagframe.sources.schemas import TABLES
 from bagframe.sources.sinks import CSV_DIALECT
@@ -51,6 +52,14 @@ def _read_csv(spark: SparkSession, path: str, declared: StructType, delivered_on
     return stage(records.select([name for name in declared.names if name in records.columns]))
 
 
+def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read ``<folder>/<table>.parquet`` as a stream of files, with its declared schema."""
+    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", FILES_PER_BATCH.get(spark))
+    path = f"{folder}/{table}.parquet"
+    # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
+    return reader.parquet(path if files.is_folder(spark, path) else f"{folder}/{{{table}.parquet}}")
+
+
 def read_train(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled persons."""
     return read_table(spark, folder, "survey_train")
