@@ -9,7 +9,7 @@ from bagframe.operators import resampling
 from bagframe.operators.counts import class_sizes
 from bagframe.operators.folds import household_sizes
 from bagframe.operators.joins import lookup
-from bagframe.sources.sinks import write_table
+from bagframe.sources.sinks import write_table, write_tables
 from bagframe.sources.tables import read_train
 from bagframe.sources.workspace import checkpoint, output_folder
 
@@ -58,8 +58,7 @@ def smote_bags(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def adasyn_bags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write synthetic minority households, most where other classes are nearest, and return each origin's quota."""
+    quotas, synthetic = resampling.adasyn(household_vectors(read_train(spark, data_dir)))
     output_dir = output_folder(spark, output_dir, "adasyn")
-    households = household_vectors(read_train(spark, data_dir))
-    quotas = write_table(resampling.adasyn_quotas(households), output_dir, "quotas")
-    write_table(resampling.adasyn(households, quotas).withColumnRenamed("vector", "features"), output_dir, "synthetic")
+    write_tables(output_dir, quotas=quotas, synthetic=synthetic.withColumnRenamed("vector", "features"))
     return quotas

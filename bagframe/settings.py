@@ -25,8 +25,8 @@ HOT_KEY_ROWS = Setting("spark.bagframe.hotKeyRows", 10_000)
 # Running totals use plain windows on a table of at most this many rows, and ranges of rows beyond it.
 WINDOW_ROWS = Setting("spark.bagframe.windowRows", 500_000)
 
-# The neighbour search compares vectors in cells of at most this many.
-CELL_POINTS = Setting("spark.bagframe.cellPoints", 1_500)
+# The neighbour search compares vectors in cells of about this many.
+CELL_POINTS = Setting("spark.bagframe.cellPoints", 2_500)
 
 # Independent Spark jobs, such as the fits of a sweep, that are submitted at the same time.
 CONCURRENT_JOBS = Setting("spark.bagframe.concurrentJobs", 10)
