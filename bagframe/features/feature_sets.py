@@ -23,6 +23,7 @@ class FeatureSet:
     target_encoded: Sequence[str] = ()
     formulas: Mapping[str, str] = field(default_factory=dict)
     capped: Sequence[str] = ()
+    targets: Sequence[str] = ("y",)
 
     @property
     def row_key(self) -> str:
@@ -120,6 +121,7 @@ PERSON_V2 = replace(
     },
     formulas=OWN_FORMULAS | HARDSHIP_FORMULAS | CONTEXT_FORMULAS,
     capped=(*PERSON_V1.capped, "capital_vs_bag", "capital_dominance"),
+    targets=("y", "weight"),
 )
 
 # 60 features per person: only the targeted shares are added, which leaves less room to overfit.

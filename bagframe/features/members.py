@@ -8,6 +8,7 @@ from bagframe.features.households import AGE, FULL_TIME, describe_households
 from bagframe.operators.counts import value_counts
 from bagframe.operators.joins import HotKeys, lookup
 from bagframe.operators.ordering import with_running_totals
+from bagframe.sources.workspace import checkpoint
 
 
 def _flag(condition: str) -> str:
@@ -112,7 +113,7 @@ def _rank_by_window(members: DataFrame) -> DataFrame:
 
 def _rank_by_counts(members: DataFrame) -> DataFrame:
     counts = value_counts(members, list(RANKED_IN_HOUSEHOLD), by=["bag_id"]).where("value is not null")
-    ranked = with_running_totals(counts, ["bag_id", "feature"], ["value"], ["n_rows"])
+    ranked = checkpoint(with_running_totals(checkpoint(counts), ["bag_id", "feature"], ["value"], ["n_rows"]))
     for name in RANKED_IN_HOUSEHOLD:
         percentiles = ranked.where(F.col("feature") == name).selectExpr(
             "bag_id", f"value as {name}", "(n_rows_through - (n_rows - 1) / 2) / n_rows_total as percentile"

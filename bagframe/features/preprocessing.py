@@ -13,14 +13,14 @@ from bagframe.features.feature_sets import FEATURE_SETS, FeatureSet
 from bagframe.features.households import describe_households
 from bagframe.functions.aggregates import household_class
 from bagframe.functions.classes import class_code, ordinal_code
-from bagframe.functions.weights import signal_bonus
+from bagframe.functions.weights import signal_bonus, weightings
 from bagframe.operators.counts import spread
 from bagframe.operators.encoding import (
     UNSEEN_CODE,
     CategoryMap,
     alphabetical_codes,
+    class_sums,
     encoded_name,
-    mean_class,
     target_encodings,
 )
 from bagframe.operators.joins import lookup
@@ -29,7 +29,7 @@ from bagframe.sources import files
 from bagframe.sources.schemas import PERSON_FIELDS
 from bagframe.sources.sinks import write_table
 from bagframe.sources.tables import small_table
-from bagframe.sources.workspace import checkpoint, stage
+from bagframe.sources.workspace import checkpoint
 
 STATE_SCHEMA = "kind string, feature string, category string, value double"
 
@@ -49,31 +49,31 @@ class Preprocessor:
 
     @classmethod
     def fit(cls, feature_set: FeatureSet, train: DataFrame) -> tuple["Preprocessor", DataFrame]:
-        """The fitted preprocessor, and the training features with their ids, ``y`` and a person's ``signal_bonus``.
+        """The fitted preprocessor, and the training features with ids, targets and a person's ``signal_bonus``.
 
         A training row without a target encoding takes the median encoding, where a new row takes the mean class.
         """
         train = train.drop(*feature_set.dropped)
         if feature_set.per_household:
-            rows = stage(describe_households(train, feature_set.household_statistics, [household_class()]))
+            rows = checkpoint(describe_households(train, feature_set.household_statistics, [household_class()]))
             unlimited, carried = cls._fit_categories(feature_set, rows), ["bag_id", "y"]
         else:
             persons = train.withColumn("y", class_code()).withColumn("signal_bonus", signal_bonus())
+            persons = persons.withColumn("weight", weightings()["class_signal"])
             steps = [partial(step, feature_set, persons) for step in (_with_household, cls._fit_categories)]
             rows, unlimited = concurrently(train.sparkSession, steps)
-            carried = ["row_id", "bag_id", "y", "signal_bonus"]
-        derived = stage(unlimited._derive(rows, carried, unseen_encoding=None))
+            carried = ["row_id", "bag_id", *feature_set.targets, "signal_bonus"]
+        derived = checkpoint(unlimited._derive(rows, carried, unseen_encoding=None))
         fitted = replace(unlimited, limits=fit_limits(derived, feature_set.features, feature_set.capped))
         return fitted, fitted._limit(derived, carried)
 
     @classmethod
     def _fit_categories(cls, feature_set: FeatureSet, rows: DataFrame) -> "Preprocessor":
-        global_mean = mean_class(rows)
-        values = target_encodings(rows, feature_set.target_encoded, global_mean).selectExpr(
-            "feature", "category", "encoding as value"
-        )
+        sums, global_mean = class_sums(rows, [*feature_set.coded, *feature_set.target_encoded])
+        is_coded = F.col("feature").isin(list(feature_set.coded))
+        values = target_encodings(sums.where(~is_coded), global_mean).selectExpr("feature", "category", "encoding value")
         if feature_set.coded:
-            values = values.unionByName(alphabetical_codes(rows, feature_set.coded).withColumnRenamed("code", "value"))
+            values = values.unionByName(alphabetical_codes(sums.where(is_coded)).withColumnRenamed("code", "value"))
         return cls(feature_set, global_mean, CategoryMap.measure(checkpoint(values)), Limits())
 
     def transform(self, persons: DataFrame, carried: Sequence[str] | None = None, fill: bool = True) -> DataFrame:

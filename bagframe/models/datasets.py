@@ -13,7 +13,7 @@ from bagframe.models.learners import feature_vector
 from bagframe.operators.encoding import OutOfFoldEncoder, encoded_name
 from bagframe.operators.folds import deal_folds, with_balanced_fold
 from bagframe.operators.limits import limits_without_each_fold
-from bagframe.sources.workspace import stage
+from bagframe.sources.workspace import checkpoint
 
 
 def person_dataset(train_features: DataFrame, feature_set: FeatureSet) -> DataFrame:
@@ -36,7 +36,7 @@ def refitted_household_dataset(persons: DataFrame) -> DataFrame:
     """
     feature_set = HOUSEHOLD_V3
     described = describe_households(persons, {"n_rows": "n_rows", **feature_set.household_statistics}, [household_class()])
-    households = deal_folds(stage(described.where("y is not null"))).selectExpr(
+    households = deal_folds(checkpoint(described.where("y is not null"))).selectExpr(
         "*", *(f"{formula} as {name}" for name, formula in feature_set.formulas.items())
     )
     encodings = set(map(encoded_name, feature_set.target_encoded))

@@ -1,40 +1,79 @@
 """The Spark ML estimators in use, and one way to fit and apply any of them."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bagframe.domain import CLASSES, PROBABILITIES, SEED
 
-FOREST_SETTINGS = {"numTrees": 15, "maxDepth": 7, "minInstancesPerNode": 5, "seed": SEED}
-BOOSTING_SETTINGS = {
-    "maxIter": 15,
-    "maxDepth": 3,
-    "stepSize": 0.25,
-    "minInstancesPerNode": 10,
-    "featureSubsetStrategy": "onethird",
-    "seed": SEED,
-}
-LOGISTIC_SETTINGS = {"family": "multinomial", "regParam": 0.01, "maxIter": 1_000}
 
-
-def forest(**settings: object) -> RandomForestClassifier:
-    return RandomForestClassifier(**(FOREST_SETTINGS | settings))
-
-
-def boosted_trees(**settings: object) -> GBTClassifier:
-    """Spark boosts two classes only; ``recipes.two_stages`` builds three from two such models."""
-    return GBTClassifier(**(BOOSTING_SETTINGS | settings))
-
-
-def logistic() -> LogisticRegression:
-    """Features are standardised. The slight ridge penalty gives duplicated features a unique optimum."""
-    return LogisticRegression(**LOGISTIC_SETTINGS)
+@dataclass(frozen=True)
+class Learner:
+    """An estimator and its settings. A session can override them with JSON in ``spark.bagframe.model.<name>``."""
+
+    name: str
+    estimator: type[Estimator]
+    defaults: Mapping[str, object]
+    pinned: Mapping[str, object] = field(default_factory=dict)
+
+    def pin(self, **settings: object) -> "Learner":
+        """The same learner with settings that the session cannot override, as a search needs them."""
+        return replace(self, pinned={**self.pinned, **settings})
+
+    def settings(self, spark: SparkSession) -> dict[str, object]:
+        return {**self.defaults, **json.loads(spark.conf.get(f"spark.bagframe.model.{self.name}", "{}")), **self.pinned}
+
+    def fit(self, rows: DataFrame, weight: Column, positive: int | None = None) -> Model:
+        """Learn ``y`` from ``features``: all three classes, or the ``positive`` class against the others.
+
+        The number of classes is declared, so the model has a probability even for a class that the rows lack.
+        """
+        target, n_classes = ("y", len(CLASSES)) if positive is None else (f"y = {positive}", 2)
+        declared = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+        label = F.expr(f"double({target})").alias("label", metadata=declared)
+        estimator = self.estimator(**self.settings(rows.sparkSession), weightCol="weight")
+        return estimator.fit(rows.select("features", label, weight.alias("weight")))
+
+
+FOREST = Learner(
+    "forest",
+    RandomForestClassifier,
+    {
+        "numTrees": 12,
+        "maxDepth": 7,
+        "minInstancesPerNode": 5,
+        "featureSubsetStrategy": "0.15",
+        "subsamplingRate": 0.5,
+        "seed": SEED,
+    },
+)
+
+# For searches with many points, in which settings are only ranked against each other.
+SMALL_FOREST = replace(FOREST, name="smallForest", defaults={**FOREST.defaults, "numTrees": 6, "maxDepth": 6})
+
+# Spark boosts two classes only; ``recipes.two_stages`` builds three from two such models.
+BOOSTED_TREES = Learner(
+    "boostedTrees",
+    GBTClassifier,
+    {
+        "maxIter": 12,
+        "maxDepth": 3,
+        "stepSize": 0.3,
+        "minInstancesPerNode": 10,
+        "featureSubsetStrategy": "onethird",
+        "seed": SEED,
+    },
+)
+
+# Spark standardises the features. The slight ridge penalty gives duplicated features a unique optimum.
+LOGISTIC = Learner("logistic", LogisticRegression, {"family": "multinomial", "regParam": 0.01, "maxIter": 1_000})
 
 
 def feature_vector(expressions: Sequence[str]) -> Column:
@@ -50,16 +89,6 @@ def keep_features(rows: DataFrame, names: Sequence[str], kept: Sequence[str]) ->
     return slicer.transform(rows.withColumnRenamed("features", "all_features")).drop("all_features")
 
 
-def fit(estimator: Estimator, rows: DataFrame, weight: Column, positive: int | None = None) -> Model:
-    """Learn ``y`` from ``features``: all three classes, or the ``positive`` class against the others.
-
-    The number of classes is declared, so the model has a probability even for a class that the rows lack.
-    """
-    target, n_classes = (F.col("y"), len(CLASSES)) if positive is None else (F.col("y") == positive, 2)
-    label = target.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}})
-    return estimator.fit(rows.select("features", label, weight.alias("weight")), {estimator.weightCol: "weight"})
-
-
 def with_scores(model: Model, rows: DataFrame, name: str) -> DataFrame:
     """Add the model's class probabilities as an array."""
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability")).alias(name))

@@ -3,14 +3,13 @@
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bagframe.domain import LOWER, UPPER
 from bagframe.functions.classes import by_class, likeliest_class
 from bagframe.functions.weights import balanced_weight
-from bagframe.models.learners import fit, keep_features, ranked_importances, with_probabilities, with_scores
+from bagframe.models.learners import Learner, keep_features, ranked_importances, with_probabilities, with_scores
 from bagframe.models.validation import Fold, Recipe
 
 # A row's weight, which may depend on the fold.
@@ -26,42 +25,42 @@ def _resolve(weight: Weight, fold: Fold) -> Column:
     return weight if isinstance(weight, Column) else weight(fold)
 
 
-def three_classes(estimator: Estimator, weight: Weight) -> Recipe:
+def three_classes(learner: Learner, weight: Weight) -> Recipe:
     """One model for all classes: adds ``p0``, ``p1``, ``p2`` and ``y_pred``."""
 
     def recipe(fold: Fold) -> DataFrame:
-        model = fit(estimator, fold.training, _resolve(weight, fold))
+        model = learner.fit(fold.training, _resolve(weight, fold))
         return with_probabilities(model, fold.held_out).withColumn("y_pred", likeliest_class())
 
     return recipe
 
 
-def lower_against_rest(estimator: Estimator, weight: Weight, lower_factor: float = 1.0) -> Recipe:
+def lower_against_rest(learner: Learner, weight: Weight, lower_factor: float = 1.0) -> Recipe:
     """The first of two stages: adds ``p_lower``. Lower-class rows weigh ``lower_factor`` times more."""
 
     def recipe(fold: Fold) -> DataFrame:
         stressed = _resolve(weight, fold) * by_class([lower_factor, 1.0, 1.0])
-        model = fit(estimator, fold.training, stressed, positive=LOWER)
+        model = learner.fit(fold.training, stressed, positive=LOWER)
         return with_scores(model, fold.held_out, "p_lower").withColumn("p_lower", F.expr("p_lower[1]"))
 
     return recipe
 
 
-def upper_against_middle(estimator: Estimator, weight: Weight) -> Recipe:
+def upper_against_middle(learner: Learner, weight: Weight) -> Recipe:
     """The second of two stages: adds ``p_upper``, learnt from the rows that truly are not lower."""
 
     def recipe(fold: Fold) -> DataFrame:
         if sum(fold.class_sizes) == fold.class_sizes[LOWER]:
             return fold.held_out.withColumn("p_upper", F.lit(0.5))
-        model = fit(estimator, fold.training.where(F.col("y") != LOWER), _resolve(weight, fold), positive=UPPER)
+        model = learner.fit(fold.training.where(F.col("y") != LOWER), _resolve(weight, fold), positive=UPPER)
         return with_scores(model, fold.held_out, "p_upper").withColumn("p_upper", F.expr("p_upper[1]"))
 
     return recipe
 
 
-def two_stages(estimator: Estimator, weight: Weight, lower_factor: float = 1.0) -> tuple[Recipe, Recipe]:
+def two_stages(learner: Learner, weight: Weight, lower_factor: float = 1.0) -> tuple[Recipe, Recipe]:
     """Both stages. They do not depend on each other, so they train side by side; ``join_stages`` unites them."""
-    return lower_against_rest(estimator, weight, lower_factor), upper_against_middle(estimator, weight)
+    return lower_against_rest(learner, weight, lower_factor), upper_against_middle(learner, weight)
 
 
 def join_stages(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
@@ -80,6 +79,6 @@ def on_features(recipe: Recipe, names: Sequence[str], kept: Sequence[str]) -> Re
     return narrowed
 
 
-def most_important(estimator: Estimator, rows: DataFrame, weight: Column, names: Sequence[str], keep: int) -> list[str]:
+def most_important(learner: Learner, rows: DataFrame, weight: Column, names: Sequence[str], keep: int) -> list[str]:
     """The sorted names of the ``keep`` features that matter most to a model of these rows."""
-    return sorted(name for name, _ in ranked_importances(fit(estimator, rows, weight), names)[:keep])
+    return sorted(name for name, _ in ranked_importances(learner.fit(rows, weight), names)[:keep])

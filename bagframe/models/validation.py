@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ class CrossValidation:
             return checkpoint(recipe(fold).drop("features", "signal_bonus").withColumnRenamed("y", "y_true"))
 
         scored = concurrently(self.spark, [partial(run, recipe, fold) for recipe in recipes for fold in self.folds])
-        return [stack(scored[start : start + N_FOLDS]) for start in range(0, len(scored), N_FOLDS)]
+        return [stack(parts) for parts in batched(scored, len(self.folds))]
 
 
 @contextmanager

@@ -43,6 +43,9 @@ def with_totals(frame: DataFrame, **aggregates: Column) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Let every core share costly per-row work on an input of few files. Larger inputs are left as they are."""
+    """Let every core share costly per-row work on an input of few files. Larger inputs are left as they are.
+
+    Rows are dealt out by the first column, which is the id in every input table.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, scan.columns[0]) if 2 * scan.rdd.getNumPartitions() <= cores else scan

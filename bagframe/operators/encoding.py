@@ -40,12 +40,12 @@ class CategoryMap:
 
     def attach(self, rows: DataFrame, targets: Mapping[str, str], row_key: str = "row_id") -> DataFrame:
         """For each column in ``targets``, add the value of its category under the target name; null if unseen."""
-        for column, target in targets.items():
-            values = self.table.where(f"feature = '{column}'").selectExpr("category", f"value as {target}")
-            keyed = rows.selectExpr("*", f"string({column}) as category")
-            rows = LookupTable(values, ["category"], self.sizes.get(column, 0)).join(keyed, row_key=row_key)
-            rows = rows.drop("category")
-        return rows
+        keys = {column: f"_{column}_as_text" for column in targets}
+        rows = rows.selectExpr("*", *(f"string({column}) as {key}" for column, key in keys.items()))
+        for column, key in keys.items():
+            values = self.table.where(f"feature = '{column}'").selectExpr(f"category {key}", f"value {targets[column]}")
+            rows = LookupTable(values, [key], self.sizes.get(column, 0)).join(rows, row_key=row_key)
+        return rows.drop(*keys.values())
 
 
 def category_counts(rows: DataFrame, columns: Sequence[str], *also: Column) -> DataFrame:
@@ -53,9 +53,9 @@ def category_counts(rows: DataFrame, columns: Sequence[str], *also: Column) -> D
     return value_counts(rows, columns, "string", also=also).withColumnRenamed("value", "category")
 
 
-def alphabetical_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``code``: the 0-based rank of each category among those of its feature, by code point."""
-    categories = category_counts(rows, columns).where("category is not null").withColumn("seen", F.lit(1))
+def alphabetical_codes(counts: DataFrame) -> DataFrame:
+    """``code`` for stored category counts: the 0-based rank of each category within its feature, by code point."""
+    categories = counts.where("category is not null").withColumn("seen", F.lit(1))
     ranked = with_running_totals(categories, ["feature"], ["category"], ["seen"])
     return ranked.selectExpr("feature", "category", "seen_through - 1 as code")
 
@@ -63,7 +63,7 @@ def alphabetical_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def compare_codes(splits: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The codes fitted on the train split beside those that the test split would get if it were coded alone."""
     counts = [F.expr(f"count_if(split = '{split}') as {split}_rows") for split in ("train", "test")]
-    categories = (
+    categories = checkpoint(
         category_counts(splits, columns, *counts)
         .where("category is not null")
         .selectExpr("*", "int(train_rows > 0) as in_train", "int(test_rows > 0) as in_test")
@@ -82,20 +82,22 @@ def compare_codes(splits: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def target_encodings(rows: DataFrame, columns: Sequence[str], global_mean: float | None) -> DataFrame:
+def class_sums(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, float | None]:
+    """Stored category counts with ``n_labelled`` and ``sum_y``, and the overall mean ``y``, from a single scan."""
+    sums = checkpoint(category_counts(rows, columns, F.count("y").alias("n_labelled"), F.sum("y").alias("sum_y")))
+    return sums, sums.selectExpr("try_divide(sum(sum_y), sum(n_labelled))").first()[0]
+
+
+def target_encodings(sums: DataFrame, global_mean: float | None) -> DataFrame:
     """Each category's mean ``y``, drawn towards the overall mean the more the fewer rows it has."""
     return (
-        category_counts(rows, columns, F.avg("y").alias("mean_y"))
-        .where("category is not null")
+        sums.where("category is not null")
+        .selectExpr("feature", "category", "n_rows", "try_divide(sum_y, n_labelled) as mean_y")
         .withColumn("global_mean", F.lit(global_mean).cast("double"))
         .withColumn("encoding", F.expr(f"(n_rows * mean_y + {SMOOTHING} * global_mean) / (n_rows + {SMOOTHING})"))
     )
 
 
-def mean_class(rows: DataFrame) -> float | None:
-    return rows.agg(F.avg("y")).first()[0]
-
-
 def with_frequencies(rows: DataFrame, train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_freq``: the share of the value among the non-null values in ``train``, 0 if unseen."""
     counts = category_counts(train, columns).where("category is not null").withColumnRenamed("n_rows", "value")

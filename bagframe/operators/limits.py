@@ -10,6 +10,7 @@ from bagframe.domain import N_FOLDS
 from bagframe.operators.counts import value_counts
 from bagframe.operators.quantiles import cumulate, quantile
 from bagframe.sources.tables import small_table
+from bagframe.sources.workspace import checkpoint
 
 CAP_QUANTILE = 0.995
 
@@ -43,7 +44,8 @@ def _caps_and_medians(counts: DataFrame, groups: Sequence[str], capped: Collecti
     """Capping keeps the order of values, so one pass finds both the cap and the median after capping."""
     cap = F.when(F.col("feature").isin(list(capped)), quantile(CAP_QUANTILE))
     median = F.zeroifnull(quantile(0.5, ceiling=cap))
-    return cumulate(counts, groups).groupBy(*groups).agg(F.sum("n").alias("n"), cap.alias("cap"), median.alias("median"))
+    cumulated = cumulate(checkpoint(counts), groups)
+    return cumulated.groupBy(*groups).agg(F.sum("n").alias("n"), cap.alias("cap"), median.alias("median"))
 
 
 def fit_limits(train: DataFrame, columns: Sequence[str], capped: Collection[str]) -> Limits:

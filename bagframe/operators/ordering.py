@@ -33,9 +33,9 @@ def with_position(frame: DataFrame, order: Order) -> DataFrame:
 def with_running_totals(frame: DataFrame, groups: Sequence[str], order: Order, amounts: Sequence[str]) -> DataFrame:
     """Add ``<amount>_through``, the sum up to and including the row, and ``<amount>_total``, that of its group.
 
-    ``order`` must be free of ties within a group, and neither group columns nor amounts may be null.
+    ``order`` must be free of ties within a group, and neither group columns nor amounts may be null. The table
+    is read more than once, so it should be a stored one.
     """
-    frame = checkpoint(frame)
     if not groups or frame.count() > WINDOW_ROWS.get(frame.sparkSession):
         return _totals_by_range(frame, groups, order, amounts)
     ordered = Window.partitionBy(*groups).orderBy(*order)

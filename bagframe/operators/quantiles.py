@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bagframe.operators.joins import lookup
 from bagframe.operators.ordering import with_running_totals
+from bagframe.sources.workspace import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -19,7 +20,7 @@ WHISKER_REACH = 1.5
 
 
 def cumulate(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Prepare a frequency table for ``quantile``. Null values keep their row but weigh nothing in ``n``."""
+    """Prepare a stored frequency table for ``quantile``. Null values keep their row but weigh nothing in ``n``."""
     weighed = counts.selectExpr("*", "if(value is null, 0, n_rows) as n", "value * n_rows as mass")
     return with_running_totals(weighed, groups, ["value"], ["n", "mass"])
 
@@ -44,7 +45,7 @@ def describe(counts: DataFrame, groups: Sequence[str], also: Sequence[Column] =
     """Count, mean, sample deviation, extremes and quartiles per group, and the aggregates in ``also``."""
     squares = "if(min(value) < max(value), sum(n * pow(value - try_divide(mass_total, n_total), 2)), 0D)"
     return (
-        cumulate(counts, groups)
+        cumulate(checkpoint(counts), groups)
         .groupBy(*groups)
         .agg(
             F.sum("n").alias("n"),
@@ -60,18 +61,18 @@ def describe(counts: DataFrame, groups: Sequence[str], also: Sequence[Column] =
 
 def box_statistics(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers and the number of outliers of each group that has a value."""
-    cumulated = cumulate(counts.where(F.col("value").isNotNull()), groups)
-    boxes = cumulated.groupBy(*groups).agg(*_quartiles())
+    counts = checkpoint(counts.where("value is not null"))
+    boxes = cumulate(counts, groups).groupBy(*groups).agg(*_quartiles())
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        lookup(cumulated.select(*groups, "value", "n"), boxes, groups, row_key="value")
+        lookup(counts, boxes, groups, row_key="value")
         .groupBy(*groups)
         .agg(
-            F.sum("n").alias("n"),
+            F.sum("n_rows").alias("n"),
             *(F.max(name).alias(name) for name in QUARTILES),
             F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
             F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
-            F.sum(F.when(inside, 0).otherwise(F.col("n"))).alias("n_outliers"),
+            F.sum(F.when(inside, 0).otherwise(F.col("n_rows"))).alias("n_outliers"),
         )
     )

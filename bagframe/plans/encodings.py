@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bagframe.domain import CAPITAL_AMOUNTS, FEW_VALUED, MANY_VALUED
 from bagframe.features.members import with_own_features
 from bagframe.functions.classes import class_code
-from bagframe.operators.encoding import compare_codes, mean_class, target_encodings, with_frequencies
+from bagframe.operators.encoding import class_sums, compare_codes, target_encodings, with_frequencies
 from bagframe.operators.limits import approximate_quantiles, fit_limits
 from bagframe.sources.tables import read_test, read_train, stack_splits
 
@@ -25,7 +25,7 @@ def category_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_encoding_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed mean class of every category of the many-valued columns, and of every interviewer."""
     persons = read_train(spark, data_dir).withColumn("y", class_code())
-    return target_encodings(persons, TARGET_ENCODED, mean_class(persons))
+    return target_encodings(*class_sums(persons, TARGET_ENCODED))
 
 
 def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,30 +7,18 @@ from bagframe.features.feature_sets import HOUSEHOLD_V3, PERSON_TARGETED, PERSON
 from bagframe.features.preprocessing import DESCRIPTIVE_KINDS, Preprocessor, read_state
 from bagframe.features.selection import mutual_information
 from bagframe.features.store import FeatureStore
-from bagframe.functions.weights import weightings
 from bagframe.operators.joins import lookup
 from bagframe.operators.versions import as_persons, newest_messages
 from bagframe.sources.sinks import write_table
 from bagframe.sources.tables import read_table, read_test, read_train, stack_splits
-from bagframe.sources.workspace import output_folder, stage
+from bagframe.sources.workspace import checkpoint, output_folder
 
 
-def _prepare(
-    spark: SparkSession, data_dir: str, output_dir: str | None, feature_set: FeatureSet, weighted: bool = False
-) -> DataFrame:
+def _prepare(spark: SparkSession, data_dir: str, output_dir: str | None, feature_set: FeatureSet) -> DataFrame:
     """Save the features of both splits with their fitted state, export them as CSV, and return them as one table."""
     store = FeatureStore(spark, output_folder(spark, output_dir, f"features-{feature_set.name}"))
-    store.save(feature_set, read_train(spark, data_dir), read_test(spark, data_dir))
-    train, test = store.read("train"), store.read("test")
-    ids, features, targets = feature_set.id_columns, feature_set.features, ["y"]
-    if weighted:
-        train, targets = train.withColumn("weight", weightings()["class_signal"]), ["y", "weight"]
-    store.export_csv(
-        train_features=train.selectExpr(*ids, *features),
-        train_labels=train.selectExpr(*ids, *targets),
-        test_features=test,
-    )
-    return stack_splits(train.selectExpr(*ids, *targets, *features), test)
+    store.save(feature_set, read_train(spark, data_dir), read_test(spark, data_dir), csv=True)
+    return stack_splits(store.read("train").drop("signal_bonus"), store.read("test"))
 
 
 def prepare_features_v1(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,7 +28,7 @@ def prepare_features_v1(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def prepare_features_v2(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """80 features per person and a training weight, both aimed at finding more of the lower class."""
-    return _prepare(spark, data_dir, output_dir, PERSON_V2, weighted=True)
+    return _prepare(spark, data_dir, output_dir, PERSON_V2)
 
 
 def prepare_features_targeted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,7 +65,7 @@ def apply_saved_artifacts(
     preprocessor = Preprocessor.load(spark, state_dir or _fit_and_save(spark, data_dir, output_dir))
     known_households = read_train(spark, data_dir).select("bag_id").distinct()
     arrivals = as_persons(newest_messages(read_table(spark, data_dir, "survey_feed", delivered_only=True)))
-    newcomers = stage(lookup(arrivals, known_households, ["bag_id"], how="left_anti"))
+    newcomers = checkpoint(lookup(arrivals, known_households, ["bag_id"], how="left_anti"))
     features = preprocessor.transform(newcomers, carried=["bag_id", "person_idx", "message_id"])
     return write_table(features, output_dir, "features")
 

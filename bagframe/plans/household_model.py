@@ -28,7 +28,7 @@ Ranking = list[tuple[str, float]]
 
 
 def _household_recipe() -> Recipe:
-    return recipes.three_classes(learners.forest(), by_class(HOUSEHOLD_CLASS_WEIGHTS))
+    return recipes.three_classes(learners.FOREST, by_class(HOUSEHOLD_CLASS_WEIGHTS))
 
 
 def _held_out(persons: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def _rank_on_all_households(train_features: DataFrame, names: Sequence[str] = HO
     labelled = train_features.where("y is not null")
     rows = labelled.select("bag_id", "y", learners.feature_vector(names).alias("features"))
     with cached(in_training_order(rows, ["bag_id"], labelled.count())) as table:
-        model = learners.fit(learners.forest(), table, by_class(HOUSEHOLD_CLASS_WEIGHTS))
+        model = learners.FOREST.fit(table, by_class(HOUSEHOLD_CLASS_WEIGHTS))
     return learners.ranked_importances(model, names)
 
 
@@ -80,7 +80,7 @@ def train_stability_v3(
             lambda: _rank_on_all_households(saved_training_features(HOUSEHOLD_V3, persons, features_dir, output_dir)),
         ],
     )
-    settings = {"model": "random forest", "class_weights": HOUSEHOLD_CLASS_WEIGHTS, **learners.FOREST_SETTINGS}
+    settings = {"model": "random forest", "class_weights": HOUSEHOLD_CLASS_WEIGHTS, **learners.FOREST.settings(spark)}
     write_tables(
         output_dir,
         results=metrics.with_gains(metrics.score(scored)),

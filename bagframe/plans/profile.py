@@ -66,7 +66,7 @@ def suggest_drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap first look at every column: nulls, estimated cardinality and estimated dominance."""
-    return columns.approximate_profile(read_train(spark, data_dir).drop("row_id"))
+    return columns.approximate_profile(read_train(spark, data_dir))
 
 
 def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,6 +118,7 @@ def approximate_profile(frame: DataFrame) -> DataFrame:
 
     Counts and ``is_constant`` are exact. Where no value stands out, all are taken to be equally common.
     """
+    columns = [column for column in frame.columns if column != "row_id"]
     sketches = ", ".join(
         f"""named_struct(
             'column_name', '{column}',
@@ -126,9 +127,9 @@ def approximate_profile(frame: DataFrame) -> DataFrame:
             'is_constant', coalesce(min(`{column}`) = max(`{column}`), false),
             'approx_distinct', hll_sketch_estimate(hll_sketch_agg(`{column}_hash`, {DISTINCT_SKETCH_BITS})),
             'commonest', approx_top_k(`{column}_hash`, 2, {TRACKED_VALUES}))"""
-        for column in frame.columns
+        for column in columns
     )
-    hashes = [f"if(`{column}` is null, null, xxhash64(`{column}`)) as `{column}_hash`" for column in frame.columns]
+    hashes = [f"if(`{column}` is null, null, xxhash64(`{column}`)) as `{column}_hash`" for column in columns]
     top_rows = "get(filter(commonest, entry -> entry.item is not null), 0).count"
     return (
         spread(frame)

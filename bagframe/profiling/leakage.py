@@ -123,7 +123,7 @@ def id_order_runs(persons: DataFrame) -> DataFrame:
     Two households of a class share a run exactly if equally many households of other classes precede them.
     """
     others = [f"not_{name}" for name in CLASSES]
-    households = (
+    households = checkpoint(
         household_sizes(persons, household_class())
         .where("y is not null")
         .selectExpr("bag_id", "y", *(f"int(y != {code}) as {other}" for code, other in enumerate(others)))

@@ -129,7 +129,7 @@ def density_by_class(persons: DataFrame, column: str = "capital_gain") -> DataFr
 def capital_window(persons: DataFrame) -> DataFrame:
     """The distinct gain and loss points of each class, without the extremes that would dwarf them in a plot."""
     axes = ["capital_gain", "capital_loss"]
-    cumulated = cumulate(value_counts(persons, axes), ["feature"])
+    cumulated = cumulate(checkpoint(value_counts(persons, axes)), ["feature"])
     limits = dict(cumulated.groupBy("feature").agg(quantile(WINDOW_QUANTILE)).collect())
     gain_limit, loss_limit = (F.lit(limits.get(axis)).cast("double") for axis in axes)
     return (

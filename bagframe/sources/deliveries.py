@@ -12,7 +12,7 @@ from bagframe.operators.joins import lookup
 from bagframe.sources import files
 from bagframe.sources.schemas import LABELLED_FIELDS, PERSON_FIELDS
 from bagframe.sources.sinks import write_table
-from bagframe.sources.workspace import stage
+from bagframe.sources.workspace import checkpoint
 
 HEADER_START = "bag_id,"
 
@@ -32,7 +32,7 @@ def located(text: DataFrame) -> DataFrame:
 
 def number_lines(located_lines: DataFrame) -> DataFrame:
     """Give lines their number in their file. Blocks are counted separately, so a huge file stays spread out."""
-    lines = stage(located_lines.withColumn("line_id", F.monotonically_increasing_id()))
+    lines = checkpoint(located_lines.withColumn("line_id", F.monotonically_increasing_id()))
     earlier_blocks = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         lines.groupBy("file_name", "block")
@@ -71,7 +71,7 @@ def store_records(lines: DataFrame, output_dir: str, part: str = "") -> DataFram
 
     With a ``part``, only that subfolder of each table is written or replaced.
     """
-    parsed = stage(parse_lines(lines))
+    parsed = checkpoint(parse_lines(lines))
     origin = ("line_id", "file_name", "line_no")
     good, bad = parsed.where(F.col("status") == OK), parsed.where(F.col("status").isin(BAD_FIELD_COUNT, BAD_NUMBER))
     tables = {

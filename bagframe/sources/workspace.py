@@ -33,11 +33,11 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a narrow result once and fix its rows, partitions and order."""
+    """Compute a result once and fix its rows, partitions and order."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute a wide result once, as Parquet, so that each reader pays only for its own columns."""
+    """Compute a result once as Parquet: slower to write, but each of many readers pays only for its columns."""
     return write_table(frame, output_folder(frame.sparkSession, None, "staged"), "rows")
