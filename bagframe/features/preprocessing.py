@@ -48,24 +48,42 @@ class Preprocessor:
     limits: Limits
 
     @classmethod
-    def fit(cls, feature_set: FeatureSet, train: DataFrame) -> tuple["Preprocessor", DataFrame]:
-        """The fitted preprocessor, and the training features with ids, targets and a person's ``signal_bonus``.
+    def fit(cls, feature_set: FeatureSet, train: DataFrame) -> "Preprocessor":
+        """Fit codes and encodings, and then caps and medians on the features that these lead to."""
+        unlimited, derived = cls._fit_and_derive(feature_set, train)
+        return unlimited._fit_limits(derived)
+
+    @classmethod
+    def fit_transform(cls, feature_set: FeatureSet, train: DataFrame) -> tuple["Preprocessor", DataFrame]:
+        """Also return the training features, with their ids, their targets and a person's ``signal_bonus``.
 
         A training row without a target encoding takes the median encoding, where a new row takes the mean class.
         """
+        unlimited, derived = cls._fit_and_derive(feature_set, train)
+        derived = checkpoint(derived)
+        fitted = unlimited._fit_limits(derived)
+        return fitted, fitted._limit(derived)
+
+    @classmethod
+    def _fit_and_derive(cls, feature_set: FeatureSet, train: DataFrame) -> tuple["Preprocessor", DataFrame]:
         train = train.drop(*feature_set.dropped)
+        carried = [*feature_set.id_columns, *feature_set.targets]
         if feature_set.per_household:
             rows = checkpoint(describe_households(train, feature_set.household_statistics, [household_class()]))
-            unlimited, carried = cls._fit_categories(feature_set, rows), ["bag_id", "y"]
+            unlimited = cls._fit_categories(feature_set, rows)
         else:
-            persons = train.withColumn("y", class_code()).withColumn("signal_bonus", signal_bonus())
-            persons = persons.withColumn("weight", weightings()["class_signal"])
+            persons = (
+                train.withColumn("y", class_code())
+                .withColumn("signal_bonus", signal_bonus())
+                .withColumn("weight", weightings()["class_signal"])
+            )
             steps = [partial(step, feature_set, persons) for step in (_with_household, cls._fit_categories)]
             rows, unlimited = concurrently(train.sparkSession, steps)
-            carried = ["row_id", "bag_id", *feature_set.targets, "signal_bonus"]
-        derived = checkpoint(unlimited._derive(rows, carried, unseen_encoding=None))
-        fitted = replace(unlimited, limits=fit_limits(derived, feature_set.features, feature_set.capped))
-        return fitted, fitted._limit(derived, carried)
+            carried.append("signal_bonus")
+        return unlimited, unlimited._derive(rows, carried, unseen_encoding=None)
+
+    def _fit_limits(self, derived: DataFrame) -> "Preprocessor":
+        return replace(self, limits=fit_limits(derived, self.feature_set.features, self.feature_set.capped))
 
     @classmethod
     def _fit_categories(cls, feature_set: FeatureSet, rows: DataFrame) -> "Preprocessor":
@@ -86,7 +104,7 @@ class Preprocessor:
             rows = describe_households(persons, feature_set.household_statistics)
         else:
             rows = _with_household(feature_set, persons)
-        return self._limit(self._derive(rows, carried, self.global_mean), carried, fill)
+        return self._limit(self._derive(rows, carried, self.global_mean), fill)
 
     def _derive(self, rows: DataFrame, carried: Sequence[str], unseen_encoding: float | None) -> DataFrame:
         feature_set = self.feature_set
@@ -101,8 +119,8 @@ class Preprocessor:
         features = (f"double({feature_set.formulas.get(name, name)}) as {name}" for name in feature_set.features)
         return encoded.selectExpr(*carried, *features)
 
-    def _limit(self, derived: DataFrame, carried: Sequence[str], fill: bool = True) -> DataFrame:
-        return derived.select(*carried, *(self.limits.applied(name, fill) for name in self.feature_set.features))
+    def _limit(self, derived: DataFrame, fill: bool = True) -> DataFrame:
+        return derived.withColumns({name: self.limits.applied(name, fill) for name in self.feature_set.features})
 
     def save(self, folder: str) -> None:
         """Write the state as a new version. Readers keep to the previous one until this one is complete."""
@@ -142,7 +160,7 @@ class Preprocessor:
 
 def training_features(feature_set: FeatureSet, train: DataFrame) -> DataFrame:
     """The training features alone, for experiments that will not transform other persons."""
-    return Preprocessor.fit(feature_set, train)[1]
+    return Preprocessor.fit_transform(feature_set, train)[1]
 
 
 def read_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bagframe.features.feature_sets import HOUSEHOLD_V3, PERSON_TARGETED, PERSON_V1, PERSON_V2, FeatureSet
-from bagframe.features.preprocessing import DESCRIPTIVE_KINDS, Preprocessor, read_state
+from bagframe.features.preprocessing import DESCRIPTIVE_KINDS, Preprocessor, read_state, training_features
 from bagframe.features.selection import mutual_information
 from bagframe.features.store import FeatureStore
 from bagframe.operators.joins import lookup
@@ -43,8 +43,7 @@ def prepare_features_v3(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def _fit_and_save(spark: SparkSession, data_dir: str, output_dir: str) -> str:
     state_dir = f"{output_dir}/state"
-    preprocessor, _ = Preprocessor.fit(PERSON_V1, read_train(spark, data_dir))
-    preprocessor.save(state_dir)
+    Preprocessor.fit(PERSON_V1, read_train(spark, data_dir)).save(state_dir)
     return state_dir
 
 
@@ -73,7 +72,7 @@ def apply_saved_artifacts(
 def mutual_information_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the 80 person features by mutual information with the class, and write the training table of the best 60."""
     output_dir = output_folder(spark, output_dir, "mutual-information")
-    _, train = Preprocessor.fit(PERSON_V2, read_train(spark, data_dir))
+    train = training_features(PERSON_V2, read_train(spark, data_dir))
     ranking = write_table(mutual_information(train, PERSON_V2.features), output_dir, "ranking")
     selected = sorted(row.feature for row in ranking.where("selected").collect())
     write_table(train.where("y is not null").selectExpr("row_id", "bag_id", "y", *selected), output_dir, "train")

@@ -1,5 +1,6 @@
 """Keeping the stored person and household tables current as the feed brings new and corrected records."""
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,17 +39,18 @@ def start_person_table(table: KeyedTable, train: DataFrame) -> None:
 
 
 def merge_messages(table: KeyedTable, version: int, messages: DataFrame) -> None:
-    """Store those messages that are newer than what the table has. Late and replayed ones change nothing."""
-    stored = table.read(through=version - 1).selectExpr(
-        *PERSON_KEY, "change as stored_change", "struct(recorded_at, source_id) as stored_version"
-    )
-    newer = (
-        newest_messages(messages)
-        .withColumnRenamed("message_id", "source_id")
-        .join(stored, list(PERSON_KEY), "left")
-        .where("stored_change is null or stored_change = 'unchanged' or struct(recorded_at, source_id) > stored_version")
+    """Store those messages that are newer than what the table has. Late and replayed ones change nothing.
+
+    Of the stored table, only the keys and versions of the persons in this batch are shuffled.
+    """
+    arrived = checkpoint(newest_messages(messages).withColumnRenamed("message_id", "source_id"))
+    concerned = LookupTable.measure(arrived.select(*PERSON_KEY), PERSON_KEY)
+    stored = table.read(through=version - 1, only=partial(concerned.join, row_key="source_id", how="left_semi"))
+    versions = stored.selectExpr(*PERSON_KEY, "change as was", "struct(recorded_at, source_id) as stored_version")
+    newer = arrived.join(versions, list(PERSON_KEY), "left").where(
+        "was is null or was = 'unchanged' or struct(recorded_at, source_id) > stored_version"
     )
-    change = "if(stored_change in ('unchanged', 'updated'), 'updated', 'inserted') as change"
+    change = "if(was in ('unchanged', 'updated'), 'updated', 'inserted') as change"
     table.upsert(version, newer.selectExpr(*LABELLED_FIELDS, "'feed' as source", "source_id", change, "recorded_at"))
 
 

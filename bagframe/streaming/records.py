@@ -49,8 +49,7 @@ def stream_member_features(spark: SparkSession, data_dir: str, output_dir: str |
     output_dir = output_folder(spark, output_dir, "member-features")
     state_dir = f"{output_dir}/state"
     if files.latest_version(spark, state_dir) is None:
-        fitted, _ = Preprocessor.fit(SINGLE_RECORD, read_train(spark, data_dir))
-        fitted.save(state_dir)
+        Preprocessor.fit(SINGLE_RECORD, read_train(spark, data_dir)).save(state_dir)
     preprocessor = Preprocessor.load(spark, state_dir)
     ids = ["message_id", *PERSON_KEY]
 

@@ -1,8 +1,10 @@
 """Building small inputs, and comparing results."""
 
+import csv
+import io
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bagframe import settings
+from bagframe.domain import CLASSES
 from bagframe.sources.schemas import TABLES
 
 AS_IF_HUGE = {
@@ -108,3 +111,23 @@ def macro_f1(truth: Sequence[int], predicted: Sequence[int]) -> float:
     truth, predicted = np.asarray(truth), np.asarray(predicted)
     hits = [np.sum((truth == code) & (predicted == code)) for code in range(3)]
     return np.mean([2 * hits[code] / max(1, np.sum(truth == code) + np.sum(predicted == code)) for code in range(3)])
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def read_csv_folder(folder: Path) -> list[dict]:
+    """The records of all the part files, each of which must have a header."""
+    return [record for part in folder.glob("*.csv") for record in csv.DictReader(part.read_text().splitlines())]
+
+
+def household_classes(persons: Sequence[Mapping]) -> dict[int, int]:
+    """Each household's first valid label, as its code."""
+    classes = {}
+    for person in sorted(persons, key=lambda person: person["row_id"]):
+        if person["bag_id"] is not None and person["label"] in CLASSES:
+            classes.setdefault(person["bag_id"], CLASSES.index(person["label"]))
+    return classes
