@@ -57,7 +57,7 @@ def check_comparison(report: pd.DataFrame, classes: dict[int, int]) -> None:
 
 
 def predicted_lower(report: pd.DataFrame) -> pd.Series:
-    return report.confusion.map(lambda cells: cells[::3].sum())
+    return report.confusion.map(lambda cells: sum(cells[::3]))
 
 
 def test_majority_baseline(spark, sample_dir, persons):
