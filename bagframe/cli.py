@@ -37,7 +37,8 @@ def _build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        headline = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=headline, description=description)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("output_dir", help="the folder to write into")
         for option in list(inspect.signature(job).parameters.values())[2:]:

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from bagframe.domain import CAPITAL_AMOUNTS, EDUCATION_TIERS, FEW_VALUED, MANY_VALUED
-from bagframe.features.households import DISTINCT_COUNTS, MODES
+from bagframe.features.households import CAPITAL_MEASURES, DISTINCT_COUNTS, MODES, statistic_names
 from bagframe.features.members import CONTEXT_FORMULAS, HARDSHIP_FORMULAS, OWN_FORMULAS
 from bagframe.operators.encoding import encoded_name
 
@@ -57,14 +57,10 @@ NOISE_COLUMNS = (
 
 # The long-tailed capital features of a person and of a household.
 PERSON_CAPITAL = (*CAPITAL_AMOUNTS, "net_capital_clean", "capital_ratio", "capital_per_hour")
-HOUSEHOLD_CAPITAL = tuple(
-    f"bag_{measure}_{summary}"
-    for measure in ("capital_gain", "capital_loss", "net_capital")
-    for summary in ("max", "mean")
-)
+HOUSEHOLD_CAPITAL = statistic_names(CAPITAL_MEASURES, ("max", "mean"))
 
 HOUSEHOLD_BASICS = (
-    *(f"bag_{measure}_{summary}" for measure in ("education", "hours") for summary in ("mean", "std", "range")),
+    *statistic_names(("education", "hours"), ("mean", "std", "range")),
     "bag_age_range",
     *HOUSEHOLD_CAPITAL,
     "bag_duration_mean",
@@ -117,7 +113,8 @@ PERSON_V2 = replace(
     household_statistics={
         **PERSON_V1.household_statistics,
         **_as_named("bag_capital_gain_std", "bag_capital_loss_std", "bag_capital_activity_ratio"),
-        **_as_named(*(f"bag_{g}_ratio" for g in ("high_ed", "low_ed", "full_time", "unemployed", "young", "senior"))),
+        **_as_named("bag_high_ed_ratio", "bag_low_ed_ratio", "bag_full_time_ratio", "bag_unemployed_ratio"),
+        **_as_named("bag_young_ratio", "bag_senior_ratio"),
     },
     formulas=OWN_FORMULAS | HARDSHIP_FORMULAS | CONTEXT_FORMULAS,
     capped=(*PERSON_V1.capped, "capital_vs_bag", "capital_dominance"),

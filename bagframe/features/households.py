@@ -26,6 +26,7 @@ MEASURES = {
     "net_capital": "net_capital_asset",
     "duration": "double(survey_duration_mins)",
 }
+CAPITAL_MEASURES = ("capital_gain", "capital_loss", "net_capital")
 SUMMARIES = {
     "mean": "avg({0})",
     "max": "max({0})",
@@ -70,6 +71,10 @@ MODES = {f"bag_mode_{column}": column for column in (*MANY_VALUED, *FEW_VALUED)}
 BELOW_MEAN_EDUCATION = "bag_education_vs_below"
 
 
+def statistic_names(measures: Sequence[str], summaries: Sequence[str]) -> tuple[str, ...]:
+    return tuple(f"bag_{measure}_{summary}" for measure in measures for summary in summaries)
+
+
 def describe_households(
     persons: DataFrame, statistics: Sequence[str] | Mapping[str, str], also: Sequence[Column] = ()
 ) -> DataFrame:

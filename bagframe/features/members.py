@@ -74,11 +74,12 @@ def leader_flags(persons: DataFrame) -> DataFrame:
         persons, ["bag_education_max", "bag_education_mean", "bag_capital_gain_max", "bag_capital_gain_mean"]
     )
     members = persons.select("row_id", "bag_id", "education_num", "capital_gain")
+    compared = ("is_primary_earner", "education_vs_bag", "capital_vs_bag")
     return lookup(members, households, ["bag_id"]).selectExpr(
         "row_id",
         "bag_id",
         f"{_flag('education_num = bag_education_max')} as is_most_educated",
-        *(f"{CONTEXT_FORMULAS[name]} as {name}" for name in ("is_primary_earner", "education_vs_bag", "capital_vs_bag")),
+        *(f"{CONTEXT_FORMULAS[name]} as {name}" for name in compared),
     )
 
 

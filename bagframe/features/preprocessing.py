@@ -89,7 +89,8 @@ class Preprocessor:
     def _fit_categories(cls, feature_set: FeatureSet, rows: DataFrame) -> "Preprocessor":
         sums, global_mean = class_sums(rows, [*feature_set.coded, *feature_set.target_encoded])
         is_coded = F.col("feature").isin(list(feature_set.coded))
-        values = target_encodings(sums.where(~is_coded), global_mean).selectExpr("feature", "category", "encoding value")
+        encodings = target_encodings(sums.where(~is_coded), global_mean)
+        values = encodings.selectExpr("feature", "category", "encoding as value")
         if feature_set.coded:
             values = values.unionByName(alphabetical_codes(sums.where(is_coded)).withColumnRenamed("code", "value"))
         return cls(feature_set, global_mean, CategoryMap.measure(checkpoint(values)), Limits())

@@ -35,7 +35,8 @@ def refitted_household_dataset(persons: DataFrame) -> DataFrame:
     Household statistics use no labels and no other household, so they are computed only once.
     """
     feature_set = HOUSEHOLD_V3
-    described = describe_households(persons, {"n_rows": "n_rows", **feature_set.household_statistics}, [household_class()])
+    statistics = {"n_rows": "n_rows", **feature_set.household_statistics}
+    described = describe_households(persons, statistics, [household_class()])
     households = deal_folds(checkpoint(described.where("y is not null"))).selectExpr(
         "*", *(f"{formula} as {name}" for name, formula in feature_set.formulas.items())
     )

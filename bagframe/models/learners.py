@@ -49,25 +49,29 @@ FOREST = Learner(
         "numTrees": 12,
         "maxDepth": 7,
         "minInstancesPerNode": 5,
-        "featureSubsetStrategy": "0.15",
+        "featureSubsetStrategy": "0.2",
         "subsamplingRate": 0.5,
         "seed": SEED,
     },
 )
 
-# For searches with many points, in which settings are only ranked against each other.
-SMALL_FOREST = replace(FOREST, name="smallForest", defaults={**FOREST.defaults, "numTrees": 6, "maxDepth": 6})
+# For searches over dozens of settings, which only have to be ranked against each other.
+SMALL_FOREST = Learner(
+    "smallForest",
+    RandomForestClassifier,
+    {"numTrees": 4, "maxDepth": 7, "minInstancesPerNode": 10, "featureSubsetStrategy": "0.25", "seed": SEED},
+)
 
 # Spark boosts two classes only; ``recipes.two_stages`` builds three from two such models.
 BOOSTED_TREES = Learner(
     "boostedTrees",
     GBTClassifier,
     {
-        "maxIter": 12,
+        "maxIter": 10,
         "maxDepth": 3,
-        "stepSize": 0.3,
+        "stepSize": 0.4,
         "minInstancesPerNode": 10,
-        "featureSubsetStrategy": "onethird",
+        "featureSubsetStrategy": "0.25",
         "seed": SEED,
     },
 )
@@ -96,7 +100,8 @@ def with_scores(model: Model, rows: DataFrame, name: str) -> DataFrame:
 
 def as_probability_columns(rows: DataFrame, scores: str) -> DataFrame:
     """Replace an array of three scores by ``p0``, ``p1`` and ``p2``."""
-    return rows.selectExpr("*", *(f"{scores}[{code}] as {name}" for code, name in enumerate(PROBABILITIES))).drop(scores)
+    columns = (f"{scores}[{code}] as {name}" for code, name in enumerate(PROBABILITIES))
+    return rows.selectExpr("*", *columns).drop(scores)
 
 
 def with_probabilities(model: Model, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ways to train on a fold and score what was held out."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +35,11 @@ def three_classes(learner: Learner, weight: Weight) -> Recipe:
     return recipe
 
 
+def under_each(learner: Learner, weights: Iterable[Weight]) -> list[Recipe]:
+    """``three_classes`` once for each weighting."""
+    return [three_classes(learner, weight) for weight in weights]
+
+
 def lower_against_rest(learner: Learner, weight: Weight, lower_factor: float = 1.0) -> Recipe:
     """The first of two stages: adds ``p_lower``. Lower-class rows weigh ``lower_factor`` times more."""
 

@@ -43,10 +43,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def in_training_order(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
-    """Lay rows out by their key. Spark ML samples by position, so this makes a fit repeatable."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, math.ceil(n_rows / MAX_PARTITION_ROWS), min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS)))
+def in_training_order(rows: DataFrame, key: Sequence[str], n_rows: int, fits: int = 1) -> DataFrame:
+    """Lay rows out by their key, for so many ``fits`` at a time.
+
+    Spark ML samples by position, so a fixed layout is what makes a fit repeatable.
+    """
+    cores_per_fit = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / fits)
+    worthwhile = min(cores_per_fit, math.ceil(n_rows / MIN_PARTITION_ROWS))
+    partitions = max(1, worthwhile, math.ceil(n_rows / MAX_PARTITION_ROWS))
     return rows.repartition(partitions, *key).sortWithinPartitions(*key)
 
 
@@ -82,7 +86,7 @@ def cross_validation(rows: DataFrame, key: str) -> Iterator[CrossValidation]:
         outside = [sum(n for (other, y), n in sizes.items() if other != number and y == code) for code in CLASS_CODES]
         return Fold(number, view.where(f"fold != {number} and y is not null"), view.where(f"fold = {number}"), outside)
 
-    with cached(in_training_order(rows, [key], sum(sizes.values()))) as table:
+    with cached(in_training_order(rows, ["fold", key], sum(sizes.values()), N_FOLDS)) as table:
         table.count()
         yield CrossValidation(rows.sparkSession, table, [fold(table, number) for number in range(N_FOLDS)])
 
@@ -96,7 +100,7 @@ def compare(predictions: Sequence[DataFrame], settings: Iterable[Sequence], sche
 
     ``settings`` holds a row of the given schema for each, which says what was tried.
     """
-    stacked = stack([rows.selectExpr(f"{place} as place", "y_true", "y_pred") for place, rows in enumerate(predictions)])
+    stacked = stack([rows.selectExpr(f"{at} as place", "y_true", "y_pred") for at, rows in enumerate(predictions)])
     scored = metrics.score(stacked, ["place"]).select("place", "class_rows", "confusion", *metrics.F1_COLUMNS)
     tried = [(place, *setting) for place, setting in enumerate(settings)]
     described = small_table(stacked.sparkSession, tried, f"place int, {schema}").join(scored, "place")

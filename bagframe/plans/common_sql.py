@@ -10,10 +10,13 @@ CLASSES = ("lower", "middle", "upper")
 IS_CLASS = f"label IN {CLASSES}"
 Y = "CASE label WHEN 'lower' THEN 0 WHEN 'middle' THEN 1 WHEN 'upper' THEN 2 END"
 
+AMOUNTS = ("capital_gain", "capital_loss", "net_capital_asset")
 MANY_VALUED = ("occupation", "workclass", "education", "native_country", "race")
 FEW_VALUED = ("relationship", "marital_status", "sex", "interview_mode")
 
-BOTH_SPLITS = "SELECT 'train' AS split, * FROM survey_train UNION ALL BY NAME SELECT 'test' AS split, * FROM survey_test"
+BOTH_SPLITS = """
+SELECT 'train' AS split, * FROM survey_train UNION ALL BY NAME SELECT 'test' AS split, * FROM survey_test
+"""
 
 QUOTIENTS = """capital_gain / nullif(capital_loss + 1, 0) AS capital_ratio,
     capital_gain / nullif(hours_per_week::DOUBLE + 1, 0) AS capital_per_hour"""

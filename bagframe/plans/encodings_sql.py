@@ -1,6 +1,6 @@
 """What the single preprocessing steps return."""
 
-from bagframe.plans.common_sql import BOTH_SPLITS, FEW_VALUED, MANY_VALUED, Y, each, stacked
+from bagframe.plans.common_sql import AMOUNTS, BOTH_SPLITS, FEW_VALUED, MANY_VALUED, Y, each, stacked
 
 CATEGORY_CODE_TABLE = f"""
 WITH coded AS (
@@ -25,7 +25,8 @@ FROM (SELECT feature, value AS category, count(*) AS n_rows, avg({Y}) AS mean_y,
 
 _FREQUENCY = """
     CASE WHEN {0} IS NOT NULL THEN
-        count(*) FILTER (split = 'train') OVER (PARTITION BY {0}) / greatest(1, count({0}) FILTER (split = 'train') OVER ())
+        count(*) FILTER (split = 'train') OVER (PARTITION BY {0})
+        / greatest(1, count({0}) FILTER (split = 'train') OVER ())
     END AS {0}_freq
 """
 FREQUENCY_ENCODE = f"""
@@ -37,12 +38,13 @@ CAPPED = """if({0} > quantile_cont({0}, 0.995) FILTER (split = 'train') OVER (),
     quantile_cont({0}, 0.995) FILTER (split = 'train') OVER (), {0}) AS {0}"""
 FILLED = "coalesce({0}, median({0}::DOUBLE) FILTER (split = 'train') OVER (), 0)::DOUBLE AS {0}"
 
-_AMOUNTS = ("capital_gain", "capital_loss", "net_capital_asset")
-_NUMBERS = (*_AMOUNTS, "education_num", "hours_per_week", "year_of_birth", "survey_duration_mins")
+_NUMBERS = (*AMOUNTS, "education_num", "hours_per_week", "year_of_birth", "survey_duration_mins")
 CLIP_AND_IMPUTE = f"""
-WITH capped AS (SELECT * REPLACE ({each(CAPPED, _AMOUNTS)}), {each("p.{0} AS raw_{0}", _NUMBERS)} FROM ({BOTH_SPLITS}) AS p)
+WITH capped AS (
+    SELECT * REPLACE ({each(CAPPED, AMOUNTS)}), {each("p.{0} AS raw_{0}", _NUMBERS)} FROM ({BOTH_SPLITS}) AS p
+)
 SELECT split, row_id, {each(FILLED, _NUMBERS)},
-       {each("if(raw_{0} > capped.{0}, 1, 0)", _AMOUNTS, " + ")} AS n_capped,
+       {each("if(raw_{0} > capped.{0}, 1, 0)", AMOUNTS, " + ")} AS n_capped,
        {each("if(raw_{0} IS NULL, 1, 0)", _NUMBERS, " + ")} AS n_filled
 FROM capped
 """

@@ -111,9 +111,7 @@ def submission_from_scores(spark: SparkSession, data_dir: str, output_dir: str |
     """Write the submission from logged test scores: models are averaged per person, then persons per household."""
     scores = read_table(spark, data_dir, "test_scores").dropna(subset=["bag_id", *PROBABILITIES]).distinct()
     persons = scores.groupBy("bag_id", "row_id").agg(*combining.mean_probabilities())
-    submitted = combining.write_submission(
-        read_table(spark, data_dir, "submission_template"),
-        combining.household_means(persons),
-        output_folder(spark, output_dir, "submission"),
-    )
+    template = read_table(spark, data_dir, "submission_template")
+    labelled = combining.label_template(template, combining.household_means(persons))
+    submitted = combining.write_submission(labelled, template, output_folder(spark, output_dir, "submission"))
     return submitted.selectExpr("bag_id", "label", "n_rows as n_persons")

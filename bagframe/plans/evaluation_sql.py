@@ -2,7 +2,9 @@
 
 from bagframe.plans.common_sql import CLASSES, DESCRIPTION, Y, each, largest, stacked
 
-PREDICTIONS = f"SELECT *, {largest()} AS y_pred FROM holdout_scores WHERE y_true IN (0, 1, 2) AND p0 + p1 + p2 IS NOT NULL"
+PREDICTIONS = f"""
+SELECT *, {largest()} AS y_pred FROM holdout_scores WHERE y_true IN (0, 1, 2) AND p0 + p1 + p2 IS NOT NULL
+"""
 
 _F1 = """2 * count(*) FILTER (y_true = {1} AND y_pred = {1})
     / greatest(1, count(y_pred) FILTER (y_true = {1}) + count(*) FILTER (y_pred = {1})) AS f1_{0}"""
@@ -48,7 +50,8 @@ FROM (SELECT *, unnest(range(9)) AS cell FROM ({PREDICTIONS})) AS scored GROUP B
 FOLD_STABILITY = f"""
 SELECT *, avg(macro_f1) OVER (PARTITION BY model) AS mean_macro_f1,
        stddev_pop(macro_f1) OVER (PARTITION BY model) AS std_macro_f1, std_macro_f1 <= 0.02 AS is_stable
-FROM (SELECT model, fold, count(*) AS n_rows, {F1_SCORES} FROM ({PREDICTIONS}) WHERE fold IS NOT NULL GROUP BY model, fold)
+FROM (SELECT model, fold, count(*) AS n_rows, {F1_SCORES}
+      FROM ({PREDICTIONS}) WHERE fold IS NOT NULL GROUP BY model, fold)
 """
 
 COMPARE_STRATEGIES = f"""
@@ -107,13 +110,15 @@ FROM (SELECT model, bag_id, count(*) AS n_rows, {_MEANS}, {each("count(*) FILTER
 
 ERROR_PROFILE = f"""
 SELECT model, if(y_pred = 0, 'correct', 'wrong') AS outcome, feature, {DESCRIPTION}
-FROM ({PREDICTIONS}) JOIN ({stacked("survey_train", ("education_num", "capital_gain", "hours_per_week"))}) USING (row_id)
+FROM ({PREDICTIONS})
+JOIN ({stacked("survey_train", ("education_num", "capital_gain", "hours_per_week"))}) USING (row_id)
 WHERE y_true = 0 GROUP BY ALL
 """
 
 _LOGGED_CLASS = f"""
     coalesce((SELECT {largest()} FROM holdout_scores AS scores
-              WHERE scores.row_id = survey_train.row_id AND model = '{{0}}' AND p0 + p1 + p2 IS NOT NULL), -1) AS pred_{{0}}
+              WHERE scores.row_id = survey_train.row_id AND model = '{{0}}' AND p0 + p1 + p2 IS NOT NULL), -1)
+        AS pred_{{0}}
 """
 PREDICTION_TABLE = f"""
 SELECT survey_train.row_id, survey_train.bag_id, {Y} AS y_true, {each(_LOGGED_CLASS, ("boosted", "forest", "linear"))},
@@ -124,8 +129,10 @@ WHERE stage_scores.row_id IS NOT NULL OR survey_train.row_id IN (SELECT row_id F
 
 SUBMISSION_FROM_SCORES = f"""
 WITH persons AS (
-    SELECT bag_id, {_MEANS} FROM (SELECT DISTINCT * FROM test_scores WHERE p0 + p1 + p2 IS NOT NULL) GROUP BY bag_id, row_id
+    SELECT bag_id, {_MEANS} FROM (SELECT DISTINCT * FROM test_scores WHERE p0 + p1 + p2 IS NOT NULL)
+    GROUP BY bag_id, row_id
 )
 SELECT bag_id, if(scored IS NULL, label, {_NEARLY_LARGEST}) AS label, coalesce(scored, 0) AS n_persons
-FROM submission_template LEFT JOIN (SELECT bag_id, count(*) AS scored, {_MEANS} FROM persons GROUP BY bag_id) USING (bag_id)
+FROM submission_template
+LEFT JOIN (SELECT bag_id, count(*) AS scored, {_MEANS} FROM persons GROUP BY bag_id) USING (bag_id)
 """

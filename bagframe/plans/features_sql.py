@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from bagframe.features.feature_sets import HOUSEHOLD_V3, PERSON_TARGETED, PERSON_V1, PERSON_V2
 from bagframe.plans.common_sql import (
+    AMOUNTS,
     BOTH_SPLITS,
     FEW_VALUED,
     MANY_VALUED,
@@ -18,9 +19,8 @@ from bagframe.plans.encodings_sql import CAPPED, FILLED, TARGET_ENCODING_TABLE
 from bagframe.plans.households_sql import CAPITAL_MEASURES, MODE_COLUMNS, composition_of, modes_of, statistics_of
 from bagframe.plans.weights_sql import SAMPLE_WEIGHT_VARIANTS
 
-_AMOUNTS = ("capital_gain", "capital_loss", "net_capital_asset")
 _BAG_CAPITAL = [f"bag_{measure}_{summary}" for measure in CAPITAL_MEASURES for summary in ("max", "mean")]
-_CAPPED_V1 = (*_AMOUNTS, "net_capital_clean", "capital_ratio", "capital_per_hour", *_BAG_CAPITAL)
+_CAPPED_V1 = (*AMOUNTS, "net_capital_clean", "capital_ratio", "capital_per_hour", *_BAG_CAPITAL)
 
 _CODES = f"""
 SELECT feature, value AS category, row_number() OVER (PARTITION BY feature ORDER BY value) - 1 AS code
@@ -56,7 +56,7 @@ def _person_steps(splits: str) -> str:
                capital_gain - capital_loss AS net_capital_clean, {QUOTIENTS},
                if(capital_gain > 0, 1, 0) AS has_capital_gain, if(capital_loss > 0, 1, 0) AS has_capital_loss,
                if(hours_per_week >= 35, 1, 0) AS works_full_time, if(hours_per_week > 40, 1, 0) AS works_overtime,
-               {each(log1p("{0}") + " AS log_{0}", _AMOUNTS)},
+               {each(log1p("{0}") + " AS log_{0}", AMOUNTS)},
                if(education_num < 9 AND hours_per_week < 30, 1, 0) AS low_ed_low_hours,
                if(education_num < 9 AND has_capital_gain = 0, 1, 0) AS no_capital_low_ed,
                if(education_num < 9 AND age < 30, 1, 0) AS young_low_ed,
@@ -89,7 +89,8 @@ PREPARE_FEATURES_TARGETED = _person_features(PERSON_TARGETED.features)
 PREPARE_FEATURES_V2 = f"""
 SELECT split, row_id, bag_id, y, weight, {", ".join(PERSON_V2.features)}
 FROM ({_person_features(PERSON_V2.features)})
-LEFT JOIN (SELECT 'train' AS split, row_id, class_signal AS weight FROM ({SAMPLE_WEIGHT_VARIANTS})) USING (split, row_id)
+LEFT JOIN (SELECT 'train' AS split, row_id, class_signal AS weight FROM ({SAMPLE_WEIGHT_VARIANTS}))
+    USING (split, row_id)
 """
 
 PREPARE_FEATURES_V3 = f"""

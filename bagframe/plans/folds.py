@@ -54,7 +54,8 @@ def out_of_fold_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothing_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which smoothing predicts held-out classes best for each column, and whether it beats not encoding it."""
-    return OutOfFoldEncoder(_labelled_in_folds(spark, data_dir), TARGET_ENCODED).compare_smoothings(CANDIDATE_SMOOTHINGS)
+    encoder = OutOfFoldEncoder(_labelled_in_folds(spark, data_dir), TARGET_ENCODED)
+    return encoder.compare_smoothings(CANDIDATE_SMOOTHINGS)
 
 
 def fold_fitted_limits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the fold jobs return."""
 
-from bagframe.plans.common_sql import CLASSES, IS_CLASS, MANY_VALUED, QUOTIENTS, Y, each, stacked
+from bagframe.plans.common_sql import AMOUNTS, CLASSES, IS_CLASS, MANY_VALUED, QUOTIENTS, Y, each, stacked
 from bagframe.plans.households_sql import BAG_MODES, MODE_COLUMNS
 
 _ENCODED = (*MANY_VALUED, "interviewer_id")
@@ -26,11 +26,13 @@ v AS (SELECT row_id, bag_id, fold, y, feature, value FROM ({stacked("labelled",
 elsewhere AS (SELECT held_out AS fold, feature, value, y FROM v JOIN range(5) AS folds(held_out) ON v.fold <> held_out)
 SELECT v.*, g, coalesce(n, 0) AS n, coalesce(s, 0) AS s
 FROM v LEFT JOIN (SELECT fold, feature, avg(y) AS g FROM elsewhere GROUP BY ALL) USING (fold, feature)
-LEFT JOIN (SELECT fold, feature, value, count(*) AS n, sum(y) AS s FROM elsewhere GROUP BY ALL) USING (fold, feature, value)
+LEFT JOIN (SELECT fold, feature, value, count(*) AS n, sum(y) AS s FROM elsewhere GROUP BY ALL)
+    USING (fold, feature, value)
 """
 
 OUT_OF_FOLD_TARGET_ENCODE = f"""
-SELECT row_id, bag_id, fold, y, {each("max((s + 10 * g) / (n + 10)) FILTER (feature = '{0}') AS {0}_target_enc", _ENCODED)}
+SELECT row_id, bag_id, fold, y,
+       {each("max((s + 10 * g) / (n + 10)) FILTER (feature = '{0}') AS {0}_target_enc", _ENCODED)}
 FROM ({_FITTED_ELSEWHERE}) GROUP BY ALL
 """
 
@@ -41,7 +43,7 @@ FROM (SELECT feature, smoothing, count(*) AS n_rows, avg(pow(y - (s + smoothing
       FROM (SELECT *, unnest([1, 3, 10, 30, 100]) AS smoothing FROM ({_FITTED_ELSEWHERE})) GROUP BY ALL)
 """
 
-_CAPITAL = ["capital_gain", "capital_loss", "net_capital_asset", "net_capital_clean", "capital_ratio", "capital_per_hour"]
+_CAPITAL = [*AMOUNTS, "net_capital_clean", "capital_ratio", "capital_per_hour"]
 FOLD_FITTED_LIMITS = f"""
 WITH derived AS (
     SELECT *, capital_gain - capital_loss AS net_capital_clean, {QUOTIENTS}
@@ -65,7 +67,8 @@ WITH bags AS (
     SELECT *, unnest(range(5))::INT AS held_out_fold FROM ({BAG_MODES}) JOIN ({GROUP_FOLDS}) USING (bag_id)
     JOIN (SELECT bag_id, arg_min({Y}, row_id) AS y FROM survey_train WHERE {IS_CLASS} GROUP BY bag_id) USING (bag_id)
 ), fitted AS (
-    SELECT *, if(fold = held_out_fold, NULL, y) AS fitted_y, avg(fitted_y) OVER (PARTITION BY held_out_fold) AS g FROM bags
+    SELECT *, if(fold = held_out_fold, NULL, y) AS fitted_y, avg(fitted_y) OVER (PARTITION BY held_out_fold) AS g
+    FROM bags
 )
 SELECT held_out_fold, bag_id, fold = held_out_fold AS is_validation, y, {each(_MODE_ENCODING, MODE_COLUMNS)} FROM fitted
 """

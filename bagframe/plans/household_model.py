@@ -53,7 +53,8 @@ def _importance_table(spark: SparkSession, ranking: Ranking) -> DataFrame:
             (name, importance, 100 * importance / largest, rank, rank <= HIGHLIGHTED_RANKS, name in TARGETED_FEATURES)
             for rank, (name, importance) in enumerate(ranking, start=1)
         ],
-        "feature string, importance double, pct_of_max double, importance_rank int, in_top15 boolean, is_targeted boolean",
+        "feature string, importance double, pct_of_max double, importance_rank int, "
+        "in_top15 boolean, is_targeted boolean",
     )
 
 
@@ -87,7 +88,7 @@ def train_stability_v3(
         fold_scores=metrics.fold_scores(scored),
         confusion_matrix=metrics.confusion_cells(scored),
         feature_importance=_importance_table(spark, ranking),
-        model_settings=small_table(spark, [(name, str(value)) for name, value in settings.items()], "name string, value string"),
+        model_settings=small_table(spark, zip(settings, map(str, settings.values())), "name string, value string"),
     )
     write_csv(scored, output_dir, "held_out_predictions")
     return scored

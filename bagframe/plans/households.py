@@ -6,21 +6,21 @@ from bagframe.features import members
 from bagframe.features.feature_sets import HOUSEHOLD_CAPITAL
 from bagframe.features.households import (
     BELOW_MEAN_EDUCATION,
+    CAPITAL_MEASURES,
     DISTINCT_COUNTS,
     MEMBER_GROUPS,
     MODES,
     describe_households,
+    statistic_names,
 )
 from bagframe.sources.tables import read_train
 
 LEVEL_AND_SPREAD = (
     "n_rows",
     "bag_size",
-    *(f"bag_{measure}_{summary}" for measure in ("education", "age", "hours") for summary in ("mean", "std", "range")),
+    *statistic_names(("education", "age", "hours"), ("mean", "std", "range")),
     *HOUSEHOLD_CAPITAL,
-    "bag_capital_gain_std",
-    "bag_capital_loss_std",
-    "bag_net_capital_std",
+    *statistic_names(CAPITAL_MEASURES, ["std"]),
     "bag_duration_mean",
     *DISTINCT_COUNTS,
     "bag_has_capital_activity",

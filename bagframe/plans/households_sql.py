@@ -69,7 +69,8 @@ FROM (SELECT row_id, bag_id, education_num AS education, capital_gain AS capital
 
 BAG_LEADER_FLAGS = """
 SELECT row_id, bag_id,
-       if(education_num = top_education, 1, 0) AS is_most_educated, if(capital_gain = top_gain, 1, 0) AS is_primary_earner,
+       if(education_num = top_education, 1, 0) AS is_most_educated,
+       if(capital_gain = top_gain, 1, 0) AS is_primary_earner,
        education_num - mean_education AS education_vs_bag, capital_gain - mean_gain AS capital_vs_bag
 FROM survey_train LEFT JOIN (
     SELECT bag_id, max(education_num) AS top_education, avg(education_num) AS mean_education,

@@ -21,4 +21,5 @@ def ingest_survey_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     else:
         lines = spread(read_table(spark, data_dir, "survey_lines"))
     parsed = deliveries.store_records(lines, output_folder(spark, output_dir, "ingest"))
-    return parsed.where(F.col("status") != deliveries.SKIPPED).selectExpr("line_id", "split", "status", *LABELLED_FIELDS)
+    records = parsed.where(F.col("status") != deliveries.SKIPPED)
+    return records.selectExpr("line_id", "split", "status", *LABELLED_FIELDS)

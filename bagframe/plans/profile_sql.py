@@ -1,6 +1,7 @@
 """What the exploratory reports return."""
 
 from bagframe.plans.common_sql import (
+    AMOUNTS,
     BOTH_SPLITS,
     CLASSES,
     DESCRIPTION,
@@ -16,7 +17,6 @@ from bagframe.sources.schemas import LABELLED_FIELDS, PERSON_FIELDS
 
 _TEXT = ("currency_code", "education_tier", *MANY_VALUED, *FEW_VALUED)
 _NUMERIC = [name for name in PERSON_FIELDS if name not in (*_TEXT, "bag_id", "person_idx")]
-_AMOUNTS = ("capital_gain", "capital_loss", "net_capital_asset")
 
 _SHARES = each(f"count(*) FILTER (label = '{{0}}') / count(*) FILTER ({IS_CLASS}) AS {{0}}_share", CLASSES)
 _PEARSON = "count(a) AS n, CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN corr(a, b) END AS r"
@@ -232,12 +232,12 @@ WITH grouped AS (FROM survey_train WHERE {IS_CLASS} UNION ALL SELECT * REPLACE (
 SELECT feature, label, count(*) AS n_rows, avg(value) AS mean, median(value) AS median, stddev_samp(value) AS std,
        max(value) AS max_value, count(*) FILTER (value = 0) AS n_zero, n_zero / n_rows AS zero_share,
        count(*) FILTER (value > 0) / n_rows AS positive_share
-FROM ({stacked("grouped", (*_AMOUNTS, "capital_activity_flag"))}) GROUP BY feature, label
+FROM ({stacked("grouped", (*AMOUNTS, "capital_activity_flag"))}) GROUP BY feature, label
 """
 
 _BOXED = ("education_num", "hours_per_week", "survey_duration_mins", "annual_hours_est", "year_of_birth")
 BOX_STATS_BY_CLASS = _boxes(
-    f"""SELECT feature, label, value FROM ({stacked("survey_train", (*_BOXED, *_AMOUNTS))})
+    f"""SELECT feature, label, value FROM ({stacked("survey_train", (*_BOXED, *AMOUNTS))})
         WHERE {IS_CLASS} AND (value > 0 OR feature IN {_BOXED})""",
     "feature, label",
     "n",
@@ -254,7 +254,8 @@ curves AS (
            avg(exp(-pow((low + (high - low) * point / 199 - value) / bandwidth, 2) / 2) / bandwidth) AS height
     FROM (SELECT *, unnest(range(200)) AS point FROM curves) JOIN v USING (label) GROUP BY ALL
 )
-SELECT label, point, x, bandwidth, if(height / sqrt(2 * pi()) < 1e-15, 0, height / sqrt(2 * pi())) AS density FROM heights
+SELECT label, point, x, bandwidth, if(height / sqrt(2 * pi()) < 1e-15, 0, height / sqrt(2 * pi())) AS density
+FROM heights
 """
 
 CAPITAL_SCATTER_WINDOW = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagframe.features.households import describe_households
+from bagframe.features.households import CAPITAL_MEASURES, describe_households, statistic_names
 from bagframe.functions.aggregates import household_class
 from bagframe.operators import resampling
 from bagframe.operators.counts import class_sizes
@@ -16,8 +16,8 @@ from bagframe.sources.workspace import checkpoint, output_folder
 # The statistics by which households are compared, unscaled and in this order.
 SIMILARITY_STATISTICS = (
     "n_rows",
-    *(f"bag_{name}_{summary}" for name in ("education", "hours", "birth_year") for summary in ("mean", "std", "range")),
-    *(f"bag_{name}_{summary}" for name in ("capital_gain", "capital_loss", "net_capital") for summary in ("mean", "max")),
+    *statistic_names(("education", "hours", "birth_year"), ("mean", "std", "range")),
+    *statistic_names(CAPITAL_MEASURES, ("mean", "max")),
 )
 
 

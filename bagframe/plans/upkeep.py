@@ -98,7 +98,8 @@ def touched_households(train: DataFrame, feed: DataFrame) -> DataFrame:
     former_members = checkpoint(replaced.join(touched.join(train.select(*used), how="left_semi")))
     members = former_members.where("is_replaced is null").select(*used).unionByName(corrections)
     known = former_members.selectExpr("bag_id", "'updated' as change").distinct()
-    return describe_households(members, REFRESHED_STATISTICS).join(known, "bag_id", "left").fillna("inserted", ["change"])
+    recomputed = describe_households(members, REFRESHED_STATISTICS)
+    return recomputed.join(known, "bag_id", "left").fillna("inserted", ["change"])
 
 
 def refresh_bag_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -70,14 +70,14 @@ def histograms(persons: DataFrame, columns: tuple[str, ...] = HISTOGRAM_COLUMNS)
         F.min("value").alias("low"),
         F.expr("max(value) - min(value) as width"),
     )
+    # One row per column.
     placed = counts.join(F.broadcast(spans), "feature")
 
     discrete = top_per_group(placed.where("is_discrete"), ["feature"], ["value"], MAX_DISCRETE_BINS).selectExpr(
         "feature as column_name", "rank - 1 as bin", "value as bin_low", "value as bin_high", "n_rows"
     )
-    filled_bins = placed.where("not is_discrete").selectExpr(
-        "feature", "low", "width", f"int(least({EQUAL_BINS - 1}, {EQUAL_BINS} * (value - low) / width)) as bin", "n_rows"
-    )
+    own_bin = f"int(least({EQUAL_BINS - 1}, {EQUAL_BINS} * (value - low) / width)) as bin"
+    filled_bins = placed.where("not is_discrete").selectExpr("feature", "low", "width", own_bin, "n_rows")
     all_bins = spans.where("not is_discrete").selectExpr(
         "feature", "low", "width", f"explode(sequence(0, {EQUAL_BINS - 1})) as bin", "0L as n_rows"
     )

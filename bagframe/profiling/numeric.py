@@ -89,6 +89,7 @@ def density_by_class(persons: DataFrame, column: str = "capital_gain") -> DataFr
     Each distinct value is visited once, and adds to the points of the curve that its kernel reaches.
     """
     values = _classified(persons).selectExpr("label", f"double({column}) as value").where("value is not null")
+    # One row per class.
     curves = checkpoint(
         values.groupBy("label")
         .agg(

@@ -42,9 +42,9 @@ def latest_version(spark: SparkSession, folder: str) -> int | None:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return None
-    names = [status.getPath().getName() for status in file_system.listStatus(location)]
-    versions = sorted((int(name.removeprefix("version=")) for name in names if name.startswith("version=")), reverse=True)
-    return next((version for version in versions if is_complete(spark, f"{folder}/version={version}")), None)
+    names = (status.getPath().getName().partition("version=") for status in file_system.listStatus(location))
+    newest_first = sorted((int(number) for _, _, number in names if number.isdigit()), reverse=True)
+    return next((version for version in newest_first if is_complete(spark, f"{folder}/version={version}")), None)
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:

@@ -66,9 +66,8 @@ def stream_bag_statistics(spark: SparkSession, data_dir: str, output_dir: str |
         described = describe_households(persons, HEAD_COUNT | {name: name for name in LIVE_STATISTICS})
         return described.selectExpr("bag_id", *HEAD_COUNT, IS_COMPLETE, *LIVE_STATISTICS)
 
-    feed = stream_table(spark, data_dir, "survey_feed").select(
-        "message_id", "recorded_at", *PERSON_KEY, "bag_size", "education_num", "hours_per_week", "capital_gain", "occupation"
-    )
+    used = ("bag_size", "education_num", "hours_per_week", "capital_gain", "occupation")
+    feed = stream_table(spark, data_dir, "survey_feed").select("message_id", "recorded_at", *PERSON_KEY, *used)
     return keep_households(feed, output_folder(spark, output_dir, "live-households"), summarise)
 
 

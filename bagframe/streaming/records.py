@@ -16,6 +16,8 @@ from bagframe.sources.tables import read_train, stream_table
 from bagframe.sources.workspace import checkpoint, output_folder
 from bagframe.streaming.runner import catch_up
 
+TALLIES = {"n_lines": "count(*)"} | {f"n_{status}": f"count_if(status = '{status}')" for status in deliveries.STATUSES}
+
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append newly landed CSV to ``train``, ``test`` and ``quarantine``, and return the tally of lines per file.
@@ -28,17 +30,16 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str, output_dir: str | None
         stream = deliveries.located(reader.text(raw_files))
     else:
         stream = stream_table(spark, data_dir, "survey_lines")
-    counts = {"n_lines": "count(*)", **{f"n_{status}": f"count_if(status = '{status}')" for status in deliveries.STATUSES}}
 
     def store(arrived: DataFrame, batch: int) -> None:
         lines = deliveries.number_lines(arrived) if raw_files else spread(arrived)
         parsed = deliveries.store_records(lines, output_dir, part=f"batch={batch}")
-        tally = parsed.groupBy("file_name").agg(*(F.expr(count).alias(name) for name, count in counts.items()))
+        tally = parsed.groupBy("file_name").agg(*(F.expr(count).alias(name) for name, count in TALLIES.items()))
         write_table(tally, output_dir, f"tally/batch={batch}")
 
     catch_up(stream, output_dir, store)
     tallies = spark.read.parquet(f"{output_dir}/tally")
-    return tallies.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in counts))
+    return tallies.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in TALLIES))
 
 
 def stream_member_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

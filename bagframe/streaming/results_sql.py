@@ -38,7 +38,8 @@ STREAM_MEMBER_FEATURES = f"""
 WITH encodings AS ({TARGET_ENCODING_TABLE}),
 records AS (
     SELECT *, {QUOTIENTS}, {log1p("capital_gain")} AS log_capital_gain
-    FROM (SELECT 'train' AS split, * FROM survey_train UNION ALL BY NAME SELECT DISTINCT 'feed' AS split, * FROM survey_feed)
+    FROM (SELECT 'train' AS split, * FROM survey_train
+          UNION ALL BY NAME SELECT DISTINCT 'feed' AS split, * FROM survey_feed)
 ), features AS (
     SELECT message_id, bag_id, person_idx, 1994 - year_of_birth::BIGINT AS age,
            if(hours_per_week >= 35, 1, 0) AS works_full_time,

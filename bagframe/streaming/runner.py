@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from bagframe.sources.keyed_table import KeyedTable
 
 
-def catch_up(stream: DataFrame, output_dir: str, store: Callable[[DataFrame, int], object], mode: str = "append") -> None:
+def catch_up(stream: DataFrame, output_dir: str, store: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Hand everything that has arrived since the last run to ``store``, batch by batch.
 
     Progress and state are kept in ``<output_dir>/progress``. After a stop, the unfinished batch is handed over

@@ -13,7 +13,7 @@ HOSTEL = 7
 
 _CLASSES = ("lower", "middle", "upper")
 _STRAY_LABELS = ("LOWER", " upper", "unknown", "", "middle\n")
-_SPELLINGS = ("a", "A", "a ", "", "?", "é", "é", " ", "～", "\U0001f600", 'x, "y"')
+_SPELLINGS = ("a", "A", "a ", "", "?", "\u00e9", "e\u0301", "\u00a0", "\uff5e", "\U0001f600", 'x, "y"')
 _LEVELS = (0.0, 0.125, 0.25, 0.25, 0.3, 0.4, 0.5, 0.5, 0.75, 1.0)
 
 
@@ -63,7 +63,8 @@ def _person(rng: random.Random, bag_id: int | None) -> dict:
 def _persons(rng: random.Random, count: int, ids: range) -> list[dict]:
     persons = [_person(rng, _household(rng, ids)) for _ in range(count)]
     persons += rng.sample(persons, 15) + [{"bag_id": -5}, {"bag_id": 2**62, "label": "upper"}, {}]
-    return [{**person, "row_id": row_id} for person, row_id in zip(persons, rng.sample(range(-50, 5_000), len(persons)))]
+    row_ids = rng.sample(range(-50, 5_000), len(persons))
+    return [{**person, "row_id": row_id} for person, row_id in zip(persons, row_ids)]
 
 
 def _feed(rng: random.Random) -> list[dict]:
@@ -84,7 +85,8 @@ def _feed(rng: random.Random) -> list[dict]:
 
 def _scored(rng: random.Random, person: dict, *probabilities: str) -> dict:
     facts = {"bag_id": person.get("bag_id"), "fold": rng.randrange(5), "y_true": rng.choice([0, 0, 1, 1, 2, 2, 7])}
-    return {"row_id": person["row_id"], **_with_gaps(rng, facts | {name: rng.choice(_LEVELS) for name in probabilities})}
+    scores = {name: rng.choice(_LEVELS) for name in probabilities}
+    return {"row_id": person["row_id"], **_with_gaps(rng, facts | scores)}
 
 
 def _model_log(rng: random.Random, persons: list[dict]) -> list[dict]:

@@ -1,10 +1,12 @@
 """Scores and decision rules on examples worked out by hand, and the files that the evaluation jobs write."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from bagframe.evaluation import metrics
 from bagframe.evaluation.combining import write_submission
 from bagframe.functions.classes import likeliest_class, two_stage_class
+from bagframe.operators.columns import require
 from bagframe.plans.evaluation import prediction_table, submission_from_scores
 from bagframe.sources.tables import small_table
 from tests.helpers import read_csv_folder
@@ -37,9 +39,17 @@ def test_results_are_written_as_headed_csv(spark, awkward_dir, tmp_path, job, fo
     assert sorted(list(record.items()) for record in read_csv_folder(tmp_path / folder)) == sorted(expected)
 
 
-@pytest.mark.parametrize("template", [[(1, 0), (1, 0)], [(1, 7)]])
-def test_a_faulty_submission_is_not_written(spark, tmp_path, template):
-    no_scores = small_table(spark, [], "bag_id bigint, n_rows bigint, p0 double, p1 double, p2 double")
-    with pytest.raises(ValueError, match="one class for each"):
-        write_submission(small_table(spark, template, "bag_id bigint, label int"), no_scores, str(tmp_path))
+@pytest.mark.parametrize("labelled", [[(1, 0), (1, 2)], [(1, 0)]])
+def test_a_submission_with_doubled_or_missing_households_is_not_written(spark, tmp_path, labelled):
+    schema = "bag_id bigint, label int"
+    template = small_table(spark, [(1, 0), (2, 0)], schema)
+    with pytest.raises(ValueError, match="The template has 2 rows"):
+        write_submission(small_table(spark, labelled, schema), template, str(tmp_path))
     assert not (tmp_path / "submission").exists()
+
+
+@pytest.mark.parametrize("label", [7, None])
+def test_a_row_that_breaks_a_requirement_fails_the_job(spark, label):
+    rows = small_table(spark, [(0,), (label,)], "label int")
+    with pytest.raises(SparkRuntimeException, match="no class"):
+        require(rows, rows.label.isin(0, 1, 2), "no class").collect()

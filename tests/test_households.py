@@ -8,7 +8,7 @@ from tests.helpers import frame, physical_plan
 
 def statistic(spark, name: str, column: str, *households: list) -> list:
     """The statistic of each household, given as its members' values of one column."""
-    persons = [{"bag_id": 7 * number + 2, column: value} for number, values in enumerate(households) for value in values]
+    persons = [{"bag_id": 7 * at + 2, column: value} for at, values in enumerate(households) for value in values]
     return [row[name] for row in describe_households(frame(spark, persons), [name]).orderBy("bag_id").collect()]
 
 
@@ -22,7 +22,8 @@ def test_share_below_the_households_own_mean(spark):
 
 
 def test_deviation_is_zero_without_two_different_values(spark):
-    assert statistic(spark, "bag_capital_gain_std", "capital_gain", [5.0], [None], [0.1] * 7, [1.0, 3.0, 5.0]) == [0, 0, 0, 2]
+    households = [5.0], [None], [0.1] * 7, [1.0, 3.0, 5.0]
+    assert statistic(spark, "bag_capital_gain_std", "capital_gain", *households) == [0, 0, 0, 2]
 
 
 def test_tied_modes_go_to_the_smallest(spark):
@@ -36,13 +37,14 @@ def test_declared_size_is_the_first_that_is_given(spark):
 
 def test_ties_share_their_mean_rank(spark):
     persons = [{"bag_id": 1, "education_num": level} for level in (1, 1, 3, 4, None)] + [{"education_num": 5}]
-    ranks = [row.education_percentile_in_bag for row in percentile_ranks(frame(spark, persons)).orderBy("row_id").collect()]
-    assert ranks == [0.375, 0.375, 0.75, 1.0, None, None]
+    ranked = percentile_ranks(frame(spark, persons)).orderBy("row_id").collect()
+    assert [row.education_percentile_in_bag for row in ranked] == [0.375, 0.375, 0.75, 1.0, None, None]
 
 
 def test_everyone_leads_where_nobody_gains(spark):
     persons = [{"bag_id": 1, "capital_gain": gain} for gain in (0.0, 0.0, None)] + [{"capital_gain": 9.0}]
-    assert [row.is_primary_earner for row in leader_flags(frame(spark, persons)).orderBy("row_id").collect()] == [1, 1, 0, 0]
+    flagged = leader_flags(frame(spark, persons)).orderBy("row_id").collect()
+    assert [row.is_primary_earner for row in flagged] == [1, 1, 0, 0]
 
 
 def test_plain_statistics_take_one_pruned_scan_and_one_shuffle(spark, sample_dir):

@@ -50,7 +50,8 @@ def test_predictions_follow_corrections_however_they_arrive(spark, awkward_dir,
     stepwise = run_in_instalments(spark, households.stream_bag_predictions, awkward_dir, "survey_feed", tmp_path)
     at_once = households.stream_bag_predictions(spark, awkward_dir, model_dir=str(tmp_path / "out" / "classifier"))
     assert_same_rows(stepwise, at_once)
-    complete = run_sql(f"SELECT bag_id, n_members FROM ({results_sql.STREAM_BAG_STATISTICS}) WHERE is_complete", awkward_dir)
+    statistics = run_sql(results_sql.STREAM_BAG_STATISTICS, awkward_dir)
+    complete = statistics.filter(statistics["is_complete"]).select(["bag_id", "n_members"])
     assert complete.num_rows > 0
     assert_same_rows(stepwise.select("bag_id", "n_members"), complete)
 

@@ -68,7 +68,7 @@ def parsed(file_name: str, line: str | None) -> dict:
     if len(fields) != (29 if split == "train" else 28):
         return {**row, "status": "bad_field_count"}
     try:
-        return {**row, "status": "ok", **{name: typed(text, kind) for (name, kind), text in zip(LABELLED_FIELDS.items(), fields)}}
+        return {**row, "status": "ok", **dict(zip(LABELLED_FIELDS, map(typed, fields, LABELLED_FIELDS.values())))}
     except ValueError:
         return {**row, "status": "bad_number"}
 
@@ -85,7 +85,7 @@ def data_dir(request, sample_dir, tmp_path) -> str:
 
 def test_every_line_is_loaded_or_set_aside_once(spark, data_dir, tmp_path):
     lines = {row["line_id"]: row for row in read_input(data_dir, "survey_lines")}
-    expected = {line_id: {"line_id": line_id, **parsed(row["file_name"], row["line"])} for line_id, row in lines.items()}
+    expected = {key: {"line_id": key, **parsed(row["file_name"], row["line"])} for key, row in lines.items()}
     ingest_survey_csv(spark, data_dir, str(tmp_path))
     again = ingest_survey_csv(spark, data_dir, str(tmp_path)).collect()
     assert {row.line_id: row.asDict() for row in again} == {
@@ -95,7 +95,7 @@ def test_every_line_is_loaded_or_set_aside_once(spark, data_dir, tmp_path):
         good = [line_id for line_id, row in expected.items() if (row["split"], row["status"]) == (split, "ok")]
         assert sorted(pd.read_parquet(tmp_path / split).line_id) == sorted(good)
     assert pd.read_parquet(tmp_path / "quarantine").sort_values("line_id").to_dict("records") == [
-        {**lines[line_id], "reason": row["status"]} for line_id, row in sorted(expected.items()) if "bad" in row["status"]
+        {**lines[key], "reason": row["status"]} for key, row in sorted(expected.items()) if "bad" in row["status"]
     ]
 
 
@@ -104,7 +104,8 @@ def test_the_stream_tallies_every_file(spark, data_dir):
     expected = Counter((row["file_name"], f"n_{parsed(row['file_name'], row['line'])['status']}") for row in lines)
     expected += Counter((row["file_name"], "n_lines") for row in lines)
     tally = stream_ingest_csv(spark, data_dir)
-    assert Counter({(row.file_name, count): row[count] for row in tally.collect() for count in tally.columns[1:]}) == expected
+    found = {(row.file_name, count): row[count] for row in tally.collect() for count in tally.columns[1:]}
+    assert Counter(found) == expected
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
@@ -129,7 +130,8 @@ def test_raw_files_keep_their_line_numbers_across_blocks(spark, tmp_path):
 def test_landed_files_are_loaded_exactly_once(spark, tmp_path):
     (tmp_path / "deliveries").mkdir()
     for bag_id in (1, 2):
-        (tmp_path / "deliveries" / f"train_{bag_id}.csv").write_text(f"{HEADER}\n{record(bag_id=str(bag_id))}\ncut,off\n")
+        landed = tmp_path / "deliveries" / f"train_{bag_id}.csv"
+        landed.write_text(f"{HEADER}\n{record(bag_id=str(bag_id))}\ncut,off\n")
         stream_ingest_csv(spark, str(tmp_path), str(tmp_path / "out"))
     tally = stream_ingest_csv(spark, str(tmp_path), str(tmp_path / "out"))
     assert sorted(map(tuple, tally.collect())) == [("train_1.csv", 3, 1, 1, 0, 1), ("train_2.csv", 3, 1, 1, 0, 1)]

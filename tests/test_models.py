@@ -63,7 +63,8 @@ def predicted_lower(report: pd.DataFrame) -> pd.Series:
 def test_majority_baseline(spark, sample_dir, persons):
     truth = [CLASSES.index(person["label"]) for person in persons if person["label"] in CLASSES]
     expected = macro_f1(truth, [Counter(truth).most_common(1)[0][0]] * len(truth))
-    assert [row.macro_f1 for row in person_models.majority_baseline(spark, sample_dir).collect()] == [pytest.approx(expected)] * 3
+    report = person_models.majority_baseline(spark, sample_dir).collect()
+    assert [row.macro_f1 for row in report] == pytest.approx([expected] * 3)
 
 
 def test_logistic_baseline_is_balanced(spark, sample_dir, person_classes, tmp_path):
@@ -154,7 +155,8 @@ def test_acceptance_criteria_at_their_boundaries():
     others = [(f"other {number}", 0.01) for number in range(27)]
     ranking = [*others, *((name, 0.01) for name in TARGETED_FEATURES[:5]), (TARGETED_FEATURES[5], 0.0)]
     criteria = household_model.acceptance_criteria(0.72, 0.601, 0.02, ranking)
-    assert [(each.observed, each.passed) for each in criteria] == [(0.72, False), (0.601, True), (0.02, True), (3, True), (1, False)]
+    assert [each.observed for each in criteria] == [0.72, 0.601, 0.02, 3, 1]
+    assert [each.passed for each in criteria] == [False, True, True, True, False]
 
 
 def test_pruning_ends_when_stable_or_out_of_features(spark, sample_dir):
@@ -236,7 +238,8 @@ def test_the_submission_resumes_from_its_last_finished_stage(spark, awkward_dir,
     (classifier,) = tmp_path.glob("classifier-*")
     features, model = set((classifier / "features").rglob("*")), set((classifier / "model").rglob("*"))
     (classifier / "model" / "_SUCCESS").unlink()
-    assert predict_submission(spark, awkward_dir, str(tmp_path)).toPandas().set_index("bag_id").sort_index().label.equals(first.label)
+    resumed = predict_submission(spark, awkward_dir, str(tmp_path)).toPandas().set_index("bag_id").sort_index()
+    assert resumed.label.equals(first.label)
     assert set((classifier / "features").rglob("*")) == features and set((classifier / "model").rglob("*")) != model
     assert len(read_csv_folder(tmp_path / "submission")) == len(template)
 

@@ -20,7 +20,9 @@ def preprocessor(spark, awkward_dir) -> Preprocessor:
     return Preprocessor.fit(PERSON_V1, read_train(spark, awkward_dir))
 
 
-@pytest.mark.parametrize(("feature_set", "size"), [(PERSON_V1, 54), (PERSON_V2, 80), (PERSON_TARGETED, 60), (HOUSEHOLD_V3, 42)])
+@pytest.mark.parametrize(
+    ("feature_set", "size"), [(PERSON_V1, 54), (PERSON_V2, 80), (PERSON_TARGETED, 60), (HOUSEHOLD_V3, 42)]
+)
 def test_feature_sets_hold_no_identifiers_or_noise(feature_set, size):
     assert len(feature_set.features) == size
     assert not {"row_id", "bag_id", "label", *feature_set.dropped} & set(feature_set.features)
@@ -34,14 +36,16 @@ def test_a_loaded_state_transforms_like_the_fitted_one(spark, awkward_dir, prepr
 
 def test_unseen_categories_and_empty_records_get_defaults(spark, preprocessor):
     for row in preprocessor.transform(frame(spark, [{"sex": "never seen", "race": "never seen"}, {}])).collect():
-        assert (row.sex, row.race_target_enc, row.age) == (-1, preprocessor.global_mean, preprocessor.limits.medians["age"])
+        assert (row.sex, row.race_target_enc) == (-1, preprocessor.global_mean)
+        assert row.age == preprocessor.limits.medians["age"]
 
 
 def test_a_stopped_save_leaves_the_previous_state_in_use(spark, preprocessor, tmp_path):
     with pytest.raises(FileNotFoundError):
         Preprocessor.load(spark, str(tmp_path))
     preprocessor.save(str(tmp_path))
-    shutil.copytree(tmp_path / "version=1", tmp_path / "version=2", ignore=shutil.ignore_patterns("_SUCCESS", "part-00000*"))
+    unwritten = shutil.ignore_patterns("_SUCCESS", "part-00000*")
+    shutil.copytree(tmp_path / "version=1", tmp_path / "version=2", ignore=unwritten)
     assert Preprocessor.load(spark, str(tmp_path)).limits == preprocessor.limits
     refitted = replace(preprocessor, limits=Limits({"age": 1.0}, {"age": 0.5}))
     refitted.save(str(tmp_path))
@@ -62,7 +66,8 @@ def test_persons_without_a_needed_column_are_refused(spark, preprocessor):
 def test_a_rerun_replaces_the_exported_features(spark, awkward_dir, sample_dir, tmp_path):
     prepare_features_v2(spark, awkward_dir, str(tmp_path))
     returned = prepare_features_v2(spark, sample_dir, str(tmp_path)).toPandas()
-    exports = {"train_features": PERSON_V2.features, "test_features": PERSON_V2.features, "train_labels": ["y", "weight"]}
+    features = PERSON_V2.features
+    exports = {"train_features": features, "test_features": features, "train_labels": ["y", "weight"]}
     for name, columns in exports.items():
         exported = pd.DataFrame(read_csv_folder(tmp_path / "csv" / name)).replace("", "nan").astype(float)
         expected = returned.loc[returned.split == name.split("_")[0], ["row_id", "bag_id", *columns]].astype(float)
@@ -73,5 +78,6 @@ def test_a_rerun_replaces_the_exported_features(spark, awkward_dir, sample_dir,
 
 
 def test_only_the_selected_features_are_written(spark, sample_dir, tmp_path):
-    selected = {row.feature for row in mutual_information_ranking(spark, sample_dir, str(tmp_path)).collect() if row.selected}
+    ranking = mutual_information_ranking(spark, sample_dir, str(tmp_path)).collect()
+    selected = {row.feature for row in ranking if row.selected}
     assert len(selected) == 60 and set(pd.read_parquet(tmp_path / "train")) == {"row_id", "bag_id", "y", *selected}

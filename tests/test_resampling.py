@@ -17,8 +17,8 @@ HOUSEHOLD_SCHEMA = "bag_id bigint, y int, vector array<double>"
 
 
 def nearest(vectors: dict[int, np.ndarray], of: int, k: int = 3) -> list[tuple[float, int]]:
-    others = [(float(np.sqrt(np.square(vector - vectors[of]).sum())), key) for key, vector in vectors.items() if key != of]
-    return sorted(others)[:k]
+    distances = {key: float(np.sqrt(np.square(vector - vectors[of]).sum())) for key, vector in vectors.items()}
+    return sorted((distance, key) for key, distance in distances.items() if key != of)[:k]
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +39,11 @@ def test_search_is_exact_through_several_levels(spark, as_if_huge):
     rng = np.random.default_rng(0)
     cloud = np.hstack([rng.integers(0, 6, (900, 3)), rng.integers(0, 10**6, (900, 2)) * (rng.random((900, 2)) < 0.2)])
     cloud[:300] = cloud[0]
-    pools = [dict(zip(rng.permutation(900).tolist(), cloud.astype(float))), {5: np.ones(5), 6: np.zeros(5)}, {5: np.ones(5)}]
+    pair, single = {5: np.ones(5), 6: np.zeros(5)}, {5: np.ones(5)}
+    pools = [dict(zip(rng.permutation(900).tolist(), cloud.astype(float))), pair, single]
     rows = [(pool, key, vector.tolist(), key % 7 > 0) for pool in range(3) for key, vector in pools[pool].items()]
-    found = nearest_neighbours(small_table(spark, rows, "pool int, id long, vector array<double>, asks boolean"), 3, fanout=4)
+    points = small_table(spark, rows, "pool int, id long, vector array<double>, asks boolean")
+    found = nearest_neighbours(points, 3, fanout=4)
     assert {(row.pool, row.id, row.neighbour_rank): (row.distance, row.neighbour_id) for row in found.collect()} == {
         (pool, key, rank): neighbour
         for pool, key, _, asks in rows
@@ -65,7 +67,8 @@ def test_undersampling_keeps_whole_households(spark, awkward_dir, tmp_path, as_i
     choice = undersample_bags(spark, awkward_dir, str(tmp_path)).collect()
     assert {row.bag_id: row.y for row in choice} == classes
     kept = {row.bag_id for row in choice if row.kept}
-    assert Counter(classes[bag_id] for bag_id in kept) == dict.fromkeys(range(3), min(Counter(classes.values()).values()))
+    smallest = min(Counter(classes.values()).values())
+    assert Counter(classes[bag_id] for bag_id in kept) == dict.fromkeys(range(3), smallest)
     written = pd.read_parquet(tmp_path / "persons")
     assert sorted(written.row_id) == sorted(person["row_id"] for person in persons if person["bag_id"] in kept)
 
@@ -100,7 +103,8 @@ def test_smote_skips_a_lone_household_and_stretches_a_pair(spark):
 
 
 def test_adasyn_favours_households_among_other_classes(spark, sample_dir, households, tmp_path):
-    minority, everyone = min(households, key=len), {key: vector for members in households for key, vector in members.items()}
+    minority = min(households, key=len)
+    everyone = {key: vector for members in households for key, vector in members.items()}
     foreign = {bag_id: sum(other not in minority for _, other in nearest(everyone, bag_id)) for bag_id in minority}
     lacking = max(map(len, households)) - len(minority)
     quotas = adasyn_bags(spark, sample_dir, str(tmp_path)).collect()

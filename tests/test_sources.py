@@ -26,7 +26,8 @@ def test_csv_columns_are_matched_by_name_and_rows_numbered_in_order(spark, tmp_p
     (tmp_path / "survey_train.csv").write_text("label,remark,bag_id\nupper,x,9\nlower,y,8\n")
     persons = read_train(spark, str(tmp_path)).orderBy("row_id").select("bag_id", "label", "race")
     assert list(map(tuple, persons.collect())) == [(9, "upper", None), (8, "lower", None)]
-    assert read_table(spark, str(tmp_path), "survey_train", delivered_only=True).columns == ["row_id", "bag_id", "label"]
+    delivered = read_table(spark, str(tmp_path), "survey_train", delivered_only=True)
+    assert delivered.columns == ["row_id", "bag_id", "label"]
 
 
 def test_a_malformed_csv_table_fails_instead_of_losing_values(spark, tmp_path):
@@ -66,8 +67,9 @@ def test_keyed_table_upserts_replays_and_ignores_stopped_writes(spark, tmp_path)
 
 
 def test_the_profile_skips_reports_on_absent_columns_and_can_be_rerun(spark, tmp_path):
-    (tmp_path / "survey_train.csv").write_text("bag_id,person_idx,bag_size,label\n1,0,2,lower\n1,1,2,upper\n2,0,3,upper\n")
-    (tmp_path / "survey_test.csv").write_text("bag_id,person_idx,bag_size\n5,0,1\n")
+    header = "bag_id,person_idx,bag_size"
+    (tmp_path / "survey_train.csv").write_text(f"{header},label\n1,0,2,lower\n1,1,2,upper\n2,0,3,upper\n")
+    (tmp_path / "survey_test.csv").write_text(f"{header}\n5,0,1\n")
     for _ in range(2):
         (summary,) = profile_survey(spark, str(tmp_path), str(tmp_path / "out")).collect()
     assert (summary.train_rows, summary.bag_sizes, summary.mixed_label_bags, summary.interviewers) == (3, [2, 3], 1, None)
