@@ -1,5 +1,6 @@
 """Submitting independent Spark jobs side by side, so that short stages do not leave the cluster idle."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -12,12 +13,14 @@ from bagframe.settings import CONCURRENT_JOBS
 Result = TypeVar("Result")
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_most: float = math.inf
+) -> list[Result]:
     """Run the actions in the caller's job group and return their results in order.
 
     The first failure is raised, and actions that have not started by then never do.
     """
-    pool = ThreadPoolExecutor(max_workers=CONCURRENT_JOBS.get(spark))
+    pool = ThreadPoolExecutor(max_workers=min(at_most, CONCURRENT_JOBS.get(spark)))
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

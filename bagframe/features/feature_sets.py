@@ -5,7 +5,7 @@ from dataclasses import dataclass, field, replace
 
 from bagframe.domain import CAPITAL_AMOUNTS, EDUCATION_TIERS, FEW_VALUED, MANY_VALUED
 from bagframe.features.households import CAPITAL_MEASURES, DISTINCT_COUNTS, MODES, statistic_names
-from bagframe.features.members import CONTEXT_FORMULAS, HARDSHIP_FORMULAS, OWN_FORMULAS
+from bagframe.features.members import CONTEXT_FORMULAS, HARDSHIP_FORMULAS, INTERACTION_FORMULAS, OWN_FORMULAS
 from bagframe.operators.encoding import encoded_name
 
 
@@ -78,11 +78,20 @@ TARGETED_FEATURES = (
     "bag_education_vs_below",
 )
 
+# The text columns of a person, as numbers.
+CATEGORIES_ONLY = FeatureSet(
+    name="categories",
+    dropped=NOISE_COLUMNS,
+    ordinal={"education_tier": EDUCATION_TIERS},
+    coded=FEW_VALUED,
+    target_encoded=MANY_VALUED,
+)
+
 # 54 features per person. Models trained on them expect the declared size under two more names, and the
 # household's mean year of birth under the name ``bag_age_mean``.
-PERSON_V1 = FeatureSet(
+PERSON_V1 = replace(
+    CATEGORIES_ONLY,
     name="v1",
-    dropped=NOISE_COLUMNS,
     unchanged=(
         "bag_size",
         "interviewer_id",
@@ -99,9 +108,6 @@ PERSON_V1 = FeatureSet(
         "bag_member_count": "bag_size",
         "bag_size_bag": "bag_size",
     },
-    ordinal={"education_tier": EDUCATION_TIERS},
-    coded=FEW_VALUED,
-    target_encoded=MANY_VALUED,
     formulas=OWN_FORMULAS,
     capped=(*PERSON_CAPITAL, *HOUSEHOLD_CAPITAL),
 )
@@ -116,7 +122,7 @@ PERSON_V2 = replace(
         **_as_named("bag_high_ed_ratio", "bag_low_ed_ratio", "bag_full_time_ratio", "bag_unemployed_ratio"),
         **_as_named("bag_young_ratio", "bag_senior_ratio"),
     },
-    formulas=OWN_FORMULAS | HARDSHIP_FORMULAS | CONTEXT_FORMULAS,
+    formulas=OWN_FORMULAS | HARDSHIP_FORMULAS | INTERACTION_FORMULAS | CONTEXT_FORMULAS,
     capped=(*PERSON_V1.capped, "capital_vs_bag", "capital_dominance"),
     targets=("y", "weight"),
 )
@@ -153,5 +159,5 @@ SINGLE_RECORD = FeatureSet(
 
 FEATURE_SETS = {
     feature_set.name: feature_set
-    for feature_set in (PERSON_V1, PERSON_V2, PERSON_TARGETED, HOUSEHOLD_V3, SINGLE_RECORD)
+    for feature_set in (CATEGORIES_ONLY, PERSON_V1, PERSON_V2, PERSON_TARGETED, HOUSEHOLD_V3, SINGLE_RECORD)
 }

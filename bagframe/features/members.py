@@ -1,11 +1,13 @@
 """Features of a person: from their own record, and from their place in the household."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bagframe.domain import CAPITAL_AMOUNTS
-from bagframe.features.households import AGE, FULL_TIME, describe_households
-from bagframe.operators.counts import value_counts
+from bagframe.features.households import AGE, FULL_TIME, describe_households, statistic_names
+from bagframe.operators.counts import spread, value_counts
 from bagframe.operators.joins import HotKeys, lookup
 from bagframe.operators.ordering import with_running_totals
 from bagframe.sources.workspace import checkpoint
@@ -39,11 +41,21 @@ HARDSHIP_FORMULAS = {
     "hours_per_ed": "try_divide(hours_per_week, education_num + 1D)",
     "negative_net_capital": _flag("capital_gain < capital_loss"),
     "capital_both": _flag("capital_gain > 0 and capital_loss > 0"),
+}
+
+# Schooling set against the standing of the job. These need the target encodings.
+INTERACTION_FORMULAS = {
     "education_x_workclass": "education_num * workclass_target_enc",
     "education_x_occupation": "education_num * occupation_target_enc",
 }
 
-# These need the household's statistics beside the person's record.
+# The person's place in the household, and the statistics that these formulas need beside the record.
+CONTEXT_STATISTICS = {
+    **{name: name for name in statistic_names(("education", "hours", "capital_gain"), ("mean", "std"))},
+    "bag_capital_gain_max": "bag_capital_gain_max",
+    "bag_full_time_ratio": "bag_full_time_ratio",
+    "bag_member_count": "bag_size",
+}
 CONTEXT_FORMULAS = {
     "education_vs_bag": "education_num - bag_education_mean",
     "education_vs_bag_max": "education_num - bag_education_mean - bag_education_std",
@@ -68,6 +80,11 @@ def with_own_features(persons: DataFrame, *names: str) -> DataFrame:
     return persons.selectExpr("*", *(f"{OWN_FORMULAS[name]} as {name}" for name in names))
 
 
+def with_household(persons: DataFrame, statistics: Sequence[str] | Mapping[str, str]) -> DataFrame:
+    """Each person beside the statistics of their household, which are null for a person without one."""
+    return lookup(spread(persons), describe_households(persons, statistics), ["bag_id"]) if statistics else persons
+
+
 def leader_flags(persons: DataFrame) -> DataFrame:
     """Who leads their household in schooling and in capital gain, and how far each person is from its mean."""
     households = describe_households(

@@ -11,10 +11,10 @@ from bagframe.concurrency import concurrently
 from bagframe.domain import CLASSES
 from bagframe.features.feature_sets import FEATURE_SETS, FeatureSet
 from bagframe.features.households import describe_households
+from bagframe.features.members import with_household
 from bagframe.functions.aggregates import household_class
 from bagframe.functions.classes import class_code, ordinal_code
 from bagframe.functions.weights import signal_bonus, weightings
-from bagframe.operators.counts import spread
 from bagframe.operators.encoding import (
     UNSEEN_CODE,
     CategoryMap,
@@ -23,7 +23,6 @@ from bagframe.operators.encoding import (
     encoded_name,
     target_encodings,
 )
-from bagframe.operators.joins import lookup
 from bagframe.operators.limits import Limits, fit_limits
 from bagframe.sources import files
 from bagframe.sources.schemas import PERSON_FIELDS
@@ -77,7 +76,10 @@ class Preprocessor:
                 .withColumn("signal_bonus", signal_bonus())
                 .withColumn("weight", weightings()["class_signal"])
             )
-            steps = [partial(step, feature_set, persons) for step in (_with_household, cls._fit_categories)]
+            steps = [
+                partial(with_household, persons, feature_set.household_statistics),
+                partial(cls._fit_categories, feature_set, persons),
+            ]
             rows, unlimited = concurrently(train.sparkSession, steps)
             carried.append("signal_bonus")
         return unlimited, unlimited._derive(rows, carried, unseen_encoding=None)
@@ -104,7 +106,7 @@ class Preprocessor:
         if feature_set.per_household:
             rows = describe_households(persons, feature_set.household_statistics)
         else:
-            rows = _with_household(feature_set, persons)
+            rows = with_household(persons, feature_set.household_statistics)
         return self._limit(self._derive(rows, carried, self.global_mean), fill)
 
     def _derive(self, rows: DataFrame, carried: Sequence[str], unseen_encoding: float | None) -> DataFrame:
@@ -170,9 +172,3 @@ def read_state(spark: SparkSession, folder: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"{folder} holds no completely saved state")
     return spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/version={version}")
-
-
-def _with_household(feature_set: FeatureSet, persons: DataFrame) -> DataFrame:
-    if not feature_set.household_statistics:
-        return persons
-    return lookup(spread(persons), describe_households(persons, feature_set.household_statistics), ["bag_id"])

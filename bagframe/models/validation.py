@@ -43,22 +43,27 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def _training_partitions(spark: SparkSession, n_rows: int, fits: int) -> int:
+    cores_per_fit = math.ceil(spark.sparkContext.defaultParallelism / fits)
+    worthwhile = min(cores_per_fit, math.ceil(n_rows / MIN_PARTITION_ROWS))
+    return max(1, worthwhile, math.ceil(n_rows / MAX_PARTITION_ROWS))
+
+
 def in_training_order(rows: DataFrame, key: Sequence[str], n_rows: int, fits: int = 1) -> DataFrame:
     """Lay rows out by their key, for so many ``fits`` at a time.
 
     Spark ML samples by position, so a fixed layout is what makes a fit repeatable.
     """
-    cores_per_fit = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / fits)
-    worthwhile = min(cores_per_fit, math.ceil(n_rows / MIN_PARTITION_ROWS))
-    partitions = max(1, worthwhile, math.ceil(n_rows / MAX_PARTITION_ROWS))
-    return rows.repartition(partitions, *key).sortWithinPartitions(*key)
+    return rows.repartition(_training_partitions(rows.sparkSession, n_rows, fits), *key).sortWithinPartitions(*key)
 
 
 @dataclass(frozen=True)
 class CrossValidation:
-    spark: SparkSession
+    """All rows and their folds, for as long as ``cross_validation`` keeps them cached."""
+
     rows: DataFrame
     folds: Sequence[Fold]
+    concurrent_fits: int
 
     def held_out(self, *recipes: Recipe) -> list[DataFrame]:
         """For each recipe, every row as it was scored without its fold, with its class as ``y_true``."""
@@ -66,7 +71,8 @@ class CrossValidation:
         def run(recipe: Recipe, fold: Fold) -> DataFrame:
             return checkpoint(recipe(fold).drop("features", "signal_bonus").withColumnRenamed("y", "y_true"))
 
-        scored = concurrently(self.spark, [partial(run, recipe, fold) for recipe in recipes for fold in self.folds])
+        runs = [partial(run, recipe, fold) for recipe in recipes for fold in self.folds]
+        scored = concurrently(self.rows.sparkSession, runs, at_most=self.concurrent_fits)
         return [stack(parts) for parts in batched(scored, len(self.folds))]
 
 
@@ -86,9 +92,12 @@ def cross_validation(rows: DataFrame, key: str) -> Iterator[CrossValidation]:
         outside = [sum(n for (other, y), n in sizes.items() if other != number and y == code) for code in CLASS_CODES]
         return Fold(number, view.where(f"fold != {number} and y is not null"), view.where(f"fold = {number}"), outside)
 
-    with cached(in_training_order(rows, ["fold", key], sum(sizes.values()), N_FOLDS)) as table:
+    spark, n_rows = rows.sparkSession, sum(sizes.values())
+    # Each running fit keeps its own binned copy of the rows, so no more are started than it takes to fill the cores.
+    concurrent_fits = 2 + 2 * spark.sparkContext.defaultParallelism // _training_partitions(spark, n_rows, N_FOLDS)
+    with cached(in_training_order(rows, ["fold", key], n_rows, N_FOLDS)) as table:
         table.count()
-        yield CrossValidation(rows.sparkSession, table, [fold(table, number) for number in range(N_FOLDS)])
+        yield CrossValidation(table, [fold(table, number) for number in range(N_FOLDS)], concurrent_fits)
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:

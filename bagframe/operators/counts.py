@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bagframe.domain import CLASS_CODES
+from bagframe.sources.workspace import checkpoint
 
 
 def value_counts(
@@ -37,7 +38,8 @@ def class_sizes(rows: DataFrame) -> list[int]:
 
 
 def with_totals(frame: DataFrame, **aggregates: Column) -> DataFrame:
-    """Add aggregates of the whole table to each of its rows, through a scalar subquery."""
+    """Compute the table once, and add aggregates of all of it to each of its rows, through a scalar subquery."""
+    frame = checkpoint(frame)
     totals = frame.agg(F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items())))
     return frame.withColumn("_totals", totals.scalar()).select(*frame.columns, "_totals.*")
 

@@ -120,15 +120,14 @@ class OutOfFoldEncoder:
 
     def __init__(self, labelled: DataFrame, columns: Sequence[str]):
         self._columns = columns
-        self._prior_by_fold = labelled.selectExpr(_per_fold("avg(if(fold != {fold}, y, null))")).first()[0]
-        self._sums = category_counts(
-            labelled,
-            columns,
-            F.expr("sum(y) as sum_y"),
+        per_fold = [
             F.expr(_per_fold("count_if(fold = {fold})")).alias("fold_rows"),
             F.expr(_per_fold("sum(if(fold = {fold}, y, 0))")).alias("fold_sums"),
             F.expr(_per_fold("sum(if(fold = {fold}, y * y, 0))")).alias("fold_squares"),
-        )
+        ]
+        self._sums = checkpoint(category_counts(labelled, columns, F.sum("y").alias("sum_y"), *per_fold))
+        mean_outside = "try_divide(sum(sum_y - fold_sums[{fold}]), sum(n_rows - fold_rows[{fold}]))"
+        self._prior_by_fold = self._sums.selectExpr(_per_fold(mean_outside)).first()[0]
 
     def _priors(self) -> Column:
         return F.lit(self._prior_by_fold).cast("array<double>")

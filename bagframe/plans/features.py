@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagframe.features.feature_sets import HOUSEHOLD_V3, PERSON_TARGETED, PERSON_V1, PERSON_V2, FeatureSet
+from bagframe.features import members
+from bagframe.features.feature_sets import (
+    CATEGORIES_ONLY,
+    HOUSEHOLD_V3,
+    PERSON_TARGETED,
+    PERSON_V1,
+    PERSON_V2,
+    FeatureSet,
+)
 from bagframe.features.preprocessing import DESCRIPTIVE_KINDS, Preprocessor, read_state, training_features
 from bagframe.features.selection import mutual_information
 from bagframe.features.store import FeatureStore
@@ -41,6 +49,19 @@ def prepare_features_v3(spark: SparkSession, data_dir: str, output_dir: str | No
     return _prepare(spark, data_dir, output_dir, HOUSEHOLD_V3)
 
 
+def person_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 28 derived person features that need no fitting, with their true extremes and gaps."""
+    formulas = members.OWN_FORMULAS | members.HARDSHIP_FORMULAS | members.CONTEXT_FORMULAS
+    persons = members.with_household(read_train(spark, data_dir), members.CONTEXT_STATISTICS)
+    return persons.selectExpr("row_id", "bag_id", *(f"double({formulas[name]}) as {name}" for name in sorted(formulas)))
+
+
+def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten text columns of both splits as numbers: by tier, by alphabetical code or by mean class in train."""
+    preprocessor, train = Preprocessor.fit_transform(CATEGORIES_ONLY, read_train(spark, data_dir))
+    return stack_splits(train.drop("signal_bonus"), preprocessor.transform(read_test(spark, data_dir)))
+
+
 def _fit_and_save(spark: SparkSession, data_dir: str, output_dir: str) -> str:
     state_dir = f"{output_dir}/state"
     Preprocessor.fit(PERSON_V1, read_train(spark, data_dir)).save(state_dir)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from bagframe.features.feature_sets import HOUSEHOLD_V3, PERSON_TARGETED, PERSON_V1, PERSON_V2
+from bagframe.features.feature_sets import CATEGORIES_ONLY, HOUSEHOLD_V3, PERSON_TARGETED, PERSON_V1, PERSON_V2
 from bagframe.plans.common_sql import (
     AMOUNTS,
     BOTH_SPLITS,
@@ -22,6 +22,8 @@ from bagframe.plans.weights_sql import SAMPLE_WEIGHT_VARIANTS
 _BAG_CAPITAL = [f"bag_{measure}_{summary}" for measure in CAPITAL_MEASURES for summary in ("max", "mean")]
 _CAPPED_V1 = (*AMOUNTS, "net_capital_clean", "capital_ratio", "capital_per_hour", *_BAG_CAPITAL)
 
+_TRAIN = "SELECT 'train' AS split, * FROM survey_train"
+
 _CODES = f"""
 SELECT feature, value AS category, row_number() OVER (PARTITION BY feature ORDER BY value) - 1 AS code
 FROM ({stacked("survey_train", FEW_VALUED, "VARCHAR")}) WHERE value IS NOT NULL GROUP BY feature, value
@@ -83,6 +85,12 @@ def _person_features(features: Sequence[str], splits: str = BOTH_SPLITS, ids: st
     return f"WITH {_person_steps(splits)} SELECT split, {ids}, {each(FILLED, features)} FROM capped"
 
 
+_DERIVED = sorted(set(PERSON_V2.formulas) - {"education_x_workclass", "education_x_occupation"})
+PERSON_FEATURES = f"""
+WITH {_person_steps(_TRAIN)} SELECT row_id, bag_id, {each("{0}::DOUBLE AS {0}", _DERIVED)} FROM derived
+"""
+
+ENCODE_CATEGORIES = _person_features(CATEGORIES_ONLY.features)
 PREPARE_FEATURES_V1 = _person_features(PERSON_V1.features)
 PREPARE_FEATURES_TARGETED = _person_features(PERSON_TARGETED.features)
 
@@ -109,7 +117,7 @@ SELECT split, bag_id, y, {each(FILLED, HOUSEHOLD_V3.features)} FROM derived
 """
 
 SAVE_FITTED_ARTIFACTS = f"""
-WITH {_person_steps("SELECT 'train' AS split, * FROM survey_train")}
+WITH {_person_steps(_TRAIN)}
 SELECT 'code' AS kind, feature, category, code::DOUBLE AS value FROM codes
 UNION ALL SELECT 'ordinal', 'label', unnest(['lower', 'middle', 'upper']), unnest([0, 1, 2])
 UNION ALL SELECT 'ordinal', 'education_tier', unnest(['Primary', 'Secondary', 'Higher']), unnest([0, 1, 2])

@@ -41,12 +41,12 @@ def fold_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labelled_in_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     persons = folds.with_balanced_fold(read_train(spark, data_dir))
-    return persons.withColumn("y", class_code()).where("y is not null")
+    return persons.select("row_id", "bag_id", "fold", class_code().alias("y"), *TARGET_ENCODED).where("y is not null")
 
 
 def out_of_fold_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target encodings of the training persons that owe nothing to the labels of their own fold."""
-    labelled = _labelled_in_folds(spark, data_dir)
+    labelled = checkpoint(_labelled_in_folds(spark, data_dir))
     encoded = OutOfFoldEncoder(labelled, TARGET_ENCODED).attach(labelled)
     own_fold = (f"{name}[fold] as {name}" for name in map(encoded_name, TARGET_ENCODED))
     return encoded.selectExpr("row_id", "bag_id", "fold", "y", *own_fold)

@@ -1,12 +1,14 @@
-"""Loading a delivery of raw CSV."""
+"""CSV in and out: loading a raw delivery, and handing the persons on without their noise."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bagframe.features.feature_sets import NOISE_COLUMNS
 from bagframe.operators.counts import spread
 from bagframe.sources import deliveries
 from bagframe.sources.schemas import LABELLED_FIELDS
-from bagframe.sources.tables import read_table
+from bagframe.sources.sinks import write_csv
+from bagframe.sources.tables import read_table, stack_splits
 from bagframe.sources.workspace import output_folder
 
 
@@ -23,3 +25,16 @@ def ingest_survey_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     parsed = deliveries.store_records(lines, output_folder(spark, output_dir, "ingest"))
     records = parsed.where(F.col("status") != deliveries.SKIPPED)
     return records.selectExpr("line_id", "split", "status", *LABELLED_FIELDS)
+
+
+def export_without_noise(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write both splits as headed CSV with the columns that they share, less the noise, and return them as read back.
+
+    The output can serve as the data folder of other jobs.
+    """
+    output_dir = output_folder(spark, output_dir, "export")
+    tables = {name: read_table(spark, data_dir, name, delivered_only=True) for name in ("survey_train", "survey_test")}
+    kept = set.intersection(*(set(table.columns) for table in tables.values())).difference(NOISE_COLUMNS) | {"label"}
+    for name, table in tables.items():
+        write_csv(table.select([column for column in table.columns if column in kept]), output_dir, f"{name}.csv")
+    return stack_splits(*(read_table(spark, output_dir, name, delivered_only=True, multi_line=True) for name in tables))

@@ -6,7 +6,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StructField
 
 from bagframe.domain import PERSON_KEY
 from bagframe.operators.columns import numeric_columns
@@ -113,37 +113,36 @@ def drop_suggestions(persons: DataFrame) -> DataFrame:
     )
 
 
+def _sketches(field: StructField) -> str:
+    # Adding 0 turns a negative zero into the ordinary one.
+    value = f"`{field.name}` + 0" if isinstance(field.dataType, FractionalType) else f"`{field.name}`"
+    hashed = f"if({value} is null, null, xxhash64({value}))"
+    return f"""named_struct(
+        'column_name', '{field.name}',
+        'n_values', count({value}),
+        'n_nulls', count(*) - count({value}),
+        'approx_distinct', hll_sketch_estimate(hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS})),
+        'top_rows', get(filter(approx_top_k({value}, 2, {TRACKED_VALUES}), top -> top.item is not null), 0).count)"""
+
+
 def approximate_profile(frame: DataFrame) -> DataFrame:
     """Nulls, cardinality and dominance of every column from fixed-size sketches: no value is shuffled.
 
-    Counts and ``is_constant`` are exact. Where no value stands out, all are taken to be equally common.
+    Where no value stands out, all are taken to be equally common. ``is_constant`` is exact, because the sketch
+    overcounts a value by less than the number of all other values.
     """
-    columns = [column for column in frame.columns if column != "row_id"]
-    sketches = ", ".join(
-        f"""named_struct(
-            'column_name', '{column}',
-            'n_values', count(`{column}`),
-            'n_nulls', count(*) - count(`{column}`),
-            'is_constant', coalesce(min(`{column}`) = max(`{column}`), false),
-            'approx_distinct', hll_sketch_estimate(hll_sketch_agg(`{column}_hash`, {DISTINCT_SKETCH_BITS})),
-            'commonest', approx_top_k(`{column}_hash`, 2, {TRACKED_VALUES}))"""
-        for column in columns
-    )
-    hashes = [f"if(`{column}` is null, null, xxhash64(`{column}`)) as `{column}_hash`" for column in columns]
-    top_rows = "get(filter(commonest, entry -> entry.item is not null), 0).count"
+    sketches = ", ".join(_sketches(field) for field in frame.schema if field.name != "row_id")
     return (
         spread(frame)
-        .selectExpr("*", *hashes)
         .selectExpr(f"array({sketches}) as sketches")
         .select(F.inline("sketches"))
-        .withColumn("approx_top_share", F.expr(f"coalesce({top_rows} / n_values, try_divide(1, approx_distinct))"))
         .selectExpr(
             "column_name",
             "n_values",
             "n_nulls",
             "approx_distinct",
-            "approx_top_share",
-            "is_constant",
+            "coalesce(top_rows / n_values, try_divide(1, approx_distinct)) as approx_top_share",
+            "top_rows <=> n_values as is_constant",
             f"not is_constant and zeroifnull(approx_top_share) > {NEAR_CONSTANT_SHARE}D as is_near_constant",
         )
     )

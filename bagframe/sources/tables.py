@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from bagframe.settings import FILES_PER_BATCH
@@ -23,28 +24,34 @@ def table_path(spark: SparkSession, folder: str, table: str) -> str:
     raise FileNotFoundError(f"{folder} holds neither {table}.parquet nor {table}.csv")
 
 
-def read_table(spark: SparkSession, folder: str, table: str, *, delivered_only: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, table: str, *, delivered_only: bool = False, multi_line: bool = False
+) -> DataFrame:
     """Read a table with its declared schema.
 
-    A declared column that the files lack is all null, or left out with ``delivered_only``.
+    A declared column that the files lack is all null, or left out with ``delivered_only``. With ``multi_line``,
+    quoted CSV fields may hold line breaks, at the price that a file is no longer split between tasks.
     """
     path, declared = table_path(spark, folder, table), TABLES[table]
     if path.endswith(".csv"):
-        return _read_csv(spark, path, declared, delivered_only)
+        return _read_csv(spark, path, declared, delivered_only, multi_line)
     if delivered_only:
         delivered = spark.read.parquet(path).columns
         declared = StructType([field for field in declared if field.name in delivered])
     return spark.read.schema(declared).parquet(path)
 
 
-def _read_csv(spark: SparkSession, path: str, declared: StructType, delivered_only: bool) -> DataFrame:
+def _read_csv(
+    spark: SparkSession, path: str, declared: StructType, delivered_only: bool, multi_line: bool
+) -> DataFrame:
     """Match CSV columns by their header and parse them once, failing on a malformed record.
 
     Records without a ``row_id`` get one that rises with their position in the file.
     """
-    header = spark.read.options(**CSV_DIALECT).csv(path).columns
+    reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line)
+    header = reader.csv(path).columns
     fields = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    records = spark.read.options(**CSV_DIALECT).csv(path, StructType(fields), mode="FAILFAST", enforceSchema=False)
+    records = reader.csv(path, StructType(fields), mode="FAILFAST", enforceSchema=False)
     if "row_id" not in header:
         records = records.withColumn("row_id", F.monotonically_increasing_id())
     if not delivered_only:
@@ -52,9 +59,14 @@ def _read_csv(spark: SparkSession, path: str, declared: StructType, delivered_on
     return stage(records.select([name for name in declared.names if name in records.columns]))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes in every new file. By default Spark passes over those a week older than the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH.get(spark), maxFileAge="36500d")
+
+
 def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read ``<folder>/<table>.parquet`` as a stream of files, with its declared schema."""
-    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", FILES_PER_BATCH.get(spark))
+    reader = file_stream(spark).schema(TABLES[table])
     path = f"{folder}/{table}.parquet"
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
     return reader.parquet(path if files.is_folder(spark, path) else f"{folder}/{{{table}.parquet}}")

@@ -80,7 +80,7 @@ def stream_bag_predictions(
     """
     output_dir = output_folder(spark, output_dir, "live-predictions")
     classifier = SavedClassifier.load_or_train(
-        model_dir or f"{output_dir}/classifier", HOUSEHOLD_V3, spark, partial(read_train, spark, data_dir)
+        spark, model_dir or f"{output_dir}/classifier", HOUSEHOLD_V3, partial(read_train, spark, data_dir)
     )
 
     def classify(persons: DataFrame) -> DataFrame:

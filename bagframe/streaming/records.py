@@ -9,10 +9,9 @@ from bagframe.features.preprocessing import Preprocessor
 from bagframe.operators.counts import spread
 from bagframe.operators.encoding import encoded_name
 from bagframe.operators.versions import as_persons
-from bagframe.settings import FILES_PER_BATCH
 from bagframe.sources import deliveries, files
 from bagframe.sources.sinks import write_table
-from bagframe.sources.tables import read_train, stream_table
+from bagframe.sources.tables import file_stream, read_train, stream_table
 from bagframe.sources.workspace import checkpoint, output_folder
 from bagframe.streaming.runner import catch_up
 
@@ -26,8 +25,7 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output_dir = output_folder(spark, output_dir, "streamed-ingest")
     if raw_files := deliveries.raw_files_folder(spark, data_dir):
-        reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH.get(spark))
-        stream = deliveries.located(reader.text(raw_files))
+        stream = deliveries.located(file_stream(spark).text(raw_files))
     else:
         stream = stream_table(spark, data_dir, "survey_lines")
 

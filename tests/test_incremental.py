@@ -1,5 +1,6 @@
 """Tables that are kept current end up the same however the input is cut, repeated or interrupted."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -16,7 +17,10 @@ from tests.helpers import assert_same_rows, frame, hour, overridden, run_sql
 
 
 def run_in_instalments(spark, job, data_dir: str, table: str, folder: Path):
-    """Land the table in three files over two runs. The first run stops just before its last batch is committed."""
+    """Land the table in three files over two runs.
+
+    The first run stops just before its last batch is committed, and the last file is years older than the others.
+    """
     landing, output = folder / "in" / f"{table}.parquet", folder / "out"
     landing.mkdir(parents=True)
     shutil.copy(f"{data_dir}/survey_train.parquet", landing.parent)
@@ -29,6 +33,7 @@ def run_in_instalments(spark, job, data_dir: str, table: str, folder: Path):
         for commit in ("1", ".1.crc"):
             (output / "progress" / "commits" / commit).unlink()
         pq.write_table(parts[1], landing / "third.parquet")
+        os.utime(landing / "third.parquet", (10**9, 10**9))
         return job(spark, str(landing.parent), str(output))
 
 

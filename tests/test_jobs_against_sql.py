@@ -13,6 +13,8 @@ from bagframe.plans import (
     folds_sql,
     households,
     households_sql,
+    ingest,
+    ingest_sql,
     profile,
     profile_sql,
     upkeep,
@@ -25,6 +27,7 @@ from bagframe.streaming import monitors, records, results_sql
 from tests.helpers import assert_same_rows, run_sql, write_inputs
 
 STATED_IN = {
+    ingest: ingest_sql,
     profile: profile_sql,
     households: households_sql,
     encodings: encodings_sql,

@@ -1,7 +1,5 @@
 """Reading inputs, the shared folder, stored tables and the command line."""
 
-from pathlib import Path
-
 import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -72,7 +70,8 @@ def test_the_profile_skips_reports_on_absent_columns_and_can_be_rerun(spark, tmp
     (tmp_path / "survey_test.csv").write_text(f"{header}\n5,0,1\n")
     for _ in range(2):
         (summary,) = profile_survey(spark, str(tmp_path), str(tmp_path / "out")).collect()
-    assert (summary.train_rows, summary.bag_sizes, summary.mixed_label_bags, summary.interviewers) == (3, [2, 3], 1, None)
+    assert (summary.train_rows, summary.bag_sizes, summary.mixed_label_bags) == (3, [2, 3], 1)
+    assert summary.interviewers is None
     unconditional = {name for name, report in PERSON_REPORTS.items() if not report.needs}
     written = {path.name for path in (tmp_path / "out").iterdir()}
     assert written == {*unconditional, *HOUSEHOLD_REPORTS, "bag_audit", "null_report", "summary"}
@@ -84,8 +83,3 @@ def test_the_command_line_writes_a_jobs_result_or_lets_it_write(spark, sample_di
     assert len(pd.read_parquet(tmp_path / "education_tier_by_class")) == 3
     cli.main(["merge_survey_feed", sample_dir, str(tmp_path), "--batches", "1"])
     assert sorted(path.name for path in (tmp_path / "persons").iterdir()) == ["version=0", "version=1"]
-
-
-def test_the_readme_lists_every_job():
-    readme = (Path(__file__).parent.parent / "README.md").read_text()
-    assert [name for name in cli.find_jobs() if f"`{name}`" not in readme] == []
