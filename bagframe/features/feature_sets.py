@@ -3,10 +3,11 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from bagframe.domain import CAPITAL_AMOUNTS, EDUCATION_TIERS, FEW_VALUED, MANY_VALUED
+from bagframe.domain import CAPITAL_AMOUNTS, EDUCATION_TIERS, FEW_VALUED, MANY_VALUED, PERSON_KEY
 from bagframe.features.households import CAPITAL_MEASURES, DISTINCT_COUNTS, MODES, statistic_names
 from bagframe.features.members import CONTEXT_FORMULAS, HARDSHIP_FORMULAS, INTERACTION_FORMULAS, OWN_FORMULAS
 from bagframe.operators.encoding import encoded_name
+from bagframe.sources.schemas import PERSON_FIELDS
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,11 @@ class FeatureSet:
     def id_columns(self) -> list[str]:
         return ["bag_id"] if self.per_household else ["row_id", "bag_id"]
 
+    @property
+    def inputs(self) -> list[str]:
+        """The delivered columns that the features are made of, besides the ids."""
+        return [name for name in PERSON_FIELDS if name not in (*PERSON_KEY, *self.dropped)]
+
     @property
     def features(self) -> list[str]:
         """The feature names, sorted. Identifiers are never among them."""
@@ -144,10 +150,20 @@ HOUSEHOLD_V3 = FeatureSet(
     formulas={f"log_{name}": f"log1p({name})" for name in HOUSEHOLD_CAPITAL},
 )
 
+_SINGLE_RECORD_INPUTS = (
+    "bag_id",
+    "year_of_birth",
+    "hours_per_week",
+    "education_num",
+    "capital_gain",
+    "capital_loss",
+    *MANY_VALUED,
+)
+
 # What can be said about a single record before the rest of its household has arrived.
 SINGLE_RECORD = FeatureSet(
     name="single_record",
-    dropped=NOISE_COLUMNS,
+    dropped=tuple(name for name in PERSON_FIELDS if name not in _SINGLE_RECORD_INPUTS),
     unchanged=("capital_gain",),
     target_encoded=MANY_VALUED,
     formulas={

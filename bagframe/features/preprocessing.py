@@ -2,12 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagframe.concurrency import concurrently
 from bagframe.domain import CLASSES
 from bagframe.features.feature_sets import FEATURE_SETS, FeatureSet
 from bagframe.features.households import describe_households
@@ -15,6 +13,7 @@ from bagframe.features.members import with_household
 from bagframe.functions.aggregates import household_class
 from bagframe.functions.classes import class_code, ordinal_code
 from bagframe.functions.weights import signal_bonus, weightings
+from bagframe.operators.columns import present
 from bagframe.operators.encoding import (
     UNSEEN_CODE,
     CategoryMap,
@@ -25,7 +24,6 @@ from bagframe.operators.encoding import (
 )
 from bagframe.operators.limits import Limits, fit_limits
 from bagframe.sources import files
-from bagframe.sources.schemas import PERSON_FIELDS
 from bagframe.sources.sinks import write_table
 from bagframe.sources.tables import small_table
 from bagframe.sources.workspace import checkpoint
@@ -37,6 +35,36 @@ CATEGORY_KINDS = ("code", "target")
 DESCRIPTIVE_KINDS = ("feature_set", "feature", "dropped")
 
 
+def assemble(feature_set: FeatureSet, persons: DataFrame) -> DataFrame:
+    """The steps that need nothing fitted: households rolled up, or persons beside their household's statistics."""
+    if missing := sorted({"row_id", "bag_id", *feature_set.inputs}.difference(persons.columns)):
+        raise ValueError(f"Feature set {feature_set.name} needs the columns {missing}")
+    if not feature_set.per_household:
+        return with_household(persons, feature_set.household_statistics)
+    statistics = {"n_rows": "n_rows", **feature_set.household_statistics}
+    return checkpoint(describe_households(persons, statistics, [household_class()] if "y" in persons.columns else []))
+
+
+@dataclass(frozen=True)
+class TrainingRows:
+    """Assembled training rows with ``y``, and the same rows without a join behind them to count categories in."""
+
+    feature_set: FeatureSet
+    assembled: DataFrame
+    categorical: DataFrame
+
+    @classmethod
+    def of(cls, feature_set: FeatureSet, train: DataFrame) -> "TrainingRows":
+        persons = (
+            train.drop(*feature_set.dropped)
+            .withColumn("y", class_code())
+            .withColumn("signal_bonus", signal_bonus())
+            .withColumn("weight", weightings()["class_signal"])
+        )
+        assembled = assemble(feature_set, persons)
+        return cls(feature_set, assembled, assembled if feature_set.per_household else persons)
+
+
 @dataclass(frozen=True)
 class Preprocessor:
     """A feature set together with everything that was fitted for it on the training persons."""
@@ -49,65 +77,44 @@ class Preprocessor:
     @classmethod
     def fit(cls, feature_set: FeatureSet, train: DataFrame) -> "Preprocessor":
         """Fit codes and encodings, and then caps and medians on the features that these lead to."""
-        unlimited, derived = cls._fit_and_derive(feature_set, train)
+        unlimited, derived = cls._fit_categories(TrainingRows.of(feature_set, train))
         return unlimited._fit_limits(derived)
 
     @classmethod
-    def fit_transform(cls, feature_set: FeatureSet, train: DataFrame) -> tuple["Preprocessor", DataFrame]:
+    def fit_transform(cls, training: TrainingRows) -> tuple["Preprocessor", DataFrame]:
         """Also return the training features, with their ids, their targets and a person's ``signal_bonus``.
 
         A training row without a target encoding takes the median encoding, where a new row takes the mean class.
         """
-        unlimited, derived = cls._fit_and_derive(feature_set, train)
+        unlimited, derived = cls._fit_categories(training)
         derived = checkpoint(derived)
         fitted = unlimited._fit_limits(derived)
         return fitted, fitted._limit(derived)
 
     @classmethod
-    def _fit_and_derive(cls, feature_set: FeatureSet, train: DataFrame) -> tuple["Preprocessor", DataFrame]:
-        train = train.drop(*feature_set.dropped)
-        carried = [*feature_set.id_columns, *feature_set.targets]
-        if feature_set.per_household:
-            rows = checkpoint(describe_households(train, feature_set.household_statistics, [household_class()]))
-            unlimited = cls._fit_categories(feature_set, rows)
-        else:
-            persons = (
-                train.withColumn("y", class_code())
-                .withColumn("signal_bonus", signal_bonus())
-                .withColumn("weight", weightings()["class_signal"])
-            )
-            steps = [
-                partial(with_household, persons, feature_set.household_statistics),
-                partial(cls._fit_categories, feature_set, persons),
-            ]
-            rows, unlimited = concurrently(train.sparkSession, steps)
-            carried.append("signal_bonus")
-        return unlimited, unlimited._derive(rows, carried, unseen_encoding=None)
-
-    def _fit_limits(self, derived: DataFrame) -> "Preprocessor":
-        return replace(self, limits=fit_limits(derived, self.feature_set.features, self.feature_set.capped))
-
-    @classmethod
-    def _fit_categories(cls, feature_set: FeatureSet, rows: DataFrame) -> "Preprocessor":
-        sums, global_mean = class_sums(rows, [*feature_set.coded, *feature_set.target_encoded])
+    def _fit_categories(cls, training: TrainingRows) -> tuple["Preprocessor", DataFrame]:
+        """A preprocessor that has no limits yet, and the training features as it derives them."""
+        feature_set = training.feature_set
+        sums, global_mean = class_sums(training.categorical, [*feature_set.coded, *feature_set.target_encoded])
         is_coded = F.col("feature").isin(list(feature_set.coded))
         encodings = target_encodings(sums.where(~is_coded), global_mean)
         values = encodings.selectExpr("feature", "category", "encoding as value")
         if feature_set.coded:
             values = values.unionByName(alphabetical_codes(sums.where(is_coded)).withColumnRenamed("code", "value"))
-        return cls(feature_set, global_mean, CategoryMap.measure(checkpoint(values)), Limits())
+        unlimited = cls(feature_set, global_mean, CategoryMap.measure(checkpoint(values)), Limits())
+        carried = present(training.assembled, [*feature_set.id_columns, *feature_set.targets, "signal_bonus"])
+        return unlimited, unlimited._derive(training.assembled, carried, unseen_encoding=None)
 
-    def transform(self, persons: DataFrame, carried: Sequence[str] | None = None, fill: bool = True) -> DataFrame:
+    def _fit_limits(self, derived: DataFrame) -> "Preprocessor":
+        return replace(self, limits=fit_limits(derived, self.feature_set.features, self.feature_set.capped))
+
+    def transform(self, persons: DataFrame, carried: Sequence[str] = (), fill: bool = True) -> DataFrame:
         """The features of any persons beside the ``carried`` columns, by default their ids. Labels are not read."""
-        feature_set = self.feature_set
-        carried = carried or feature_set.id_columns
-        if missing := sorted({"row_id", *PERSON_FIELDS} - {*feature_set.dropped, *persons.columns}):
-            raise ValueError(f"Feature set {feature_set.name} needs the columns {missing}")
-        if feature_set.per_household:
-            rows = describe_households(persons, feature_set.household_statistics)
-        else:
-            rows = with_household(persons, feature_set.household_statistics)
-        return self._limit(self._derive(rows, carried, self.global_mean), fill)
+        return self.finish(assemble(self.feature_set, persons), carried, fill)
+
+    def finish(self, assembled: DataFrame, carried: Sequence[str] = (), fill: bool = True) -> DataFrame:
+        """The second half of ``transform``, for rows that are assembled already."""
+        return self._limit(self._derive(assembled, carried or self.feature_set.id_columns, self.global_mean), fill)
 
     def _derive(self, rows: DataFrame, carried: Sequence[str], unseen_encoding: float | None) -> DataFrame:
         feature_set = self.feature_set
@@ -163,7 +170,7 @@ class Preprocessor:
 
 def training_features(feature_set: FeatureSet, train: DataFrame) -> DataFrame:
     """The training features alone, for experiments that will not transform other persons."""
-    return Preprocessor.fit_transform(feature_set, train)[1]
+    return Preprocessor.fit_transform(TrainingRows.of(feature_set, train))[1]
 
 
 def read_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,19 +1,15 @@
 """Tables ready for cross-validation: ids, ``fold``, ``y`` and feature vectors."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 
 from bagframe.concurrency import concurrently
 from bagframe.domain import N_FOLDS
 from bagframe.features.feature_sets import HOUSEHOLD_V3, FeatureSet
-from bagframe.features.households import describe_households
-from bagframe.functions.aggregates import household_class
+from bagframe.features.preprocessing import TrainingRows
 from bagframe.models.learners import feature_vector
 from bagframe.operators.encoding import OutOfFoldEncoder, encoded_name
 from bagframe.operators.folds import deal_folds, with_balanced_fold
 from bagframe.operators.limits import limits_without_each_fold
-from bagframe.sources.workspace import checkpoint
 
 
 def person_dataset(train_features: DataFrame, feature_set: FeatureSet) -> DataFrame:
@@ -29,24 +25,22 @@ def household_dataset(train_features: DataFrame) -> DataFrame:
     return deal_folds(labelled).select("bag_id", "fold", "y", feature_vector(HOUSEHOLD_V3.features).alias("features"))
 
 
-def refitted_household_dataset(persons: DataFrame) -> DataFrame:
+def refitted_household_dataset(training: TrainingRows) -> DataFrame:
     """The labelled households with one feature vector per fold, whose encodings and medians owe nothing to it.
 
-    Household statistics use no labels and no other household, so they are computed only once.
+    Household statistics use no labels and no other household, so all folds share them.
     """
-    feature_set = HOUSEHOLD_V3
-    statistics = {"n_rows": "n_rows", **feature_set.household_statistics}
-    described = describe_households(persons, statistics, [household_class()])
-    households = deal_folds(checkpoint(described.where("y is not null"))).selectExpr(
+    feature_set = training.feature_set
+    households = deal_folds(training.assembled.where("y is not null")).selectExpr(
         "*", *(f"{formula} as {name}" for name, formula in feature_set.formulas.items())
     )
     encodings = set(map(encoded_name, feature_set.target_encoded))
     numbers = [name for name in feature_set.features if name not in encodings]
     limits, encoded = concurrently(
-        persons.sparkSession,
+        households.sparkSession,
         [
             lambda: limits_without_each_fold(households, numbers, capped=()).collect(),
-            partial(OutOfFoldEncoder(households, feature_set.target_encoded).attach, households, row_key="bag_id"),
+            lambda: OutOfFoldEncoder(households, feature_set.target_encoded).attach(households, row_key="bag_id"),
         ],
     )
     medians = {(row.fold, row.feature): row.median for row in limits}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bagframe.domain import N_FOLDS
 from bagframe.operators.counts import value_counts
+from bagframe.operators.ordering import with_running_totals
 from bagframe.operators.quantiles import cumulate, quantile
 from bagframe.sources.tables import small_table
 from bagframe.sources.workspace import checkpoint
@@ -40,34 +41,35 @@ class Limits:
         return F.expr(" + ".join(["0", *above]))
 
 
-def _caps_and_medians(counts: DataFrame, groups: Sequence[str], capped: Collection[str]) -> DataFrame:
+def _limits(capped: Collection[str], count: str = "n") -> Column:
     """Capping keeps the order of values, so one pass finds both the cap and the median after capping."""
-    cap = F.when(F.col("feature").isin(list(capped)), quantile(CAP_QUANTILE))
-    median = F.zeroifnull(quantile(0.5, ceiling=cap))
-    cumulated = cumulate(checkpoint(counts), groups)
-    return cumulated.groupBy(*groups).agg(F.sum("n").alias("n"), cap.alias("cap"), median.alias("median"))
+    cap = F.when(F.col("feature").isin(list(capped)), quantile(CAP_QUANTILE, count=count))
+    median = F.zeroifnull(quantile(0.5, ceiling=cap, count=count))
+    return F.struct(F.sum(count).alias("n"), cap.alias("cap"), median.alias("median"))
 
 
 def fit_limits(train: DataFrame, columns: Sequence[str], capped: Collection[str]) -> Limits:
     """Exact limits. A column without values has no cap and is filled with 0."""
-    fitted = _caps_and_medians(value_counts(train, columns), ["feature"], capped).collect()
-    caps = {row.feature: row.cap for row in fitted}
-    medians = {row.feature: row.median for row in fitted}
+    cumulated = cumulate(checkpoint(value_counts(train, columns)), ["feature"])
+    fitted = cumulated.groupBy("feature").agg(_limits(capped)).collect()
+    caps = {feature: limits.cap for feature, limits in fitted}
+    medians = {feature: limits.median for feature, limits in fitted}
     return Limits({name: caps.get(name) for name in capped}, {name: medians.get(name, 0.0) for name in columns})
 
 
 def limits_without_each_fold(rows: DataFrame, columns: Sequence[str], capped: Collection[str]) -> DataFrame:
-    """``n``, ``cap`` and ``median`` per fold and column, fitted on the other folds, all from a single scan."""
-    outside = F.array(*(F.expr(f"count_if(fold != {fold})") for fold in range(N_FOLDS))).alias("outside")
-    counts = value_counts(rows, columns, also=[outside]).selectExpr(
-        "feature", "value", "posexplode(outside) as (fold, n_rows)"
-    )
-    every_line = small_table(
-        rows.sparkSession,
-        [(name, None, fold, 0) for name in columns for fold in range(N_FOLDS)],
-        "feature string, value double, fold int, n_rows bigint",
+    """``n``, ``cap`` and ``median`` per fold and column, fitted on the other folds. All share one scan and one sort."""
+    outside = [f"n_outside_{fold}" for fold in range(N_FOLDS)]
+    tallies = [F.expr(f"count_if(fold != {fold} and value is not null) as {n}") for fold, n in enumerate(outside)]
+    every_column = small_table(rows.sparkSession, zip(columns), "feature string")
+    counts = value_counts(rows, columns, also=tallies).unionByName(every_column, allowMissingColumns=True)
+    return (
+        with_running_totals(checkpoint(counts.fillna(0, outside)), ["feature"], ["value"], outside)
+        .groupBy("feature")
+        .agg(F.array(*(_limits(capped, count) for count in outside)).alias("by_fold"))
+        .selectExpr("feature", "posexplode(by_fold) as (fold, limits)")
+        .select("fold", "feature", "limits.*")
     )
-    return _caps_and_medians(counts.where("n_rows > 0").unionByName(every_line), ["fold", "feature"], capped)
 
 
 def approximate_quantiles(frame: DataFrame, columns: Sequence[str], per_milles: Sequence[int]) -> DataFrame:

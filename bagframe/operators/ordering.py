@@ -15,6 +15,9 @@ from bagframe.sources.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
+# Frequency tables compress so well that Spark, going by bytes, would give all their windows to one task.
+ROWS_PER_WINDOW_TASK = 25_000
+
 
 def with_position(frame: DataFrame, order: Order) -> DataFrame:
     """Add ``position``, the 0-based place of each row in a total order, with a single shuffle."""
@@ -36,10 +39,10 @@ def with_running_totals(frame: DataFrame, groups: Sequence[str], order: Order, a
     ``order`` must be free of ties within a group, and neither group columns nor amounts may be null. The table
     is read more than once, so it should be a stored one.
     """
-    if not groups or frame.count() > WINDOW_ROWS.get(frame.sparkSession):
+    if not groups or (n_rows := frame.count()) > WINDOW_ROWS.get(frame.sparkSession):
         return _totals_by_range(frame, groups, order, amounts)
     ordered = Window.partitionBy(*groups).orderBy(*order)
-    return frame.select(
+    return frame.repartition(1 + n_rows // ROWS_PER_WINDOW_TASK, *groups).select(
         "*",
         *_sums(amounts, "through", ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         *_sums(amounts, "total", ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),

@@ -25,13 +25,13 @@ def cumulate(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     return with_running_totals(weighed, groups, ["value"], ["n", "mass"])
 
 
-def quantile(q: float, ceiling: Column | None = None) -> Column:
-    """Aggregate cumulated counts to the value at position ``q * (n - 1)``, linearly interpolated.
+def quantile(q: float, ceiling: Column | None = None, count: str = "n") -> Column:
+    """Aggregate the running totals of ``count`` to the value at position ``q * (n - 1)``, linearly interpolated.
 
     With a ``ceiling`` it is the quantile that the values would have after being capped there.
     """
-    position = f"{q!r}D * (n_total - 1)"
-    below, above = (F.expr(f"min(if(n_through > {edge}({position}), value, null))") for edge in ("floor", "ceil"))
+    position = f"{q!r}D * ({count}_total - 1)"
+    below, above = (F.expr(f"min(if({count}_through > {edge}({position}), value, null))") for edge in ("floor", "ceil"))
     if ceiling is not None:
         below, above = F.least(below, ceiling), F.least(above, ceiling)
     return below + (above - below) * F.expr(f"max({position} - floor({position}))")

@@ -1,8 +1,11 @@
 """From raw persons to model-ready features, and reusing the fitted state for households that arrive later."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bagframe.concurrency import concurrently
 from bagframe.features import members
 from bagframe.features.feature_sets import (
     CATEGORIES_ONLY,
@@ -12,7 +15,14 @@ from bagframe.features.feature_sets import (
     PERSON_V2,
     FeatureSet,
 )
-from bagframe.features.preprocessing import DESCRIPTIVE_KINDS, Preprocessor, read_state, training_features
+from bagframe.features.preprocessing import (
+    DESCRIPTIVE_KINDS,
+    Preprocessor,
+    TrainingRows,
+    assemble,
+    read_state,
+    training_features,
+)
 from bagframe.features.selection import mutual_information
 from bagframe.features.store import FeatureStore
 from bagframe.operators.joins import lookup
@@ -25,7 +35,14 @@ from bagframe.sources.workspace import checkpoint, output_folder
 def _prepare(spark: SparkSession, data_dir: str, output_dir: str | None, feature_set: FeatureSet) -> DataFrame:
     """Save the features of both splits with their fitted state, export them as CSV, and return them as one table."""
     store = FeatureStore(spark, output_folder(spark, output_dir, f"features-{feature_set.name}"))
-    store.save(feature_set, read_train(spark, data_dir), read_test(spark, data_dir), csv=True)
+    training, test = concurrently(
+        spark,
+        [
+            partial(TrainingRows.of, feature_set, read_train(spark, data_dir)),
+            partial(assemble, feature_set, read_test(spark, data_dir)),
+        ],
+    )
+    store.save(training, test, csv=True)
     return stack_splits(store.read("train").drop("signal_bonus"), store.read("test"))
 
 
@@ -58,7 +75,7 @@ def person_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten text columns of both splits as numbers: by tier, by alphabetical code or by mean class in train."""
-    preprocessor, train = Preprocessor.fit_transform(CATEGORIES_ONLY, read_train(spark, data_dir))
+    preprocessor, train = Preprocessor.fit_transform(TrainingRows.of(CATEGORIES_ONLY, read_train(spark, data_dir)))
     return stack_splits(train.drop("signal_bonus"), preprocessor.transform(read_test(spark, data_dir)))
 
 

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bagframe.concurrency import concurrently
 from bagframe.evaluation import metrics
 from bagframe.features.feature_sets import HOUSEHOLD_V3, TARGETED_FEATURES
-from bagframe.features.preprocessing import training_features
-from bagframe.features.store import saved_training_features
+from bagframe.features.preprocessing import Preprocessor, TrainingRows
+from bagframe.features.store import FeatureStore
 from bagframe.functions.classes import by_class
 from bagframe.functions.weights import HOUSEHOLD_CLASS_WEIGHTS
 from bagframe.models import learners, recipes
@@ -31,8 +32,12 @@ def _household_recipe() -> Recipe:
     return recipes.three_classes(learners.FOREST, by_class(HOUSEHOLD_CLASS_WEIGHTS))
 
 
-def _held_out(persons: DataFrame) -> DataFrame:
-    with cross_validation(refitted_household_dataset(persons), "bag_id") as validation:
+def _training_households(spark: SparkSession, data_dir: str) -> TrainingRows:
+    return TrainingRows.of(HOUSEHOLD_V3, read_train(spark, data_dir))
+
+
+def _held_out(households: TrainingRows) -> DataFrame:
+    with cross_validation(refitted_household_dataset(households), "bag_id") as validation:
         (scored,) = validation.held_out(_household_recipe())
     return scored
 
@@ -45,6 +50,11 @@ def _rank_on_all_households(train_features: DataFrame, names: Sequence[str] = HO
     return learners.ranked_importances(model, names)
 
 
+def _prepare_and_rank(households: TrainingRows) -> Ranking:
+    _, features = Preprocessor.fit_transform(households)
+    return _rank_on_all_households(features)
+
+
 def _importance_table(spark: SparkSession, ranking: Ranking) -> DataFrame:
     largest = ranking[0][1] or 1.0
     return small_table(
@@ -60,8 +70,7 @@ def _importance_table(spark: SparkSession, ranking: Ranking) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 42 household features, ranked by their importance to a model of all labelled households."""
-    features = training_features(HOUSEHOLD_V3, read_train(spark, data_dir))
-    return _importance_table(spark, _rank_on_all_households(features))
+    return _importance_table(spark, _prepare_and_rank(_training_households(spark, data_dir)))
 
 
 def train_stability_v3(
@@ -73,14 +82,15 @@ def train_stability_v3(
     uses the household features saved in ``features_dir``, which are prepared first if none is given.
     """
     output_dir = output_folder(spark, output_dir, "household-model")
-    persons = read_train(spark, data_dir)
-    scored, ranking = concurrently(
-        spark,
-        [
-            lambda: _held_out(persons),
-            lambda: _rank_on_all_households(saved_training_features(HOUSEHOLD_V3, persons, features_dir, output_dir)),
-        ],
-    )
+    households = _training_households(spark, data_dir)
+
+    def refit() -> Ranking:
+        store = FeatureStore(spark, features_dir or f"{output_dir}/features")
+        if features_dir is None:
+            store.save(households)
+        return _rank_on_all_households(store.training_features(HOUSEHOLD_V3))
+
+    scored, ranking = concurrently(spark, [partial(_held_out, households), refit])
     settings = {"model": "random forest", "class_weights": HOUSEHOLD_CLASS_WEIGHTS, **learners.FOREST.settings(spark)}
     write_tables(
         output_dir,
@@ -117,10 +127,8 @@ def acceptance_criteria(macro_f1: float, lower_f1: float, fold_deviation: float,
 
 def acceptance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the household model and say, criterion by criterion, whether it is ready to submit."""
-    persons = read_train(spark, data_dir)
-    scored, ranking = concurrently(
-        spark, [lambda: _held_out(persons), lambda: _rank_on_all_households(training_features(HOUSEHOLD_V3, persons))]
-    )
+    households = _training_households(spark, data_dir)
+    scored, ranking = concurrently(spark, [partial(_held_out, households), partial(_prepare_and_rank, households)])
     overall, a_fold = concurrently(spark, [metrics.score(scored).first, metrics.fold_scores(scored).first])
     criteria = acceptance_criteria(overall.macro_f1, overall.f1_lower, a_fold.std_macro_f1, ranking)
     ready = all(criterion.passed for criterion in criteria)
@@ -133,16 +141,16 @@ def acceptance_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prune_unstable_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the weakest targeted feature and cross-validate again, until the folds agree or none is left."""
-    persons = read_train(spark, data_dir)
+    households = _training_households(spark, data_dir)
     names = HOUSEHOLD_V3.features
     kept, lines, all_households = list(names), [], None
-    with cross_validation(refitted_household_dataset(persons), "bag_id") as validation:
+    with cross_validation(refitted_household_dataset(households), "bag_id") as validation:
         for n_dropped in range(len(TARGETED_FEATURES) + 1):
             (scored,) = validation.held_out(recipes.on_features(_household_recipe(), names, kept))
             folds = sorted(metrics.fold_scores(scored).collect(), key=lambda fold: fold.fold)
             weakest = None
             if not folds[0].is_stable and n_dropped < len(TARGETED_FEATURES):
-                all_households = all_households or training_features(HOUSEHOLD_V3, persons)
+                all_households = all_households or Preprocessor.fit_transform(households)[1]
                 ranking = _rank_on_all_households(all_households, kept)
                 _, weakest = min((importance, name) for name, importance in ranking if name in TARGETED_FEATURES)
             n_bags, fold_f1 = sum(fold.n_rows for fold in folds), [fold.macro_f1 for fold in folds]

@@ -7,6 +7,7 @@ from bagframe.evaluation import metrics
 from bagframe.functions.classes import class_code, class_counts
 from bagframe.sources.tables import stream_table
 from bagframe.sources.workspace import output_folder
+from bagframe.streaming.deduplication import first_deliveries
 from bagframe.streaming.runner import keep_report
 
 # A record is incomplete without one of these, and late if it took longer than a day to arrive.
@@ -18,16 +19,16 @@ def daily_profile(messages: DataFrame) -> DataFrame:
     """Class counts, delays, gaps and capital per UTC day of interview, whatever the session's time zone."""
     day = f"date_from_unix_date(int(floor(unix_seconds(coalesce(recorded_at, received_at)) / {DAY_SECONDS})))"
     delay = "unix_micros(received_at) - unix_micros(recorded_at)"
+    facts = messages.select(
+        "message_id",
+        "capital_gain",
+        class_code().alias("y"),
+        F.expr(f"{day} as survey_day"),
+        F.expr(f"{delay} > {DAY_SECONDS * 10**6} as is_late"),
+        F.expr(" or ".join(f"{column} is null" for column in ESSENTIAL_COLUMNS)).alias("is_incomplete"),
+    )
     return (
-        messages.select(
-            "message_id",
-            "capital_gain",
-            class_code().alias("y"),
-            F.expr(f"{day} as survey_day"),
-            F.expr(f"{delay} > {DAY_SECONDS * 10**6} as is_late"),
-            F.expr(f"{' or '.join(f'{column} is null' for column in ESSENTIAL_COLUMNS)} as is_incomplete"),
-        )
-        .dropDuplicates(["message_id"])
+        first_deliveries(facts)
         .groupBy("survey_day")
         .agg(
             F.count("*").alias("n_messages"),

@@ -13,6 +13,7 @@ from bagframe.sources import deliveries, files
 from bagframe.sources.sinks import write_table
 from bagframe.sources.tables import file_stream, read_train, stream_table
 from bagframe.sources.workspace import checkpoint, output_folder
+from bagframe.streaming.deduplication import first_deliveries
 from bagframe.streaming.runner import catch_up
 
 TALLIES = {"n_lines": "count(*)"} | {f"n_{status}": f"count_if(status = '{status}')" for status in deliveries.STATUSES}
@@ -63,5 +64,6 @@ def stream_member_features(spark: SparkSession, data_dir: str, output_dir: str |
         )
         write_table(features, output_dir, f"features/batch={batch}")
 
-    catch_up(stream_table(spark, data_dir, "survey_feed").dropDuplicates(["message_id"]), output_dir, store)
+    feed = stream_table(spark, data_dir, "survey_feed").select(*ids, *SINGLE_RECORD.inputs)
+    catch_up(first_deliveries(feed), output_dir, store)
     return spark.read.parquet(f"{output_dir}/features").drop("batch")

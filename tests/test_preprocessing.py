@@ -8,7 +8,7 @@ import pytest
 
 from bagframe.features.feature_sets import HOUSEHOLD_V3, PERSON_TARGETED, PERSON_V1, PERSON_V2
 from bagframe.features.preprocessing import Preprocessor
-from bagframe.features.store import saved_training_features
+from bagframe.features.store import FeatureStore
 from bagframe.operators.limits import Limits
 from bagframe.plans.features import mutual_information_ranking, prepare_features_v2
 from bagframe.sources.tables import read_test, read_train
@@ -74,7 +74,7 @@ def test_a_rerun_replaces_the_exported_features(spark, awkward_dir, sample_dir,
         assert exported.set_index("row_id").sort_index().equals(expected.set_index("row_id").sort_index())
     assert set(returned.weight.dropna().round(9)) <= {0.7, 0.8, 1.5, 2.7, 3.0, 4.5, 5.4, 8.1}
     with pytest.raises(ValueError, match="holds feature set v2"):
-        saved_training_features(HOUSEHOLD_V3, read_train(spark, sample_dir), str(tmp_path), str(tmp_path))
+        FeatureStore(spark, str(tmp_path)).training_features(HOUSEHOLD_V3)
 
 
 def test_only_the_selected_features_are_written(spark, sample_dir, tmp_path):
