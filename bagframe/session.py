@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column operation costs more than planning wide feature tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A feature job compiles more classes than Spark keeps by default, and each fold asks for them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Checkpoints of intermediate results go away once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every message id, which must not have to fit on the heap.

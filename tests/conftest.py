@@ -1,12 +1,14 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from bagframe.session import build_session
 from tests import awkward_tables
-from tests.helpers import AS_IF_HUGE, overridden
+from tests.helpers import AS_IF_HUGE, overridden, write_inputs
+from tests.runs import Outcome, Run
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +18,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
+            # On tiny tables the optimising compiler costs more time than it wins.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
@@ -47,3 +51,21 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="module")
+def started_runs(request, spark, sample_dir, awkward_dir, tmp_path_factory) -> Iterator[dict[Run, Future]]:
+    """The runs that the selected tests of this module ask for, under way in the background."""
+    data_dirs = {"sample": sample_dir, "awkward": awkward_dir, "empty": write_inputs(tmp_path_factory.mktemp("empty"))}
+    tests = [item for item in request.session.items if item.module is request.module and "outcome" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        run: pool.submit(run.perform, spark, data_dirs[run.tables], tmp_path_factory.mktemp("output"))
+        for run in (test.callspec.params["outcome"] for test in tests)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request, started_runs) -> Outcome:
+    return started_runs[request.param].result()

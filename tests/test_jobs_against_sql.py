@@ -1,65 +1,38 @@
 """Every job whose result SQL can state is held against that SQL."""
 
+import importlib
+import importlib.util
+
 import pytest
 
-from bagframe.plans import (
-    encodings,
-    encodings_sql,
-    evaluation,
-    evaluation_sql,
-    features,
-    features_sql,
-    folds,
-    folds_sql,
-    households,
-    households_sql,
-    ingest,
-    ingest_sql,
-    profile,
-    profile_sql,
-    upkeep,
-    upkeep_sql,
-    weights,
-    weights_sql,
-)
-from bagframe.streaming import households as live_households
-from bagframe.streaming import monitors, records, results_sql
-from tests.helpers import assert_same_rows, run_sql, write_inputs
+from bagframe.cli import find_jobs
+from tests.helpers import assert_same_rows, run_sql
+from tests.runs import Run
+
+
+def sql_of(job) -> str | None:
+    """The constant that bears the job's name in the SQL module beside it."""
+    beside = "bagframe.streaming.results_sql" if ".streaming." in job.__module__ else f"{job.__module__}_sql"
+    if importlib.util.find_spec(beside) is None:
+        return None
+    return getattr(importlib.import_module(beside), job.__name__.upper(), None)
 
-STATED_IN = {
-    ingest: ingest_sql,
-    profile: profile_sql,
-    households: households_sql,
-    encodings: encodings_sql,
-    folds: folds_sql,
-    features: features_sql,
-    weights: weights_sql,
-    evaluation: evaluation_sql,
-    upkeep: upkeep_sql,
-    monitors: results_sql,
-    records: results_sql,
-    live_households: results_sql,
-}
 
-pytestmark = pytest.mark.parametrize(
-    ("job", "sql"),
+@pytest.mark.parametrize(
+    ("outcome", "sql"),
     [
-        pytest.param(job, getattr(statements, name.upper()), id=name)
-        for module, statements in STATED_IN.items()
-        for name, job in vars(module).items()
-        if callable(job) and name.islower() and hasattr(statements, name.upper())
+        pytest.param(Run(job, tables), sql_of(job), id=f"{name}-{tables}")
+        for tables in ("sample", "awkward", "empty")
+        for name, job in find_jobs().items()
+        if sql_of(job)
     ],
+    indirect=["outcome"],
 )
+def test_the_job_returns_what_its_sql_states(outcome, sql):
+    assert_same_rows(outcome.table, run_sql(sql, outcome.data_dir))
 
 
-def test_on_the_sample_tables(spark, sample_dir, job, sql):
-    assert_same_rows(job(spark, sample_dir), run_sql(sql, sample_dir))
-
-
-def test_on_awkward_tables_as_if_huge(spark, awkward_dir, as_if_huge, job, sql):
-    assert_same_rows(job(spark, awkward_dir), run_sql(sql, awkward_dir))
-
-
-def test_on_empty_tables(spark, tmp_path, job, sql):
-    data_dir = write_inputs(tmp_path)
-    assert_same_rows(job(spark, data_dir), run_sql(sql, data_dir))
+@pytest.mark.parametrize("other", ["1 AS a, 0.500001::DOUBLE AS b", "1 AS a, NULL::DOUBLE AS b", "1.0 AS a, 0.5 AS b"])
+def test_the_comparison_notices_small_differences(spark, sample_dir, other):
+    with pytest.raises(AssertionError):
+        assert_same_rows(spark.sql("SELECT 1 AS a, 0.5D AS b"), run_sql(f"SELECT {other}", sample_dir))

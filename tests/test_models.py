@@ -19,6 +19,7 @@ from bagframe.plans.strategies import train_strategies_v2
 from bagframe.plans.submission import predict_submission
 from bagframe.streaming.households import stream_bag_predictions
 from tests.helpers import household_classes, macro_f1, read_csv_folder, read_input, run_sql, write_inputs
+from tests.runs import runs
 
 # Always answering the commonest class scores about 0.2, and guessing about 0.33.
 USEFUL_F1 = 0.5
@@ -67,29 +68,34 @@ def test_majority_baseline(spark, sample_dir, persons):
     assert [row.macro_f1 for row in report] == pytest.approx([expected] * 3)
 
 
-def test_logistic_baseline_is_balanced(spark, sample_dir, person_classes, tmp_path):
-    scored = person_models.logistic_baseline(spark, sample_dir, str(tmp_path)).toPandas()
+@runs(person_models.logistic_baseline)
+def test_logistic_baseline_is_balanced(outcome, person_classes):
+    scored = outcome.rows
     check_held_out(scored, "row_id", person_classes)
     check_probabilities(scored)
     assert np.allclose(scored.groupby("y_true")[["p0", "p1", "p2"]].mean().mean(), 1 / 3, atol=0.03)
-    assert np.allclose(pd.read_parquet(tmp_path / "class_scores").macro_f1, macro_f1(scored.y_true, scored.y_pred))
+    reported = pd.read_parquet(outcome.output / "class_scores")
+    assert np.allclose(reported.macro_f1, macro_f1(scored.y_true, scored.y_pred))
 
 
-def test_out_of_fold_probabilities(spark, sample_dir, person_classes):
-    scored = person_models.out_of_fold_probabilities(spark, sample_dir).toPandas()
+@runs(person_models.out_of_fold_probabilities)
+def test_out_of_fold_probabilities(outcome, person_classes):
+    scored = outcome.rows
     check_held_out(scored, "row_id", person_classes)
     check_probabilities(scored)
 
 
-def test_two_stage_classifier(spark, sample_dir, person_classes):
-    scored = person_models.two_stage_classifier(spark, sample_dir).toPandas()
+@runs(person_models.two_stage_classifier)
+def test_two_stage_classifier(outcome, person_classes):
+    scored = outcome.rows
     check_held_out(scored, "row_id", person_classes)
     assert scored.p_lower.between(0, 1).all() and scored.p_upper.between(0, 1).all()
     assert (scored.y_pred == np.select([scored.p_lower >= 0.5, scored.p_upper >= 0.5], [0, 2], 1)).all()
 
 
-def test_the_ensemble_uses_the_best_thresholds(spark, sample_dir, person_classes):
-    scored = person_models.ensemble_baseline(spark, sample_dir).toPandas()
+@runs(person_models.ensemble_baseline)
+def test_the_ensemble_uses_the_best_thresholds(outcome, person_classes):
+    scored = outcome.rows
     check_held_out(scored, "row_id", person_classes)
     boosted, forest, blend = (np.stack(scored[name]) for name in ("p_boosted", "p_forest", "p_blend"))
     assert np.allclose(boosted.sum(axis=1), 1) and np.allclose(blend, (boosted + forest) / 2)
@@ -101,28 +107,31 @@ def test_the_ensemble_uses_the_best_thresholds(spark, sample_dir, person_classes
     assert set(zip(scored.t0_pct, scored.t1_pct)) == {best} and (scored.y_pred == under[best]).all()
 
 
-def test_focal_training_keeps_its_best_step(spark, sample_dir, person_classes, tmp_path):
-    scored = person_models.focal_loss_classifier(spark, sample_dir, str(tmp_path)).toPandas()
+@runs(person_models.focal_loss_classifier)
+def test_focal_training_keeps_its_best_step(outcome, person_classes):
+    scored = outcome.rows
     check_held_out(scored, "row_id", person_classes)
     check_probabilities(scored)
     p_true = np.choose(scored.y_true, [scored.p0, scored.p1, scored.p2]).clip(1e-6, 1 - 1e-6)
     assert np.allclose(scored.focal_loss, -((1 - p_true) ** 2) * np.log(p_true))
     assert scored.focal_loss.mean() < (2 / 3) ** 2 * np.log(3)
-    for _, steps in pd.read_parquet(tmp_path / "training_loss").groupby("fold"):
+    for _, steps in pd.read_parquet(outcome.output / "training_loss").groupby("fold"):
         losses = steps.training_focal_loss
         assert len(steps) == 3 and losses[steps.is_kept].tolist() == [losses.min()] and losses.min() < losses.iloc[0]
 
 
-def test_importance_by_class(spark, sample_dir):
-    importances = person_models.importance_by_class(spark, sample_dir).toPandas().set_index(["label", "feature"])
+@runs(person_models.importance_by_class)
+def test_importance_by_class(outcome):
+    importances = outcome.rows.set_index(["label", "feature"])
     assert sorted(importances.index) == list(product(CLASSES, PERSON_V1.features))
     assert np.allclose(importances.groupby("label").importance.sum(), 1)
     for label in ("lower", "upper"):
         assert importances.importance_rank[label, "bag_education_mean"] < importances.importance_rank[label, "sex"]
 
 
-def test_household_feature_importance(spark, sample_dir):
-    ranking = household_model.feature_importance(spark, sample_dir).toPandas().set_index("feature")
+@runs(household_model.feature_importance)
+def test_household_feature_importance(outcome):
+    ranking = outcome.rows.set_index("feature")
     assert sorted(ranking.index) == HOUSEHOLD_V3.features and ranking.importance.sum() == pytest.approx(1)
     assert ranking.sort_values("importance_rank").importance.is_monotonic_decreasing
     assert (ranking.in_top15.sum(), ranking.is_targeted.sum(), ranking.pct_of_max.max()) == (15, 6, pytest.approx(100))
@@ -145,8 +154,9 @@ def test_no_label_of_a_fold_affects_its_probabilities(spark, sample_dir, persons
     assert (both.p0_x == both.p0_y).groupby(both.fold).all().tolist() == [False, False, False, True, False]
 
 
-def test_acceptance_check(spark, sample_dir, persons):
-    criteria = household_model.acceptance_check(spark, sample_dir).toPandas().set_index("criterion")
+@runs(household_model.acceptance_check)
+def test_acceptance_check(outcome, persons):
+    criteria = outcome.rows.set_index("criterion")
     assert criteria.threshold.tolist() == [0.72, 0.6, 0.02, 3, 0] and criteria.observed["macro_f1"] > USEFUL_F1
     assert set(criteria.ready) == {criteria.passed.all()} and set(criteria.n_bags) == {len(household_classes(persons))}
 
@@ -159,8 +169,9 @@ def test_acceptance_criteria_at_their_boundaries():
     assert [each.passed for each in criteria] == [False, True, True, True, False]
 
 
-def test_pruning_ends_when_stable_or_out_of_features(spark, sample_dir):
-    steps = household_model.prune_unstable_features(spark, sample_dir).toPandas().sort_values("round_no")
+@runs(household_model.prune_unstable_features)
+def test_pruning_ends_when_stable_or_out_of_features(outcome):
+    steps = outcome.rows.sort_values("round_no")
     assert steps.n_features.tolist() == list(range(42, 42 - len(steps), -1))
     assert np.allclose(steps.std_macro_f1, steps.fold_macro_f1.map(np.std))
     *dropped, last = steps.dropped_next
@@ -168,39 +179,45 @@ def test_pruning_ends_when_stable_or_out_of_features(spark, sample_dir):
     assert not steps.is_stable[:-1].any() and (steps.is_stable.iloc[-1] or len(steps) == 7)
 
 
-def test_class_weights_move_predictions_to_the_lower_class(spark, sample_dir, person_classes):
-    report = searches.class_weight_sweep(spark, sample_dir).toPandas().set_index("setting")
+@runs(searches.class_weight_sweep)
+def test_class_weights_move_predictions_to_the_lower_class(outcome, person_classes):
+    report = outcome.rows.set_index("setting")
     check_comparison(report, person_classes)
     assert list(report.class_weights[3]) == [2, 0.5, 0.6] and predicted_lower(report)[3] > predicted_lower(report)[4]
 
 
-def test_sample_weights_move_predictions_to_the_lower_class(spark, sample_dir, person_classes):
-    report = searches.sample_weight_sweep(spark, sample_dir).toPandas().set_index("variant")
+@runs(searches.sample_weight_sweep)
+def test_sample_weights_move_predictions_to_the_lower_class(outcome, person_classes):
+    report = outcome.rows.set_index("variant")
     check_comparison(report, person_classes)
     assert len(report) == 4 and predicted_lower(report)["amplified"] > predicted_lower(report)["uniform"]
 
 
-def test_class_weight_grid(spark, sample_dir, person_classes):
-    report = searches.class_weight_grid_search(spark, sample_dir).toPandas().set_index("setting")
+@runs(searches.class_weight_grid_search)
+def test_class_weight_grid(outcome, person_classes):
+    report = outcome.rows.set_index("setting")
     check_comparison(report, person_classes)
     assert len(report) == 13 and list(report.class_weights[12]) == pytest.approx([2.4, 1.04, 1.28])
 
 
-def test_feature_selection(spark, sample_dir, person_classes):
-    report = searches.select_features_and_retrain(spark, sample_dir).toPandas().set_index("feature_set")
+@runs(searches.select_features_and_retrain)
+def test_feature_selection(outcome, person_classes):
+    report = outcome.rows.set_index("feature_set")
     check_comparison(report, person_classes)
     assert list(report.features["all"]) == PERSON_V2.features
     assert len(set(report.features["top60"])) == 60 and "bag_education_mean" in report.features["top60"]
 
 
-def test_resampling_scores_every_real_household_once(spark, sample_dir, persons):
-    report = searches.resampling_comparison(spark, sample_dir).toPandas()
+@runs(searches.resampling_comparison)
+def test_resampling_scores_every_real_household_once(outcome, persons):
+    report = outcome.rows
     check_comparison(report, household_classes(persons))
     assert set(report.method) == {"none", "balanced_weights", "undersample", "smote"}
 
 
-def test_feature_sets_are_compared_per_household(spark, sample_dir, persons):
-    report = searches.feature_version_comparison(spark, sample_dir).toPandas()
+@runs(searches.feature_version_comparison)
+def test_feature_sets_are_compared_per_household(outcome, persons):
+    report = outcome.rows
     check_comparison(report, household_classes(persons))
     assert dict(zip(report.version, report.n_features)) == {"v1": 54, "v2": 80, "v3": 42}
 
@@ -212,17 +229,18 @@ def test_only_a_fully_validated_trial_can_win_the_search(spark, sample_dir, pers
     check_comparison(report[report.n_folds == 5], household_classes(persons))
 
 
-def test_each_strategy_keeps_its_best_setting(spark, sample_dir, person_classes, tmp_path):
-    scored = train_strategies_v2(spark, sample_dir, str(tmp_path)).toPandas()
-    tried = pd.read_parquet(tmp_path / "settings").groupby("strategy").macro_f1
+@runs(train_strategies_v2)
+def test_each_strategy_keeps_its_best_setting(outcome, person_classes):
+    scored = outcome.rows
+    tried = pd.read_parquet(outcome.output / "settings").groupby("strategy").macro_f1
     for number, (strategy, settings) in enumerate([("class_weights", 4), ("sample_weights", 4), ("two_stage", 24)], 1):
         check_held_out(scored, "row_id", person_classes, f"pred_s{number}")
         assert tried.size()[strategy] == settings
         assert tried.max()[strategy] == pytest.approx(macro_f1(scored.y_true, scored[f"pred_s{number}"]))
-    winner = pd.read_parquet(tmp_path / "strategies").query("is_best").squeeze()
+    winner = pd.read_parquet(outcome.output / "strategies").query("is_best").squeeze()
     assert winner.macro_f1 == tried.max().max()
-    assert len(pd.read_parquet(tmp_path / "thresholds")) == (0 if winner.strategy == "two_stage" else 25)
-    assert len(read_csv_folder(tmp_path / "held_out_predictions")) == len(scored)
+    assert len(pd.read_parquet(outcome.output / "thresholds")) == (0 if winner.strategy == "two_stage" else 25)
+    assert len(read_csv_folder(outcome.output / "held_out_predictions")) == len(scored)
 
 
 def test_the_submission_resumes_from_its_last_finished_stage(spark, awkward_dir, tmp_path):
