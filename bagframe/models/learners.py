@@ -1,6 +1,7 @@
 """The Spark ML estimators in use, and one way to fit and apply any of them."""
 
 import json
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -39,7 +40,10 @@ class Learner:
         declared = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
         label = F.expr(f"double({target})").alias("label", metadata=declared)
         estimator = self.estimator(**self.settings(rows.sparkSession), weightCol="weight")
-        return estimator.fit(rows.select("features", label, weight.alias("weight")))
+        model = estimator.fit(rows.select("features", label, weight.alias("weight")))
+        if isinstance(estimator, LogisticRegression) and model.summary.totalIterations >= estimator.getMaxIter():
+            warnings.warn("The logistic regression ran out of iterations before it converged", stacklevel=2)
+        return model
 
 
 FOREST = Learner(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bagframe.domain import LOWER, UPPER
 from bagframe.functions.classes import by_class, likeliest_class
 from bagframe.functions.weights import balanced_weight
-from bagframe.models.learners import Learner, keep_features, ranked_importances, with_probabilities, with_scores
+from bagframe.models.learners import Learner, keep_features, with_probabilities, with_scores
 from bagframe.models.validation import Fold, Recipe
 
 # A row's weight, which may depend on the fold.
@@ -82,8 +82,3 @@ def on_features(recipe: Recipe, names: Sequence[str], kept: Sequence[str]) -> Re
         return recipe(replace(fold, training=training, held_out=held_out))
 
     return narrowed
-
-
-def most_important(learner: Learner, rows: DataFrame, weight: Column, names: Sequence[str], keep: int) -> list[str]:
-    """The sorted names of the ``keep`` features that matter most to a model of these rows."""
-    return sorted(name for name, _ in ranked_importances(learner.fit(rows, weight), names)[:keep])

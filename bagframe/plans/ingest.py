@@ -30,11 +30,11 @@ def ingest_survey_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 def export_without_noise(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write both splits as headed CSV with the columns that they share, less the noise, and return them as read back.
 
-    The output can serve as the data folder of other jobs.
+    They go to ``<output_dir>/without_noise``, which can serve as the data folder of other jobs.
     """
-    output_dir = output_folder(spark, output_dir, "export")
+    folder = f"{output_folder(spark, output_dir, 'export')}/without_noise"
     tables = {name: read_table(spark, data_dir, name, delivered_only=True) for name in ("survey_train", "survey_test")}
     kept = set.intersection(*(set(table.columns) for table in tables.values())).difference(NOISE_COLUMNS) | {"label"}
     for name, table in tables.items():
-        write_csv(table.select([column for column in table.columns if column in kept]), output_dir, f"{name}.csv")
-    return stack_splits(*(read_table(spark, output_dir, name, delivered_only=True, multi_line=True) for name in tables))
+        write_csv(table.select([column for column in table.columns if column in kept]), folder, f"{name}.csv")
+    return stack_splits(*(read_table(spark, folder, name, delivered_only=True, multi_line=True) for name in tables))

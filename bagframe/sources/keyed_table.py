@@ -40,8 +40,10 @@ class KeyedTable:
         if through is None:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder} yet")
         last_full = through - through % self.full_every
-        full = self.spark.read.parquet(f"{self.folder}/version={last_full}")
-        later = [f"{self.folder}/version={version}" for version in range(last_full + 1, through + 1)]
+        paths = [f"{self.folder}/version={version}" for version in range(last_full, through + 1)]
+        if unfinished := [path for path in paths if not files.is_complete(self.spark, path)]:
+            raise FileNotFoundError(f"{unfinished[0]} was being rewritten; run its job again")
+        full, later = self.spark.read.parquet(paths[0]), paths[1:]
         if not later:
             return only(full).selectExpr(*full.columns)
         reader = self.spark.read.schema(f"{full.schema.toDDL()}, version bigint").option("basePath", self.folder)

@@ -62,6 +62,9 @@ def test_keyed_table_upserts_replays_and_ignores_stopped_writes(spark, tmp_path)
     (tmp_path / "version=4" / "_SUCCESS").unlink()
     assert dict(table.read().collect()) == states[-2]
     assert all("version=3" in path for path in table.read().inputFiles())
+    (tmp_path / "version=1" / "_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError, match="version=1"):
+        table.read(through=2)
 
 
 def test_the_profile_skips_reports_on_absent_columns_and_can_be_rerun(spark, tmp_path):
