@@ -35,14 +35,17 @@ CATEGORY_KINDS = ("code", "target")
 DESCRIPTIVE_KINDS = ("feature_set", "feature", "dropped")
 
 
-def assemble(feature_set: FeatureSet, persons: DataFrame) -> DataFrame:
-    """The steps that need nothing fitted: households rolled up, or persons beside their household's statistics."""
+def assemble(feature_set: FeatureSet, persons: DataFrame, labelled: bool = False) -> DataFrame:
+    """The steps that need nothing fitted: households rolled up, or persons beside their household's statistics.
+
+    Households that are rolled up from ``labelled`` persons also get their class, ``y``.
+    """
     if missing := sorted({"row_id", "bag_id", *feature_set.inputs}.difference(persons.columns)):
         raise ValueError(f"Feature set {feature_set.name} needs the columns {missing}")
     if not feature_set.per_household:
         return with_household(persons, feature_set.household_statistics)
     statistics = {"n_rows": "n_rows", **feature_set.household_statistics}
-    return checkpoint(describe_households(persons, statistics, [household_class()] if "y" in persons.columns else []))
+    return checkpoint(describe_households(persons, statistics, [household_class()] if labelled else []))
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,7 @@ class TrainingRows:
             .withColumn("signal_bonus", signal_bonus())
             .withColumn("weight", weightings()["class_signal"])
         )
-        assembled = assemble(feature_set, persons)
+        assembled = assemble(feature_set, persons, labelled=True)
         return cls(feature_set, assembled, assembled if feature_set.per_household else persons)
 
 

@@ -282,6 +282,13 @@ def test_a_class_that_training_lacks_still_gets_a_probability(spark):
     assert not validation.rows.is_cached
 
 
+def test_a_session_overrides_default_settings_but_not_pinned_ones(spark):
+    session = spark.newSession()
+    session.conf.set("spark.bagframe.model.forest", '{"numTrees": 3, "maxDepth": 9}')
+    model = learners.FOREST.pin(maxDepth=2).fit(numbered_households(session, 50, "id % 2"), F.lit(1.0))
+    assert (len(model.trees), model.getMaxDepth()) == (3, 2)
+
+
 def test_too_few_households_are_refused(spark):
     with pytest.raises(ValueError, match="at least 5"), cross_validation(numbered_households(spark, 4, "0"), "bag_id"):
         pass

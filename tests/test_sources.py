@@ -1,5 +1,7 @@
 """Reading inputs, the shared folder, stored tables and the command line."""
 
+from types import SimpleNamespace
+
 import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,7 +12,7 @@ from bagframe.plans.profile import HOUSEHOLD_REPORTS, PERSON_REPORTS, profile_su
 from bagframe.sources.keyed_table import KeyedTable
 from bagframe.sources.sinks import write_csv
 from bagframe.sources.tables import read_table, read_train, small_table
-from bagframe.sources.workspace import output_folder
+from bagframe.sources.workspace import output_folder, shared_folder
 from tests.helpers import assert_same_rows
 
 
@@ -44,6 +46,13 @@ def test_unnamed_outputs_go_to_new_folders_in_the_shared_one(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, [spark.range(size).count for size in (5, 1, 3)]) == [5, 1, 3]
     with pytest.raises(ZeroDivisionError):
