@@ -9,18 +9,19 @@ from pyspark.sql import SparkSession
 COMPLETION_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isDirectory(location)
 
 
@@ -33,13 +34,13 @@ def fill_once(spark: SparkSession, folder: str, fill: Callable[[], object]) -> N
     """Run a stage that writes into the folder, unless an earlier run has already seen it through."""
     if not is_complete(spark, folder):
         fill()
-        file_system, location = _locate(spark, f"{folder}/{COMPLETION_MARKER}")
+        file_system, location = locate(spark, f"{folder}/{COMPLETION_MARKER}")
         file_system.create(location).close()
 
 
 def latest_version(spark: SparkSession, folder: str) -> int | None:
     """The highest number among the complete ``version=<number>`` subfolders, if there is one."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return None
     names = (status.getPath().getName().partition("version=") for status in file_system.listStatus(location))
@@ -51,7 +52,7 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short name for the present content of files or folders, from their sizes and change times."""
     digest = hashlib.sha256()
     for path in paths:
-        file_system, location = _locate(spark, path)
+        file_system, location = locate(spark, path)
         changed_at = file_system.getFileStatus(location).getModificationTime()
         size = file_system.getContentSummary(location).getLength()
         digest.update(f"{path}|{changed_at}|{size}\n".encode())

@@ -3,14 +3,21 @@
 import tempfile
 import threading
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bagframe.sources import files
 from bagframe.sources.sinks import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _setting_up = threading.Lock()
+_writers: Counter[SparkSession] = Counter()
+_own_cleanup: dict[SparkSession, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,3 +48,49 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a result once as Parquet: slower to write, but each of many readers pays only for its columns."""
     return write_table(frame, output_folder(frame.sparkSession, None, "staged"), "rows")
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, rather than at some later garbage collection."""
+    with _setting_up:
+        _own_cleanup.setdefault(spark, spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        _writers[spark] += 1
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _setting_up:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, _own_cleanup.pop(spark))
+
+
+class Scratch:
+    """The steps of one computation, stored in a new folder that is removed when the ``with`` block ends.
+
+    A stored step starts a fresh lineage with true size statistics, and the shuffles that led to it are freed, so
+    a long chain of steps needs only the disk of its largest one.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = output_folder(spark, None, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        file_system, location = files.locate(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Compute a step once. It can be read until the block ends."""
+        with _releasing_shuffles(self._spark):
+            return write_table(frame, self._folder, uuid.uuid4().hex)
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Compute a result that outlives the block."""
+        with _releasing_shuffles(self._spark):
+            return checkpoint(frame.select("*"))
