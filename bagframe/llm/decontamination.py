@@ -36,16 +36,17 @@ class BenchmarkIndex:
     def extend(self, texts: pa.Array, findings: pa.StructArray) -> pa.StructArray:
         """Add the occurrences of these items to what has been found in the texts so far."""
         words = Words(texts, ALPHANUMERIC_FOLDED)
+        # A gap after each text keeps a span at its end from merging with one at the start of the next.
+        apart = words.bounds + np.arange(len(words.bounds))
         _, known_spans, known_items = findings.flatten()
-        spans, items = [flat_spans(known_spans, words.bounds)], [set(ids or ()) for ids in known_items.to_pylist()]
+        spans, items = [flat_spans(known_spans, apart)], [set(ids or ()) for ids in known_items.to_pylist()]
         for pattern_set in self._pattern_sets:
             starts, patterns = pattern_set.search(words)
-            spans.append((starts, starts + pattern_set.length))
-            order = np.argsort(starts)
-            rows = words.text_of(starts[order])
+            rows = words.text_of(starts)
+            spans.append((starts + rows, starts + rows + pattern_set.length))
             for low, high in pairwise([*run_starts(rows), len(rows)]):
-                items[rows[low]].update(self._item_ids[pattern_set.holders(patterns[order[low:high]])])
-        merged = spans_by_row(*merge_spans(*map(np.concatenate, zip(*spans))), words.bounds)
+                items[rows[low]].update(self._item_ids[pattern_set.holders(patterns[low:high])])
+        merged = spans_by_row(*merge_spans(*map(np.concatenate, zip(*spans))), apart)
         item_ids = pa.array(map(sorted, items), pa.list_(pa.string()))
         return pa.StructArray.from_arrays([pa.array(words.counts), merged, item_ids], ["n_words", "spans", "item_ids"])
 

@@ -65,10 +65,10 @@ class PatternSet:
             cursors = cursors + np.maximum(shifts, 1)
             running = cursors < limits
             cursors, limits = cursors[running], limits[running]
-        return np.concatenate(stops)
+        return np.sort(np.concatenate(stops))
 
     def search(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the pattern of every occurrence."""
+        """The first word and the pattern of every occurrence, in the order of the words."""
         stops = self._stops(words)
         keys = self._bucket_keys(words, stops)
         low, high = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
