@@ -23,5 +23,16 @@ FEW_VALUED = ("relationship", "marital_status", "sex", "interview_mode")
 
 PERSON_KEY = ("bag_id", "person_idx")
 
+# Constants, a near-constant, a position and a multiple of the weekly hours.
+NOISE_COLUMNS = (
+    "processing_flag",
+    "survey_year",
+    "currency_code",
+    "poverty_line_usd",
+    "is_adult_flag",
+    "person_idx",
+    "annual_hours_est",
+)
+
 N_FOLDS = 5
 SEED = 42

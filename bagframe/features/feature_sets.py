@@ -3,9 +3,9 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from bagframe.domain import CAPITAL_AMOUNTS, EDUCATION_TIERS, FEW_VALUED, MANY_VALUED, PERSON_KEY
+from bagframe.domain import CAPITAL_AMOUNTS, EDUCATION_TIERS, FEW_VALUED, MANY_VALUED, NOISE_COLUMNS, PERSON_KEY
 from bagframe.features.households import CAPITAL_MEASURES, DISTINCT_COUNTS, MODES, statistic_names
-from bagframe.features.members import CONTEXT_FORMULAS, HARDSHIP_FORMULAS, INTERACTION_FORMULAS, OWN_FORMULAS
+from bagframe.features.members import CONTEXT_FORMULAS, HARDSHIP_FORMULAS, INTERACTION_FORMULAS, OWN_FORMULAS, is_flag
 from bagframe.operators.encoding import encoded_name
 from bagframe.sources.schemas import PERSON_FIELDS
 
@@ -45,22 +45,16 @@ class FeatureSet:
         numbers = {*self.unchanged, *self.household_statistics, *self.ordinal, *self.coded, *self.formulas}
         return sorted(numbers - set(self.target_encoded) | set(map(encoded_name, self.target_encoded)))
 
+    @property
+    def flags(self) -> list[str]:
+        """The features that are always 0 or 1."""
+        return [name for name, formula in self.formulas.items() if is_flag(formula)]
+
 
 def _as_named(*statistics: str) -> dict[str, str]:
     return {name: name for name in statistics}
 
 
-# Constants, a near-constant, a position and a multiple of the weekly hours.
-NOISE_COLUMNS = (
-    "processing_flag",
-    "survey_year",
-    "currency_code",
-    "poverty_line_usd",
-    "is_adult_flag",
-    "person_idx",
-    "annual_hours_est",
-)
-
 # The long-tailed capital features of a person and of a household.
 PERSON_CAPITAL = (*CAPITAL_AMOUNTS, "net_capital_clean", "capital_ratio", "capital_per_hour")
 HOUSEHOLD_CAPITAL = statistic_names(CAPITAL_MEASURES, ("max", "mean"))
@@ -138,6 +132,11 @@ PERSON_TARGETED = replace(
     PERSON_V1, name="targeted", household_statistics={**PERSON_V1.household_statistics, **_as_named(*TARGETED_FEATURES)}
 )
 
+# Every feature of the three person sets, for preparing them together. Each is made in the same way in all of them.
+ALL_PERSON_FEATURES = replace(
+    PERSON_V2, name="all", household_statistics={**PERSON_V2.household_statistics, **_as_named(*TARGETED_FEATURES)}
+)
+
 # 42 features per household.
 HOUSEHOLD_V3 = FeatureSet(
     name="v3",

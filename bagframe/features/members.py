@@ -1,5 +1,6 @@
 """Features of a person: from their own record, and from their place in the household."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +19,10 @@ def _flag(condition: str) -> str:
     return f"if({condition}, 1, 0)"
 
 
+def is_flag(formula: str) -> bool:
+    return re.fullmatch(r"if\([^,]*, 1, 0\)", formula) is not None
+
+
 # From the person's own record. A quotient or logarithm that is undefined is null.
 OWN_FORMULAS = {
     "age": AGE,

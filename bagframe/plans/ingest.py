@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagframe.features.feature_sets import NOISE_COLUMNS
+from bagframe.domain import NOISE_COLUMNS
 from bagframe.operators.counts import spread
 from bagframe.sources import deliveries
 from bagframe.sources.schemas import LABELLED_FIELDS
@@ -37,4 +37,4 @@ def export_without_noise(spark: SparkSession, data_dir: str, output_dir: str | N
     kept = set.intersection(*(set(table.columns) for table in tables.values())).difference(NOISE_COLUMNS) | {"label"}
     for name, table in tables.items():
         write_csv(table.select([column for column in table.columns if column in kept]), folder, f"{name}.csv")
-    return stack_splits(*(read_table(spark, folder, name, delivered_only=True, multi_line=True) for name in tables))
+    return stack_splits(*(read_table(spark, folder, name, delivered_only=True) for name in tables))

@@ -1,7 +1,9 @@
 """The few questions about paths that the DataFrame API cannot ask, on any file system Spark can reach."""
 
 import hashlib
+import json
 from collections.abc import Callable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -48,12 +50,25 @@ def latest_version(spark: SparkSession, folder: str) -> int | None:
     return next((version for version in newest_first if is_complete(spark, f"{folder}/version={version}")), None)
 
 
-def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A short name for the present content of files or folders, from their sizes and change times."""
-    digest = hashlib.sha256()
-    for path in paths:
-        file_system, location = locate(spark, path)
-        changed_at = file_system.getFileStatus(location).getModificationTime()
-        size = file_system.getContentSummary(location).getLength()
-        digest.update(f"{path}|{changed_at}|{size}\n".encode())
-    return digest.hexdigest()[:16]
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    file_system, location = locate(spark, folder)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location) if status.isDirectory())
+
+
+def write_json(spark: SparkSession, path: str, content: object) -> None:
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(json.dumps(content).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def fingerprint(spark: SparkSession, path: str, *settings: object) -> str:
+    """A short name for the settings and the name, size and change time of every file at the path. No file is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    of_files = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    return hashlib.sha256(json.dumps([path, of_files, settings], sort_keys=True).encode()).hexdigest()[:16]

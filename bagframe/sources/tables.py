@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from bagframe.domain import NOISE_COLUMNS
 from bagframe.settings import FILES_PER_BATCH
 from bagframe.sources import files
+from bagframe.sources.csv_tables import CsvTable, as_parquet
 from bagframe.sources.schemas import TABLES
-from bagframe.sources.sinks import CSV_DIALECT
-from bagframe.sources.workspace import stage
 
 
 def table_path(spark: SparkSession, folder: str, table: str) -> str:
@@ -24,39 +24,21 @@ def table_path(spark: SparkSession, folder: str, table: str) -> str:
     raise FileNotFoundError(f"{folder} holds neither {table}.parquet nor {table}.csv")
 
 
-def read_table(
-    spark: SparkSession, folder: str, table: str, *, delivered_only: bool = False, multi_line: bool = False
-) -> DataFrame:
-    """Read a table with its declared schema.
+def _readable(table: str, delivered: Sequence[str], optional: Sequence[str] = NOISE_COLUMNS) -> StructType:
+    return StructType([field for field in TABLES[table] if field.name in (*delivered, *optional)])
 
-    A declared column that the files lack is all null, or left out with ``delivered_only``. With ``multi_line``,
-    quoted CSV fields may hold line breaks, at the price that a file is no longer split between tasks.
-    """
-    path, declared = table_path(spark, folder, table), TABLES[table]
-    if path.endswith(".csv"):
-        return _read_csv(spark, path, declared, delivered_only, multi_line)
-    if delivered_only:
-        delivered = spark.read.parquet(path).columns
-        declared = StructType([field for field in declared if field.name in delivered])
-    return spark.read.schema(declared).parquet(path)
 
+def read_table(spark: SparkSession, folder: str, table: str, *, delivered_only: bool = False) -> DataFrame:
+    """Read the declared columns of a table with their declared types.
 
-def _read_csv(
-    spark: SparkSession, path: str, declared: StructType, delivered_only: bool, multi_line: bool
-) -> DataFrame:
-    """Match CSV columns by their header and parse them once, failing on a malformed record.
-
-    Records without a ``row_id`` get one that rises with their position in the file.
+    A column that the files lack is left out, so a job that needs it fails and names it. Only the noise columns
+    are optional: they are all null if absent, unless ``delivered_only`` is set.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line)
-    header = reader.csv(path).columns
-    fields = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    records = reader.csv(path, StructType(fields), mode="FAILFAST", enforceSchema=False)
-    if "row_id" not in header:
-        records = records.withColumn("row_id", F.monotonically_increasing_id())
-    if not delivered_only:
-        records = records.to(declared)
-    return stage(records.select([name for name in declared.names if name in records.columns]))
+    path = table_path(spark, folder, table)
+    if path.endswith(".csv"):
+        path = as_parquet(spark, path, TABLES[table])
+    schema = _readable(table, spark.read.parquet(path).columns, () if delivered_only else NOISE_COLUMNS)
+    return spark.read.schema(schema).parquet(path)
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -65,11 +47,14 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 
 def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read ``<folder>/<table>.parquet`` as a stream of files, with its declared schema."""
-    reader = file_stream(spark).schema(TABLES[table])
-    path = f"{folder}/{table}.parquet"
+    """Read a table as a stream of files, with its declared schema. All CSV files must have the same header."""
+    path, declared = table_path(spark, folder, table), TABLES[table]
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
-    return reader.parquet(path if files.is_folder(spark, path) else f"{folder}/{{{table}.parquet}}")
+    source = path if files.is_folder(spark, path) else f"{folder}/{{{path.removeprefix(f'{folder}/')}}}"
+    if not path.endswith(".csv"):
+        return file_stream(spark).schema(declared).parquet(source)
+    csv_table = CsvTable.inspect(spark, path)
+    return csv_table.parse(file_stream(spark), source, declared).to(_readable(table, csv_table.header))
 
 
 def read_train(spark: SparkSession, folder: str) -> DataFrame:

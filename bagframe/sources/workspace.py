@@ -45,11 +45,6 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Compute a result once as Parquet: slower to write, but each of many readers pays only for its columns."""
-    return write_table(frame, output_folder(frame.sparkSession, None, "staged"), "rows")
-
-
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle files when it ends, rather than at some later garbage collection."""
