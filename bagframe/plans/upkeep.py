@@ -11,10 +11,11 @@ from bagframe.features.households import describe_households
 from bagframe.operators.joins import LookupTable
 from bagframe.operators.ordering import top_per_group
 from bagframe.operators.versions import HAS_PERSON_KEY, as_persons, newest_messages
+from bagframe.sources import files
 from bagframe.sources.keyed_table import KeyedTable
 from bagframe.sources.schemas import LABELLED_FIELDS
 from bagframe.sources.sinks import write_table
-from bagframe.sources.tables import read_table, read_train
+from bagframe.sources.tables import read_table, read_train, table_path
 from bagframe.sources.workspace import checkpoint, output_folder
 
 MERGE_BATCHES = 3
@@ -31,27 +32,30 @@ REFRESHED_STATISTICS = (
 )
 
 
-def start_person_table(table: KeyedTable, train: DataFrame) -> None:
-    """Store the training persons as version 0. Of a person who was keyed in twice, the later row counts."""
+def _training_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    return files.fingerprint(spark, table_path(spark, data_dir, "survey_train"))
+
+
+def unchanged_persons(train: DataFrame) -> DataFrame:
+    """The training persons as rows of the stored table. Of a person who was keyed in twice, the later row counts."""
     persons = top_per_group(train.where(HAS_PERSON_KEY), PERSON_KEY, [F.desc("row_id")], 1)
     provenance = ("'train' as source", "row_id as source_id", "'unchanged' as change", "timestamp(null) as recorded_at")
-    table.upsert(0, persons.selectExpr(*LABELLED_FIELDS, *provenance))
+    return persons.selectExpr(*LABELLED_FIELDS, *provenance)
 
 
-def merge_messages(table: KeyedTable, version: int, messages: DataFrame) -> None:
+def merge_messages(table: KeyedTable, messages: DataFrame) -> None:
     """Store those messages that are newer than what the table has. Late and replayed ones change nothing.
 
-    Of the stored table, only the keys and versions of the persons in this batch are shuffled.
+    Only the parts that hold these persons are read, and of them only the keys and versions.
     """
     arrived = checkpoint(newest_messages(messages).withColumnRenamed("message_id", "source_id"))
-    concerned = LookupTable.measure(arrived.select(*PERSON_KEY), PERSON_KEY)
-    stored = table.read(through=version - 1, only=partial(concerned.join, row_key="source_id", how="left_semi"))
+    stored = table.read_matching(arrived.select(*PERSON_KEY))
     versions = stored.selectExpr(*PERSON_KEY, "change as was", "struct(recorded_at, source_id) as stored_version")
     newer = arrived.join(versions, list(PERSON_KEY), "left").where(
         "was is null or was = 'unchanged' or struct(recorded_at, source_id) > stored_version"
     )
     change = "if(was in ('unchanged', 'updated'), 'updated', 'inserted') as change"
-    table.upsert(version, newer.selectExpr(*LABELLED_FIELDS, "'feed' as source", "source_id", change, "recorded_at"))
+    table.upsert(newer.selectExpr(*LABELLED_FIELDS, "'feed' as source", "source_id", change, "recorded_at"))
 
 
 def _by_arrival(feed: DataFrame, batches: int) -> list[DataFrame]:
@@ -71,7 +75,8 @@ def merge_survey_feed(
 ) -> DataFrame:
     """Store the training persons, merge the feed into them batch by batch, and return the stored table.
 
-    Rows that name no person go to ``quarantine``.
+    A rerun goes on from the stored table, unless the training persons have changed. Rows that name no person go
+    to ``quarantine``.
     """
     output_dir = output_folder(spark, output_dir, "merged-persons")
     train, feed = read_train(spark, data_dir), read_table(spark, data_dir, "survey_feed")
@@ -80,12 +85,11 @@ def merge_survey_feed(
     )
     write_table(sourced.where(f"not ({HAS_PERSON_KEY})").distinct(), output_dir, "quarantine")
 
-    table = KeyedTable(spark, f"{output_dir}/persons", PERSON_KEY)
-    start_person_table(table, train)
-    arrivals = _by_arrival(feed, batches)
-    for version, messages in enumerate(arrivals, start=1):
-        merge_messages(table, version, messages)
-    return table.read(through=len(arrivals)).drop("recorded_at")
+    table = KeyedTable(spark, f"{output_dir}/persons", PERSON_KEY, ranged_by="bag_id")
+    table.start(_training_fingerprint(spark, data_dir), partial(unchanged_persons, train))
+    for messages in _by_arrival(feed, batches):
+        merge_messages(table, messages)
+    return table.read().drop("recorded_at")
 
 
 def touched_households(train: DataFrame, feed: DataFrame) -> DataFrame:
@@ -106,7 +110,10 @@ def refresh_bag_statistics(spark: SparkSession, data_dir: str, output_dir: str |
     """Store the household statistics, upsert those that the feed changes, and return the stored table."""
     output_dir = output_folder(spark, output_dir, "refreshed-households")
     train = read_train(spark, data_dir)
-    table = KeyedTable(spark, f"{output_dir}/households", ["bag_id"])
-    table.upsert(0, describe_households(train, REFRESHED_STATISTICS).withColumn("change", F.lit("unchanged")))
-    table.upsert(1, touched_households(train, read_table(spark, data_dir, "survey_feed")))
-    return table.read(through=1)
+    table = KeyedTable(spark, f"{output_dir}/households", ["bag_id"], ranged_by="bag_id")
+    from_train = table.start(
+        _training_fingerprint(spark, data_dir),
+        lambda: describe_households(train, REFRESHED_STATISTICS).withColumn("change", F.lit("unchanged")),
+    )
+    table.upsert(touched_households(train, read_table(spark, data_dir, "survey_feed")), onto=from_train)
+    return table.read()

@@ -13,11 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Checkpoints of intermediate results go away once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams remember every message id, which must not have to fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -33,3 +33,6 @@ CONCURRENT_JOBS = Setting("spark.bagframe.concurrentJobs", 10)
 
 # A stream takes in at most this many new files in one batch.
 FILES_PER_BATCH = Setting("spark.bagframe.filesPerBatch", 1_000)
+
+# A table that is kept current puts this many consecutive ids into one part. It is fixed when the table is started.
+PART_IDS = Setting("spark.bagframe.partIds", 65_536)

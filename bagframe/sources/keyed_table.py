@@ -1,55 +1,134 @@
-"""Upserts on plain Parquet."""
+"""Upserts on plain Parquet, at a cost that follows the batch and not the history."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bagframe.operators.joins import LookupTable
 from bagframe.operators.ordering import top_per_group
+from bagframe.settings import PART_IDS
 from bagframe.sources import files
-from bagframe.sources.sinks import write_table
+from bagframe.sources.tables import small_table
 
-KeyFilter = Callable[[DataFrame], DataFrame]
+# Ranges of ids wrap around after this many parts, which bounds the folders of a version however sparse the ids are.
+MOST_PARTS = 4_096
+
+
+@dataclass(frozen=True)
+class Contents:
+    """What a version consists of: for each part its folders, of which the first is whole and the others amend it."""
+
+    schema: str
+    part_ids: int
+    parts: dict[str, list[str]] = field(default_factory=dict)
+    origin: str | None = None
+    base_version: int = 0
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, stored as numbered folders of changed rows.
+    """A table with one row per key, in parts by ranges of the id ``ranged_by``, or in one part without such an id.
 
-    A batch writes only its own folder, and a folder counts only once it is complete. So a stopped write shows
-    nothing, and writing a version again replaces it. Every ``full_every``-th version holds the whole table, which
-    keeps reads short; the folders before it are then no longer read.
+    A version writes only its changed rows into a folder of its own, and counts only once that is complete. A part
+    that has been amended ``most_amendments`` times is written anew when it is next touched. Nothing that a reader
+    may be using is ever changed or removed; ``superseded`` names the folders that can go.
     """
 
     spark: SparkSession
     folder: str
     key: Sequence[str]
-    full_every: int = 20
-
-    def upsert(self, version: int, changed: DataFrame) -> None:
-        """Store rows that replace those with their keys. Versions count from 0, without gaps."""
-        if version % self.full_every == 0 and version > 0:
-            changed = self._overlay(self.read(through=version - 1), changed)
-        write_table(changed, self.folder, f"version={version}")
-
-    def read(self, through: int | None = None, only: KeyFilter = lambda rows: rows) -> DataFrame:
-        """The table as of a version, by default the latest. ``only`` narrows it by key before versions are merged."""
-        if through is None:
-            through = files.latest_version(self.spark, self.folder)
-        if through is None:
+    ranged_by: str | None = None
+    most_amendments: int = 8
+
+    def latest_version(self) -> int | None:
+        return files.latest_version(self.spark, self.folder)
+
+    def start(self, origin: str, rows: Callable[[], DataFrame]) -> int:
+        """Make the rows the whole table, unless it already grew from this ``origin``. Returns their version."""
+        latest = self.latest_version()
+        if latest is not None and (contents := self._contents(latest)).origin == origin:
+            return contents.base_version
+        version, whole = 0 if latest is None else latest + 1, rows()
+        self._commit(version, whole, replace(self._nothing_like(whole), origin=origin, base_version=version))
+        return version
+
+    def upsert(self, changed: DataFrame, version: int | None = None, onto: int | None = None) -> None:
+        """Store rows that replace those with their keys in version ``onto``, by default the one before.
+
+        Without a ``version`` they follow the latest. A version that exists stays as it is, so a stream that gives
+        its batch number may replay a batch.
+        """
+        if version is None:
+            version = 0 if (latest := self.latest_version()) is None else latest + 1
+        before = self._contents(version - 1 if onto is None else onto) if version else self._nothing_like(changed)
+        self._commit(version, changed, before)
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """The table as of a version, by default the latest."""
+        contents = self._contents(through)
+        return self._merged(contents, contents.parts)
+
+    def read_matching(self, keys: DataFrame, through: int | None = None) -> DataFrame:
+        """The rows that agree with a row of ``keys``, which has some key columns. Only their parts are opened."""
+        contents, wanted = self._contents(through), LookupTable.measure(keys.distinct(), keys.columns)
+        touched = {f"part={part}" for (part,) in wanted.table.select(self._part(contents)).distinct().collect()}
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return wanted.join(rows, row_key=self.key[-1], how="left_semi").select(rows.columns)
+
+        return self._merged(contents, touched.intersection(contents.parts), matching)
+
+    def superseded(self) -> list[str]:
+        """The version folders that neither the two latest versions nor the one they grew from need any more."""
+        latest = self.latest_version()
+        alive = {self._contents(latest).base_version, max(latest - 1, 0), latest}
+        chains = [chain for version in alive for chain in self._contents(version).parts.values()]
+        needed = {f"version={version}" for version in alive} | {path.split("/")[0] for own in chains for path in own}
+        return [f"{self.folder}/{name}" for name in files.subfolders(self.spark, self.folder) if name not in needed]
+
+    def _nothing_like(self, rows: DataFrame) -> Contents:
+        return Contents(rows.schema.toNullable().toDDL(), PART_IDS.get(self.spark))
+
+    def _contents(self, version: int | None) -> Contents:
+        if (version := self.latest_version() if version is None else version) is None:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder} yet")
-        last_full = through - through % self.full_every
-        paths = [f"{self.folder}/version={version}" for version in range(last_full, through + 1)]
-        if unfinished := [path for path in paths if not files.is_complete(self.spark, path)]:
-            raise FileNotFoundError(f"{unfinished[0]} was being rewritten; run its job again")
-        full, later = self.spark.read.parquet(paths[0]), paths[1:]
-        if not later:
-            return only(full).selectExpr(*full.columns)
-        reader = self.spark.read.schema(f"{full.schema.toDDL()}, version bigint").option("basePath", self.folder)
-        changes = reader.parquet(*later)
-        latest = top_per_group(only(changes), self.key, [F.desc("version")], 1)
-        return self._overlay(only(full), latest.selectExpr(*full.columns))
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return newer.unionByName(older.join(newer.select(*self.key), list(self.key), "left_anti"))
+        if not files.is_complete(self.spark, path := f"{self.folder}/version={version}"):
+            raise FileNotFoundError(f"{path} has not been written to its end")
+        return Contents(**files.read_json(self.spark, f"{path}/contents.json"))
+
+    def _part(self, contents: Contents) -> Column:
+        return F.expr(f"pmod({self.ranged_by} div {contents.part_ids}, {MOST_PARTS})") if self.ranged_by else F.lit(0)
+
+    def _merged(
+        self, contents: Contents, parts: Iterable[str], only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        def scan(paths: list[str]) -> DataFrame:
+            reader = self.spark.read.schema(f"{contents.schema}, _version bigint")
+            return only(reader.parquet(*(f"{self.folder}/{path}" for path in paths)))
+
+        if not (chains := [contents.parts[part] for part in parts]):
+            return small_table(self.spark, [], contents.schema)
+        whole = scan([chain[0] for chain in chains])
+        if amendments := [path for chain in chains for path in chain[1:]]:
+            newest = top_per_group(scan(amendments), self.key, [F.desc("_version")], 1).select(whole.columns)
+            whole = newest.unionByName(whole.join(newest.select(*self.key), list(self.key), "left_anti"))
+        return whole.drop("_version")
+
+    def _commit(self, version: int, changed: DataFrame, before: Contents) -> None:
+        def write(rows: DataFrame, name: str) -> dict[str, str]:
+            path = f"version={version}/{name}"
+            placed = rows.withColumns({"_version": F.lit(version).cast("long"), "part": self._part(before)})
+            placed.hint("rebalance", "part").write.parquet(f"{self.folder}/{path}", "overwrite", partitionBy="part")
+            return {part: f"{path}/{part}" for part in files.subfolders(self.spark, f"{self.folder}/{path}")}
+
+        def write_version() -> None:
+            amended = {part: [*before.parts.get(part, []), path] for part, path in write(changed, "changes").items()}
+            contents = replace(before, parts=before.parts | amended)
+            if crowded := [part for part, chain in amended.items() if len(chain) > self.most_amendments + 1]:
+                rewritten = write(self._merged(contents, crowded), "compacted")
+                contents.parts.update({part: [path] for part, path in rewritten.items()})
+            files.write_json(self.spark, f"{self.folder}/version={version}/contents.json", asdict(contents))
+
+        files.fill_once(self.spark, f"{self.folder}/version={version}", write_version)

@@ -1,22 +1,21 @@
 """Letting each message of a stream through once."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from bagframe.sources.keyed_table import KeyedTable
+from bagframe.sources.workspace import checkpoint
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Drop repeated deliveries, however late they come. The state holds every ``message_id`` and nothing else.
-
-    Spark does not combine a stream's duplicates before the shuffle, so a message that a device sent over and over
-    would swamp one task. Copies are therefore thinned out first, where they are read.
-    """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_places = np.unique(batch["message_id"].to_numpy(), return_index=True)
-            yield batch.take(first_places)
+def first_deliveries(messages: DataFrame, batch: int, output_dir: str) -> DataFrame:
+    """The messages of a batch that no earlier batch had, each once, however late a repeat comes.
 
-    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["message_id"])
+    The ids seen so far are a stored table, ``<output_dir>/seen``, and not state that executors have to hold. Ids
+    rise with time, so a batch opens only the few ranges of them into which it falls.
+    """
+    seen = KeyedTable(messages.sparkSession, f"{output_dir}/seen", ["message_id"], ranged_by="message_id")
+    fresh = checkpoint(messages.dropDuplicates(["message_id"]))
+    if batch > 0:
+        repeated = seen.read_matching(fresh.select("message_id"), through=batch - 1)
+        fresh = checkpoint(fresh.join(repeated, "message_id", "left_anti"))
+    seen.upsert(fresh.select("message_id"), batch)
+    return fresh

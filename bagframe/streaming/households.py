@@ -15,7 +15,6 @@ from bagframe.features.feature_sets import HOUSEHOLD_V3
 from bagframe.features.households import describe_households
 from bagframe.functions.classes import likeliest_class
 from bagframe.models.serving import SavedClassifier
-from bagframe.operators.joins import LookupTable
 from bagframe.operators.versions import as_persons, newest_messages
 from bagframe.sources.keyed_table import KeyedTable
 from bagframe.sources.tables import read_train, stream_table
@@ -38,20 +37,19 @@ LIVE_STATISTICS = (
 def keep_households(feed: DataFrame, output_dir: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Maintain ``members`` and ``households``; ``summarise`` turns all members of some households into their rows."""
     spark = feed.sparkSession
-    members = KeyedTable(spark, f"{output_dir}/members", PERSON_KEY)
-    households = KeyedTable(spark, f"{output_dir}/households", ["bag_id"])
+    members = KeyedTable(spark, f"{output_dir}/members", PERSON_KEY, ranged_by="bag_id")
+    households = KeyedTable(spark, f"{output_dir}/households", ["bag_id"], ranged_by="bag_id")
 
     def store(messages: DataFrame, batch: int) -> None:
         current = checkpoint(newest_messages(messages.selectExpr("*", f"{batch}L as arrived_in")))
         if batch > 0:
-            touched = LookupTable.measure(current.select("bag_id").distinct(), ["bag_id"])
-            known = members.read(through=batch - 1, only=partial(touched.join, row_key="message_id", how="left_semi"))
+            known = members.read_matching(current.select("bag_id"), through=batch - 1)
             current = checkpoint(newest_messages(current.unionByName(known)))
         concurrently(
             spark,
             [
-                lambda: members.upsert(batch, current.where(f"arrived_in = {batch}")),
-                lambda: households.upsert(batch, summarise(as_persons(current))),
+                lambda: members.upsert(current.where(f"arrived_in = {batch}"), batch),
+                lambda: households.upsert(summarise(as_persons(current)), batch),
             ],
         )
 
@@ -76,7 +74,8 @@ def stream_bag_predictions(
 ) -> DataFrame:
     """The class of every complete household in the feed, revised whenever one of its members is corrected.
 
-    The household classifier in ``model_dir`` is trained first if it is not there. It never sees the feed's labels.
+    The classifier is that of the first run with this ``model_dir``, so all batches are judged alike. It is trained
+    on the training persons and never sees the feed's labels.
     """
     output_dir = output_folder(spark, output_dir, "live-predictions")
     classifier = SavedClassifier.load_or_train(

@@ -5,46 +5,53 @@ from pyspark.sql import functions as F
 
 from bagframe.evaluation import metrics
 from bagframe.functions.classes import class_code, class_counts
+from bagframe.sources.keyed_table import KeyedTable
 from bagframe.sources.tables import stream_table
 from bagframe.sources.workspace import output_folder
 from bagframe.streaming.deduplication import first_deliveries
-from bagframe.streaming.runner import keep_report
+from bagframe.streaming.runner import catch_up, keep_report
 
 # A record is incomplete without one of these, and late if it took longer than a day to arrive.
 ESSENTIAL_COLUMNS = ("bag_id", "education_num", "hours_per_week", "capital_gain")
 DAY_SECONDS = 24 * 60 * 60
 
 
-def daily_profile(messages: DataFrame) -> DataFrame:
-    """Class counts, delays, gaps and capital per UTC day of interview, whatever the session's time zone."""
+def daily_totals(messages: DataFrame) -> DataFrame:
+    """Counts and sums per UTC day of interview, whatever the session's time zone. Those of two batches add up."""
     day = f"date_from_unix_date(int(floor(unix_seconds(coalesce(recorded_at, received_at)) / {DAY_SECONDS})))"
     delay = "unix_micros(received_at) - unix_micros(recorded_at)"
-    facts = messages.select(
-        "message_id",
-        "capital_gain",
-        class_code().alias("y"),
-        F.expr(f"{day} as survey_day"),
-        F.expr(f"{delay} > {DAY_SECONDS * 10**6} as is_late"),
-        F.expr(" or ".join(f"{column} is null" for column in ESSENTIAL_COLUMNS)).alias("is_incomplete"),
-    )
+    is_incomplete = " or ".join(f"{column} is null" for column in ESSENTIAL_COLUMNS)
     return (
-        first_deliveries(facts)
-        .groupBy("survey_day")
+        messages.withColumn("y", class_code())
+        .groupBy(F.expr(f"{day} as survey_day"))
         .agg(
             F.count("*").alias("n_messages"),
             *class_counts(),
-            F.count_if("is_late").alias("n_late"),
-            F.count_if("is_incomplete").alias("n_incomplete"),
-            F.avg("capital_gain").alias("mean_capital_gain"),
-            F.expr("count_if(capital_gain = 0) / count(*) as zero_gain_share"),
+            F.expr(f"count_if({delay} > {DAY_SECONDS * 10**6}) as n_late"),
+            F.expr(f"count_if({is_incomplete}) as n_incomplete"),
+            F.sum("capital_gain").alias("total_gain"),
+            F.count("capital_gain").alias("n_gains"),
+            F.expr("count_if(capital_gain = 0) as n_zero_gains"),
         )
     )
 
 
 def stream_daily_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch the fieldwork day by day. A message counts once, however often it is delivered."""
-    profile = daily_profile(stream_table(spark, data_dir, "survey_feed"))
-    return keep_report(profile, output_folder(spark, output_dir, "daily-profile"), key="survey_day")
+    output_dir = output_folder(spark, output_dir, "daily-profile")
+    report = KeyedTable(spark, f"{output_dir}/report", ["survey_day"])
+
+    def store(messages: DataFrame, batch: int) -> None:
+        days = daily_totals(first_deliveries(messages, batch, output_dir))
+        if batch > 0:
+            so_far = report.read_matching(days.select("survey_day"), through=batch - 1).select(days.columns)
+            days = days.union(so_far).groupBy("survey_day").agg(*(F.sum(name).alias(name) for name in days.columns[1:]))
+        mean_gain, zero_share = F.try_divide("total_gain", "n_gains"), F.col("n_zero_gains") / F.col("n_messages")
+        report.upsert(days.withColumns({"mean_capital_gain": mean_gain, "zero_gain_share": zero_share}), batch)
+
+    used = ("message_id", "recorded_at", "received_at", "label", *ESSENTIAL_COLUMNS)
+    catch_up(stream_table(spark, data_dir, "survey_feed").select(*used), output_dir, store)
+    return report.read().drop("total_gain", "n_gains", "n_zero_gains")
 
 
 def stream_f1_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

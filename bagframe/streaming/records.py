@@ -12,7 +12,7 @@ from bagframe.operators.versions import as_persons
 from bagframe.sources import deliveries, files
 from bagframe.sources.sinks import write_table
 from bagframe.sources.tables import file_stream, read_train, stream_table
-from bagframe.sources.workspace import checkpoint, output_folder
+from bagframe.sources.workspace import output_folder
 from bagframe.streaming.deduplication import first_deliveries
 from bagframe.streaming.runner import catch_up
 
@@ -54,7 +54,8 @@ def stream_member_features(spark: SparkSession, data_dir: str, output_dir: str |
     ids = ["message_id", *PERSON_KEY]
 
     def store(messages: DataFrame, batch: int) -> None:
-        features = preprocessor.transform(as_persons(checkpoint(messages)), carried=ids, fill=False).selectExpr(
+        persons = as_persons(first_deliveries(messages, batch, output_dir))
+        features = preprocessor.transform(persons, carried=ids, fill=False).selectExpr(
             *ids,
             "bigint(age)",
             "int(works_full_time)",
@@ -65,5 +66,5 @@ def stream_member_features(spark: SparkSession, data_dir: str, output_dir: str |
         write_table(features, output_dir, f"features/batch={batch}")
 
     feed = stream_table(spark, data_dir, "survey_feed").select(*ids, *SINGLE_RECORD.inputs)
-    catch_up(first_deliveries(feed), output_dir, store)
+    catch_up(feed, output_dir, store)
     return spark.read.parquet(f"{output_dir}/features").drop("batch")

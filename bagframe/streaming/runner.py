@@ -5,13 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from bagframe.sources.keyed_table import KeyedTable
+from bagframe.sources.workspace import checkpoint
 
 
 def catch_up(stream: DataFrame, output_dir: str, store: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Hand everything that has arrived since the last run to ``store``, batch by batch.
 
     Progress and state are kept in ``<output_dir>/progress``. After a stop, the unfinished batch is handed over
-    again with the same number and rows, so ``store`` must replace what it wrote for that number.
+    again with the same number and rows, so ``store`` must keep or replace what it wrote for that number.
     """
     query = (
         stream.writeStream.outputMode(mode)
@@ -29,5 +30,6 @@ def catch_up(stream: DataFrame, output_dir: str, store: Callable[[DataFrame, int
 def keep_report(aggregated: DataFrame, output_dir: str, key: str) -> DataFrame:
     """Upsert the changed lines of a streaming aggregation into ``<output_dir>/report``, and return that table."""
     report = KeyedTable(aggregated.sparkSession, f"{output_dir}/report", [key])
-    catch_up(aggregated, output_dir, lambda changed, batch: report.upsert(batch, changed), mode="update")
+    # Spark saves the state of a batch only if its rows are computed, also when their version is stored already.
+    catch_up(aggregated, output_dir, lambda changed, batch: report.upsert(checkpoint(changed), batch), mode="update")
     return report.read()

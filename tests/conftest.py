@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from bagframe.session import build_session
 from tests import awkward_tables
-from tests.helpers import AS_IF_HUGE, overridden, write_inputs
+from tests.helpers import AS_IF_HUGE, QUICK_MODELS, overridden, write_inputs
 from tests.runs import Outcome, Run
 
 
@@ -22,6 +22,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
+            **QUICK_MODELS,
         },
     )
     yield session

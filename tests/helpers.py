@@ -24,11 +24,17 @@ AS_IF_HUGE = {
     settings.HOT_KEY_ROWS.key: "25",
     settings.WINDOW_ROWS.key: "0",
     settings.CELL_POINTS.key: "50",
+    settings.PART_IDS.key: "64",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
 }
 
+QUICK_MODELS = {
+    "spark.bagframe.model.forest": '{"numTrees": 8, "maxDepth": 6, "minInstancesPerNode": 5}',
+    "spark.bagframe.model.boostedTrees": '{"maxIter": 8, "maxDepth": 3, "minInstancesPerNode": 10}',
+}
+
 
 @contextmanager
 def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:

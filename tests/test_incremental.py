@@ -13,7 +13,7 @@ from bagframe.plans import upkeep, upkeep_sql
 from bagframe.settings import FILES_PER_BATCH
 from bagframe.sources.keyed_table import KeyedTable
 from bagframe.streaming import households, monitors, records, results_sql
-from tests.helpers import assert_same_rows, frame, hour, overridden, run_sql
+from tests.helpers import arrow_table, assert_same_rows, frame, hour, overridden, run_sql, write_inputs
 
 
 def run_in_instalments(spark, job, data_dir: str, table: str, folder: Path):
@@ -49,6 +49,7 @@ def run_in_instalments(spark, job, data_dir: str, table: str, folder: Path):
 def test_a_stream_resumes_without_losing_or_doubling(spark, awkward_dir, tmp_path, job, table, sql):
     with overridden(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         assert_same_rows(run_in_instalments(spark, job, awkward_dir, table, tmp_path), run_sql(sql, awkward_dir))
+    assert (tmp_path / "out" / "progress" / "state").exists() == (job is monitors.stream_f1_monitor)
 
 
 def test_predictions_follow_corrections_however_they_arrive(spark, awkward_dir, tmp_path):
@@ -67,7 +68,7 @@ def test_a_late_older_version_never_overwrites_a_newer_one(spark, tmp_path):
         return frame(spark, [{**person, "message_id": message_id, "recorded_at": recorded_at}], "survey_feed")
 
     table = KeyedTable(spark, str(tmp_path), PERSON_KEY)
-    upkeep.start_person_table(table, frame(spark, [{"row_id": 99, "bag_id": 1, "person_idx": 0, "race": "stored"}]))
+    table.upsert(upkeep.unchanged_persons(frame(spark, [{"row_id": 99, "bag_id": 1, "person_idx": 0, "race": "old"}])))
     arrivals = [
         (message(5, None, "undated"), "undated"),
         (message(2, hour(2), "newest"), "newest"),
@@ -75,8 +76,8 @@ def test_a_late_older_version_never_overwrites_a_newer_one(spark, tmp_path):
         (message(9, None, "undated again"), "newest"),
         (message(3, hour(2), "tie"), "tie"),
     ]
-    for version, (messages, winner) in enumerate(arrivals, start=1):
-        upkeep.merge_messages(table, version, messages)
+    for messages, winner in arrivals:
+        upkeep.merge_messages(table, messages)
         assert [(row.race, row.change) for row in table.read().collect()] == [(winner, "updated")]
 
 
@@ -90,8 +91,23 @@ def test_a_repeated_merge_in_other_batches_changes_nothing(spark, awkward_dir, t
     assert_same_rows(quarantined, run_sql(nameless, awkward_dir))
 
 
+def test_any_reader_sees_what_a_rerun_in_fewer_batches_has_merged(spark, tmp_path):
+    person = {"bag_id": 1, "person_idx": 0}
+    feed = [dict(person, message_id=n, recorded_at=hour(n), received_at=hour(n), race=str(n)) for n in range(4)]
+    data_dir = write_inputs(tmp_path / "in", survey_train=[person], survey_feed=feed[:3])
+
+    def merged_after(table: str, rows: list[dict], batches: int) -> list[tuple]:
+        pq.write_table(arrow_table(table, rows), f"{data_dir}/{table}.parquet")
+        upkeep.merge_survey_feed(spark, data_dir, str(tmp_path), batches)
+        return KeyedTable(spark, str(tmp_path / "persons"), PERSON_KEY).read().select("race", "change").collect()
+
+    assert merged_after("survey_feed", feed[:3], batches=3) == [("2", "updated")]
+    assert merged_after("survey_feed", feed, batches=1) == [("3", "updated")]
+    assert merged_after("survey_train", [], batches=1) == [("3", "inserted")]
+
+
 def test_a_refresh_writes_only_touched_households_and_can_be_repeated(spark, awkward_dir, tmp_path):
     for _ in range(2):
         refreshed = upkeep.refresh_bag_statistics(spark, awkward_dir, str(tmp_path))
     assert_same_rows(refreshed, run_sql(upkeep_sql.REFRESH_BAG_STATISTICS, awkward_dir))
-    assert set(pd.read_parquet(tmp_path / "households" / "version=1").change) == {"inserted", "updated"}
+    assert set(pd.read_parquet(tmp_path / "households" / "version=1" / "changes").change) == {"inserted", "updated"}

@@ -1,41 +1,70 @@
 """Reading inputs, the shared folder, stored tables and the command line."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from bagframe import cli
 from bagframe.concurrency import concurrently
-from bagframe.plans.profile import HOUSEHOLD_REPORTS, PERSON_REPORTS, profile_survey
+from bagframe.plans.encodings import target_encoding_table
+from bagframe.plans.ingest import export_without_noise
+from bagframe.plans.profile import HOUSEHOLD_REPORTS, PERSON_REPORTS, class_balance, profile_survey
 from bagframe.sources.keyed_table import KeyedTable
 from bagframe.sources.sinks import write_csv
 from bagframe.sources.tables import read_table, read_train, small_table
-from bagframe.sources.workspace import output_folder, shared_folder
-from tests.helpers import assert_same_rows
+from bagframe.sources.workspace import SHUFFLE_CLEANUP_SETTING, Scratch, output_folder, shared_folder
+from bagframe.streaming.monitors import stream_f1_monitor
+from bagframe.streaming.results_sql import STREAM_F1_MONITOR
+from tests.helpers import assert_same_rows, frame, run_sql
 
 
 def test_csv_round_trip(spark, awkward_dir, tmp_path):
-    persons = read_train(spark, awkward_dir).where("not label <=> 'middle\\n'")
+    persons = read_train(spark, awkward_dir).union(frame(spark, [{"row_id": -1, "occupation": 'a\n"b"', "race": ""}]))
     write_csv(persons.repartition(3), str(tmp_path), "survey_train.csv")
-    assert_same_rows(read_train(spark, str(tmp_path)), persons.replace("", None))
+    assert_same_rows(read_train(spark, str(tmp_path)), persons)
+    assert read_train(spark, str(tmp_path)).inputFiles() == read_train(spark, str(tmp_path)).inputFiles()
+
+
+def test_other_jobs_read_the_export_like_the_original(spark, awkward_dir, tmp_path):
+    export_without_noise(spark, awkward_dir, str(tmp_path))
+    for job in (class_balance, target_encoding_table):
+        assert_same_rows(job(spark, str(tmp_path / "without_noise")), job(spark, awkward_dir))
 
 
 def test_csv_columns_are_matched_by_name_and_rows_numbered_in_order(spark, tmp_path):
-    (tmp_path / "survey_train.csv").write_text("label,remark,bag_id\nupper,x,9\nlower,y,8\n")
-    persons = read_train(spark, str(tmp_path)).orderBy("row_id").select("bag_id", "label", "race")
-    assert list(map(tuple, persons.collect())) == [(9, "upper", None), (8, "lower", None)]
+    (tmp_path / "survey_train.csv").write_text('label,remark,bag_id\nupper,x,9\nlower,y,""\n')
+    persons = read_train(spark, str(tmp_path)).orderBy("row_id")
+    assert persons.select("bag_id", "label", "currency_code").collect() == [(9, "upper", None), (None, "lower", None)]
+    assert "race" not in persons.columns
     delivered = read_table(spark, str(tmp_path), "survey_train", delivered_only=True)
     assert delivered.columns == ["row_id", "bag_id", "label"]
 
 
-def test_a_malformed_csv_table_fails_instead_of_losing_values(spark, tmp_path):
-    (tmp_path / "survey_train.csv").write_text("bag_id,label\nnine,upper\n")
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+@pytest.mark.parametrize("record", ["nine,upper", "9,upper,extra"])
+def test_a_malformed_csv_table_fails_instead_of_losing_values(spark, tmp_path, record):
+    (tmp_path / "survey_train.csv").write_text(f"bag_id,label\n{record}\n")
+    with pytest.raises((Py4JJavaError, SparkRuntimeException), match="MALFORMED_RECORD"):
         read_train(spark, str(tmp_path))
 
 
+def test_a_stream_reads_a_csv_table(spark, awkward_dir, tmp_path):
+    write_csv(read_table(spark, awkward_dir, "holdout_scores"), str(tmp_path), "holdout_scores.csv")
+    assert_same_rows(stream_f1_monitor(spark, str(tmp_path)), run_sql(STREAM_F1_MONITOR, awkward_dir))
+
+
+def test_scratch_tables_go_and_what_was_kept_stays(spark):
+    with Scratch(spark) as scratch:
+        step = scratch.store(spark.range(3))
+        folder, kept = Path(urlparse(step.inputFiles()[0]).path).parent.parent, scratch.keep(step.distinct())
+    assert not folder.exists() and folder.parent.exists() and kept.count() == 3
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="survey_train"):
         read_train(spark, str(tmp_path))
@@ -60,20 +89,33 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
 
 
 def test_keyed_table_upserts_replays_and_ignores_stopped_writes(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], full_every=3)
-    batches = [{1: "a", 2: "a"}, {2: "b", 3: "b"}, {2: "c"}, {1: "d"}, {4: "e"}]
+    table = KeyedTable(spark, str(tmp_path), ["key"], most_amendments=2)
+    batches = [{1: "a", 2: "a"}, {2: "b", 3: "b"}, {2: "c"}, {1: "d"}, {}, {4: "e"}]
     states = [{}]
     for version, batch in enumerate(batches):
         for _ in range(2):
-            table.upsert(version, small_table(spark, batch.items(), "key int, value string"))
+            table.upsert(small_table(spark, batch.items(), "key int, value string"), version)
         states.append(states[-1] | batch)
         assert sorted(table.read().collect()) == sorted(states[-1].items())
-    (tmp_path / "version=4" / "_SUCCESS").unlink()
+    assert table.superseded() == [f"{tmp_path}/version={version}" for version in (1, 2)]
+    (tmp_path / "version=5" / "_SUCCESS").unlink()
     assert dict(table.read().collect()) == states[-2]
     assert all("version=3" in path for path in table.read().inputFiles())
-    (tmp_path / "version=1" / "_SUCCESS").unlink()
-    with pytest.raises(FileNotFoundError, match="version=1"):
-        table.read(through=2)
+    with pytest.raises(FileNotFoundError, match="version=5"):
+        table.read(through=5)
+
+
+def test_a_batch_for_one_household_reads_and_rewrites_only_its_part(spark, as_if_huge, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["bag_id"], ranged_by="bag_id", most_amendments=1)
+    table.upsert(spark.range(256).selectExpr("id as bag_id", "0 as value"))
+    for value in (1, 2):
+        batch = small_table(spark, [(130, value)], "bag_id bigint, value int")
+        known = table.read_matching(batch.select("bag_id"))
+        assert known.collect() == [(130, value - 1)] and all("/part=2/" in path for path in known.inputFiles())
+        table.upsert(batch)
+    assert {path.name for path in tmp_path.glob("version=[12]/*/part=*")} == {"part=2"}
+    assert len(pd.read_parquet(tmp_path / "version=2" / "compacted")) == 64
+    assert dict(table.read().collect()) == dict.fromkeys(range(256), 0) | {130: 2}
 
 
 def test_the_profile_skips_reports_on_absent_columns_and_can_be_rerun(spark, tmp_path):
