@@ -5,8 +5,9 @@ and distinct counts go through a frequency table instead of holding a household'
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bagframe.domain import DEGREE_LEVEL, FEW_VALUED, FULL_TIME_HOURS, INTERVIEW_YEAR, MANY_VALUED
@@ -69,6 +70,7 @@ DISTINCT_COUNTS = {
 MODES = {f"bag_mode_{column}": column for column in (*MANY_VALUED, *FEW_VALUED)}
 
 BELOW_MEAN_EDUCATION = "bag_education_vs_below"
+COUNTED_COLUMNS = DISTINCT_COUNTS | MODES | {BELOW_MEAN_EDUCATION: "education_num"}
 
 
 def statistic_names(measures: Sequence[str], summaries: Sequence[str]) -> tuple[str, ...]:
@@ -83,43 +85,37 @@ def describe_households(
     A mapping gives each statistic a name of the caller's choice. Only the passes that are needed are planned.
     """
     named = statistics if isinstance(statistics, Mapping) else {name: name for name in statistics}
-    wanted = list(dict.fromkeys(["n_rows", *named.values()]))
-    members = persons.where("bag_id is not null")
-
-    aggregates = [F.expr(f"{ROW_STATISTICS[name]} as {name}") for name in wanted if name in ROW_STATISTICS]
-    households = members.groupBy("bag_id").agg(*also, *aggregates)
+    wanted = list(dict.fromkeys(named.values()))
+    members, passes = persons.where("bag_id is not null"), []
+    if aggregates := [*also, *(F.expr(ROW_STATISTICS[name]).alias(name) for name in wanted if name in ROW_STATISTICS)]:
+        passes.append(members.groupBy("bag_id").agg(*aggregates))
+    if from_counts := [name for name in wanted if name not in ROW_STATISTICS]:
+        passes.append(_frequency_statistics(members, from_counts))
+    households = reduce(lambda left, right: left.join(right, "bag_id"), passes)
     leading = households.columns[: 1 + len(also)]
-    if of_text := [name for name in wanted if name in DISTINCT_COUNTS or name in MODES]:
-        households = households.join(_text_statistics(members, of_text), "bag_id", "left")
-    if BELOW_MEAN_EDUCATION in wanted:
-        households = households.join(share_below_mean(members, "education_num", BELOW_MEAN_EDUCATION), "bag_id", "left")
     return households.selectExpr(*leading, *(f"{statistic} as {name}" for name, statistic in named.items()))
 
 
-def _text_statistics(members: DataFrame, statistics: Sequence[str]) -> DataFrame:
+def member_shares(rows: DataFrame, conditions: Mapping[str, Column], key: str = "bag_id") -> DataFrame:
+    """Per non-null ``key``, the share of its rows that meet each named condition. A null condition is not met."""
+    shares = ((F.count_if(condition) / F.count("*")).alias(name) for name, condition in conditions.items())
+    return rows.dropna(subset=key).groupBy(key).agg(*shares)
+
+
+def _frequency_statistics(members: DataFrame, statistics: Sequence[str]) -> DataFrame:
+    """Distinct counts, modes and the share below the mean schooling, all from one frequency table."""
+
     def aggregate(name: str) -> Column:
-        belongs = f"feature = '{sources[name]}' and value is not null"
+        belongs = f"feature = '{COUNTED_COLUMNS[name]}' and value is not null"
         if name in DISTINCT_COUNTS:
             return F.expr(f"count_if({belongs}) as {name}")
-        return F.expr(f"min(if({belongs}, struct(-n_rows, value), null)).value as {name}")
-
-    sources = {name: (DISTINCT_COUNTS | MODES)[name] for name in statistics}
-    counts = value_counts(members, sorted(set(sources.values())), "string", by=["bag_id"])
+        if name in MODES:
+            return F.expr(f"min(if({belongs}, struct(-n_rows, value), null)).value as {name}")
+        # Schooling is a scale with few steps, so a household has only a few counts of it.
+        steps = f"collect_list(if({belongs}, struct(bigint(value) as level, n_rows), null))"
+        total, n_known = (f"sum(if({belongs}, {amount}, 0))" for amount in ("bigint(value) * n_rows", "n_rows"))
+        n_below = f"aggregate({steps}, 0L, (n, step) -> n + if(step.level * {n_known} < {total}, step.n_rows, 0))"
+        return F.expr(f"{n_below} / sum(if(feature = '{COUNTED_COLUMNS[name]}', n_rows, 0)) as {name}")
+
+    counts = value_counts(members, sorted({COUNTED_COLUMNS[name] for name in statistics}), "string", by=["bag_id"])
     return counts.groupBy("bag_id").agg(*map(aggregate, statistics))
-
-
-def share_below_mean(members: DataFrame, level: str, name: str) -> DataFrame:
-    """The share of each household's members whose ``level`` lies strictly below the household's mean.
-
-    The window sees one row per household and level, so ``level`` is meant to be a scale with few steps.
-    """
-    household = Window.partitionBy("bag_id")
-    known_rows = F.sum(F.when(F.col(level).isNotNull(), F.col("count"))).over(household)
-    mean = F.try_divide(F.sum(F.col(level) * F.col("count")).over(household), known_rows)
-    return (
-        members.groupBy("bag_id", level)
-        .count()
-        .withColumn("is_below", F.col(level) < mean)
-        .groupBy("bag_id")
-        .agg(F.expr(f"sum(if(is_below, count, 0)) / sum(count) as {name}"))
-    )

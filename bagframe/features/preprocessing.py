@@ -28,20 +28,24 @@ from bagframe.sources.sinks import write_table
 from bagframe.sources.tables import small_table
 from bagframe.sources.workspace import checkpoint
 
-STATE_SCHEMA = "kind string, feature string, category string, value double"
+STATE_SCHEMA = "kind string, feature string, category string, value double, n_rows bigint"
 
 # Kinds of saved rows with one row per category, and those that only describe the saved state.
 CATEGORY_KINDS = ("code", "target")
 DESCRIPTIVE_KINDS = ("feature_set", "feature", "dropped")
 
 
+def _require_inputs(feature_set: FeatureSet, persons: DataFrame, *also: str) -> None:
+    if missing := sorted({"row_id", "bag_id", *also, *feature_set.inputs}.difference(persons.columns)):
+        raise ValueError(f"Feature set {feature_set.name} needs the columns {missing}")
+
+
 def assemble(feature_set: FeatureSet, persons: DataFrame, labelled: bool = False) -> DataFrame:
     """The steps that need nothing fitted: households rolled up, or persons beside their household's statistics.
 
     Households that are rolled up from ``labelled`` persons also get their class, ``y``.
     """
-    if missing := sorted({"row_id", "bag_id", *feature_set.inputs}.difference(persons.columns)):
-        raise ValueError(f"Feature set {feature_set.name} needs the columns {missing}")
+    _require_inputs(feature_set, persons)
     if not feature_set.per_household:
         return with_household(persons, feature_set.household_statistics)
     statistics = {"n_rows": "n_rows", **feature_set.household_statistics}
@@ -58,6 +62,7 @@ class TrainingRows:
 
     @classmethod
     def of(cls, feature_set: FeatureSet, train: DataFrame) -> "TrainingRows":
+        _require_inputs(feature_set, train, "label")
         persons = (
             train.drop(*feature_set.dropped)
             .withColumn("y", class_code())
@@ -80,8 +85,7 @@ class Preprocessor:
     @classmethod
     def fit(cls, feature_set: FeatureSet, train: DataFrame) -> "Preprocessor":
         """Fit codes and encodings, and then caps and medians on the features that these lead to."""
-        unlimited, derived = cls._fit_categories(TrainingRows.of(feature_set, train))
-        return unlimited._fit_limits(derived)
+        return cls.fit_transform(TrainingRows.of(feature_set, train))[0]
 
     @classmethod
     def fit_transform(cls, training: TrainingRows) -> tuple["Preprocessor", DataFrame]:
@@ -89,27 +93,30 @@ class Preprocessor:
 
         A training row without a target encoding takes the median encoding, where a new row takes the mean class.
         """
-        unlimited, derived = cls._fit_categories(training)
-        derived = checkpoint(derived)
+        unlimited = cls.fit_categories(training)
+        derived = checkpoint(unlimited._derive_training(training))
         fitted = unlimited._fit_limits(derived)
         return fitted, fitted._limit(derived)
 
     @classmethod
-    def _fit_categories(cls, training: TrainingRows) -> tuple["Preprocessor", DataFrame]:
-        """A preprocessor that has no limits yet, and the training features as it derives them."""
+    def fit_categories(cls, training: TrainingRows) -> "Preprocessor":
+        """A preprocessor with codes and encodings, but without caps and medians."""
         feature_set = training.feature_set
         sums, global_mean = class_sums(training.categorical, [*feature_set.coded, *feature_set.target_encoded])
         is_coded = F.col("feature").isin(list(feature_set.coded))
         encodings = target_encodings(sums.where(~is_coded), global_mean)
-        values = encodings.selectExpr("feature", "category", "encoding as value")
+        values = encodings.selectExpr("feature", "category", "n_rows", "encoding as value")
         if feature_set.coded:
             values = values.unionByName(alphabetical_codes(sums.where(is_coded)).withColumnRenamed("code", "value"))
-        unlimited = cls(feature_set, global_mean, CategoryMap.measure(checkpoint(values)), Limits())
-        carried = present(training.assembled, [*feature_set.id_columns, *feature_set.targets, "signal_bonus"])
-        return unlimited, unlimited._derive(training.assembled, carried, unseen_encoding=None)
+        return cls(feature_set, global_mean, CategoryMap.measure(checkpoint(values)), Limits())
+
+    def _derive_training(self, training: TrainingRows) -> DataFrame:
+        carried = present(training.assembled, [*self.feature_set.id_columns, *self.feature_set.targets, "signal_bonus"])
+        return self._derive(training.assembled, carried, unseen_encoding=None)
 
     def _fit_limits(self, derived: DataFrame) -> "Preprocessor":
-        return replace(self, limits=fit_limits(derived, self.feature_set.features, self.feature_set.capped))
+        feature_set = self.feature_set
+        return replace(self, limits=fit_limits(derived, feature_set.features, feature_set.capped, feature_set.flags))
 
     def transform(self, persons: DataFrame, carried: Sequence[str] = (), fill: bool = True) -> DataFrame:
         """The features of any persons beside the ``carried`` columns, by default their ids. Labels are not read."""
@@ -150,7 +157,7 @@ class Preprocessor:
             *(("median", name, "", median) for name, median in self.limits.medians.items()),
         ]
         kind = F.when(F.col("feature").isin(list(feature_set.coded)), "code").otherwise("target")
-        state = small_table(spark, constants, STATE_SCHEMA).coalesce(1)
+        state = small_table(spark, [(*constant, None) for constant in constants], STATE_SCHEMA).coalesce(1)
         version = (files.latest_version(spark, folder) or 0) + 1
         write_table(state.unionByName(self.categories.table.withColumn("kind", kind)), folder, f"version={version}")
 

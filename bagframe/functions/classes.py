@@ -58,3 +58,9 @@ def two_stage_class(threshold: Column | float) -> Column:
         f"case when p_upper >= {SECOND_STAGE_THRESHOLD}D then {UPPER} when p_upper is not null then {MIDDLE} end"
     )
     return F.when(F.col("p_lower") >= threshold, LOWER).when(F.col("p_lower").isNotNull(), second_stage)
+
+
+def softmax(raw_scores: Sequence[str]) -> list[Column]:
+    """``p0``, ``p1`` and ``p2`` from a model's raw scores, without overflow. All are null if a score is missing."""
+    odds = [F.exp(F.col(score) - F.greatest(*raw_scores)) for score in raw_scores]
+    return [(own / sum(odds)).alias(name) for own, name in zip(odds, PROBABILITIES, strict=True)]

@@ -14,6 +14,7 @@ from bagframe.domain import N_FOLDS
 from bagframe.operators.counts import value_counts
 from bagframe.operators.joins import LookupTable, row_bytes
 from bagframe.operators.ordering import report_rank, with_running_totals
+from bagframe.settings import BROADCAST_BYTES
 from bagframe.sources.workspace import checkpoint
 
 # A category's mean class is blended with the overall mean as if it had this many further, average rows.
@@ -21,6 +22,9 @@ SMOOTHING = 10
 
 UNSEEN_CODE = -1
 
+# Only such categories are among those broadcast for being frequent, so that their number bounds their size.
+IS_SHORT = "octet_length(category) <= 256"
+
 
 def encoded_name(column: str) -> str:
     return f"{column}_target_enc"
@@ -28,24 +32,52 @@ def encoded_name(column: str) -> str:
 
 @dataclass(frozen=True)
 class CategoryMap:
-    """A stored table of (``feature``, ``category``, ``value``), with the measured size of each feature's part."""
+    """A stored table of (``feature``, ``category``, ``value``, ``n_rows``), and its measured size.
+
+    ``n_rows`` is how often the category occurred where it was fitted, and ``widest`` the size of the largest row
+    whose category is short.
+    """
 
     table: DataFrame
-    sizes: Mapping[str, int]
+    n_bytes: int
+    widest: int
 
     @classmethod
     def measure(cls, stored: DataFrame) -> "CategoryMap":
-        table = stored.select("feature", "category", "value")
-        return cls(table, dict(table.groupBy("feature").agg(F.sum(row_bytes(table))).collect()))
+        table = stored.select("feature", "category", "value", "n_rows").where("category is not null")
+        size = row_bytes(table)
+        n_bytes, widest = table.agg(F.sum(size), F.max(F.when(F.expr(IS_SHORT), size))).first()
+        return cls(table, n_bytes or 0, widest or 1)
 
     def attach(self, rows: DataFrame, targets: Mapping[str, str], row_key: str = "row_id") -> DataFrame:
-        """For each column in ``targets``, add the value of its category under the target name; null if unseen."""
-        keys = {column: f"_{column}_as_text" for column in targets}
-        rows = rows.selectExpr("*", *(f"string({column}) as {key}" for column, key in keys.items()))
-        for column, key in keys.items():
-            values = self.table.where(f"feature = '{column}'").selectExpr(f"category {key}", f"value {targets[column]}")
-            rows = LookupTable(values, [key], self.sizes.get(column, 0)).join(rows, row_key=row_key)
-        return rows.drop(*keys.values())
+        """For each column in ``targets``, add the value of its category under the target name; null if unseen.
+
+        All columns share one broadcast. If the table is too large for that, its most frequent categories are
+        broadcast, and only the rows that have some other category are shuffled.
+        """
+        limit = BROADCAST_BYTES.get(rows.sparkSession)
+        keys = {target: f"_{column}_key" for column, target in targets.items()}
+        rows = rows.withColumns({keys[target]: _key(F.lit(column), column) for column, target in targets.items()})
+
+        def look_up(some_rows: DataFrame, table: DataFrame, n_bytes: int) -> DataFrame:
+            entries = table.select(_key(F.col("feature"), "category"), F.struct("value"))
+            for target, key in keys.items():
+                some_rows = LookupTable(entries.toDF(key, target), [key], n_bytes).join(some_rows, row_key=row_key)
+            return some_rows
+
+        if self.n_bytes <= limit:
+            found = look_up(rows, self.table, self.n_bytes)
+        else:
+            frequent = self.table.where(IS_SHORT).orderBy(F.desc("n_rows")).limit(max(limit, 0) // self.widest)
+            tried = look_up(rows, checkpoint(frequent), limit)
+            is_done = F.expr(" and ".join(f"({key} is null or {target} is not null)" for target, key in keys.items()))
+            others = checkpoint(tried.where(~is_done).drop(*keys))
+            found = tried.where(is_done).unionByName(look_up(others, self.table, self.n_bytes))
+        return found.withColumns({target: F.col(target)["value"] for target in keys}).drop(*keys.values())
+
+
+def _key(feature: Column, category: str) -> Column:
+    return F.concat(feature, F.lit("="), F.col(category).cast("string"))
 
 
 def category_counts(rows: DataFrame, columns: Sequence[str], *also: Column) -> DataFrame:
@@ -57,7 +89,7 @@ def alphabetical_codes(counts: DataFrame) -> DataFrame:
     """``code`` for stored category counts: the 0-based rank of each category within its feature, by code point."""
     categories = counts.where("category is not null").withColumn("seen", F.lit(1))
     ranked = with_running_totals(categories, ["feature"], ["category"], ["seen"])
-    return ranked.selectExpr("feature", "category", "seen_through - 1 as code")
+    return ranked.selectExpr("feature", "category", "n_rows", "seen_through - 1 as code")
 
 
 def compare_codes(splits: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -100,7 +132,7 @@ def target_encodings(sums: DataFrame, global_mean: float | None) -> DataFrame:
 
 def with_frequencies(rows: DataFrame, train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_freq``: the share of the value among the non-null values in ``train``, 0 if unseen."""
-    counts = category_counts(train, columns).where("category is not null").withColumnRenamed("n_rows", "value")
+    counts = category_counts(train, columns).withColumn("value", F.col("n_rows"))
     filled = train.agg(*(F.count(column) for column in columns)).first()
     counted = CategoryMap.measure(checkpoint(counts)).attach(rows, {column: f"{column}_freq" for column in columns})
     return counted.withColumns(
@@ -142,7 +174,7 @@ class OutOfFoldEncoder:
 
     def attach(self, rows: DataFrame, row_key: str = "row_id") -> DataFrame:
         """Add ``<column>_target_enc`` as an array, whose k-th entry was fitted without fold k."""
-        fitted = self._sums.select("feature", "category", self._encodings(F.lit(SMOOTHING)).alias("value"))
+        fitted = self._sums.select("feature", "category", "n_rows", self._encodings(F.lit(SMOOTHING)).alias("value"))
         targets = {column: encoded_name(column) for column in self._columns}
         encoded = CategoryMap.measure(checkpoint(fitted)).attach(rows, targets, row_key)
         priors = self._priors()

@@ -3,9 +3,10 @@
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from bagframe.concurrency import concurrently
 from bagframe.domain import N_FOLDS
 from bagframe.operators.counts import value_counts
 from bagframe.operators.ordering import with_running_totals
@@ -48,12 +49,23 @@ def _limits(capped: Collection[str], count: str = "n") -> Column:
     return F.struct(F.sum(count).alias("n"), cap.alias("cap"), median.alias("median"))
 
 
-def fit_limits(train: DataFrame, columns: Sequence[str], capped: Collection[str]) -> Limits:
-    """Exact limits. A column without values has no cap and is filled with 0."""
-    cumulated = cumulate(checkpoint(value_counts(train, columns)), ["feature"])
-    fitted = cumulated.groupBy("feature").agg(_limits(capped)).collect()
+def fit_limits(train: DataFrame, columns: Sequence[str], capped: Collection[str], flags: Sequence[str] = ()) -> Limits:
+    """Exact limits. A column without values has no cap and is filled with 0.
+
+    Columns that are named as ``flags`` hold only 0 and 1, so a mean gives their median without a frequency table.
+    """
+
+    def of_numbers() -> list[Row]:
+        counts = value_counts(train, [name for name in columns if name not in flags])
+        return cumulate(checkpoint(counts), ["feature"]).groupBy("feature").agg(_limits(capped)).collect()
+
+    def of_flags() -> dict[str, float]:
+        majorities = [f"zeroifnull((signum(avg({name}) - 0.5D) + 1) / 2) as {name}" for name in flags]
+        return train.selectExpr(*majorities).first().asDict() if flags else {}
+
+    fitted, medians = concurrently(train.sparkSession, [of_numbers, of_flags])
     caps = {feature: limits.cap for feature, limits in fitted}
-    medians = {feature: limits.median for feature, limits in fitted}
+    medians |= {feature: limits.median for feature, limits in fitted}
     return Limits({name: caps.get(name) for name in capped}, {name: medians.get(name, 0.0) for name in columns})
 
 

@@ -25,6 +25,7 @@ from bagframe.features.preprocessing import (
 )
 from bagframe.features.selection import mutual_information
 from bagframe.features.store import FeatureStore
+from bagframe.functions.classes import class_code
 from bagframe.operators.joins import lookup
 from bagframe.operators.versions import as_persons, newest_messages
 from bagframe.sources.sinks import write_table
@@ -74,9 +75,16 @@ def person_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten text columns of both splits as numbers: by tier, by alphabetical code or by mean class in train."""
-    preprocessor, train = Preprocessor.fit_transform(TrainingRows.of(CATEGORIES_ONLY, read_train(spark, data_dir)))
-    return stack_splits(train.drop("signal_bonus"), preprocessor.transform(read_test(spark, data_dir)))
+    """The ten text columns of both splits as numbers: by tier, by alphabetical code or by mean class in train.
+
+    Nothing is imputed. A null or unknown value has a null tier, the code -1, and the overall mean class.
+    """
+    train, ids = read_train(spark, data_dir), CATEGORIES_ONLY.id_columns
+    encoder = Preprocessor.fit_categories(TrainingRows.of(CATEGORIES_ONLY, train))
+    return stack_splits(
+        encoder.transform(train.withColumn("y", class_code()), [*ids, "y"], fill=False),
+        encoder.transform(read_test(spark, data_dir), fill=False),
+    )
 
 
 def _fit_and_save(spark: SparkSession, data_dir: str, output_dir: str) -> str:
@@ -88,7 +96,7 @@ def _fit_and_save(spark: SparkSession, data_dir: str, output_dir: str) -> str:
 def save_fitted_artifacts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save what the 54 person features fit on train, and return the fitted values as they are read back."""
     state_dir = _fit_and_save(spark, data_dir, output_folder(spark, output_dir, "fitted-state"))
-    return read_state(spark, state_dir).where(~F.col("kind").isin(*DESCRIPTIVE_KINDS))
+    return read_state(spark, state_dir).where(~F.col("kind").isin(*DESCRIPTIVE_KINDS)).drop("n_rows")
 
 
 def apply_saved_artifacts(

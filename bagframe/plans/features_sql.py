@@ -90,7 +90,12 @@ PERSON_FEATURES = f"""
 WITH {_person_steps(_TRAIN)} SELECT row_id, bag_id, {each("{0}::DOUBLE AS {0}", _DERIVED)} FROM derived
 """
 
-ENCODE_CATEGORIES = _person_features(CATEGORIES_ONLY.features)
+_ONLY_ENCODED = ", ".join(
+    f"coalesce({name}, avg(y) OVER ()) AS {name}" if name.endswith("_target_enc") else f"{name}::DOUBLE AS {name}"
+    for name in CATEGORIES_ONLY.features
+)
+ENCODE_CATEGORIES = f"WITH {_person_steps(BOTH_SPLITS)} SELECT split, row_id, bag_id, y, {_ONLY_ENCODED} FROM derived"
+
 PREPARE_FEATURES_V1 = _person_features(PERSON_V1.features)
 PREPARE_FEATURES_TARGETED = _person_features(PERSON_TARGETED.features)
 

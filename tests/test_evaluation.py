@@ -5,7 +5,7 @@ from pyspark.errors import SparkRuntimeException
 
 from bagframe.evaluation import metrics
 from bagframe.evaluation.combining import write_submission
-from bagframe.functions.classes import likeliest_class, two_stage_class
+from bagframe.functions.classes import likeliest_class, softmax, two_stage_class
 from bagframe.operators.columns import require
 from bagframe.plans.evaluation import prediction_table, submission_from_scores
 from bagframe.sources.tables import small_table
@@ -53,3 +53,8 @@ def test_a_row_that_breaks_a_requirement_fails_the_job(spark, label):
     rows = small_table(spark, [(0,), (label,)], "label int")
     with pytest.raises(SparkRuntimeException, match="no class"):
         require(rows, rows.label.isin(0, 1, 2), "no class").collect()
+
+
+def test_softmax_survives_huge_and_missing_scores(spark):
+    raw = small_table(spark, [(1000.0, 1000.0, -1000.0), (0.0, None, 1.0)], "a double, b double, c double")
+    assert raw.select(softmax(raw.columns)).collect() == [(0.5, 0.5, 0.0), (None, None, None)]

@@ -1,6 +1,9 @@
 """Household statistics on examples worked out by hand."""
 
-from bagframe.features.households import describe_households
+from pyspark.sql import functions as F
+
+from bagframe.features.feature_sets import HOUSEHOLD_V3
+from bagframe.features.households import MODES, describe_households, member_shares
 from bagframe.features.members import leader_flags, percentile_ranks
 from bagframe.sources.tables import read_train
 from tests.helpers import frame, physical_plan
@@ -53,3 +56,17 @@ def test_plain_statistics_take_one_pruned_scan_and_one_shuffle(spark, sample_dir
     assert plan.count("Exchange") == 1
     assert "ReadSchema: struct<bag_id:bigint,hours_per_week:int>" in plan
     assert "PushedFilters: [IsNotNull(bag_id)]" in plan
+
+
+def test_a_roll_up_plans_only_the_scans_that_it_needs(spark, sample_dir):
+    persons = read_train(spark, sample_dir)
+    modes = physical_plan(describe_households(persons, list(MODES)))
+    all_42 = physical_plan(describe_households(persons, HOUSEHOLD_V3.household_statistics))
+    assert (modes.count("FileScan"), modes.count("Join")) == (1, 0)
+    assert (all_42.count("FileScan"), all_42.count("Join")) == (2, 1)
+
+
+def test_shares_follow_the_callers_conditions_and_key(spark):
+    persons = [{"race": race, "hours_per_week": hours} for race in ("a", None) for hours in (50, 10, None, 45)]
+    shares = member_shares(frame(spark, persons), {"overtime": F.col("hours_per_week") > 40}, key="race")
+    assert [row.asDict() for row in shares.collect()] == [{"race": "a", "overtime": 0.5}]

@@ -4,15 +4,26 @@ import shutil
 from dataclasses import replace
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from bagframe.features.feature_sets import HOUSEHOLD_V3, PERSON_TARGETED, PERSON_V1, PERSON_V2
 from bagframe.features.preprocessing import Preprocessor
 from bagframe.features.store import FeatureStore
+from bagframe.operators.encoding import CategoryMap, category_counts
 from bagframe.operators.limits import Limits
-from bagframe.plans.features import mutual_information_ranking, prepare_features_v2
+from bagframe.plans.features import (
+    encode_categories,
+    mutual_information_ranking,
+    prepare_features_v2,
+    prepare_features_v3,
+)
+from bagframe.plans.features_sql import PREPARE_FEATURES_V3
+from bagframe.plans.submission import predict_submission
+from bagframe.settings import BROADCAST_BYTES
 from bagframe.sources.tables import read_test, read_train
-from tests.helpers import assert_same_rows, frame, read_csv_folder
+from bagframe.sources.workspace import checkpoint
+from tests.helpers import assert_same_rows, frame, overridden, physical_plan, read_csv_folder, run_sql, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +74,45 @@ def test_persons_without_a_needed_column_are_refused(spark, preprocessor):
         preprocessor.transform(frame(spark, [{}]).drop("occupation", "currency_code"))
 
 
+def without_column(data_dir: str, folder, table: str, column: str) -> str:
+    shutil.copytree(data_dir, folder, dirs_exist_ok=True)
+    pq.write_table(pq.read_table(f"{data_dir}/{table}.parquet").drop_columns(column), folder / f"{table}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(prepare_features_v2, "survey_test"), (prepare_features_v3, "survey_train"), (predict_submission, "survey_train")],
+)
+def test_a_job_names_a_column_that_was_not_delivered(spark, awkward_dir, tmp_path, job, table):
+    with pytest.raises(ValueError, match="education_num"):
+        job(spark, without_column(awkward_dir, tmp_path, table, "education_num"))
+
+
+def test_a_noise_column_need_not_be_delivered(spark, awkward_dir, tmp_path):
+    prepared = prepare_features_v3(spark, without_column(awkward_dir, tmp_path, "survey_train", "currency_code"))
+    assert_same_rows(prepared, run_sql(PREPARE_FEATURES_V3, awkward_dir))
+
+
+def test_encoding_alone_imputes_nothing(spark, tmp_path):
+    tiers = ["Primary", "Secondary", "Secondary", "Higher", "HIGHER", None]
+    train = [{"education_tier": tier, "label": "upper", "race": "a", "sex": "f"} for tier in tiers]
+    train += [{"label": "lower"}] * 2
+    encoded = encode_categories(spark, write_inputs(tmp_path, survey_train=train)).orderBy("row_id").collect()
+    assert [row.education_tier for row in encoded] == [0, 1, 1, 2, None, None, None, None]
+    assert [(row.sex, row.race_target_enc) for row in encoded[5:7]] == [(0, (6 * 2 + 10 * 1.5) / 16), (-1, 1.5)]
+
+
+def test_of_a_large_category_table_only_the_rare_rows_are_shuffled(spark):
+    rows = spark.range(1000).selectExpr("id as row_id", "if(id < 900, 'common', string(id)) as job")
+    fitted = CategoryMap.measure(checkpoint(category_counts(rows, ["job"]).selectExpr("*", "n_rows as value")))
+    with overridden(spark, {BROADCAST_BYTES.key: "500", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        attached = fitted.attach(rows, {"job": "found"})
+        frequent_branch, rare_branch = physical_plan(attached).split("SortMergeJoin")
+        assert dict(attached.groupBy("found").count().collect()) == {900: 900, 1: 100}
+    assert "Range" in frequent_branch and "hashpartitioning" not in frequent_branch and "Range" not in rare_branch
+
+
 def test_a_rerun_replaces_the_exported_features(spark, awkward_dir, sample_dir, tmp_path):
     prepare_features_v2(spark, awkward_dir, str(tmp_path))
     returned = prepare_features_v2(spark, sample_dir, str(tmp_path)).toPandas()
