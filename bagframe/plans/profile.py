@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bagframe.concurrency import concurrently
 from bagframe.domain import CLASSES
+from bagframe.operators.columns import numeric_columns
+from bagframe.operators.counts import spread
 from bagframe.profiling import classes, columns, households, leakage, numeric
 from bagframe.sources.sinks import write_table
 from bagframe.sources.tables import read_table, read_test, read_train, small_table, stack_splits
-from bagframe.sources.workspace import output_folder
+from bagframe.sources.workspace import checkpoint, output_folder
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,24 +135,25 @@ def capital_scatter_window(spark: SparkSession, data_dir: str) -> DataFrame:
 class Report:
     """A report on the training persons, and the optional columns without which it is skipped."""
 
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
     needs: tuple[str, ...] = ()
+    shares_counts: bool = False
 
 
 PERSON_REPORTS = {
     "correlation_matrix": Report(numeric.correlation_matrix),
     "label_correlations": Report(numeric.correlations_with_class),
-    "describe_numeric": Report(numeric.summary),
-    "box_stats_by_class": Report(numeric.boxes_by_class),
-    "capital_by_class": Report(numeric.capital_by_class),
-    "capital_gain_density": Report(numeric.density_by_class, needs=("capital_gain",)),
-    "capital_scatter_window": Report(numeric.capital_window, needs=("capital_gain", "capital_loss")),
+    "describe_numeric": Report(numeric.summary, shares_counts=True),
+    "box_stats_by_class": Report(numeric.boxes_by_class, shares_counts=True),
+    "capital_by_class": Report(numeric.capital_by_class, shares_counts=True),
+    "capital_gain_density": Report(numeric.density_by_class, ("capital_gain",), shares_counts=True),
+    "capital_scatter_window": Report(numeric.capital_window, ("capital_gain", "capital_loss"), shares_counts=True),
     "class_balance": Report(classes.balance),
     "category_class_shares": Report(classes.shares_by_category),
     "education_tier_by_class": Report(classes.shares_by_education_tier, needs=("education_tier",)),
     "leakage_report": Report(leakage.suspected_columns),
     "noise_column_value_counts": Report(leakage.fieldwork_value_counts),
-    "noise_column_histograms": Report(leakage.histograms),
+    "noise_column_histograms": Report(leakage.histograms, shares_counts=True),
     "interviewer_purity": Report(leakage.interviewer_purity, needs=("interviewer_id",)),
 }
 
@@ -199,10 +202,16 @@ def profile_survey(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_folder(spark, output_dir, "profile")
     train = read_table(spark, data_dir, "survey_train", delivered_only=True)
     test = read_table(spark, data_dir, "survey_test", delivered_only=True)
-    audited = write_table(households.audit(train), output_dir, "bag_audit")
+    audited, counted = concurrently(
+        spark,
+        [
+            lambda: write_table(households.audit(train), output_dir, "bag_audit"),
+            lambda: checkpoint(numeric.class_frequencies(spread(train), numeric_columns(train))),
+        ],
+    )
 
     builders = {
-        name: partial(report.build, train)
+        name: partial(report.build, train, counted=counted) if report.shares_counts else partial(report.build, train)
         for name, report in PERSON_REPORTS.items()
         if set(report.needs) <= set(train.columns)
     }

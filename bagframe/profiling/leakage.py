@@ -7,10 +7,10 @@ from bagframe.domain import CLASSES
 from bagframe.functions.aggregates import household_class
 from bagframe.functions.classes import by_class, class_code, class_counts, likeliest_class
 from bagframe.operators.columns import present
-from bagframe.operators.counts import value_counts
 from bagframe.operators.folds import household_sizes
 from bagframe.operators.ordering import top_per_group, with_running_totals
 from bagframe.profiling.columns import NEAR_CONSTANT_SHARE, cardinalities, mixed_value_counts
+from bagframe.profiling.numeric import frequencies
 from bagframe.sources.workspace import checkpoint
 
 # Columns suspected of being noise, and those among them that carry information from outside the interview.
@@ -62,9 +62,11 @@ def fieldwork_value_counts(persons: DataFrame) -> DataFrame:
     return counts.selectExpr("column_name", "coalesce(text, string(whole), string(fraction)) as value", "n_rows")
 
 
-def histograms(persons: DataFrame, columns: tuple[str, ...] = HISTOGRAM_COLUMNS) -> DataFrame:
+def histograms(
+    persons: DataFrame, columns: tuple[str, ...] = HISTOGRAM_COLUMNS, counted: DataFrame | None = None
+) -> DataFrame:
     """One bin per value for a column with few values, else equally wide bins, the empty ones included."""
-    counts = checkpoint(value_counts(persons, present(persons, columns)).where("value is not null"))
+    counts = checkpoint(frequencies(persons, present(persons, columns), counted).where("value is not null"))
     spans = counts.groupBy("feature").agg(
         F.expr(f"count(*) <= {MAX_DISCRETE_BINS} as is_discrete"),
         F.min("value").alias("low"),

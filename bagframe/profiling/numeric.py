@@ -1,5 +1,10 @@
-"""Distributions of the numeric columns, overall and by class: the numbers behind the usual plots."""
+"""Distributions of the numeric columns, overall and by class: the numbers behind the usual plots.
 
+Most reports start from a frequency table. Each counts the columns that it needs, or takes them from ``counted``,
+a stored result of ``class_frequencies`` that several reports share.
+"""
+
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -30,21 +35,35 @@ def _classified(persons: DataFrame) -> DataFrame:
     return persons.where(F.col("label").isin(*CLASSES))
 
 
-def summary(persons: DataFrame) -> DataFrame:
+def class_frequencies(persons: DataFrame, columns: Sequence[str], counted: DataFrame | None = None) -> DataFrame:
+    """The values of the columns counted per ``label``, which is null where it is not a class."""
+    if counted is not None:
+        return counted.where(F.col("feature").isin(list(columns)))
+    classified = persons.withColumn("label", F.when(F.col("label").isin(*CLASSES), F.col("label")))
+    return value_counts(classified, columns, by=["label"])
+
+
+def frequencies(persons: DataFrame, columns: Sequence[str], counted: DataFrame | None = None) -> DataFrame:
+    """The values of the columns counted over all persons."""
+    if counted is None:
+        return value_counts(persons, columns)
+    return class_frequencies(persons, columns, counted).groupBy("feature", "value").agg(F.sum("n_rows").alias("n_rows"))
+
+
+def summary(persons: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every numeric column."""
     columns = numeric_columns(persons)
     every_line = small_table(
         persons.sparkSession, [(column, None, 0) for column in columns], "feature string, value double, n_rows bigint"
     )
-    return describe(value_counts(persons, columns).unionByName(every_line), ["feature"])
+    return describe(frequencies(persons, columns, counted).unionByName(every_line), ["feature"])
 
 
-def capital_by_class(persons: DataFrame) -> DataFrame:
+def capital_by_class(persons: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Level and spread of the capital columns per class and for all rows, with their zero and positive shares."""
     columns = present(persons, (*CAPITAL_AMOUNTS, "capital_activity_flag"))
-    classified = persons.withColumn("label", F.when(F.col("label").isin(*CLASSES), F.col("label")))
     counts = (
-        value_counts(classified, columns, by=["label"])
+        class_frequencies(persons, columns, counted)
         .selectExpr("feature", "value", "n_rows", "explode(array_compact(array(label, 'all'))) as label")
         .groupBy("feature", "label", "value")
         .agg(F.sum("n_rows").alias("n_rows"))
@@ -61,12 +80,11 @@ def capital_by_class(persons: DataFrame) -> DataFrame:
     )
 
 
-def boxes_by_class(persons: DataFrame) -> DataFrame:
+def boxes_by_class(persons: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Box statistics per class. Capital amounts are mostly 0, so only their positive values are described."""
-    amounts = present(persons, CAPITAL_AMOUNTS)
-    shown = _classified(persons).withColumns({name: F.expr(f"if({name} > 0, {name}, null)") for name in amounts})
-    counts = value_counts(shown, [*present(persons, BOX_COLUMNS), *amounts], by=["label"])
-    return box_statistics(counts, ["feature", "label"])
+    counts = _classified(class_frequencies(persons, present(persons, (*BOX_COLUMNS, *CAPITAL_AMOUNTS)), counted))
+    is_shown = ~F.col("feature").isin(*CAPITAL_AMOUNTS) | (F.col("value") > 0)
+    return box_statistics(counts.where(is_shown), ["feature", "label"])
 
 
 def correlations_with_class(persons: DataFrame) -> DataFrame:
@@ -83,20 +101,23 @@ def correlation_matrix(persons: DataFrame) -> DataFrame:
     return correlations(persons, list(product(numeric_columns(persons), repeat=2)))
 
 
-def density_by_class(persons: DataFrame, column: str = "capital_gain") -> DataFrame:
+def density_by_class(persons: DataFrame, column: str = "capital_gain", counted: DataFrame | None = None) -> DataFrame:
     """A Gaussian kernel density curve per class, with Scott's bandwidth.
 
     Each distinct value is visited once, and adds to the points of the curve that its kernel reaches.
     """
-    values = _classified(persons).selectExpr("label", f"double({column}) as value").where("value is not null")
-    # One row per class.
+    values = checkpoint(_classified(class_frequencies(persons, [column], counted)).where("value is not null"))
+    # These have one row per class.
+    means = values.groupBy("label").agg(F.expr("sum(value * n_rows) / sum(n_rows) as mean"))
+    deviation = "sqrt(try_divide(sum(n_rows * pow(value - mean, 2)), sum(n_rows) - 1))"
     curves = checkpoint(
-        values.groupBy("label")
+        values.join(F.broadcast(means), "label")
+        .groupBy("label")
         .agg(
-            F.count("*").alias("n"),
+            F.sum("n_rows").alias("n"),
             F.min("value").alias("low"),
             F.max("value").alias("high"),
-            F.expr("stddev_samp(value) * pow(count(*), -0.2D) as bandwidth"),
+            F.expr(f"{deviation} * pow(sum(n_rows), -0.2D) as bandwidth"),
         )
         .where("low < high")
         .selectExpr(
@@ -110,13 +131,11 @@ def density_by_class(persons: DataFrame, column: str = "capital_gain") -> DataFr
     first_point = f"int(greatest(0, floor((value - {KERNEL_REACH} * bandwidth - start) / step)))"
     last_point = f"int(least({CURVE_POINTS - 1}, ceil((value + {KERNEL_REACH} * bandwidth - start) / step)))"
     densities = (
-        values.groupBy("label", "value")
-        .count()
-        .join(F.broadcast(curves), "label")
+        values.join(F.broadcast(curves), "label")
         .selectExpr("*", f"explode(sequence({first_point}, {last_point})) as point")
         .selectExpr("*", "(start + point * step - value) / bandwidth as z")
         .groupBy("label", "point")
-        .agg(F.expr("sum(count * exp(-z * z / 2) / (n * bandwidth * sqrt(2 * pi()))) as density"))
+        .agg(F.expr("sum(n_rows * exp(-z * z / 2) / (n * bandwidth * sqrt(2 * pi()))) as density"))
     )
     return (
         curves.selectExpr("*", f"explode(sequence(0, {CURVE_POINTS - 1})) as point")
@@ -127,10 +146,10 @@ def density_by_class(persons: DataFrame, column: str = "capital_gain") -> DataFr
     )
 
 
-def capital_window(persons: DataFrame) -> DataFrame:
+def capital_window(persons: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """The distinct gain and loss points of each class, without the extremes that would dwarf them in a plot."""
     axes = ["capital_gain", "capital_loss"]
-    cumulated = cumulate(checkpoint(value_counts(persons, axes)), ["feature"])
+    cumulated = cumulate(checkpoint(frequencies(persons, axes, counted)), ["feature"])
     limits = dict(cumulated.groupBy("feature").agg(quantile(WINDOW_QUANTILE)).collect())
     gain_limit, loss_limit = (F.lit(limits.get(axis)).cast("double") for axis in axes)
     return (
