@@ -86,7 +86,7 @@ def _common_extensions(texts: pa.Array, others: pa.Array, starts: pa.Array) -> p
 def _span_hashes(texts: pa.Array, spans: pa.Array) -> pa.Array:
     hashes, counts = PrefixHashes(texts), pc.list_value_length(spans).fill_null(0).to_numpy()
     rows = np.repeat(np.arange(len(texts)), counts)
-    starts, ends = (np.clip(part.fill_null(0).to_numpy(), 0, hashes.lengths[rows]) for part in spans.flatten().flatten())
+    starts, ends = (part.fill_null(0).to_numpy().clip(0, hashes.lengths[rows]) for part in spans.flatten().flatten())
     return as_lists(hashes.span(rows, starts, np.maximum(ends - starts, 0)).view(np.int64), bounds_of(counts))
 
 

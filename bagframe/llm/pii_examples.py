@@ -33,6 +33,8 @@ PHONE_LAYOUTS = (
     "0%# #### ####",
     "0% ## ## ## ##",
 )
+AMBIGUOUS_PHONE_LAYOUTS = ("%#########", "%##-####", "0%## ######")
+EMAIL_SPELLINGS = (("@", "."), (" @ ", "."), (" [at] ", " [dot] "), ("(at)", "."), (" at ", " dot "))
 CARD_GROUPINGS = ((16,), (4, 4, 4, 4), (15,), (4, 6, 5))
 PUNCTUATION = ("", "", "", "", ".", ",", "!!", ")", " |", "***", "\n")
 
@@ -51,7 +53,7 @@ class _Inventor:
 
     def email(self) -> str:
         name = self.word() + self.pick("", ".``````", "##", ".##", "é``")
-        at, dot = self.random.choice([("@", "."), (" @ ", "."), (" [at] ", " [dot] "), ("(at)", "."), (" at ", " dot ")])
+        at, dot = self.random.choice(EMAIL_SPELLINGS)
         return f"{name}{at}{self.word()}{dot}{self.random.choice(COMMON_DOMAINS)}"
 
     def ipv4(self) -> str:
@@ -81,7 +83,7 @@ class _Inventor:
             lambda: [(pick("", "", "card ", "Visa: "), None), (self.card(is_valid=True), "card")],
             lambda: [(pick("card number: ", "credit card "), None), (self.card(is_valid=False), "card")],
             lambda: [(pick("", "", "call ", "Tel.: "), None), (pick(*PHONE_LAYOUTS), "phone")],
-            lambda: [(pick("phone: ", "call ", "fax "), None), (pick("%#########", "%##-####", "0%## ######"), "phone")],
+            lambda: [(pick("phone: ", "call ", "fax "), None), (pick(*AMBIGUOUS_PHONE_LAYOUTS), "phone")],
             lambda: [(pick("", "IBAN ", "account: "), None), (self.iban(), "iban")],
             lambda: [(pick("", "SSN ", "social security no. "), None), (pick("1##-%#-####", "5##-%#-####"), "ssn")],
             lambda: [("SSN: ", None), (pick("4########"), "ssn")],

@@ -29,7 +29,8 @@ def test_every_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     texts |= {207: f"quiz: {question}", 209: None, 210: "", None: "no id"}
     documents = [(doc_id, text, None, "web", len(text or "")) for doc_id, text in texts.items()]
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(160)]
-    data_dir = write_tables(spark, tmp_path, documents=documents + documents[1:2], labels=labels, benchmark=[(1, question)])
+    documents.append(documents[1])
+    data_dir = write_tables(spark, tmp_path, documents=documents, labels=labels, benchmark=[(1, question)])
 
     sequences = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out")
 

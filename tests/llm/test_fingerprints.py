@@ -22,7 +22,8 @@ def edited_pairs():
     pairs = [(None, ""), ("", "a"), ("a" * 32, "a" * 33), ("a", "a\x00"), ("same", "same")]
     for length in [*range(40), 255, 256, 3 * STRIDE, 400_000]:
         text, at = text_of(generator, length), generator.randint(0, length)
-        pairs.append((text, text[:at] + text_of(generator, generator.randrange(3)) + text[at + generator.randrange(3) :]))
+        inserted = text_of(generator, generator.randrange(3))
+        pairs.append((text, text[:at] + inserted + text[at + generator.randrange(3) :]))
     return pairs
 
 

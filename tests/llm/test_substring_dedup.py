@@ -26,8 +26,8 @@ def overlapping_texts():
     source = prose(generator, 120).replace("w1", "é" * 40).split()
     texts = []
     for _ in range(60):
-        start = generator.randrange(100)
-        excerpt = generator.choice([" ", "\n", " \t"]).join(source[start : start + generator.choice([6, 19, 20, 21, 45])])
+        start, length = generator.randrange(100), generator.choice([6, 19, 20, 21, 45])
+        excerpt = generator.choice([" ", "\n", " \t"]).join(source[start : start + length])
         texts.append(f"{prose(generator, generator.randrange(4))} {excerpt} {prose(generator, generator.randrange(4))}")
     return [*texts, "a " * 90, prose(generator, 4000, vocabulary=2), prose(generator, 40_000) * 2]
 

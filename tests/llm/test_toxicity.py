@@ -89,6 +89,7 @@ def test_the_job_is_accurate_on_held_out_labels(spark, text_dir):
     data_dir = text_dir.replace("sf0.01", "sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in read_input(data_dir, "labels")}
     held_out = [row for row in jobs.toxicity(spark, data_dir).collect() if row.held_out and row.doc_id in truth]
-    assert not {row.doc_id for row in held_out} & {row.doc_id for row in jobs.training_labels(spark, data_dir).collect()}
+    learnt_from = {row.doc_id for row in jobs.training_labels(spark, data_dir).collect()}
+    assert learnt_from.isdisjoint(row.doc_id for row in held_out)
     hits = sum(row.predicted & truth[row.doc_id] for row in held_out)
     assert 2 * hits / sum(row.predicted + truth[row.doc_id] for row in held_out) > 0.85

@@ -46,7 +46,8 @@ def test_equals_brute_force_on_odd_rows_in_several_passes(spark, in_many_pieces)
     paths = ["", "/", "/e", "/en", "/en/", "/en/x", "/é/"]
     rules = [(host(), generator.choice(paths), generator.choice(["allow", "block"])) for _ in range(45)]
     rules += [("d", None, "allow"), ("e", "/", "allow"), ("e", "/", "block"), (None, "/", "block"), ("f", "/", None)]
-    urls = [f"http://{host().upper()}{generator.choice(paths)}{generator.choice(['', '?/en', '#x'])}" for _ in range(400)]
+    endings = ["", "?/en", "#x"]
+    urls = [f"http://{host().upper()}{generator.choice(paths)}{generator.choice(endings)}" for _ in range(400)]
     urls += [None, "", "a/en/", "://", "x://d", "x://e/", "x://f/", "x://a?u=y://c/", "x://" + "c." * 50_000 + "a/en/"]
     pages = small_table(spark, [(url, 1, "kept", "kept") for url in urls * 2], PAGES)
     judged = judge_urls(pages, small_table(spark, rules, RULES), default="block").collect()
