@@ -1,15 +1,22 @@
 """Tables ready for cross-validation: ids, ``fold``, ``y`` and feature vectors."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 
 from bagframe.concurrency import concurrently
 from bagframe.domain import N_FOLDS
 from bagframe.features.feature_sets import HOUSEHOLD_V3, FeatureSet
-from bagframe.features.preprocessing import TrainingRows
+from bagframe.features.preprocessing import Preprocessor, TrainingRows
 from bagframe.models.learners import feature_vector
+from bagframe.models.validation import Fold, cached, in_training_order
+from bagframe.operators.counts import class_sizes
 from bagframe.operators.encoding import OutOfFoldEncoder, encoded_name
 from bagframe.operators.folds import deal_folds, with_balanced_fold
 from bagframe.operators.limits import limits_without_each_fold
+from bagframe.sources.workspace import checkpoint
 
 
 def person_dataset(train_features: DataFrame, feature_set: FeatureSet) -> DataFrame:
@@ -53,3 +60,20 @@ def refitted_household_dataset(training: TrainingRows) -> DataFrame:
         return feature_vector(values).alias(f"features_{fold}")
 
     return encoded.select("bag_id", "fold", "y", *map(vector_without, range(N_FOLDS)))
+
+
+@contextmanager
+def refitted_person_fold(persons: TrainingRows, number: int, *shown: str) -> Iterator[Fold]:
+    """One fold of assembled persons, prepared like a test split with codes, encodings, caps and medians of the rest.
+
+    The held-out rows also have the ``shown`` features as plain columns.
+    """
+    others = persons.assembled.where(f"fold != {number}")
+    preprocessor, features = Preprocessor.fit_transform(replace(persons, assembled=others, categorical=others))
+    facts, vector = ["row_id", "bag_id", "fold", "y"], feature_vector(persons.feature_set.features).alias("features")
+    held_out = preprocessor.finish(persons.assembled.where(f"fold = {number} and y is not null"), carried=facts)
+    labelled = features.where("y is not null")
+    if not any(sizes := class_sizes(labelled)):
+        raise ValueError(f"There are no labelled persons outside fold {number}")
+    with cached(in_training_order(labelled.select("row_id", "y", vector), ["row_id"], sum(sizes))) as training:
+        yield Fold(number, training, checkpoint(held_out.select(*facts, *shown, vector)), sizes)

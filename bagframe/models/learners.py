@@ -4,15 +4,17 @@ import json
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagframe.domain import CLASSES, PROBABILITIES, SEED
+from bagframe.concurrency import concurrently
+from bagframe.domain import CLASSES, LOWER, PROBABILITIES, SEED, UPPER
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,8 @@ class Learner:
 
         The number of classes is declared, so the model has a probability even for a class that the rows lack.
         """
+        if positive is None and self.estimator is GBTClassifier:
+            return self._fit_chain(rows, weight)
         target, n_classes = ("y", len(CLASSES)) if positive is None else (f"y = {positive}", 2)
         declared = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
         label = F.expr(f"double({target})").alias("label", metadata=declared)
@@ -45,36 +49,28 @@ class Learner:
             warnings.warn("The logistic regression ran out of iterations before it converged", stacklevel=2)
         return model
 
+    def _fit_chain(self, rows: DataFrame, weight: Column) -> PipelineModel:
+        """Spark boosts two classes only, so three take two models: lower or not, and if not, upper or middle."""
+        not_lower = rows.where(F.col("y") != LOWER)
+        stages = ((rows, LOWER), (rows if not_lower.isEmpty() else not_lower, UPPER))
+        fits = [partial(self.fit, own_rows, weight, positive) for own_rows, positive in stages]
+        return PipelineModel(concurrently(rows.sparkSession, fits))
 
+
+# The sizes of both tree models are those beyond which held-out macro F1 no longer rises noticeably.
 FOREST = Learner(
     "forest",
     RandomForestClassifier,
-    {
-        "numTrees": 12,
-        "maxDepth": 7,
-        "minInstancesPerNode": 5,
-        "featureSubsetStrategy": "0.2",
-        "subsamplingRate": 0.5,
-        "seed": SEED,
-    },
-)
-
-# For searches over dozens of settings, which only have to be ranked against each other.
-SMALL_FOREST = Learner(
-    "smallForest",
-    RandomForestClassifier,
-    {"numTrees": 4, "maxDepth": 7, "minInstancesPerNode": 10, "featureSubsetStrategy": "0.25", "seed": SEED},
+    {"numTrees": 40, "maxDepth": 10, "minInstancesPerNode": 10, "featureSubsetStrategy": "0.2", "seed": SEED},
 )
-
-# Spark boosts two classes only; ``recipes.two_stages`` builds three from two such models.
 BOOSTED_TREES = Learner(
     "boostedTrees",
     GBTClassifier,
     {
-        "maxIter": 10,
-        "maxDepth": 3,
-        "stepSize": 0.4,
-        "minInstancesPerNode": 10,
+        "maxIter": 40,
+        "maxDepth": 4,
+        "stepSize": 0.3,
+        "minInstancesPerNode": 20,
         "featureSubsetStrategy": "0.25",
         "seed": SEED,
     },
@@ -84,6 +80,13 @@ BOOSTED_TREES = Learner(
 LOGISTIC = Learner("logistic", LogisticRegression, {"family": "multinomial", "regParam": 0.01, "maxIter": 1_000})
 
 
+def tree_learner(name: str) -> Learner:
+    by_name = {learner.name: learner for learner in (FOREST, BOOSTED_TREES)}
+    if name not in by_name:
+        raise ValueError(f"The model is one of {sorted(by_name)}, not {name}")
+    return by_name[name]
+
+
 def feature_vector(expressions: Sequence[str]) -> Column:
     """The model input. Single precision hides the last digits, which depend on the order of summation."""
     return array_to_vector(F.expr(f"array({', '.join(f'double(float({value}))' for value in expressions)})"))
@@ -97,9 +100,18 @@ def keep_features(rows: DataFrame, names: Sequence[str], kept: Sequence[str]) ->
     return slicer.transform(rows.withColumnRenamed("features", "all_features")).drop("all_features")
 
 
+def stages_of(model: Model) -> list[Model]:
+    """The two models of a chain, or else the one model."""
+    return model.stages if isinstance(model, PipelineModel) else [model]
+
+
 def with_scores(model: Model, rows: DataFrame, name: str) -> DataFrame:
     """Add the model's class probabilities as an array."""
-    return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability")).alias(name))
+    first, *rest = stages_of(model)
+    if not rest:
+        return first.transform(rows).select(*rows.columns, vector_to_array(F.col("probability")).alias(name))
+    both = with_scores(rest[0], with_scores(first, rows, "_lower"), "_upper")
+    return both.selectExpr(*rows.columns, f"array(_lower[1], _lower[0] * _upper[0], _lower[0] * _upper[1]) as {name}")
 
 
 def as_probability_columns(rows: DataFrame, scores: str) -> DataFrame:
@@ -114,5 +126,6 @@ def with_probabilities(model: Model, rows: DataFrame) -> DataFrame:
 
 def ranked_importances(model: Model, names: Sequence[str]) -> list[tuple[str, float]]:
     """Each feature's share of the impurity that a tree model removes, the largest first and then by name."""
-    shares = zip(names, model.featureImportances.toArray().tolist(), strict=True)
+    removed = sum(stage.featureImportances.toArray() for stage in stages_of(model))
+    shares = zip(names, (removed / (removed.sum() or 1)).tolist(), strict=True)
     return sorted(shares, key=lambda share: (-share[1], share[0]))

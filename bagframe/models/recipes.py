@@ -69,9 +69,8 @@ def two_stages(learner: Learner, weight: Weight, lower_factor: float = 1.0) -> t
 
 
 def join_stages(first: DataFrame, second: DataFrame, key: str) -> DataFrame:
-    """The held-out rows with both stages' probabilities, and ``chained``: the three that follow from them."""
-    chained = "array(p_lower, (1 - p_lower) * (1 - p_upper), (1 - p_lower) * p_upper)"
-    return first.join(second.select(key, "p_upper"), key).withColumn("chained", F.expr(chained))
+    """The held-out rows with both stages' probabilities."""
+    return first.join(second.select(key, "p_upper"), key)
 
 
 def on_features(recipe: Recipe, names: Sequence[str], kept: Sequence[str]) -> Recipe:

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from bagframe.concurrency import concurrently
 from bagframe.domain import CLASS_CODES, N_FOLDS
 from bagframe.evaluation import metrics
+from bagframe.models.learners import Learner
 from bagframe.sources.tables import small_table
 from bagframe.sources.workspace import checkpoint
 
-# Every partition sends tree statistics of its own, so small training sets are not cut finer than the first number.
-MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 25_000, 250_000
+# Each partition sends tree statistics of its own, so partitions grow slowly with the data: from 30,000 rows in a
+# small training set to 140,000 at a billion rows.
+FIRST_PARTITION_ROWS, PARTITION_GROWTH = 30_000, 0.85
 
 
 @dataclass(frozen=True)
@@ -43,18 +45,18 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def _training_partitions(spark: SparkSession, n_rows: int, fits: int) -> int:
-    cores_per_fit = math.ceil(spark.sparkContext.defaultParallelism / fits)
-    worthwhile = min(cores_per_fit, math.ceil(n_rows / MIN_PARTITION_ROWS))
-    return max(1, worthwhile, math.ceil(n_rows / MAX_PARTITION_ROWS))
+def training_partitions(n_rows: int) -> int:
+    return max(1, math.ceil((n_rows / FIRST_PARTITION_ROWS) ** PARTITION_GROWTH))
 
 
-def in_training_order(rows: DataFrame, key: Sequence[str], n_rows: int, fits: int = 1) -> DataFrame:
-    """Lay rows out by their key, for so many ``fits`` at a time.
+def in_training_order(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
+    """Lay rows out by their key. Spark ML samples by position, so the layout depends on nothing but the rows."""
+    return rows.repartition(training_partitions(n_rows), *key).sortWithinPartitions(*key)
 
-    Spark ML samples by position, so a fixed layout is what makes a fit repeatable.
-    """
-    return rows.repartition(_training_partitions(rows.sparkSession, n_rows, fits), *key).sortWithinPartitions(*key)
+
+def _concurrent_fits(spark: SparkSession, n_rows: int) -> int:
+    """Each running fit keeps a binned copy of the rows, so no more are started than it takes to fill the cores."""
+    return 2 + 2 * spark.sparkContext.defaultParallelism // training_partitions(n_rows)
 
 
 @dataclass(frozen=True)
@@ -92,12 +94,11 @@ def cross_validation(rows: DataFrame, key: str) -> Iterator[CrossValidation]:
         outside = [sum(n for (other, y), n in sizes.items() if other != number and y == code) for code in CLASS_CODES]
         return Fold(number, view.where(f"fold != {number} and y is not null"), view.where(f"fold = {number}"), outside)
 
-    spark, n_rows = rows.sparkSession, sum(sizes.values())
-    # Each running fit keeps its own binned copy of the rows, so no more are started than it takes to fill the cores.
-    concurrent_fits = 2 + 2 * spark.sparkContext.defaultParallelism // _training_partitions(spark, n_rows, N_FOLDS)
-    with cached(in_training_order(rows, ["fold", key], n_rows, N_FOLDS)) as table:
+    n_rows = sum(sizes.values())
+    with cached(in_training_order(rows, ["fold", key], n_rows)) as table:
         table.count()
-        yield CrossValidation(table, [fold(table, number) for number in range(N_FOLDS)], concurrent_fits)
+        folds = [fold(table, number) for number in range(N_FOLDS)]
+        yield CrossValidation(table, folds, _concurrent_fits(rows.sparkSession, n_rows))
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
@@ -114,3 +115,9 @@ def compare(predictions: Sequence[DataFrame], settings: Iterable[Sequence], sche
     tried = [(place, *setting) for place, setting in enumerate(settings)]
     described = small_table(stacked.sparkSession, tried, f"place int, {schema}").join(scored, "place")
     return metrics.with_best(described, "place").drop("place")
+
+
+def settings_table(spark: SparkSession, learner: Learner, class_weights: Sequence[float]) -> DataFrame:
+    """What a model was trained with, to be saved beside its results."""
+    settings = {"model": learner.name, "class_weights": class_weights, **learner.settings(spark)}
+    return small_table(spark, zip(settings, map(str, settings.values())), "name string, value string")

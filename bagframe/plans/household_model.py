@@ -15,11 +15,15 @@ from bagframe.functions.classes import by_class
 from bagframe.functions.weights import HOUSEHOLD_CLASS_WEIGHTS
 from bagframe.models import learners, recipes
 from bagframe.models.datasets import refitted_household_dataset
-from bagframe.models.validation import Recipe, cached, cross_validation, in_training_order
+from bagframe.models.learners import Learner, tree_learner
+from bagframe.models.validation import Recipe, cached, cross_validation, in_training_order, settings_table
 from bagframe.sources.sinks import write_csv, write_tables
 from bagframe.sources.tables import read_train, small_table
 from bagframe.sources.workspace import output_folder
 
+# Every job here takes ``model``: "boostedTrees" or "forest".
+HOUSEHOLD_MODEL = learners.BOOSTED_TREES.name
+
 HIGHLIGHTED_RANKS = 15
 
 # The targeted features earn their place if at least the first number of them rank within the second.
@@ -28,31 +32,33 @@ MIN_TARGETED_LEADERS, LEADING_RANKS = 3, 30
 Ranking = list[tuple[str, float]]
 
 
-def _household_recipe() -> Recipe:
-    return recipes.three_classes(learners.FOREST, by_class(HOUSEHOLD_CLASS_WEIGHTS))
+def _household_recipe(learner: Learner) -> Recipe:
+    return recipes.three_classes(learner, by_class(HOUSEHOLD_CLASS_WEIGHTS))
 
 
 def _training_households(spark: SparkSession, data_dir: str) -> TrainingRows:
     return TrainingRows.of(HOUSEHOLD_V3, read_train(spark, data_dir))
 
 
-def _held_out(households: TrainingRows) -> DataFrame:
+def _held_out(learner: Learner, households: TrainingRows) -> DataFrame:
     with cross_validation(refitted_household_dataset(households), "bag_id") as validation:
-        (scored,) = validation.held_out(_household_recipe())
+        (scored,) = validation.held_out(_household_recipe(learner))
     return scored
 
 
-def _rank_on_all_households(train_features: DataFrame, names: Sequence[str] = HOUSEHOLD_V3.features) -> Ranking:
+def _rank_on_all_households(
+    learner: Learner, train_features: DataFrame, names: Sequence[str] = HOUSEHOLD_V3.features
+) -> Ranking:
     labelled = train_features.where("y is not null")
     rows = labelled.select("bag_id", "y", learners.feature_vector(names).alias("features"))
     with cached(in_training_order(rows, ["bag_id"], labelled.count())) as table:
-        model = learners.FOREST.fit(table, by_class(HOUSEHOLD_CLASS_WEIGHTS))
+        model = learner.fit(table, by_class(HOUSEHOLD_CLASS_WEIGHTS))
     return learners.ranked_importances(model, names)
 
 
-def _prepare_and_rank(households: TrainingRows) -> Ranking:
+def _prepare_and_rank(learner: Learner, households: TrainingRows) -> Ranking:
     _, features = Preprocessor.fit_transform(households)
-    return _rank_on_all_households(features)
+    return _rank_on_all_households(learner, features)
 
 
 def _importance_table(spark: SparkSession, ranking: Ranking) -> DataFrame:
@@ -68,13 +74,17 @@ def _importance_table(spark: SparkSession, ranking: Ranking) -> DataFrame:
     )
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, model: str = HOUSEHOLD_MODEL) -> DataFrame:
     """The 42 household features, ranked by their importance to a model of all labelled households."""
-    return _importance_table(spark, _prepare_and_rank(_training_households(spark, data_dir)))
+    return _importance_table(spark, _prepare_and_rank(tree_learner(model), _training_households(spark, data_dir)))
 
 
 def train_stability_v3(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, features_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features_dir: str | None = None,
+    model: str = HOUSEHOLD_MODEL,
 ) -> DataFrame:
     """Cross-validate the household model, write its reports, and return the held-out predictions.
 
@@ -82,23 +92,22 @@ def train_stability_v3(
     uses the household features saved in ``features_dir``, which are prepared first if none is given.
     """
     output_dir = output_folder(spark, output_dir, "household-model")
-    households = _training_households(spark, data_dir)
+    learner, households = tree_learner(model), _training_households(spark, data_dir)
 
     def refit() -> Ranking:
         store = FeatureStore(spark, features_dir or f"{output_dir}/features")
         if features_dir is None:
             store.save(households)
-        return _rank_on_all_households(store.training_features(HOUSEHOLD_V3))
+        return _rank_on_all_households(learner, store.training_features(HOUSEHOLD_V3))
 
-    scored, ranking = concurrently(spark, [partial(_held_out, households), refit])
-    settings = {"model": "random forest", "class_weights": HOUSEHOLD_CLASS_WEIGHTS, **learners.FOREST.settings(spark)}
+    scored, ranking = concurrently(spark, [partial(_held_out, learner, households), refit])
     write_tables(
         output_dir,
         results=metrics.with_gains(metrics.score(scored)),
         fold_scores=metrics.fold_scores(scored),
         confusion_matrix=metrics.confusion_cells(scored),
         feature_importance=_importance_table(spark, ranking),
-        model_settings=small_table(spark, zip(settings, map(str, settings.values())), "name string, value string"),
+        model_settings=settings_table(spark, learner, HOUSEHOLD_CLASS_WEIGHTS),
     )
     write_csv(scored, output_dir, "held_out_predictions")
     return scored
@@ -125,10 +134,10 @@ def acceptance_criteria(macro_f1: float, lower_f1: float, fold_deviation: float,
     ]
 
 
-def acceptance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def acceptance_check(spark: SparkSession, data_dir: str, model: str = HOUSEHOLD_MODEL) -> DataFrame:
     """Train the household model and say, criterion by criterion, whether it is ready to submit."""
-    households = _training_households(spark, data_dir)
-    scored, ranking = concurrently(spark, [partial(_held_out, households), partial(_prepare_and_rank, households)])
+    learner, households = tree_learner(model), _training_households(spark, data_dir)
+    scored, ranking = concurrently(spark, [partial(fit, learner, households) for fit in (_held_out, _prepare_and_rank)])
     overall, a_fold = concurrently(spark, [metrics.score(scored).first, metrics.fold_scores(scored).first])
     criteria = acceptance_criteria(overall.macro_f1, overall.f1_lower, a_fold.std_macro_f1, ranking)
     ready = all(criterion.passed for criterion in criteria)
@@ -139,19 +148,19 @@ def acceptance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prune_unstable_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def prune_unstable_features(spark: SparkSession, data_dir: str, model: str = HOUSEHOLD_MODEL) -> DataFrame:
     """Drop the weakest targeted feature and cross-validate again, until the folds agree or none is left."""
-    households = _training_households(spark, data_dir)
+    learner, households = tree_learner(model), _training_households(spark, data_dir)
     names = HOUSEHOLD_V3.features
     kept, lines, all_households = list(names), [], None
     with cross_validation(refitted_household_dataset(households), "bag_id") as validation:
         for n_dropped in range(len(TARGETED_FEATURES) + 1):
-            (scored,) = validation.held_out(recipes.on_features(_household_recipe(), names, kept))
+            (scored,) = validation.held_out(recipes.on_features(_household_recipe(learner), names, kept))
             folds = sorted(metrics.fold_scores(scored).collect(), key=lambda fold: fold.fold)
             weakest = None
             if not folds[0].is_stable and n_dropped < len(TARGETED_FEATURES):
                 all_households = all_households or Preprocessor.fit_transform(households)[1]
-                ranking = _rank_on_all_households(all_households, kept)
+                ranking = _rank_on_all_households(learner, all_households, kept)
                 _, weakest = min((importance, name) for name, importance in ranking if name in TARGETED_FEATURES)
             n_bags, fold_f1 = sum(fold.n_rows for fold in folds), [fold.macro_f1 for fold in folds]
             lines.append((n_dropped, len(kept), n_bags, fold_f1, folds[0].std_macro_f1, folds[0].is_stable, weakest))
