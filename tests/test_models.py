@@ -1,11 +1,15 @@
 """The model jobs: held-out accuracy, the shape of their results, and that no fold sees its own labels."""
 
 import os
+import shutil
 from collections import Counter
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow.csv
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,10 +19,12 @@ from bagframe.models import learners, recipes
 from bagframe.models.validation import cross_validation
 from bagframe.plans import household_model, person_models, searches
 from bagframe.plans.common_sql import NEWEST_MESSAGES, Y
+from bagframe.plans.folds import group_folds
+from bagframe.plans.person_validation import leak_free_person_validation
 from bagframe.plans.strategies import train_strategies_v2
-from bagframe.plans.submission import predict_submission
+from bagframe.plans.submission import predict_submission, tuned_ensemble_submission
 from bagframe.streaming.households import stream_bag_predictions
-from tests.helpers import household_classes, macro_f1, read_csv_folder, read_input, run_sql, write_inputs
+from tests.helpers import household_classes, macro_f1, overridden, read_csv_folder, read_input, run_sql, write_inputs
 from tests.runs import runs
 
 # Always answering the commonest class scores about 0.2, and guessing about 0.33.
@@ -198,6 +204,7 @@ def test_class_weight_grid(outcome, person_classes):
     report = outcome.rows.set_index("setting")
     check_comparison(report, person_classes)
     assert len(report) == 13 and list(report.class_weights[12]) == pytest.approx([2.4, 1.04, 1.28])
+    assert predicted_lower(report)[0] < predicted_lower(report)[6] < predicted_lower(report)[12]
 
 
 @runs(searches.select_features_and_retrain)
@@ -213,6 +220,8 @@ def test_resampling_scores_every_real_household_once(outcome, persons):
     report = outcome.rows
     check_comparison(report, household_classes(persons))
     assert set(report.method) == {"none", "balanced_weights", "undersample", "smote"}
+    found = predicted_lower(report.set_index("method"))
+    assert found["none"] < found.drop("none").min()
 
 
 @runs(searches.feature_version_comparison)
@@ -222,11 +231,50 @@ def test_feature_sets_are_compared_per_household(outcome, persons):
     assert dict(zip(report.version, report.n_features)) == {"v1": 54, "v2": 80, "v3": 42}
 
 
-def test_only_a_fully_validated_trial_can_win_the_search(spark, sample_dir, persons):
+def test_every_trial_of_the_search_scores_all_households(spark, sample_dir, persons, monkeypatch):
+    monkeypatch.setitem(searches.SEARCH_SPACE, "n_trees int", ("maxIter", (2, 4, 6)))
     report = searches.hyperparameter_search(spark, sample_dir, trials=3).toPandas()
-    assert sorted(report.n_folds) == [1, 1, 5] and report.is_best.sum() == 1
     assert all(report[setting.split()[0]].nunique() == 3 for setting in searches.SEARCH_SPACE)
-    check_comparison(report[report.n_folds == 5], household_classes(persons))
+    check_comparison(report, household_classes(persons))
+
+
+def test_no_label_of_a_fold_affects_its_persons(spark, sample_dir, persons, person_classes, tmp_path):
+    scored = leak_free_person_validation(spark, sample_dir, str(tmp_path / "out")).toPandas()
+    results = pd.read_parquet(tmp_path / "out" / "results").set_index("feature_set")
+    assert dict(zip(scored.feature_set, scored.n_features)) == {"v1": 54, "targeted": 60, "v2": 80}
+    folds = group_folds(spark, sample_dir).select("bag_id", "fold").collect()
+    assert set(zip(scored.bag_id, scored.fold)) <= set(folds)
+    check_probabilities(scored)
+    for name, own in scored.groupby("feature_set"):
+        assert len(own) == len(person_classes) and dict(zip(own.row_id, own.y_true)) == person_classes
+        assert results.macro_f1[name] == pytest.approx(macro_f1(own.y_true, own.y_pred))
+    assert results.macro_f1.min() > USEFUL_F1
+    assert (results.gain_over_v1 == results.macro_f1 - results.macro_f1["v1"]).all()
+
+    held_out = set(scored.row_id[scored.fold == 1])
+    relabelled = [{**person, "label": "lower"} if person["row_id"] in held_out else person for person in persons]
+    again = leak_free_person_validation(spark, write_inputs(tmp_path / "relabelled", survey_train=relabelled))
+    both = scored.merge(again.toPandas(), on=["feature_set", "row_id", "fold"])
+    for name in ("p0", "occupation_target_enc"):
+        assert (both[f"{name}_x"] == both[f"{name}_y"]).groupby(both.fold).all().tolist() == [n == 1 for n in range(5)]
+
+
+def test_the_tuned_thresholds_decide_the_submitted_labels(spark, sample_dir, tmp_path):
+    baseline = person_models.ensemble_baseline(spark, sample_dir).toPandas()
+    submitted = tuned_ensemble_submission(spark, sample_dir, str(tmp_path)).toPandas()
+    assert len(read_csv_folder(tmp_path / "submission")) == len(read_input(sample_dir, "submission_template"))
+    assert set(zip(submitted.t0_pct, submitted.t1_pct)) == set(zip(baseline.t0_pct, baseline.t1_pct))
+    reported = pd.read_parquet(tmp_path / "held_out_scores").set_index("is_tuned").macro_f1
+    assert reported[True] == pytest.approx(macro_f1(baseline.y_true, baseline.y_pred))
+
+    (saved,) = tmp_path.glob("classifier-*/tuning/thresholds")
+    spark.sql("select 80 t0_pct, 10 t1_pct, 10 t2_pct").write.mode("overwrite").parquet(str(saved))
+    stricter = tuned_ensemble_submission(spark, sample_dir, str(tmp_path)).toPandas()
+    assert (stricter.label == 0).sum() < (submitted.label == 0).sum()
+    for scored in (submitted.query("n_rows > 0"), stricter.query("n_rows > 0")):
+        boosted, forest, blend = (np.stack(scored[name]) for name in ("p_boosted", "p_forest", "p_blend"))
+        assert np.allclose(boosted.sum(axis=1), 1) and np.allclose(blend, (boosted + forest) / 2)
+        assert (scored.label == (blend / scored[["t0_pct", "t1_pct", "t2_pct"]].to_numpy()).argmax(axis=1)).all()
 
 
 @runs(train_strategies_v2)
@@ -254,14 +302,31 @@ def test_the_submission_resumes_from_its_last_finished_stage(spark, awkward_dir,
     assert schooling[0] < schooling[1] < schooling[2]
 
     (classifier,) = tmp_path.glob("classifier-*")
-    features, model = set((classifier / "features").rglob("*")), set((classifier / "model").rglob("*"))
-    (classifier / "model" / "_SUCCESS").unlink()
+    features, model = set((classifier / "features").rglob("*")), set((classifier / "logistic").rglob("*"))
+    (classifier / "logistic" / "_SUCCESS").unlink()
     resumed = predict_submission(spark, awkward_dir, str(tmp_path)).toPandas().set_index("bag_id").sort_index()
     assert resumed.label.equals(first.label)
-    assert set((classifier / "features").rglob("*")) == features and set((classifier / "model").rglob("*")) != model
+    assert set((classifier / "features").rglob("*")) == features and set((classifier / "logistic").rglob("*")) != model
     assert len(read_csv_folder(tmp_path / "submission")) == len(template)
 
 
+def test_an_edited_label_or_setting_leads_to_a_new_model(spark, awkward_dir, tmp_path):
+    data_dir = tmp_path / "data"
+    shutil.copytree(awkward_dir, data_dir, ignore=shutil.ignore_patterns("survey_train.*"))
+    (data_dir / "survey_train.csv").mkdir()
+    part = data_dir / "survey_train.csv" / "part.csv"
+    pyarrow.csv.write_csv(pq.read_table(f"{awkward_dir}/survey_train.parquet"), part)
+
+    def mean_p0() -> float:
+        return round(predict_submission(spark, str(data_dir), str(tmp_path / "out")).toPandas().p0.mean(), 9)
+
+    first = mean_p0()
+    part.write_bytes(part.read_bytes().replace(b'"lower"', b'"upper"', 1))
+    edited = mean_p0()
+    with overridden(spark, {"spark.bagframe.model.logistic": '{"regParam": 100}'}):
+        assert len({first, edited, mean_p0()}) == 3
+
+
 def test_streamed_households_are_classified_well(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     truth = run_sql(f"SELECT bag_id, mode({Y}) AS y FROM ({NEWEST_MESSAGES}) GROUP BY bag_id", data_dir).to_pandas()
@@ -275,6 +340,25 @@ def numbered_households(spark, count: int, y: str):
     return rows.withColumn("features", learners.feature_vector(["bag_id % 2"]))
 
 
+def test_probabilities_do_not_depend_on_the_cores_or_the_input_partitions(spark, monkeypatch):
+    noise = [f"pmod(xxhash64(id, {seed}), 1000)" for seed in range(6)]
+    probabilities = []
+    for cores in (2, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = spark.range(0, 70_000, numPartitions=cores % 7).select(
+            "id",
+            F.expr("int(id % 5) as fold"),
+            F.expr(f"int(({noise[0]} + {noise[1]} + {noise[2]}) / 1000) as y"),
+            learners.feature_vector(noise[1:]).alias("features"),
+        )
+        with cross_validation(rows, "id") as validation:
+            assert validation.rows.rdd.getNumPartitions() > 1
+            both = [recipes.three_classes(each, recipes.balanced) for each in (learners.FOREST, learners.BOOSTED_TREES)]
+            scored = replace(validation, folds=validation.folds[:1]).held_out(*both)
+        probabilities.append(np.concatenate([each.orderBy("id").toPandas().p0 for each in scored]))
+    assert np.allclose(*probabilities, rtol=0, atol=1e-9)
+
+
 def test_a_class_that_training_lacks_still_gets_a_probability(spark):
     with cross_validation(numbered_households(spark, 200, "id % 2"), "bag_id") as validation:
         (scored,) = validation.held_out(recipes.three_classes(learners.FOREST, recipes.balanced))
