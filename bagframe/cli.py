@@ -4,7 +4,8 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,15 +22,19 @@ def _is_job(name: str, function: Callable) -> bool:
     return not name.startswith("_") and required == ["spark", "data_dir"]
 
 
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The public functions of the modules that need nothing but a session and a data folder."""
+    functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
+    return {name: function for name, function in functions if _is_job(name, function)}
+
+
 def find_jobs() -> dict[str, Job]:
-    """The public functions of ``plans`` and ``streaming`` that need nothing but a session and a data folder."""
-    modules = [
+    """The jobs of ``plans`` and ``streaming``."""
+    return jobs_in(
         importlib.import_module(module.name)
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
-    functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
-    return {name: function for name, function in functions if _is_job(name, function)}
+    )
 
 
 def _build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -48,9 +53,9 @@ def _build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """A job with outputs of its own writes them; any other job's result becomes ``<output_dir>/<job>``."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     arguments = vars(_build_parser(jobs).parse_args(argv))
     name = arguments.pop("job")
     job, spark = jobs[name], build_session(f"bagframe {name}")
