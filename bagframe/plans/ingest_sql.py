@@ -1,11 +1,9 @@
 """What the CSV export returns."""
 
-from bagframe.plans.common_sql import BOTH_SPLITS, FEW_VALUED, MANY_VALUED, each
+from bagframe.plans.common_sql import BOTH_SPLITS
 
-# CSV does not tell an empty text from a missing one.
 EXPORT_WITHOUT_NOISE = f"""
 SELECT * EXCLUDE (processing_flag, survey_year, currency_code, poverty_line_usd, is_adult_flag, person_idx,
                   annual_hours_est)
-         REPLACE ({each("nullif({0}, '') AS {0}", ("education_tier", "label", *MANY_VALUED, *FEW_VALUED))})
 FROM ({BOTH_SPLITS})
 """
