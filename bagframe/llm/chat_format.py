@@ -12,6 +12,8 @@ from bagframe.llm.reply_trees import best_branches
 # Opens a character reference, and so has to be escaped itself.
 ESCAPE = "&#"
 
+PAGE_CHARS = 2_048
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -59,10 +61,18 @@ class ChatTemplate:
         return F.transform(turns, lambda parts: F.struct(parts[0].alias("role"), parts[1].alias("text")))
 
     def read_trained_texts(self, formatted: Column, loss_spans: Column) -> Column:
-        """The original texts under the loss mask."""
-        return F.transform(
-            loss_spans, lambda span: self.unescape(F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
-        )
+        """The original texts under the loss mask.
+
+        Finding a code point means counting up to it, so a span is looked for in its pages, not in the whole text.
+        """
+
+        def read_span(pages: Column, span: Column) -> Column:
+            first, last = (F.floor(span[edge] / PAGE_CHARS).cast("int") for edge in ("start", "end"))
+            nearby = F.array_join(F.transform(F.sequence(first, last), lambda page: F.get(pages, page)), "")
+            return self.unescape(F.substr(nearby, span["start"] % PAGE_CHARS + 1, span["end"] - span["start"]))
+
+        paged = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{PAGE_CHARS}}}+"), 0))
+        return F.transform(paged, lambda pages: F.transform(loss_spans, lambda span: read_span(pages, span)))[0]
 
 
 def format_conversations(messages: DataFrame, template: ChatTemplate = ChatTemplate(), per_tree: int = 1) -> DataFrame:
