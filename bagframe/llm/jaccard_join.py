@@ -116,20 +116,20 @@ def _route(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
         .groupBy("shingle", "cell")
         .agg(F.min(size_and_doc).alias("smallest"), F.max("n_shingles").alias("largest"))
     )
+    probes = sets.withColumn("shingle", F.explode(F.slice("shared", 1, against_smaller)))
     visits = scratch.store(
-        sets.select("doc", "n_shingles", "weight", F.explode(F.slice("shared", 1, against_smaller)).alias("shingle"))
-        .join(directory, "shingle")
+        with_group_facts(probes, ["shingle"], ["doc"], refine=lambda shingles: shingles.join(directory, "shingle"))
         .where((F.col("smallest") < size_and_doc) & (100 * F.col("largest") >= percent * F.col("n_shingles")))
         .select("doc", "weight", "cell")
         .distinct()
     )
 
-    loads = visits.groupBy("cell").agg(F.ceil(F.sum("weight") / (VISITORS_PER_RESIDENT * capacity)).alias("n_tasks"))
-    visitors = visits.join(loads, "cell").selectExpr("doc", "cell", "pmod(xxhash64(doc), n_tasks)", "false")
-    residents = homes.join(loads, "cell").selectExpr("doc", "cell", "explode(sequence(0L, n_tasks - 1))", "true")
+    n_tasks = F.ceil(F.sum("weight") / (VISITORS_PER_RESIDENT * capacity)).alias("n_tasks")
+    present = visits.withColumn("is_home", F.lit(False)).union(homes.selectExpr("doc", "0L", "cell", "true"))
+    tasks = "if(is_home, sequence(0L, n_tasks - 1), array(pmod(xxhash64(doc), n_tasks)))"
     return (
-        visitors.union(residents)
-        .toDF("doc", "cell", "task", "is_home")
+        with_group_facts(present, ["cell"], ["doc"], [n_tasks], lambda cells: cells.where("n_tasks > 0"))
+        .withColumn("task", F.explode(F.expr(tasks)))
         .groupBy("doc", "cell", "task")
         .agg(F.bool_or("is_home").alias("resides"), F.bool_or(~F.col("is_home")).alias("visits"))
     )
