@@ -14,8 +14,11 @@ from bagframe.llm.words import BETWEEN_WHITE_SPACE, Words
 MEMORY_BYTES = 48 << 20
 WORDS_PER_CALL = 256
 
-# Words in many surroundings. A tokenizer that sees their white space or their neighbours encodes them differently.
-PROBE = " The cat's  hat,\tthe 12 3\n\n(of the) é ́x New York\r\nit 's . .\x0b<|endoftext|>\x0cof the end "
+# Ways to cut a text into words. Setting full stops and commas apart leaves a third fewer distinct ones.
+CUTS = ((BETWEEN_WHITE_SPACE, b".,"), (BETWEEN_WHITE_SPACE, b""))
+
+# A tokenizer that heeds white space or a word's neighbours encodes this differently once it is cut.
+PROBE = " The CAT's  hat,\tthe 12, 3.\n\n(of the) É \u0301x New York, U.S.\r\nit 's . .\v<|endoftext|>\fetc. Mr. end. "
 
 
 class Encoder:
@@ -26,12 +29,15 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
-        probe = pa.array([PROBE])
-        self.is_word_by_word = np.array_equal(self._encode_whole(probe)[0], self._encode_by_word(probe)[0])
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([PROBE, *(f"a {token} b{token}." for token in added)])
+        expected = self._encode_whole(probe)[0]
+        harmless = (cut for cut in CUTS if np.array_equal(self._encode_words(Words(probe, *cut))[0], expected))
+        self.cut = next(harmless, None)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds. A null text has none."""
-        return self._encode_by_word(texts) if self.is_word_by_word else self._encode_whole(texts)
+        return self._encode_words(Words(texts, *self.cut)) if self.cut else self._encode_whole(texts)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
@@ -50,10 +56,10 @@ class Encoder:
             counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)).astype(np.int32))
         self._ids, self._counts = np.concatenate([self._ids, *ids]), np.concatenate([self._counts, *counts])
 
-    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         if self._words.nbytes + self._ids.nbytes + self._counts.nbytes > MEMORY_BYTES:
             self._forget()
-        words, n_known = Words(texts, BETWEEN_WHITE_SPACE), len(self._words)
+        n_known = len(self._words)
         # Codes are given in the order of first appearance, so the known words keep theirs.
         coded = pa.concat_arrays([self._words, words.spelled(np.arange(words.bounds[-1]))]).dictionary_encode()
         self._learn(coded.dictionary[n_known:])

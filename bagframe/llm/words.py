@@ -11,6 +11,7 @@ from bagframe.llm.arrays import bounds_of, ranges
 SPACE = ord(" ")
 OCTET = 8
 PADDING = b" " * OCTET
+IS_ASCII_ALPHANUMERIC = np.array([bytes([code]).isalnum() for code in range(256)])
 
 # Strings up to this many bytes are hashed side by side, eight bytes a step; longer ones one at a time.
 SHORT_BYTES = 64
@@ -72,14 +73,25 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def _with_marks_detached(data: np.ndarray, edges: np.ndarray, marks: bytes) -> np.ndarray:
+    lasts = edges[1::2] - 1
+    marked = np.flatnonzero(np.isin(data[lasts], list(marks)) & IS_ASCII_ALPHANUMERIC[data[lasts - 1]])
+    return np.insert(edges, np.repeat(2 * marked + 1, 2), np.repeat(lasts[marked], 2))
+
+
 class Words:
-    """The words of several texts, numbered through. ``bounds`` says which of them belong to which text."""
+    """The words of several texts, numbered through. ``bounds`` says which of them belong to which text.
+
+    One of the ``marks`` that ends a word after an ASCII letter or digit becomes a word of its own.
+    """
 
-    def __init__(self, texts: pa.Array | pa.ChunkedArray, rule: bytes):
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, rule: bytes, marks: bytes = b""):
         encoded = utf8(texts)
         self.data = b" ".join([b"", *encoded, PADDING]).translate(rule)
         in_word = np.frombuffer(self.data, np.uint8) != SPACE
         self._edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+        if marks:
+            self._edges = _with_marks_detached(np.frombuffer(self.data, np.uint8), self._edges, marks)
         self.starts, self.ends = self._edges[0::2], self._edges[1::2]
         self.text_starts = 1 + bounds_of(np.fromiter(map(len, encoded), np.int64) + 1)
         self.bounds = np.searchsorted(self._edges, self.text_starts) // 2

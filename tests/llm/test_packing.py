@@ -38,7 +38,7 @@ def assert_encodes_like(encoder, tokenizer, texts):
 @given(st.lists(st.none() | st.text() | st.text("aΣİ's 1.\t\n\x0b\x1c\xa0\u0301\u2003"), min_size=1))
 @settings(deadline=None)
 def test_remembered_words_give_the_tokenizers_own_ids(encoder, tokenizer, texts):
-    assert encoder.is_word_by_word
+    assert encoder.cut == tokens.CUTS[0]
     assert_encodes_like(encoder, tokenizer, texts)
 
 
@@ -51,7 +51,7 @@ def test_forgetting_words_changes_nothing(encoder, tokenizer, monkeypatch):
 def test_a_tokenizer_that_sees_white_space_gets_whole_texts():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encoder = tokens.Encoder(tokenizer.to_str())
-    assert not encoder.is_word_by_word
+    assert encoder.cut is None
     assert_encodes_like(encoder, tokenizer, ["the  the\nthe", None])
 
 
@@ -74,7 +74,9 @@ def test_odd_rows_come_back_whole_and_the_same_from_any_partitioning(spark, toke
     assert [row.bucket for row in packed] == sorted(row.bucket for row in packed)
     assert all(len(row.ids) == 4 * row.length == 4 << row.bucket <= 4 * 64 for row in packed)
     found = Counter(
-        (row.doc_id, row.doc_tokens, *token) for row in packed for token in enumerate(np.frombuffer(row.ids, "<u4"), row.start)
+        (row.doc_id, row.doc_tokens, *token)
+        for row in packed
+        for token in enumerate(np.frombuffer(row.ids, "<u4"), row.start)
     )
     encoded = [(doc_id, [*ids_of(tokenizer, text), 7]) for doc_id, text in documents]
     assert found == Counter((doc_id, len(ids), *token) for doc_id, ids in encoded for token in enumerate(ids))
