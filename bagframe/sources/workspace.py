@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
 import tempfile
 import threading
 import uuid
@@ -21,14 +22,19 @@ _own_cleanup: dict[SparkSession, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may leave it unset. It gets a temporary one that goes when Python ends.
+    """
     context = spark.sparkContext
     with _setting_up:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if folder is None:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="bagframe-")
+            temporary = tempfile.TemporaryDirectory(prefix="bagframe-", ignore_cleanup_errors=True)
+            atexit.register(temporary.cleanup)
+            folder = temporary.name
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder
