@@ -1,5 +1,6 @@
 """The caller's table of documents, and the clean view of it on which the operators work."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +18,10 @@ def wrap(frame: DataFrame) -> DataFrame:
 
 def unwrap(wrapped: DataFrame, **results: Column) -> DataFrame:
     """The columns inside ``row`` and the results, which replace any columns of their names."""
-    row = F.col("row")
-    for name, result in results.items():
-        row = row.withField(name, result)
-    return wrapped.select(row.alias("row")).select("row.*")
+    stand_ins = {name: f"{name}_{uuid.uuid4().hex}" for name in results}
+    computed = wrapped.select("row", *(result.alias(stand_ins[name]) for name, result in results.items()))
+    both = computed.select("row.*", *stand_ins.values())
+    return both.withColumns({name: F.col(stand_in) for name, stand_in in stand_ins.items()}).drop(*stand_ins.values())
 
 
 def text_bytes(frame: DataFrame) -> int:

@@ -11,7 +11,7 @@ from bagframe.llm import jobs
 from bagframe.llm.pii import SpanModel, find_personal_data
 from bagframe.llm.pii_candidates import GENERATORS
 from bagframe.llm.pii_examples import made_up_examples
-from tests.helpers import read_input
+from tests.helpers import physical_plan, read_input
 from tests.llm.corpora import as_table, rows_of, sha256, with_odd_rows
 
 
@@ -103,7 +103,9 @@ def test_no_documents_give_no_rows(spark, model):
 
 def test_the_job_keeps_the_certain_spans_and_leaves_plain_prose_alone(spark, text_dir):
     texts = {row["doc_id"]: row["text"] for row in read_input(text_dir, "documents")}
-    rows = jobs.personal_data(spark, text_dir).collect()
+    found = jobs.personal_data(spark, text_dir)
+    assert physical_plan(found).count("text:string") == 1
+    rows = found.collect()
     assert len(rows) == len(texts)
     for row in rows:
         certain = certain_by_plain_patterns(texts[row.doc_id])
