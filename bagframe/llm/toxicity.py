@@ -4,7 +4,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bagframe.llm.arrays import as_blobs, from_blobs
@@ -13,18 +13,19 @@ from bagframe.llm.corpus import Corpus, unwrap
 from bagframe.llm.thresholds import EVEN_ODDS, calibrate_thresholds
 from bagframe.llm.workers import text_udf
 from bagframe.operators.joins import lookup
+from bagframe.sources.tables import small_table
 from bagframe.sources.workspace import Scratch
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The network learns on the driver from at most ``sample_documents`` whole texts with ``sample_bytes`` in all.
+    """The network learns in one process from at most ``sample_documents`` whole texts with ``sample_bytes`` in all.
 
-    Each label may fill half of both. One labelled document in ``calibrate_one_in`` is never sampled, and all that
-    are not sampled set the thresholds. These maximise F-``beta`` in each language with enough examples.
+    One labelled document in ``calibrate_one_in`` is never sampled, and all that are not sampled set the thresholds.
+    These maximise F-``beta`` in each language with enough examples.
     """
 
-    sample_documents: int = 16_000
+    sample_documents: int = 12_000
     sample_bytes: int = 32 << 20
     calibrate_one_in: int = 5
     beta: float = 1.0
@@ -42,18 +43,15 @@ def _hashed_words(texts: pa.Array) -> pa.Array:
 
 
 def _sample(corpus: Corpus, labelled: DataFrame, settings: ToxicitySettings, scratch: Scratch) -> DataFrame:
-    """Whole labelled texts within both bounds. They are drawn by a hash, so every run takes the same."""
+    """Whole texts of either label in turn, within both bounds. A hash draws them, so every run takes the same."""
     eligible = labelled.withColumn("draw", F.xxhash64("doc")).where(F.pmod("draw", settings.calibrate_one_in) != 0)
-    clean, toxic = (
-        eligible.where(F.col("label") == label).orderBy("draw").limit(settings.sample_documents // 2)
-        for label in (0, 1)
-    )
-    drawn = corpus.texts.join(F.broadcast(clean.union(toxic)), "doc")
-    drawn = scratch.store(drawn.withColumn("size", F.zeroifnull(F.octet_length("text"))))
-    share = settings.sample_bytes // 2
-    so_far = F.sum("size").over(Window.partitionBy("label").orderBy("draw"))
-    fitting = drawn.where(F.col("size") <= share).select("doc", so_far.alias("so_far")).where(F.col("so_far") <= share)
-    return drawn.join(F.broadcast(fitting), "doc", "left_semi")
+    clean, toxic = (eligible.where(f"label = {y}").orderBy("draw").limit(settings.sample_documents) for y in (0, 1))
+    drawn = scratch.store(corpus.texts.join(F.broadcast(clean.union(toxic)), "doc"))
+    sizes = drawn.selectExpr("doc", "label", "draw", "zeroifnull(octet_length(text)) as n_bytes")
+    sizes = sizes.where(F.col("n_bytes") <= settings.sample_bytes).toArrow().to_pandas()
+    in_turn = sizes.assign(turn=sizes.groupby("label").draw.rank()).sort_values(["turn", "label"])
+    taken = in_turn[in_turn.n_bytes.cumsum() <= settings.sample_bytes].doc.head(settings.sample_documents)
+    return drawn.join(F.broadcast(small_table(drawn.sparkSession, zip(taken), "doc long")), "doc", "left_semi")
 
 
 def _train(sample: DataFrame, labelled: DataFrame, settings: NetworkSettings) -> TextNetwork:
