@@ -87,17 +87,20 @@ class _Sets:
         return np.add.reduceat(is_shared, bounds_of(lengths)[:-1], dtype=np.int64)
 
 
-def join_cell(members: pa.Table, percent: int) -> pa.Table:
+def join_cell(members: pa.Table, percent: int, count_all: bool) -> pa.Table:
     """Link the visiting sets to the smaller resident ones, and sum the links up instead of listing them.
 
     Returns for each ``doc`` with a link the ``n_links`` it gained, counting the ``copies`` of its partners, and the
-    ``leader``: the smallest ``doc`` that these links connect it to.
+    ``leader``: the smallest ``doc`` that these links connect it to. Without ``count_all``, sets that are
+    connected already are not intersected, which leaves the leaders as they would be and the counts too low.
     """
     members = members.sort_by([("n_shingles", "ascending"), ("doc", "ascending")])
     docs, sizes, copies = (members[name].to_numpy() for name in ("doc", "n_shingles", "copies"))
     residents, visitors = (np.flatnonzero(members[name].to_numpy()) for name in ("resides", "visits"))
     sets, leaders, n_links = _Sets(members["shared"]), docs.copy(), np.zeros(len(docs), np.int64)
     for resident, survivors in CountTree(sets.points, sizes, residents, percent).candidates(visitors):
+        if not count_all:
+            survivors = survivors[leaders[survivors] != leaders[resident]]
         linked = survivors[is_similar(sets.overlaps(resident, survivors), sizes[survivors], sizes[resident], percent)]
         n_links[resident] += copies[linked].sum()
         n_links[linked] += copies[resident]

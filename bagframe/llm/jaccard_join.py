@@ -135,7 +135,7 @@ def _route(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     )
 
 
-def _link(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _link(texts: DataFrame, shingle_words: int, percent: int, count_all: bool = True) -> DataFrame:
     """The ``n_shingles``, ``component`` and ``n_links`` of every ``doc``."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle has at least one word, and the similarity lies between 1 and 100 percent")
@@ -147,7 +147,7 @@ def _link(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
             _route(sets, percent, scratch)
             .join(sets.select("doc", "n_shingles", "copies", "shared"), "doc")
             .groupBy("cell", "task")
-            .applyInArrow(lambda members: join_cell(members, percent), "doc long, leader long, n_links long")
+            .applyInArrow(lambda members: join_cell(members, percent, count_all), "doc long, leader long, n_links long")
         )
         components = connected_components(links.selectExpr("doc as node", "leader as other"), scratch)
 
@@ -193,5 +193,5 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row for each group of ``group_near_duplicates``: its earliest document, with its columns as they were."""
     corpus = Corpus.of(documents)
-    later = _link(corpus.texts, shingle_words, percent).where("doc != component")
+    later = _link(corpus.texts, shingle_words, percent, count_all=False).where("doc != component")
     return unwrap(corpus.documents.join(later, "doc", "left_anti"))

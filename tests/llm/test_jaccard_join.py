@@ -76,6 +76,12 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [2, 3, 5, 6]
 
 
+def test_dropping_finds_the_same_groups_without_counting_every_link(spark):
+    documents = list(enumerate(drifting_texts()))
+    kept = drop_near_duplicates(as_table(spark, documents)).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({leader for _, leader, _ in brute_force(documents).values()})
+
+
 def test_no_documents_give_no_rows(spark):
     assert group_near_duplicates(as_table(spark, [])).count() == 0
 
