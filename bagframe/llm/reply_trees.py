@@ -54,16 +54,21 @@ def _climb(links: DataFrame, scratch: Scratch) -> list[DataFrame]:
 
 
 def _spell_out(leaves: DataFrame, jumps: Sequence[DataFrame]) -> DataFrame:
-    """A row for every message from each leaf to its root. Each round adds the next 2^k of them."""
-    members = leaves
-    for level, jump in enumerate(jumps):
-        both = f"array(struct(message_id, depth), struct(up as message_id, depth - {2**level} as depth))"
+    """A row for every message from each leaf to its root.
+
+    The longest jumps come first, and a path joins in at the first that it has room for. So its rows double from
+    round to round, and all rounds together handle about twice as many as it has messages.
+    """
+    members = leaves.limit(0)
+    for level, jump in reversed(list(enumerate(jumps))):
+        own, above = "struct(message_id, depth)", f"struct(up as message_id, depth - {2**level} as depth)"
+        reached = f"inline(if(depth > {2**level}, array({own}, {above}), array({own})))"
         members = (
-            members.join(jump.where("up is not null").select(*NODE, "up"), NODE, "left")
-            .selectExpr("tree", "branch", "branch_score", f"inline({both})")
-            .where("depth > 0")
+            members.unionByName(leaves.where(F.col("depth").between(2**level + 1, 2 ** (level + 1))))
+            .join(jump.where("up is not null").select(*NODE, "up"), NODE, "left")
+            .selectExpr("tree", "branch", "branch_score", reached)
         )
-    return members
+    return members.unionByName(leaves.where("depth = 1"))
 
 
 def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
@@ -84,7 +89,8 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         parents = links.selectExpr("tree", "up as message_id").distinct()
         leaves = rooted.where("up is null").drop("up").join(parents, NODE, "left_anti")
         order = [F.desc("branch_score"), F.desc("depth"), "message_id"]
-        scored = leaves.withColumn("branch_score", F.col("total") / F.col("depth"))
-        members = scratch.keep(_spell_out(top_per_group(scored, ["tree"], order, per_tree, "branch"), jumps))
+        scored = leaves.withColumn("branch_score", F.col("total") / F.col("depth")).drop("total")
+        chosen = scratch.store(top_per_group(scored, ["tree"], order, per_tree, "branch"))
+        members = scratch.keep(_spell_out(chosen, jumps))
     turns = members.join(nodes, NODE)
     return turns.selectExpr("conv_id", "branch", "branch_score", "depth - 1 as turn", "role", "text")
