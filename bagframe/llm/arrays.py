@@ -1,5 +1,7 @@
 """Ragged data as flat NumPy arrays. Row ``i`` of a flat array lies between ``bounds[i]`` and ``bounds[i + 1]``."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,6 +26,28 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+class Equals:
+    """The groups of equal keys in an array, in ascending order."""
+
+    def __init__(self, keys: np.ndarray):
+        self._order = np.argsort(keys)
+        self._starts = run_starts(keys[self._order])
+
+    def members(self) -> np.ndarray:
+        """The place of one member of each group."""
+        return self._order[self._starts]
+
+    def total(self, values: np.ndarray, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """One value for each group, from a function that works like ``reduceat``."""
+        return combine(values[self._order], self._starts)
+
+    def hand_out(self, totals: np.ndarray) -> np.ndarray:
+        """Each group's value at the places of all its members."""
+        by_member = np.empty(len(self._order), totals.dtype)
+        by_member[self._order] = np.repeat(totals, np.diff(self._starts, append=len(self._order)))
+        return by_member
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open spans, as ordered spans that neither overlap nor touch."""
     starts, ends = np.sort(starts), np.sort(ends)

@@ -7,11 +7,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from bagframe.llm.arrays import bounds_of, ranges
+from bagframe.llm.arrays import Equals, bounds_of, ranges
 from bagframe.llm.words import BETWEEN_WHITE_SPACE, Words
 
 # A worker forgets the words it has met once they and their ids take more memory than this.
-MEMORY_BYTES = 48 << 20
+MEMORY_BYTES = 96 << 20
 WORDS_PER_CALL = 256
 
 # Ways to cut a text into words. Setting full stops and commas apart leaves a third fewer distinct ones.
@@ -45,27 +45,32 @@ class Encoder:
         return np.concatenate([self._ids[:0], *ids]), bounds_of(np.fromiter(map(len, ids), np.int64))
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids, self._counts = np.empty(0, np.uint32), np.empty(0, np.int32)
+        """Words are known by their 64-bit hashes, in ascending order, each with the place and number of its ids."""
+        self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
+        self._places, self._counts = np.empty(0, np.int64), np.empty(0, np.int32)
 
-    def _learn(self, new_words: pa.Array) -> None:
-        ids, counts = [], []
-        for words in batched(new_words.cast(pa.large_string()).to_pylist(), WORDS_PER_CALL):
+    def _learn(self, hashes: np.ndarray, spelled: pa.Array) -> None:
+        ids, counts = [self._ids], [self._counts[:0]]
+        for words in batched(spelled.cast(pa.large_string()).to_numpy(zero_copy_only=False), WORDS_PER_CALL):
             encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.uint32))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)).astype(np.int32))
-        self._ids, self._counts = np.concatenate([self._ids, *ids]), np.concatenate([self._counts, *counts])
+            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
+        at, new_counts = np.searchsorted(self._hashes, hashes), np.concatenate(counts)
+        self._places = np.insert(self._places, at, len(self._ids) + bounds_of(new_counts)[:-1])
+        self._hashes, self._counts = np.insert(self._hashes, at, hashes), np.insert(self._counts, at, new_counts)
+        self._ids = np.concatenate(ids)
 
     def _encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        if self._words.nbytes + self._ids.nbytes + self._counts.nbytes > MEMORY_BYTES:
+        if sum(part.nbytes for part in (self._hashes, self._ids, self._places, self._counts)) > MEMORY_BYTES:
             self._forget()
-        n_known = len(self._words)
-        # Codes are given in the order of first appearance, so the known words keep theirs.
-        coded = pa.concat_arrays([self._words, words.spelled(np.arange(words.bounds[-1]))]).dictionary_encode()
-        self._learn(coded.dictionary[n_known:])
-        self._words, codes = coded.dictionary, coded.indices[n_known:].to_numpy()
-        counts = self._counts[codes]
-        return self._ids[ranges(bounds_of(self._counts)[codes], counts)], bounds_of(counts)[words.bounds]
+        hashes = words.hashes()
+        equals = Equals(hashes)
+        distinct = equals.members()
+        low, high = (np.searchsorted(self._hashes, hashes[distinct], side) for side in ("left", "right"))
+        self._learn(hashes[distinct[low == high]], words.spelled(distinct[low == high]))
+        known = np.searchsorted(self._hashes, hashes[distinct])
+        places, counts = equals.hand_out(self._places[known]), equals.hand_out(self._counts[known])
+        return self._ids[ranges(places, counts)], bounds_of(counts)[words.bounds]
 
 
 @lru_cache(maxsize=1)
