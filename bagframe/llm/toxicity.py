@@ -16,6 +16,9 @@ from bagframe.operators.joins import lookup
 from bagframe.sources.tables import small_table
 from bagframe.sources.workspace import Scratch
 
+# A text that would fill more than one part in this many of the sample is scored like any other, but not learnt from.
+FEWEST_IN_FULL_SAMPLE = 32
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -48,7 +51,7 @@ def _sample(corpus: Corpus, labelled: DataFrame, settings: ToxicitySettings, scr
     clean, toxic = (eligible.where(f"label = {y}").orderBy("draw").limit(settings.sample_documents) for y in (0, 1))
     drawn = scratch.store(corpus.texts.join(F.broadcast(clean.union(toxic)), "doc"))
     sizes = drawn.selectExpr("doc", "label", "draw", "zeroifnull(octet_length(text)) as n_bytes")
-    sizes = sizes.where(F.col("n_bytes") <= settings.sample_bytes).toArrow().to_pandas()
+    sizes = sizes.where(F.col("n_bytes") <= settings.sample_bytes // FEWEST_IN_FULL_SAMPLE).toArrow().to_pandas()
     in_turn = sizes.assign(turn=sizes.groupby("label").draw.rank()).sort_values(["turn", "label"])
     taken = in_turn[in_turn.n_bytes.cumsum() <= settings.sample_bytes].doc.head(settings.sample_documents)
     return drawn.join(F.broadcast(small_table(drawn.sparkSession, zip(taken), "doc long")), "doc", "left_semi")
