@@ -81,23 +81,24 @@ def _maximal_runs(copies: DataFrame) -> DataFrame:
 
 
 def _with_runs(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The wrapped rows with their ``lines``, the numbers of the ``filled`` ones, and the ``runs`` among those."""
+    """The wrapped rows with their ``runs`` and, if any, their ``lines`` and the numbers of the ``filled`` ones."""
     if min_lines < 1:
         raise ValueError("A run has at least one line")
     corpus = Corpus.of(documents)
     with Scratch(documents.sparkSession) as scratch:
-        sequences = _sequences(scratch.store(_lines(corpus.texts)), min_lines, min_chars)
-        suffixes = with_common_prefixes(sort_suffixes(sequences, scratch), scratch)
-        runs = scratch.keep(_maximal_runs(_later_copies(suffixes, min_lines, scratch)))
+        lines = scratch.store(_lines(corpus.texts))
+        suffixes = with_common_prefixes(sort_suffixes(_sequences(lines, min_lines, min_chars), scratch), scratch)
+        runs = _maximal_runs(_later_copies(suffixes, min_lines, scratch))
+        findings = scratch.keep(lines.groupBy("doc").agg(F.count("*").alias("n_lines")).join(runs, "doc", "left"))
     filled = F.array_compact(F.transform("lines", lambda line, number: F.when(_content(line) != "", number)))
     n_removed = F.aggregate("runs", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
     return (
-        corpus.rows.join(runs, "doc", "left")
+        corpus.rows.join(findings, "doc", "left")
         .withColumn("runs", F.coalesce("runs", F.array().cast(RUNS)))
+        .withColumns({"n_lines": F.zeroifnull("n_lines"), "n_removed": n_removed})
         # Made by a generator, the lines are split once; a plain column would be split again inside every lambda.
-        .withColumn("lines", F.explode(F.array(F.split(F.coalesce("row.text", F.lit("")), "\n"))))
+        .withColumn("lines", F.explode(F.array(F.when(F.size("runs") > 0, F.split("row.text", "\n")))))
         .withColumn("filled", F.explode(F.array(filled)))
-        .withColumn("n_removed", n_removed)
     )
 
 
@@ -126,7 +127,7 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, min_
     return unwrap(
         _with_runs(documents, min_lines, min_chars),
         text=_kept_text(),
-        n_lines=F.size("filled").cast("long"),
+        n_lines=F.col("n_lines"),
         n_lines_removed=F.col("n_removed"),
         removed_runs=_removed_runs(),
     )
@@ -135,4 +136,4 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, min_
 def drop_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
     """As ``remove_repeated_lines``, but with no added columns and without the documents that lose all their lines."""
     rows = _with_runs(documents, min_lines, min_chars)
-    return unwrap(rows.where("n_removed = 0 or n_removed < size(filled)"), text=_kept_text())
+    return unwrap(rows.where("n_removed = 0 or n_removed < n_lines"), text=_kept_text())

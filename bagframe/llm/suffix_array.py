@@ -75,18 +75,17 @@ def with_common_prefixes(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
     pairs = suffixes.join(before, "position", "left").withColumns(
         {"lcp": F.lit(0), "most": F.expr("least(remaining, zeroifnull(most))")}
     )
-    own = suffixes.selectExpr("doc", "bigint(pos) as ahead", "ranks")
-    other = own.toDF("other_doc", "other_ahead", "other_ranks")
     finished = []
     while True:
         pairs = scratch.store(_advanced(pairs))
         finished.append(pairs.where("not may_go_on"))
-        if pairs.where("may_go_on").isEmpty():
+        unfinished = pairs.where("may_go_on")
+        if (least_lcp := unfinished.agg(F.min("lcp")).first()[0]) is None:
             return reduce(DataFrame.unionByName, finished).drop("other_doc", "other_pos", "most", "may_go_on")
+        further = suffixes.where(F.col("length") > least_lcp).selectExpr("doc", "bigint(pos) as ahead", "ranks")
         pairs = (
-            pairs.where("may_go_on")
-            .withColumns({"ahead": F.expr("pos + lcp"), "other_ahead": F.expr("other_pos + lcp")})
-            .join(own, ["doc", "ahead"])
-            .join(other, ["other_doc", "other_ahead"])
+            unfinished.withColumns({"ahead": F.expr("pos + lcp"), "other_ahead": F.expr("other_pos + lcp")})
+            .join(further, ["doc", "ahead"])
+            .join(further.toDF("other_doc", "other_ahead", "other_ranks"), ["other_doc", "other_ahead"])
             .drop("ahead", "other_ahead")
         )
