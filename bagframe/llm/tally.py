@@ -1,11 +1,12 @@
-"""Totals over the whole corpus for every window of every text, without a shuffled row per window.
+"""Totals over the whole corpus for every window of every text, sent in packed messages instead of rows.
 
 Documents are dealt into blocks of a few megabytes, and the range of hashes is cut into as many buckets. A block
 totals its own entries and sends each bucket one packed message. The bucket totals its messages and answers each in
 the order in which it was asked, so neither documents nor positions travel. A block names a hash only once, which
 keeps a passage that is in every third document from overloading its bucket.
 
-Blocks and buckets are groups by key, so a task that is run again sends exactly what it sent before.
+Blocks and buckets are groups by key, so a task that is run again sends exactly what it sent before. Messages get
+shorter as blocks get more numerous, down to one entry each at several terabytes; larger blocks put that off.
 """
 
 import math
@@ -15,10 +16,10 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from bagframe.llm.arrays import as_blobs, from_blobs, run_starts
+from bagframe.llm.arrays import Equals, as_blobs, from_blobs, run_starts
 from bagframe.llm.workers import import_on_workers
 from bagframe.settings import Setting
 
@@ -76,29 +77,9 @@ class Block(Protocol):
         """The block's result, given the total over the corpus for each of its entries."""
 
 
-class _Equals:
-    """The groups of equal keys in an array, in ascending order."""
-
-    def __init__(self, keys: np.ndarray):
-        self._order = np.argsort(keys)
-        self._starts = run_starts(keys[self._order])
-
-    def members(self) -> np.ndarray:
-        """The place of one member of each group."""
-        return self._order[self._starts]
-
-    def total(self, values: np.ndarray, tally: Tally) -> np.ndarray:
-        return tally.combine(values[self._order], self._starts)
-
-    def hand_out(self, totals: np.ndarray) -> np.ndarray:
-        by_member = np.empty(len(self._order), totals.dtype)
-        by_member[self._order] = np.repeat(totals, np.diff(self._starts, append=len(self._order)))
-        return by_member
-
-
-def _count_blocks(spark: SparkSession, n_bytes: int) -> int:
-    one_per_task = min(int(spark.conf.get("spark.sql.shuffle.partitions")), n_bytes // SMALLEST_BLOCK_BYTES)
-    return max(1, one_per_task, math.ceil(n_bytes / BLOCK_BYTES.get(spark)))
+def _tasks_and_blocks(spark: SparkSession, n_bytes: int) -> tuple[int, int]:
+    n_tasks = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), n_bytes // SMALLEST_BLOCK_BYTES))
+    return n_tasks, n_tasks * max(1, math.ceil(n_bytes / n_tasks / BLOCK_BYTES.get(spark)))
 
 
 def tally_blocks(
@@ -106,37 +87,41 @@ def tally_blocks(
 ) -> DataFrame:
     """What all blocks conclude, with the given schema. The rows hold ``n_bytes`` of text and go together by ``doc``."""
     import_on_workers(rows.sparkSession)
-    n_blocks = _count_blocks(rows.sparkSession, n_bytes)
+    n_tasks, n_blocks = _tasks_and_blocks(rows.sparkSession, n_bytes)
 
     def ask(block: pa.Table) -> pa.Table:
         hashes, labels, values = read_block(block).entries
-        equals = _Equals(hashes)
+        equals = Equals(hashes)
         distinct = equals.members()
-        buckets = ((hashes[distinct] >> 32) * n_blocks >> 32).astype(np.int64)
+        buckets = ((hashes[distinct] >> 32) * n_blocks >> 32).astype(np.int32)
         bounds = np.append(run_starts(buckets), len(buckets))
         return pa.table(
             {
                 "bucket": buckets[bounds[:-1]],
                 "sender": pa.repeat(block["block"][0], len(bounds) - 1),
                 "labels": as_blobs(labels[distinct], bounds),
-                "subtotals": as_blobs(equals.total(values, tally), bounds),
+                "subtotals": as_blobs(equals.total(values, tally.combine), bounds),
             }
         )
 
     def answer(questions: pa.Table) -> pa.Table:
         labels, bounds = from_blobs(questions["labels"], tally.label_type)
         subtotals, _ = from_blobs(questions["subtotals"], tally.value_type)
-        equals = _Equals(labels)
-        totals = as_blobs(equals.hand_out(equals.total(subtotals, tally)), bounds)
+        equals = Equals(labels)
+        totals = as_blobs(equals.hand_out(equals.total(subtotals, tally.combine)), bounds)
         return questions.select(["bucket", "sender"]).append_column("totals", totals)
 
     def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
         read = read_block(block)
         totals, _ = from_blobs(answers.sort_by("bucket")["totals"], tally.value_type)
-        return read.conclude(_Equals(read.entries.hashes).hand_out(totals))
+        return read.conclude(Equals(read.entries.hashes).hand_out(totals))
+
+    def dealt_in_turn(frame: DataFrame, number: str) -> GroupedData:
+        """Hashing so few groups to tasks would give some tasks several times the load of others."""
+        return frame.repartitionById(n_tasks, number).groupBy(number)
 
     # The plan reads these blocks twice, and Spark shuffles them once.
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc"), n_blocks)).groupBy("block")
-    questions = blocks.applyInArrow(ask, "bucket long, sender long, labels binary, subtotals binary")
-    answers = questions.groupBy("bucket").applyInArrow(answer, "bucket long, sender long, totals binary")
-    return blocks.cogroup(answers.groupBy("sender")).applyInArrow(conclude, schema)
+    blocks = dealt_in_turn(rows.withColumn("block", F.pmod(F.xxhash64("doc"), n_blocks).cast("int")), "block")
+    questions = blocks.applyInArrow(ask, "bucket int, sender int, labels binary, subtotals binary")
+    answers = dealt_in_turn(questions, "bucket").applyInArrow(answer, "bucket int, sender int, totals binary")
+    return blocks.cogroup(dealt_in_turn(answers, "sender")).applyInArrow(conclude, schema)
