@@ -8,6 +8,7 @@ phrase counts the same in a long text as in a short one.
 import math
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import compress, pairwise
 
 import numpy as np
 import pandas as pd
@@ -143,15 +144,13 @@ class _Training:
 
     def _count_words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The buckets that get a vector, the number of texts with each, and the positive ones among them."""
-        owners = np.repeat(np.arange(len(self._labels), dtype=np.int32), np.diff(self._bounds))
-        pairs = self._buckets.astype(np.int64) << 32 | owners
-        pairs.sort()
-        buckets, owners = np.divmod(pairs[run_starts(pairs)], 1 << 32)
-        starts = run_starts(buckets)
-        texts, positives = np.diff(starts, append=len(buckets)), np.add.reduceat(self._labels[owners], starts)
+        distinct = [np.unique(self._buckets[low:high]) for low, high in pairwise(self._bounds)]
+        buckets, texts = np.unique(np.concatenate([self._buckets[:0], *distinct]), return_counts=True)
         kept = np.argsort(-texts, kind="stable")[: self._settings.max_vectors]
         kept = kept[texts[kept] >= self._settings.min_texts_per_vector]
-        return buckets[starts[kept]].astype(np.int32), texts[kept], positives[kept]
+        in_positives = np.sort(np.concatenate([self._buckets[:0], *compress(distinct, self._labels)]))
+        low, high = (np.searchsorted(in_positives, buckets[kept], side) for side in ("left", "right"))
+        return buckets[kept], texts[kept], high - low
 
     def _initial_network(self, vocabulary: np.ndarray) -> TextNetwork:
         n_filters, dimensions = len(self._taps), self._settings.dimensions
