@@ -57,11 +57,11 @@ class Learner:
         return PipelineModel(concurrently(rows.sparkSession, fits))
 
 
-# On 40,000 households, more or deeper trees added less than 0.003 to the held-out macro F1 of either model.
+# On 40,000 households, twice as many trees added less than 0.003 to the held-out macro F1 of either model.
 FOREST = Learner(
     "forest",
     RandomForestClassifier,
-    {"numTrees": 20, "maxDepth": 12, "minInstancesPerNode": 10, "featureSubsetStrategy": "0.2", "seed": SEED},
+    {"numTrees": 20, "maxDepth": 10, "minInstancesPerNode": 10, "featureSubsetStrategy": "0.2", "seed": SEED},
 )
 BOOSTED_TREES = Learner(
     "boostedTrees",

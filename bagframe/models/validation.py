@@ -17,9 +17,8 @@ from bagframe.models.learners import Learner
 from bagframe.sources.tables import small_table
 from bagframe.sources.workspace import checkpoint
 
-# Each partition sends tree statistics of its own, so partitions grow slowly with the data: from 30,000 rows in a
-# small training set to 140,000 at a billion rows.
-FIRST_PARTITION_ROWS, PARTITION_GROWTH = 30_000, 0.85
+# Each partition sends statistics of its own for every tree node, which for fewer rows outweigh the rows themselves.
+PARTITION_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -46,7 +45,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def training_partitions(n_rows: int) -> int:
-    return max(1, math.ceil((n_rows / FIRST_PARTITION_ROWS) ** PARTITION_GROWTH))
+    return 1 + math.ceil(n_rows / PARTITION_ROWS)
 
 
 def in_training_order(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
