@@ -21,8 +21,8 @@ from bagframe.sources.sinks import write_csv, write_tables
 from bagframe.sources.tables import read_train, small_table
 from bagframe.sources.workspace import output_folder
 
-# Every job here takes ``model``: "boostedTrees" or "forest".
-HOUSEHOLD_MODEL = learners.BOOSTED_TREES.name
+# Every job here takes ``model``: "forest" or "boostedTrees".
+HOUSEHOLD_MODEL = learners.FOREST.name
 
 HIGHLIGHTED_RANKS = 15
 

@@ -4,6 +4,7 @@ import os
 import shutil
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -144,8 +145,10 @@ def test_household_feature_importance(outcome):
     assert ranking.importance_rank["bag_education_mean"] < ranking.importance_rank["bag_duration_mean"]
 
 
-def test_no_label_of_a_fold_affects_its_probabilities(spark, sample_dir, persons, tmp_path):
-    scored = household_model.train_stability_v3(spark, sample_dir, str(tmp_path / "first")).toPandas()
+@pytest.mark.parametrize("model", ["forest", "boostedTrees"])
+def test_no_label_of_a_fold_affects_its_probabilities(spark, sample_dir, persons, tmp_path, model):
+    train = partial(household_model.train_stability_v3, spark, model=model)
+    scored = train(sample_dir, str(tmp_path / "first")).toPandas()
     check_held_out(scored, "bag_id", household_classes(persons))
     check_probabilities(scored)
     assert len(read_csv_folder(tmp_path / "first" / "held_out_predictions")) == len(scored)
@@ -155,7 +158,7 @@ def test_no_label_of_a_fold_affects_its_probabilities(spark, sample_dir, persons
     held_out = set(scored.bag_id[scored.fold == 3])
     relabelled = [{**person, "label": "upper"} if person["bag_id"] in held_out else person for person in persons]
     data_dir = write_inputs(tmp_path / "relabelled", survey_train=relabelled)
-    again = household_model.train_stability_v3(spark, data_dir, features_dir=str(tmp_path / "first" / "features"))
+    again = train(data_dir, features_dir=str(tmp_path / "first" / "features"))
     both = scored.merge(again.toPandas(), on=["bag_id", "fold"])
     assert (both.p0_x == both.p0_y).groupby(both.fold).all().tolist() == [False, False, False, True, False]
 
