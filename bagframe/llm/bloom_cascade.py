@@ -90,10 +90,6 @@ class BloomCascade:
                 members, others = scratch.store(mistaken), members
         return cls(levels)
 
-    @property
-    def n_bytes(self) -> int:
-        return sum(level.words.nbytes for level in self.levels)
-
     def contains(self, keys: pa.Array) -> np.ndarray:
         """Exact for listed keys and those of the universe. Any other key may wrongly be taken for listed."""
         is_listed, undecided = np.zeros(len(keys), bool), np.arange(len(keys))
