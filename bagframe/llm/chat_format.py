@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,27 +76,36 @@ class ChatTemplate:
         return F.transform(paged, lambda pages: F.transform(loss_spans, lambda span: read_span(pages, span)))[0]
 
 
-def format_conversations(messages: DataFrame, template: ChatTemplate = ChatTemplate(), per_tree: int = 1) -> DataFrame:
-    """One row of training text for each path that ``best_branches`` chooses from the messages.
-
-    The columns are ``conv_id``, ``branch``, ``branch_score``, ``text`` and ``loss_spans``. The spans count code
-    points, end exclusive, and cover exactly the texts of the trained roles. A null role or text is an empty one.
-    A tree may be of any size, since only its chosen paths are gathered; a path has to fit into one row.
-    """
+def _write_paths(template: ChatTemplate, turns_per_row: int | None, turns: DataFrame) -> DataFrame:
     role, body = (template.escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     written = F.concat(F.lit(template.turn_start), role, F.lit(template.role_end), "body", F.lit(template.turn_end))
-    path = ["conv_id", "branch", "branch_score"]
-    so_far = Window.partitionBy("conv_id", "branch").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
+    row = ["conv_id", "branch", "branch_score", "part"]
+    so_far = Window.partitionBy("conv_id", "branch", "part").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
     end = (F.sum(F.length("written")).over(so_far) - len(template.turn_end)).cast("int")
     span = F.struct((F.col("end") - F.col("chars")).alias("start"), "end")
     return (
-        best_branches(messages, per_tree)
-        .withColumn("body", body)
-        .select(*path, "turn", "role", written.alias("written"), F.length("body").alias("chars"))
+        turns.withColumns({"body": body, "part": F.expr(f"turn div {turns_per_row}" if turns_per_row else "0L")})
+        .select(*row, "turn", "role", written.alias("written"), F.length("body").alias("chars"))
         .withColumn("end", end)
-        .groupBy(*path)
+        .groupBy(*row)
         .agg(
             F.array_join(F.sort_array(F.collect_list(F.struct("turn", "written")))["written"], "").alias("text"),
             F.sort_array(F.collect_list(F.when(F.col("role").isin(*template.trained_roles), span))).alias("loss_spans"),
         )
     )
+
+
+def format_conversations(
+    messages: DataFrame, template: ChatTemplate = ChatTemplate(), per_tree: int = 1, turns_per_row: int | None = None
+) -> DataFrame:
+    """One row of training text for each path that ``best_branches`` chooses from the messages.
+
+    The columns are ``conv_id``, ``branch``, ``branch_score``, ``part``, ``text`` and ``loss_spans``. The spans count
+    code points, end exclusive, and cover exactly the texts of the trained roles. A null role or text is an empty one.
+
+    A tree may be of any size, since only its chosen paths are gathered. Where a path may be too long for one row,
+    set ``turns_per_row``: it then goes on in further parts, numbered from 0, which different tasks write.
+    """
+    if turns_per_row is not None and turns_per_row < 1:
+        raise ValueError("A row has at least one turn")
+    return best_branches(messages, per_tree, partial(_write_paths, template, turns_per_row))

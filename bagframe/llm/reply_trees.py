@@ -1,39 +1,61 @@
 """Choosing the best root-to-leaf paths in trees of replies, with DataFrame operations alone.
 
 Each self-join doubles how far up every message has looked, so a depth of a thousand takes ten rounds. The rounds
-carry ids and sums, never texts or lists, and only the chosen branches are spelled out afterwards.
+carry ids and sums, never texts or lists. Only the chosen branches are spelled out afterwards, and they fetch their
+roles and texts from the input by a digest.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bagframe.operators.joins import LookupTable, row_bytes
-from bagframe.operators.ordering import top_per_group
+from bagframe.llm.groups import with_group_facts
+from bagframe.operators.joins import HotKeys, LookupTable, row_bytes
+from bagframe.operators.ordering import top_per_group, with_position
 from bagframe.sources.workspace import Scratch
 
 NODE = ["tree", "message_id"]
+TURN = ["conv_id", "branch", "branch_score", "turn"]
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Make messages of a plain log (``conv_id``, ``turn``, ``role``, ``text``): each row replies to the one before.
 
     Every row counts, also a repeated one. Rows without a turn come last, and ties go by role and then by text.
+    The ids of a conversation are consecutive. One that is too long for a task is numbered in ranges.
     """
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
-    numbered = turns.select("conv_id", number.alias("message_id"), "role", "text")
-    return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
+    turns, order = turns.select("conv_id", "turn", "role", "text"), [F.asc_nulls_last("turn"), "role", "text"]
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).cast("long") - 1
+    if (hot := HotKeys(turns, ["conv_id"])).any():
+        short, long = hot.separate(turns)
+        numbered = short.withColumn("position", place).unionByName(with_position(long, ["conv_id", *order]))
+    else:
+        numbered = turns.withColumn("position", place)
+    return numbered.selectExpr(
+        "conv_id", "position + 1 as message_id", "nullif(position, 0) as parent_id", "role", "text", "0D as score"
+    )
+
+
+def _tree() -> Column:
+    """The ``conv_id`` in a form that joins even if it is null."""
+    return F.to_json(F.array("conv_id")).alias("tree")
+
+
+def _digest() -> Column:
+    """64 bits that tell apart what is said within one tree. The hash alone would skip a null."""
+    return F.xxhash64(F.isnull("role"), "role", F.isnull("text"), "text").alias("digest")
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message, with ``tree``: its ``conv_id`` in a form that joins even if it is null."""
+def _nodes(messages: DataFrame) -> DataFrame:
+    """One row per message, with a ``digest`` in place of its role and text."""
     score = F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0)).alias("score")
     return (
         messages.where("message_id is not null")
+        .select("conv_id", "message_id", F.struct(score, "parent_id", _digest()).alias("version"))
         .groupBy("conv_id", "message_id")
-        .agg(F.max(F.struct(score, "parent_id", "role", "text")).alias("best"))
-        .select(F.to_json(F.array("conv_id")).alias("tree"), "conv_id", "message_id", "best.*")
+        .agg(F.max("version").alias("best"))
+        .select(_tree(), "conv_id", "message_id", "best.*")
     )
 
 
@@ -71,26 +93,52 @@ def _spell_out(leaves: DataFrame, jumps: Sequence[DataFrame]) -> DataFrame:
     return members.unionByName(leaves.where("depth = 1"))
 
 
-def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
+def _fetch_by_tree(turns: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give the turns their roles and texts in one shuffle, after which each tree lies in one task."""
+    both = turns.unionByName(texts, allowMissingColumns=True).repartition("conv_id")
+    texts_first = Window.partitionBy("conv_id", "digest").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
+    fetched = (F.first(name).over(texts_first).alias(name) for name in ("role", "text"))
+    return both.select(*TURN, *fetched).where("turn is not null")
+
+
+def _fetch_by_message(turns: DataFrame, texts: DataFrame) -> DataFrame:
+    """The same for trees that are too large for a task, even if all their messages say the same."""
+    keys = ["tree", "digest"]
+    said = texts.select(_tree(), "digest", "role", "text").dropDuplicates(keys)
+    fetched = with_group_facts(turns.select("*", _tree()), keys, ["turn"], refine=lambda asked: asked.join(said, keys))
+    return fetched.select(*TURN, "role", "text")
+
+
+def best_branches(
+    messages: DataFrame, per_tree: int = 1, gather: Callable[[DataFrame], DataFrame] = lambda turns: turns
+) -> DataFrame:
     """The turns of the ``per_tree`` best root-to-leaf paths of each ``conv_id``.
 
     Messages have ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``; other columns are
     ignored. Paths rank by their mean score, then by length, then by the smaller id of their leaf. The result has
     ``conv_id``, ``branch`` (the rank, from 1), ``branch_score``, ``turn`` (from 0), ``role`` and ``text``.
 
+    ``gather`` is applied to the turns of ordinary trees and, separately, to those of very large ones. It can group
+    the former by ``conv_id`` without moving their texts again.
+
     A message whose parent is null or absent is a root, and a missing score is 0. Of rows with the same ids the one
-    with the highest score counts. A null ``conv_id`` is a tree like any other. Messages without an id, and those
-    that lead into a cycle instead of to a root, are on no path.
+    with the highest score counts, then the one with the highest parent and digest. A null ``conv_id`` is a tree like
+    any other. Messages without an id, and those that lead into a cycle instead of to a root, are on no path.
     """
     with Scratch(messages.sparkSession) as scratch:
-        nodes = scratch.keep(_distinct_messages(messages))
-        links = scratch.store(nodes.selectExpr(*NODE, "parent_id as up", "1L as depth", "score as total"))
+        nodes = scratch.store(_nodes(messages))
+        links = nodes.selectExpr(*NODE, "parent_id as up", "1L as depth", "score as total")
         *jumps, rooted = _climb(links, scratch)
         parents = links.selectExpr("tree", "up as message_id").distinct()
         leaves = rooted.where("up is null").drop("up").join(parents, NODE, "left_anti")
         order = [F.desc("branch_score"), F.desc("depth"), "message_id"]
         scored = leaves.withColumn("branch_score", F.col("total") / F.col("depth")).drop("total")
         chosen = scratch.store(top_per_group(scored, ["tree"], order, per_tree, "branch"))
-        members = scratch.keep(_spell_out(chosen, jumps))
-    turns = members.join(nodes, NODE)
-    return turns.selectExpr("conv_id", "branch", "branch_score", "depth - 1 as turn", "role", "text")
+        members = _spell_out(chosen, jumps).join(nodes, NODE).withColumn("turn", F.col("depth") - 1)
+        turns = scratch.keep(members.select(*TURN, "digest"))
+
+    texts = messages.select("conv_id", _digest(), "role", "text")
+    if not (hot := HotKeys(texts, ["conv_id"])).any():
+        return gather(_fetch_by_tree(turns, texts))
+    ordinary, large = zip(hot.separate(turns), hot.separate(texts))
+    return gather(_fetch_by_tree(*ordinary)).unionByName(gather(_fetch_by_message(*large)))

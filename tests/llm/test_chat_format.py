@@ -77,13 +77,41 @@ def test_any_turns_survive_the_round_trip_and_cannot_forge_markers(spark):
     assert not re.search("Python|Arrow|Pandas", physical_plan(formatted))
 
 
-def test_a_log_with_gaps_ties_and_repeats_keeps_every_row(spark):
+def test_a_log_with_gaps_ties_and_repeats_keeps_every_row(spark, either_size):
     turns = [(1, None, "user", "d"), (1, 7, "user", "c"), (1, 7, "assistant", "b"), *[(1, 2, "user", "a")] * 2]
     row = format_conversations(chain_turns(small_table(spark, turns, TURNS)), ChatTemplate("<", ":", ">")).first()
     assert row.text == "<user:a><user:a><assistant:b><user:c><user:d>"
     assert row.loss_spans == [(27, 28)]
 
 
+def test_very_long_conversations_go_on_in_parts(spark, as_if_huge):
+    lengths = {None: 150, 1: 3, 2: 130, 3: 1}
+    turns = [
+        (conv_id, turn, ("user", "assistant")[turn % 2], "ok" if turn % 3 else str(turn))
+        for conv_id, length in lengths.items()
+        for turn in range(length)
+    ]
+    messages = chain_turns(small_table(spark, random.Random(8).sample(turns, len(turns)), TURNS))
+    parts = format_conversations(messages, ChatTemplate("<", ":", ">"), turns_per_row=40).orderBy("part").collect()
+    assert max(row.text.count("<") for row in parts) == 40
+    for conv_id in lengths:
+        own, said = [row for row in parts if row.conv_id == conv_id], [turn[2:] for turn in turns if turn[0] == conv_id]
+        assert "".join(row.text for row in own) == "".join(f"<{role}:{text}>" for role, text in said)
+        trained = [row.text[start:end] for row in own for start, end in row.loss_spans]
+        assert trained == [text for role, text in said if role == "assistant"]
+
+
+def test_a_role_is_not_mistaken_for_a_text(spark):
+    said = [("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None), ("", "")]
+    messages = chain_turns(small_table(spark, [(1, turn, *both) for turn, both in enumerate(said)], TURNS))
+    assert best_branches(messages).orderBy("turn").select("role", "text").collect() == said
+
+
+def test_one_shuffle_brings_the_texts_to_the_chosen_paths(spark):
+    formatted = format_conversations(chain_turns(small_table(spark, [(1, 0, "user", "a"), (1, 1, "user", "b")], TURNS)))
+    assert physical_plan(formatted).count("hashpartitioning") == 1
+
+
 def test_no_messages_give_no_conversations(spark):
     assert format_conversations(small_table(spark, [], MESSAGES)).count() == 0
 
