@@ -95,7 +95,8 @@ def test_very_long_conversations_go_on_in_parts(spark, as_if_huge):
     parts = format_conversations(messages, ChatTemplate("<", ":", ">"), turns_per_row=40).orderBy("part").collect()
     assert max(row.text.count("<") for row in parts) == 40
     for conv_id in lengths:
-        own, said = [row for row in parts if row.conv_id == conv_id], [turn[2:] for turn in turns if turn[0] == conv_id]
+        own = [row for row in parts if row.conv_id == conv_id]
+        said = [turn[2:] for turn in turns if turn[0] == conv_id]
         assert "".join(row.text for row in own) == "".join(f"<{role}:{text}>" for role, text in said)
         trained = [row.text[start:end] for row in own for start, end in row.loss_spans]
         assert trained == [text for role, text in said if role == "assistant"]
