@@ -1,6 +1,6 @@
 """Each text operator on a whole table of a data folder, with a compact report of what it did to every row.
 
-The tables are Parquet: ``documents``, their ``labels``, ``benchmark`` items and web ``pages``.
+The tables are Parquet: ``documents``, their ``labels``, ``benchmark`` items, web ``pages`` and ``conversations``.
 """
 
 import os
@@ -8,11 +8,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bagframe.llm.chat_format import format_conversations
 from bagframe.llm.decontamination import find_contamination
+from bagframe.llm.fingerprints import fingerprint_documents
 from bagframe.llm.jaccard_join import group_near_duplicates
 from bagframe.llm.line_dedup import remove_repeated_lines
 from bagframe.llm.packing import bucket_pieces, cut_into_pieces
 from bagframe.llm.pii import find_personal_data
+from bagframe.llm.reply_trees import chain_turns
 from bagframe.llm.substring_dedup import remove_repeated_substrings
 from bagframe.llm.thresholds import EVEN_ODDS
 from bagframe.llm.toxicity import judge_toxicity
@@ -84,6 +87,16 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_lines_removed", F.to_json("removed_runs").alias("runs"), "text")
 
 
+def chat_formatting(spark: SparkSession, data_dir: str, per_tree: int = 1, turns_per_row: int = 10_000) -> DataFrame:
+    """The best branches of every conversation as training text with a loss mask.
+
+    A table with ``parent_id`` holds trees of scored replies; any other is a log in the order of ``turn``.
+    """
+    table = read(spark, data_dir, "conversations")
+    messages = table if "parent_id" in table.columns else chain_turns(table)
+    return format_conversations(messages, per_tree=per_tree, turns_per_row=turns_per_row)
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document, and how many documents it is linked with."""
     grouped = group_near_duplicates(read(spark, data_dir, "documents"))
@@ -121,3 +134,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "threshold", "rejected"
     )
+
+
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length and fingerprint of every document, by which it can later be compared without its text."""
+    return fingerprint_documents(read(spark, data_dir, "documents")).select("doc_id", "n_chars", "fingerprint")

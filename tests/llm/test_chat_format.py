@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from bagframe.llm import jobs
 from bagframe.llm.chat_format import ChatTemplate, format_conversations
 from bagframe.llm.reply_trees import best_branches, chain_turns
 from bagframe.sources.tables import small_table
@@ -113,6 +114,18 @@ def test_one_shuffle_brings_the_texts_to_the_chosen_paths(spark):
     assert physical_plan(formatted).count("hashpartitioning") == 1
 
 
+@pytest.mark.parametrize(
+    ("schema", "rows"),
+    [
+        (TURNS, [(1, 1, "bot", "good"), (1, 0, "user", "hi")]),
+        (MESSAGES, [(1, 5, None, "user", "hi", 0.0), (1, 6, 5, "bot", "bad", 1.0), (1, 7, 5, "bot", "good", 2.0)]),
+    ],
+)
+def test_the_job_reads_logs_and_trees(spark, tmp_path, schema, rows):
+    small_table(spark, rows, schema).write.parquet(f"{tmp_path}/conversations.parquet")
+    assert read_back(jobs.chat_formatting(spark, str(tmp_path))) == {1: ([("user", "hi"), ("bot", "good")], [])}
+
+
 def test_no_messages_give_no_conversations(spark):
     assert format_conversations(small_table(spark, [], MESSAGES)).count() == 0
 

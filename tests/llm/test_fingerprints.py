@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from bagframe.llm import jobs
 from bagframe.llm.fingerprints import common_extensions, fingerprint, fingerprint_documents, likeness, span_hashes
 from bagframe.llm.prefix_hashes import MODULI_AND_BASES, STRIDE, PrefixHashes
 from bagframe.sources.tables import small_table
@@ -82,3 +83,11 @@ def test_odd_rows_have_equal_fingerprints_exactly_for_equal_texts(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert fingerprint_documents(as_table(spark, [])).count() == 0
+
+
+def test_the_job_gives_equal_fingerprints_to_equal_texts_alone(spark, text_dir):
+    texts = dict(jobs.read(spark, text_dir, "documents").select("doc_id", "text").collect())
+    rows = jobs.fingerprints(spark, text_dir).collect()
+    assert {row.doc_id: row.n_chars for row in rows} == {doc_id: len(text) for doc_id, text in texts.items()}
+    pairs = {(texts[row.doc_id], row.fingerprint) for row in rows}
+    assert len(pairs) == len(set(texts.values())) == len({row.fingerprint for row in rows}) < len(rows)
