@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bagframe.concurrency import concurrently
 from bagframe.domain import CLASSES
 from bagframe.features.feature_sets import FEATURE_SETS, FeatureSet
 from bagframe.features.households import describe_households
@@ -88,15 +90,26 @@ class Preprocessor:
         return cls.fit_transform(TrainingRows.of(feature_set, train))[0]
 
     @classmethod
-    def fit_transform(cls, training: TrainingRows) -> tuple["Preprocessor", DataFrame]:
+    def fit_transform(
+        cls, training: TrainingRows, *others: DataFrame
+    ) -> tuple["Preprocessor", *tuple[DataFrame, ...]]:
         """Also return the training features, with their ids, their targets and a person's ``signal_bonus``.
 
         A training row without a target encoding takes the median encoding, where a new row takes the mean class.
+        The features of any other assembled rows follow; they are derived while the caps and medians are fitted.
         """
         unlimited = cls.fit_categories(training)
-        derived = checkpoint(unlimited._derive_training(training))
-        fitted = unlimited._fit_limits(derived)
-        return fitted, fitted._limit(derived)
+
+        def fit_on_training() -> tuple["Preprocessor", DataFrame]:
+            derived = checkpoint(unlimited._derive_training(training))
+            return unlimited._fit_limits(derived), derived
+
+        def derive(rows: DataFrame) -> DataFrame:
+            return checkpoint(unlimited._derive(rows, training.feature_set.id_columns, unlimited.global_mean))
+
+        steps = [fit_on_training, *(partial(derive, rows) for rows in others)]
+        (fitted, of_training), *of_others = concurrently(training.assembled.sparkSession, steps)
+        return fitted, *map(fitted._limit, [of_training, *of_others])
 
     @classmethod
     def fit_categories(cls, training: TrainingRows) -> "Preprocessor":

@@ -1,11 +1,13 @@
 """Feature sets, the saved state, and what the feature jobs write."""
 
+import math
 import shutil
 from dataclasses import replace
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from bagframe.features.feature_sets import HOUSEHOLD_V3, PERSON_TARGETED, PERSON_V1, PERSON_V2
 from bagframe.features.preprocessing import Preprocessor
@@ -94,6 +96,15 @@ def test_a_noise_column_need_not_be_delivered(spark, awkward_dir, tmp_path):
     assert_same_rows(prepared, run_sql(PREPARE_FEATURES_V3, awkward_dir))
 
 
+def test_features_that_are_no_numbers_are_not_saved(spark, tmp_path):
+    person = {"bag_id": 1, "label": "lower"}
+    data_dir = write_inputs(tmp_path / "in", survey_train=[person], survey_test=[person | {"capital_gain": math.nan}])
+    with pytest.raises(SparkRuntimeException, match="test features .* hold a null or a NaN"):
+        prepare_features_v3(spark, data_dir, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        FeatureStore(spark, str(tmp_path)).read("test")
+
+
 def test_encoding_alone_imputes_nothing(spark, tmp_path):
     tiers = ["Primary", "Secondary", "Secondary", "Higher", "HIGHER", None]
     train = [{"education_tier": tier, "label": "upper", "race": "a", "sex": "f"} for tier in tiers]
