@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bagframe.features.feature_sets import PERSON_V2
 from bagframe.models import learners, recipes
 from bagframe.models.validation import cross_validation
+from bagframe.operators.neighbours import nearest_neighbours
 from bagframe.plans import person_models
 
 
@@ -64,3 +65,13 @@ def test_a_large_fit_leaves_no_shuffle_files(cramped):
         while shuffle_files() - earlier and time.monotonic() < deadline:
             time.sleep(0.5)
         assert not shuffle_files() - earlier
+
+
+def test_the_neighbour_search_leaves_no_copy_of_the_vectors(spark):
+    shared, n_points, n_axes = Path(spark.conf.get("spark.checkpoint.dir")), 1_000, 64
+    vector = f"transform(sequence(1, {n_axes}), axis -> xxhash64(id, axis) / 1e19) as vector"
+    points = spark.range(n_points).selectExpr("0 as pool", "id", vector, "true as asks")
+    earlier = set(shared.rglob("part-*"))
+    found = nearest_neighbours(points, 3)
+    assert sum(file.stat().st_size for file in set(shared.rglob("part-*")) - earlier) < 8 * n_points * n_axes
+    assert found.count() == 3 * n_points
