@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bagframe.features.feature_sets import PERSON_V2
 from bagframe.models import learners, recipes
-from bagframe.models.validation import cross_validation
+from bagframe.models.focal import FocalTraining
+from bagframe.models.validation import Fold, cross_validation
 from bagframe.operators.neighbours import nearest_neighbours
 from bagframe.plans import person_models
 
@@ -75,3 +76,18 @@ def test_the_neighbour_search_leaves_no_copy_of_the_vectors(spark):
     found = nearest_neighbours(points, 3)
     assert sum(file.stat().st_size for file in set(shared.rglob("part-*")) - earlier) < 8 * n_points * n_axes
     assert found.count() == 3 * n_points
+
+
+def test_focal_training_keeps_only_its_latest_scores(cramped, persisted, monkeypatch):
+    fit, kept_while_fitting = learners.Learner.fit, []
+
+    def noting(*arguments):
+        kept_while_fitting.append(sum(rows.is_cached for rows, _ in persisted))
+        return fit(*arguments)
+
+    monkeypatch.setattr(learners.Learner, "fit", noting)
+    rows = cramped.range(0, 90, numPartitions=1).selectExpr("id", "int(id % 3) as y")
+    rows = rows.withColumn("features", learners.feature_vector(["id % 3 + id / 50"]))
+    assert FocalTraining(learners.FOREST)(Fold(0, rows, rows, [30, 30, 30])).count() == 90
+    assert kept_while_fitting == [0, 1, 1]
+    assert cache_forms(persisted) == [("array<float>", StorageLevel.DISK_ONLY)] * 2
