@@ -1,6 +1,7 @@
 """What jobs shuffle, store and keep in memory when their tables are large."""
 
 import time
+from collections.abc import Callable
 from dataclasses import replace
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from bagframe.models import learners, recipes
 from bagframe.models.focal import FocalTraining
 from bagframe.models.validation import Fold, cross_validation
 from bagframe.operators.neighbours import nearest_neighbours
-from bagframe.plans import person_models
+from bagframe.plans import person_models, searches
 
 
 @pytest.fixture
@@ -91,3 +92,24 @@ def test_focal_training_keeps_only_its_latest_scores(cramped, persisted, monkeyp
     assert FocalTraining(learners.FOREST)(Fold(0, rows, rows, [30, 30, 30])).count() == 90
     assert kept_while_fitting == [0, 1, 1]
     assert cache_forms(persisted) == [("array<float>", StorageLevel.DISK_ONLY)] * 2
+
+
+def most_fits_at_once(monkeypatch, job: Callable[..., DataFrame], *arguments: object) -> int:
+    """Run a job up to its first fits, which wait for others to start and then end it."""
+    running, counts = [], []
+
+    def wait_and_stop(*_: object, **__: object) -> None:
+        running.append(None)
+        counts.append(len(running))
+        time.sleep(1)
+        running.pop()
+        raise InterruptedError
+
+    monkeypatch.setattr(learners.Learner, "fit", wait_and_stop)
+    with pytest.raises(InterruptedError):
+        job(*arguments)
+    return max(counts)
+
+
+def test_a_large_selection_is_fitted_after_its_folds(cramped, sample_dir, monkeypatch):
+    assert most_fits_at_once(monkeypatch, searches.select_features_and_retrain, cramped, sample_dir) == 1
