@@ -15,6 +15,7 @@ from bagframe.models.focal import FocalTraining
 from bagframe.models.validation import Fold, cross_validation
 from bagframe.operators.neighbours import nearest_neighbours
 from bagframe.plans import person_models, searches
+from bagframe.plans.person_validation import leak_free_person_validation
 
 
 @pytest.fixture
@@ -113,3 +114,7 @@ def most_fits_at_once(monkeypatch, job: Callable[..., DataFrame], *arguments: ob
 
 def test_a_large_selection_is_fitted_after_its_folds(cramped, sample_dir, monkeypatch):
     assert most_fits_at_once(monkeypatch, searches.select_features_and_retrain, cramped, sample_dir) == 1
+
+
+def test_large_refitted_folds_are_trained_in_turn(cramped, sample_dir, monkeypatch):
+    assert most_fits_at_once(monkeypatch, leak_free_person_validation, cramped, sample_dir) == 1
