@@ -16,6 +16,7 @@ from bagframe.models.validation import Fold, cross_validation
 from bagframe.operators.neighbours import nearest_neighbours
 from bagframe.plans import person_models, searches
 from bagframe.plans.person_validation import leak_free_person_validation
+from bagframe.plans.submission import tuned_ensemble_submission
 
 
 @pytest.fixture
@@ -118,3 +119,7 @@ def test_a_large_selection_is_fitted_after_its_folds(cramped, sample_dir, monkey
 
 def test_large_refitted_folds_are_trained_in_turn(cramped, sample_dir, monkeypatch):
     assert most_fits_at_once(monkeypatch, leak_free_person_validation, cramped, sample_dir) == 1
+
+
+def test_a_large_ensemble_is_tuned_and_refitted_in_turn(cramped, sample_dir, monkeypatch):
+    assert most_fits_at_once(monkeypatch, tuned_ensemble_submission, cramped, sample_dir) == 1
