@@ -4,7 +4,7 @@ Fitted encodings stay DataFrames of (``feature``, ``category``, ...), because wr
 grow with the data.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,48 +32,64 @@ def encoded_name(column: str) -> str:
 
 @dataclass(frozen=True)
 class CategoryMap:
-    """A stored table of (``feature``, ``category``, ``value``, ``n_rows``), and its measured size.
+    """A stored table of (``feature``, ``category``, ``value``, ``n_rows``), and its measured size per feature.
 
-    ``n_rows`` is how often the category occurred where it was fitted, and ``widest`` the size of the largest row
-    whose category is short.
+    ``n_rows`` is how often the category occurred where it was fitted, and ``widest`` the size of a feature's largest
+    row whose category is short.
     """
 
     table: DataFrame
-    n_bytes: int
-    widest: int
+    n_bytes: Mapping[str, int]
+    widest: Mapping[str, int]
 
     @classmethod
     def measure(cls, stored: DataFrame) -> "CategoryMap":
         table = stored.select("feature", "category", "value", "n_rows").where("category is not null")
         size = row_bytes(table)
-        n_bytes, widest = table.agg(F.sum(size), F.max(F.when(F.expr(IS_SHORT), size))).first()
-        return cls(table, n_bytes or 0, widest or 1)
+        sizes = table.groupBy("feature").agg(F.sum(size), F.max(F.when(F.expr(IS_SHORT), size))).collect()
+        return cls(table, {name: total for name, total, _ in sizes}, {name: widest or 1 for name, _, widest in sizes})
 
     def attach(self, rows: DataFrame, targets: Mapping[str, str], row_key: str = "row_id") -> DataFrame:
         """For each column in ``targets``, add the value of its category under the target name; null if unseen.
 
-        All columns share one broadcast. If the table is too large for that, its most frequent categories are
-        broadcast, and only the rows that have some other category are shuffled.
+        As many columns as fit share one broadcast, which comes last so that no shuffle carries their values. Of the
+        other columns the most frequent categories are broadcast, and only rows with some rarer one are shuffled.
         """
         limit = BROADCAST_BYTES.get(rows.sparkSession)
-        keys = {target: f"_{column}_key" for column, target in targets.items()}
-        rows = rows.withColumns({keys[target]: _key(F.lit(column), column) for column, target in targets.items()})
-
-        def look_up(some_rows: DataFrame, table: DataFrame, n_bytes: int) -> DataFrame:
-            entries = table.select(_key(F.col("feature"), "category"), F.struct("value"))
-            for target, key in keys.items():
-                some_rows = LookupTable(entries.toDF(key, target), [key], n_bytes).join(some_rows, row_key=row_key)
-            return some_rows
-
-        if self.n_bytes <= limit:
-            found = look_up(rows, self.table, self.n_bytes)
-        else:
-            frequent = self.table.where(IS_SHORT).orderBy(F.desc("n_rows")).limit(max(limit, 0) // self.widest)
-            tried = look_up(rows, checkpoint(frequent), limit)
-            is_done = F.expr(" and ".join(f"({key} is null or {target} is not null)" for target, key in keys.items()))
-            others = checkpoint(tried.where(~is_done).drop(*keys))
-            found = tried.where(is_done).unionByName(look_up(others, self.table, self.n_bytes))
-        return found.withColumns({target: F.col(target)["value"] for target in keys}).drop(*keys.values())
+        small, large = {}, {}
+        for column in sorted(targets, key=lambda column: self._size([column])):
+            (small if self._size([*small, column]) <= limit else large)[column] = targets[column]
+        found = self._attach_large(rows, large, row_key, limit) if large else rows
+        found = _look_up(found, self._entries(small), self._size(small), small, row_key)
+        return found.withColumns({target: F.col(target)["value"] for target in targets.values()}).select(
+            *(f"`{column}`" for column in rows.columns), *targets.values()
+        )
+
+    def _size(self, columns: Iterable[str]) -> int:
+        return sum(self.n_bytes.get(column, 0) for column in columns)
+
+    def _entries(self, columns: Iterable[str]) -> DataFrame:
+        return self.table.where(F.col("feature").isin(list(columns)))
+
+    def _attach_large(self, rows: DataFrame, targets: Mapping[str, str], row_key: str, limit: int) -> DataFrame:
+        table, widest = self._entries(targets), max(self.widest.get(column, 1) for column in targets)
+        frequent = table.where(IS_SHORT).orderBy(F.desc("n_rows")).limit(max(limit, 0) // widest)
+        tried = _look_up(rows, checkpoint(frequent), limit, targets, row_key)
+        is_done = F.expr(" and ".join(f"({name} is null or {target} is not null)" for name, target in targets.items()))
+        others = checkpoint(tried.where(~is_done).drop(*targets.values()))
+        for column, target in targets.items():
+            others = _look_up(others, self._entries([column]), self._size([column]), {column: target}, row_key)
+        return tried.where(is_done).unionByName(others)
+
+
+def _look_up(rows: DataFrame, table: DataFrame, n_bytes: int, targets: Mapping[str, str], row_key: str) -> DataFrame:
+    """Add each value inside a struct, which tells a null value from a category that the table lacks."""
+    entries = table.select(_key(F.col("feature"), "category"), F.struct("value"))
+    for column, target in targets.items():
+        key = f"_{column}_key"
+        keyed = rows.withColumn(key, _key(F.lit(column), column))
+        rows = LookupTable(entries.toDF(key, target), [key], n_bytes).join(keyed, row_key=row_key).drop(key)
+    return rows
 
 
 def _key(feature: Column, category: str) -> Column:

@@ -13,10 +13,12 @@ from bagframe.features.feature_sets import PERSON_V2
 from bagframe.models import learners, recipes
 from bagframe.models.focal import FocalTraining
 from bagframe.models.validation import Fold, cross_validation
+from bagframe.operators.encoding import OutOfFoldEncoder
 from bagframe.operators.neighbours import nearest_neighbours
 from bagframe.plans import person_models, searches
 from bagframe.plans.person_validation import leak_free_person_validation
 from bagframe.plans.submission import tuned_ensemble_submission
+from tests.helpers import assert_same_rows, overridden, physical_plan
 
 
 @pytest.fixture
@@ -123,3 +125,19 @@ def test_large_refitted_folds_are_trained_in_turn(cramped, sample_dir, monkeypat
 
 def test_a_large_ensemble_is_tuned_and_refitted_in_turn(cramped, sample_dir, monkeypatch):
     assert most_fits_at_once(monkeypatch, tuned_ensemble_submission, cramped, sample_dir) == 1
+
+
+def check_only_the_large_column_is_shuffled(spark, encode: Callable[[DataFrame, list[str]], DataFrame]) -> None:
+    columns = {"few": "nullif(id % 3, 0)", "many": "nullif(id % 401, 0)", "some": "string(id % 7)"}
+    rows = spark.range(1_000).selectExpr(
+        "id as row_id", "int(id % 5) as fold", "int(id % 3) as y", *(f"{columns[name]} as {name}" for name in columns)
+    )
+    expected = encode(rows, list(columns)).toArrow()
+    with overridden(spark, {"spark.bagframe.broadcastBytes": "4000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        encoded = encode(rows, list(columns))
+        assert physical_plan(encoded).count("SortMergeJoin") == 1
+        assert_same_rows(encoded, expected)
+
+
+def test_out_of_fold_encoding_shuffles_only_for_a_large_column(spark):
+    check_only_the_large_column_is_shuffled(spark, lambda rows, columns: OutOfFoldEncoder(rows, columns).attach(rows))
