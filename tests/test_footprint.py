@@ -141,3 +141,7 @@ def check_only_the_large_column_is_shuffled(spark, encode: Callable[[DataFrame,
 
 def test_out_of_fold_encoding_shuffles_only_for_a_large_column(spark):
     check_only_the_large_column_is_shuffled(spark, lambda rows, columns: OutOfFoldEncoder(rows, columns).attach(rows))
+
+
+def test_large_models_per_class_are_trained_in_turn(cramped, sample_dir, monkeypatch):
+    assert most_fits_at_once(monkeypatch, person_models.importance_by_class, cramped, sample_dir) == 1
