@@ -13,7 +13,7 @@ from bagframe.features.feature_sets import PERSON_V2
 from bagframe.models import learners, recipes
 from bagframe.models.focal import FocalTraining
 from bagframe.models.validation import Fold, cross_validation
-from bagframe.operators.encoding import OutOfFoldEncoder
+from bagframe.operators.encoding import OutOfFoldEncoder, with_frequencies
 from bagframe.operators.neighbours import nearest_neighbours
 from bagframe.plans import person_models, searches
 from bagframe.plans.person_validation import leak_free_person_validation
@@ -145,3 +145,7 @@ def test_out_of_fold_encoding_shuffles_only_for_a_large_column(spark):
 
 def test_large_models_per_class_are_trained_in_turn(cramped, sample_dir, monkeypatch):
     assert most_fits_at_once(monkeypatch, person_models.importance_by_class, cramped, sample_dir) == 1
+
+
+def test_frequency_encoding_shuffles_only_for_a_large_column(spark):
+    check_only_the_large_column_is_shuffled(spark, lambda rows, columns: with_frequencies(rows, rows, columns))
