@@ -5,6 +5,7 @@ from collections.abc import Callable
 from dataclasses import replace
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,10 @@ from bagframe.models.validation import Fold, cross_validation
 from bagframe.operators.encoding import OutOfFoldEncoder, with_frequencies
 from bagframe.operators.neighbours import nearest_neighbours
 from bagframe.plans import person_models, searches
+from bagframe.plans.features import prepare_features_v2
 from bagframe.plans.person_validation import leak_free_person_validation
 from bagframe.plans.submission import tuned_ensemble_submission
-from tests.helpers import assert_same_rows, overridden, physical_plan
+from tests.helpers import assert_same_rows, overridden, physical_plan, read_csv_folder, read_input
 
 
 @pytest.fixture
@@ -149,3 +151,14 @@ def test_large_models_per_class_are_trained_in_turn(cramped, sample_dir, monkeyp
 
 def test_frequency_encoding_shuffles_only_for_a_large_column(spark):
     check_only_the_large_column_is_shuffled(spark, lambda rows, columns: with_frequencies(rows, rows, columns))
+
+
+def test_only_a_large_export_of_features_is_gzipped(spark, sample_dir, tmp_path):
+    n_test = len(read_input(sample_dir, "survey_test"))
+    with overridden(spark, {"spark.bagframe.plainCsvRows": str(n_test)}):
+        train = prepare_features_v2(spark, sample_dir, str(tmp_path)).where("split = 'train'").toPandas()
+    assert len(read_csv_folder(tmp_path / "csv" / "test_features")) == n_test
+    parts = (tmp_path / "csv" / "train_features").glob("*.csv.gz")
+    exported = pd.concat(pd.read_csv(part, float_precision="round_trip") for part in parts)
+    expected = train[["row_id", "bag_id", *PERSON_V2.features]]
+    assert exported.sort_values("row_id", ignore_index=True).equals(expected.sort_values("row_id", ignore_index=True))
