@@ -16,7 +16,7 @@ from bagframe.functions.weights import HOUSEHOLD_CLASS_WEIGHTS
 from bagframe.models import learners, recipes
 from bagframe.models.datasets import refitted_household_dataset
 from bagframe.models.learners import Learner, tree_learner
-from bagframe.models.validation import Recipe, cached, cross_validation, in_training_order, settings_table
+from bagframe.models.validation import Recipe, cross_validation, settings_table, training_table
 from bagframe.sources.sinks import write_csv, write_tables
 from bagframe.sources.tables import read_train, small_table
 from bagframe.sources.workspace import output_folder
@@ -50,8 +50,8 @@ def _rank_on_all_households(
     learner: Learner, train_features: DataFrame, names: Sequence[str] = HOUSEHOLD_V3.features
 ) -> Ranking:
     labelled = train_features.where("y is not null")
-    rows = labelled.select("bag_id", "y", learners.feature_vector(names).alias("features"))
-    with cached(in_training_order(rows, ["bag_id"], labelled.count())) as table:
+    rows = labelled.select("bag_id", "y", learners.feature_array(names).alias("features"))
+    with training_table(rows, ["bag_id"], labelled.count()) as table:
         model = learner.fit(table, by_class(HOUSEHOLD_CLASS_WEIGHTS))
     return learners.ranked_importances(model, names)
 

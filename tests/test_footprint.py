@@ -16,7 +16,7 @@ from bagframe.models.focal import FocalTraining
 from bagframe.models.validation import Fold, cross_validation
 from bagframe.operators.encoding import OutOfFoldEncoder, with_frequencies
 from bagframe.operators.neighbours import nearest_neighbours
-from bagframe.plans import person_models, searches
+from bagframe.plans import household_model, person_models, searches
 from bagframe.plans.features import prepare_features_v2
 from bagframe.plans.person_validation import leak_free_person_validation
 from bagframe.plans.submission import tuned_ensemble_submission
@@ -162,3 +162,8 @@ def test_only_a_large_export_of_features_is_gzipped(spark, sample_dir, tmp_path)
     exported = pd.concat(pd.read_csv(part, float_precision="round_trip") for part in parts)
     expected = train[["row_id", "bag_id", *PERSON_V2.features]]
     assert exported.sort_values("row_id", ignore_index=True).equals(expected.sort_values("row_id", ignore_index=True))
+
+
+def test_a_large_refit_on_all_households_leaves_the_memory_to_the_fit(cramped, sample_dir, persisted):
+    assert household_model.feature_importance(cramped, sample_dir).count() == 42
+    assert cache_forms(persisted) == [("array<float>", StorageLevel.DISK_ONLY)]
