@@ -1,7 +1,8 @@
 """Statistics of a household, computed from its own members only.
 
-Everything is a mergeable aggregate, so a hostel with millions of rows is reduced before it is shuffled. Modes
-and distinct counts go through a frequency table instead of holding a household's values in memory.
+Numbers are summed up by mergeable aggregates, so a hostel with millions of rows is reduced before it is shuffled.
+Modes and distinct counts come from the list of an ordinary household's members, and from a frequency table for a
+household that is too large to be listed.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bagframe.domain import DEGREE_LEVEL, FEW_VALUED, FULL_TIME_HOURS, INTERVIEW_YEAR, MANY_VALUED
 from bagframe.operators.counts import value_counts
+from bagframe.operators.joins import HotKeys
 
 AGE = f"({INTERVIEW_YEAR}D - year_of_birth)"
 FULL_TIME = f"hours_per_week >= {FULL_TIME_HOURS}"
@@ -103,7 +105,48 @@ def member_shares(rows: DataFrame, conditions: Mapping[str, Column], key: str =
 
 
 def _frequency_statistics(members: DataFrame, statistics: Sequence[str]) -> DataFrame:
-    """Distinct counts, modes and the share below the mean schooling, all from one frequency table."""
+    """Distinct counts, modes and the share below the mean schooling."""
+    members = members.select("bag_id", *_counted_columns(statistics))
+    hot = HotKeys(members, ["bag_id"])
+    if not hot.any():
+        return _from_lists(members, statistics)
+    ordinary, crowded = hot.separate(members)
+    return _from_lists(ordinary, statistics).unionByName(_from_counts(crowded, statistics))
+
+
+def _counted_columns(statistics: Sequence[str]) -> list[str]:
+    return sorted({COUNTED_COLUMNS[name] for name in statistics})
+
+
+def _first_longest_run(ascending: str) -> str:
+    """The commonest text of a sorted array, the first on ties; null if it holds none."""
+    length = "if(value is null, 0, if(value = run.value, run.n + 1, 1))"
+    start = "struct(string(null) as value, 0 as n, string(null) as best, 0 as most)"
+    leader = f"if({length} > run.most, value, run.best) as best, greatest({length}, run.most) as most"
+    return f"aggregate({ascending}, {start}, (run, value) -> struct(value, {length} as n, {leader})).best"
+
+
+def _from_lists(members: DataFrame, statistics: Sequence[str]) -> DataFrame:
+    """Each member is shuffled once. A frequency table would have nearly a row for each member and column."""
+
+    def formula(name: str) -> str:
+        values = f"members.{COUNTED_COLUMNS[name]}"
+        if name in DISTINCT_COUNTS:
+            return f"bigint(size(array_compact(array_distinct({values})))) as {name}"
+        if name in MODES:
+            return f"{_first_longest_run(f'sort_array(cast({values} as array<string>))')} as {name}"
+        return f"size(filter({values}, level -> level * n_levels < level_total)) / size(members) as {name}"
+
+    aggregates = [F.collect_list(F.struct(*_counted_columns(statistics))).alias("members")]
+    if BELOW_MEAN_EDUCATION in statistics:
+        level = COUNTED_COLUMNS[BELOW_MEAN_EDUCATION]
+        aggregates += [F.count(level).alias("n_levels"), F.sum(level).alias("level_total")]
+    listed = members.repartition("bag_id").groupBy("bag_id").agg(*aggregates)
+    return listed.selectExpr("bag_id", *map(formula, statistics))
+
+
+def _from_counts(members: DataFrame, statistics: Sequence[str]) -> DataFrame:
+    """All statistics from one frequency table, without holding a household's values in memory."""
 
     def aggregate(name: str) -> Column:
         belongs = f"feature = '{COUNTED_COLUMNS[name]}' and value is not null"
@@ -117,5 +160,5 @@ def _frequency_statistics(members: DataFrame, statistics: Sequence[str]) -> Data
         n_below = f"aggregate({steps}, 0L, (n, step) -> n + if(step.level * {n_known} < {total}, step.n_rows, 0))"
         return F.expr(f"{n_below} / sum(if(feature = '{COUNTED_COLUMNS[name]}', n_rows, 0)) as {name}")
 
-    counts = value_counts(members, sorted({COUNTED_COLUMNS[name] for name in statistics}), "string", by=["bag_id"])
+    counts = value_counts(members, _counted_columns(statistics), "string", by=["bag_id"])
     return counts.groupBy("bag_id").agg(*map(aggregate, statistics))

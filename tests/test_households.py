@@ -3,10 +3,10 @@
 from pyspark.sql import functions as F
 
 from bagframe.features.feature_sets import HOUSEHOLD_V3
-from bagframe.features.households import MODES, describe_households, member_shares
+from bagframe.features.households import COUNTED_COLUMNS, MODES, describe_households, member_shares
 from bagframe.features.members import leader_flags, percentile_ranks
 from bagframe.sources.tables import read_train
-from tests.helpers import frame, physical_plan
+from tests.helpers import assert_same_rows, frame, overridden, physical_plan
 
 
 def statistic(spark, name: str, column: str, *households: list) -> list:
@@ -70,3 +70,12 @@ def test_shares_follow_the_callers_conditions_and_key(spark):
     persons = [{"race": race, "hours_per_week": hours} for race in ("a", None) for hours in (50, 10, None, 45)]
     shares = member_shares(frame(spark, persons), {"overtime": F.col("hours_per_week") > 40}, key="race")
     assert [row.asDict() for row in shares.collect()] == [{"race": "a", "overtime": 0.5}]
+
+
+def test_only_crowded_households_need_a_frequency_table(spark, awkward_dir):
+    persons = read_train(spark, awkward_dir)
+    listed = describe_households(persons, list(COUNTED_COLUMNS))
+    assert "Generate" not in physical_plan(listed) and physical_plan(listed).count("Exchange") == 1
+    for crowded_above in ("1", "4"):
+        with overridden(spark, {"spark.bagframe.hotKeyRows": crowded_above}):
+            assert_same_rows(describe_households(persons, list(COUNTED_COLUMNS)), listed)
