@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from bagframe.features.feature_sets import PERSON_V2
 from bagframe.models import learners, recipes
 from bagframe.models.focal import FocalTraining
-from bagframe.models.validation import Fold, cross_validation
+from bagframe.models.validation import Fold, Recipe, cross_validation
+from bagframe.operators.counts import class_sizes
 from bagframe.operators.encoding import OutOfFoldEncoder, with_frequencies
 from bagframe.operators.neighbours import nearest_neighbours
 from bagframe.plans import household_model, person_models, searches
@@ -167,3 +168,25 @@ def test_only_a_large_export_of_features_is_gzipped(spark, sample_dir, tmp_path)
 def test_a_large_refit_on_all_households_leaves_the_memory_to_the_fit(cramped, sample_dir, persisted):
     assert household_model.feature_importance(cramped, sample_dir).count() == 42
     assert cache_forms(persisted) == [("array<float>", StorageLevel.DISK_ONLY)]
+
+
+def check_the_node_cache_changes_no_score(spark, cramped, monkeypatch, recipe: Recipe) -> None:
+    fit, models, scored = learners.Learner.fit, [], []
+
+    def noting(*arguments, **options):
+        models.append(fit(*arguments, **options))
+        return models[-1]
+
+    monkeypatch.setattr(learners.Learner, "fit", noting)
+    noise = [f"pmod(xxhash64(id, {seed}), 100)" for seed in range(6)]
+    for session in (spark, cramped):
+        rows = session.range(0, 900, numPartitions=2).selectExpr("id", f"int(({' + '.join(noise[:3])}) / 100) as y")
+        rows = rows.withColumn("features", learners.feature_vector(noise[1:]))
+        scored.append(recipe(Fold(0, rows, rows, class_sizes(rows))).drop("features"))
+    assert [model.getCacheNodeIds() for model in models] == [True, False]
+    assert_same_rows(*scored)
+
+
+def test_a_forest_caches_its_nodes_where_the_memory_allows(spark, cramped, monkeypatch):
+    recipe = recipes.three_classes(learners.FOREST, recipes.balanced)
+    check_the_node_cache_changes_no_score(spark, cramped, monkeypatch, recipe)
