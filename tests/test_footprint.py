@@ -190,3 +190,8 @@ def check_the_node_cache_changes_no_score(spark, cramped, monkeypatch, recipe: R
 def test_a_forest_caches_its_nodes_where_the_memory_allows(spark, cramped, monkeypatch):
     recipe = recipes.three_classes(learners.FOREST, recipes.balanced)
     check_the_node_cache_changes_no_score(spark, cramped, monkeypatch, recipe)
+
+
+@pytest.mark.parametrize("stage", [recipes.lower_against_rest, recipes.upper_against_middle])
+def test_both_stages_cache_their_nodes_where_the_memory_allows(spark, cramped, monkeypatch, stage):
+    check_the_node_cache_changes_no_score(spark, cramped, monkeypatch, stage(learners.FOREST, recipes.balanced))
