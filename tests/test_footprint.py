@@ -21,7 +21,7 @@ from bagframe.plans import household_model, person_models, searches
 from bagframe.plans.features import prepare_features_v2
 from bagframe.plans.person_validation import leak_free_person_validation
 from bagframe.plans.submission import tuned_ensemble_submission
-from tests.helpers import assert_same_rows, overridden, physical_plan, read_csv_folder, read_input
+from tests.helpers import assert_same_rows, overridden, physical_plan, read_csv_folder, read_input, write_inputs
 
 
 @pytest.fixture
@@ -195,3 +195,21 @@ def test_a_forest_caches_its_nodes_where_the_memory_allows(spark, cramped, monke
 @pytest.mark.parametrize("stage", [recipes.lower_against_rest, recipes.upper_against_middle])
 def test_both_stages_cache_their_nodes_where_the_memory_allows(spark, cramped, monkeypatch, stage):
     check_the_node_cache_changes_no_score(spark, cramped, monkeypatch, stage(learners.FOREST, recipes.balanced))
+
+
+def test_members_join_their_folds_in_single_precision(spark, tmp_path, monkeypatch):
+    joined = {}
+
+    def prepared(feature_set, _) -> DataFrame:
+        features = (f"double(id % 3) as {name}" for name in feature_set.features)
+        return spark.range(30).selectExpr("id as row_id", "id as bag_id", "int(id % 3) as y", *features)
+
+    def note_and_stop(rows: DataFrame, *_: object, **__: object) -> None:
+        joined.update(rows.dtypes)
+        raise InterruptedError
+
+    monkeypatch.setattr(searches, "training_features", prepared)
+    monkeypatch.setattr(searches, "lookup", note_and_stop)
+    with pytest.raises(InterruptedError):
+        searches.feature_version_comparison(spark, write_inputs(tmp_path))
+    assert joined == {"row_id": "bigint", "bag_id": "bigint", "y": "int", "features": "array<float>"}
