@@ -31,7 +31,9 @@ def target_encoding_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Many-valued columns of both splits as the share of the training persons who have the same value."""
     train = read_train(spark, data_dir)
-    encoded = with_frequencies(stack_splits(train, read_test(spark, data_dir)), train, FREQUENCY_ENCODED)
+    # Rows with a rare category are stored on their way to a shuffle, with every column that they have.
+    persons = stack_splits(train, read_test(spark, data_dir)).select("split", "row_id", *FREQUENCY_ENCODED)
+    encoded = with_frequencies(persons, train, FREQUENCY_ENCODED)
     return encoded.select("split", "row_id", *(f"{column}_freq" for column in FREQUENCY_ENCODED))
 
 

@@ -18,6 +18,7 @@ from bagframe.operators.counts import class_sizes
 from bagframe.operators.encoding import OutOfFoldEncoder, with_frequencies
 from bagframe.operators.neighbours import nearest_neighbours
 from bagframe.plans import household_model, person_models, searches
+from bagframe.plans.encodings import frequency_encode
 from bagframe.plans.features import prepare_features_v2
 from bagframe.plans.person_validation import leak_free_person_validation
 from bagframe.plans.submission import tuned_ensemble_submission
@@ -213,3 +214,13 @@ def test_members_join_their_folds_in_single_precision(spark, tmp_path, monkeypat
     with pytest.raises(InterruptedError):
         searches.feature_version_comparison(spark, write_inputs(tmp_path))
     assert joined == {"row_id": "bigint", "bag_id": "bigint", "y": "int", "features": "array<float>"}
+
+
+def test_frequency_encoding_stores_no_column_that_it_does_not_need(spark, tmp_path):
+    shared, unneeded = Path(spark.conf.get("spark.checkpoint.dir")), "x" * 1_000
+    persons = [{"interviewer_id": number, "education": unneeded} for number in range(500)]
+    earlier = set(shared.rglob("part-*"))
+    with overridden(spark, {"spark.bagframe.broadcastBytes": "2000"}):
+        encoded = frequency_encode(spark, write_inputs(tmp_path, survey_train=persons))
+    assert sum(file.stat().st_size for file in set(shared.rglob("part-*")) - earlier) < len(persons) * len(unneeded) / 2
+    assert [row.interviewer_id_freq for row in encoded.collect()] == [1 / 500] * 500
