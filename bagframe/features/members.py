@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bagframe.domain import CAPITAL_AMOUNTS
 from bagframe.features.households import AGE, FULL_TIME, describe_households, statistic_names
 from bagframe.operators.counts import spread, value_counts
-from bagframe.operators.joins import HotKeys, lookup
+from bagframe.operators.joins import HotKeys, Join, LookupTable, lookup
 from bagframe.operators.ordering import with_running_totals
 from bagframe.sources.workspace import checkpoint
 
@@ -85,9 +85,14 @@ def with_own_features(persons: DataFrame, *names: str) -> DataFrame:
     return persons.selectExpr("*", *(f"{OWN_FORMULAS[name]} as {name}" for name in names))
 
 
+def household_join(persons: DataFrame, statistics: Sequence[str] | Mapping[str, str]) -> Join:
+    """The join that adds their household's statistics to these persons, whatever columns they have by then."""
+    return LookupTable.measure(describe_households(persons, statistics), ["bag_id"]).join_for(persons)
+
+
 def with_household(persons: DataFrame, statistics: Sequence[str] | Mapping[str, str]) -> DataFrame:
     """Each person beside the statistics of their household, which are null for a person without one."""
-    return lookup(spread(persons), describe_households(persons, statistics), ["bag_id"]) if statistics else persons
+    return household_join(persons, statistics)(spread(persons)) if statistics else persons
 
 
 def leader_flags(persons: DataFrame) -> DataFrame:

@@ -11,11 +11,12 @@ from bagframe.concurrency import concurrently
 from bagframe.domain import CLASSES
 from bagframe.features.feature_sets import FEATURE_SETS, FeatureSet
 from bagframe.features.households import describe_households
-from bagframe.features.members import with_household
+from bagframe.features.members import household_join, with_household
 from bagframe.functions.aggregates import household_class
 from bagframe.functions.classes import class_code, ordinal_code
 from bagframe.functions.weights import signal_bonus, weightings
 from bagframe.operators.columns import present
+from bagframe.operators.counts import spread
 from bagframe.operators.encoding import (
     UNSEEN_CODE,
     CategoryMap,
@@ -24,6 +25,7 @@ from bagframe.operators.encoding import (
     encoded_name,
     target_encodings,
 )
+from bagframe.operators.joins import Join
 from bagframe.operators.limits import Limits, fit_limits
 from bagframe.sources import files
 from bagframe.sources.sinks import write_table
@@ -56,11 +58,15 @@ def assemble(feature_set: FeatureSet, persons: DataFrame, labelled: bool = False
 
 @dataclass(frozen=True)
 class TrainingRows:
-    """Assembled training rows with ``y``, and the same rows without a join behind them to count categories in."""
+    """Assembled training rows with ``y``, and the same rows without a join behind them to count categories in.
+
+    ``join`` leads from the latter to the former. Categories are encoded ahead of it, so that it shuffles no text.
+    """
 
     feature_set: FeatureSet
     assembled: DataFrame
     categorical: DataFrame
+    join: Join | None = None
 
     @classmethod
     def of(cls, feature_set: FeatureSet, train: DataFrame) -> "TrainingRows":
@@ -71,8 +77,11 @@ class TrainingRows:
             .withColumn("signal_bonus", signal_bonus())
             .withColumn("weight", weightings()["class_signal"])
         )
-        assembled = assemble(feature_set, persons, labelled=True)
-        return cls(feature_set, assembled, assembled if feature_set.per_household else persons)
+        if feature_set.per_household or not feature_set.household_statistics:
+            assembled = assemble(feature_set, persons, labelled=True)
+            return cls(feature_set, assembled, assembled)
+        members, join = spread(persons), household_join(persons, feature_set.household_statistics)
+        return cls(feature_set, join(members), members, join)
 
 
 @dataclass(frozen=True)
@@ -125,7 +134,7 @@ class Preprocessor:
 
     def _derive_training(self, training: TrainingRows) -> DataFrame:
         carried = present(training.assembled, [*self.feature_set.id_columns, *self.feature_set.targets, "signal_bonus"])
-        return self._derive(training.assembled, carried, unseen_encoding=None)
+        return self._derive(training.categorical, carried, unseen_encoding=None, join=training.join)
 
     def _fit_limits(self, derived: DataFrame) -> "Preprocessor":
         feature_set = self.feature_set
@@ -139,7 +148,9 @@ class Preprocessor:
         """The second half of ``transform``, for rows that are assembled already."""
         return self._limit(self._derive(assembled, carried or self.feature_set.id_columns, self.global_mean), fill)
 
-    def _derive(self, rows: DataFrame, carried: Sequence[str], unseen_encoding: float | None) -> DataFrame:
+    def _derive(
+        self, rows: DataFrame, carried: Sequence[str], unseen_encoding: float | None, join: Join | None = None
+    ) -> DataFrame:
         feature_set = self.feature_set
         codes = {column: f"{column}_code" for column in feature_set.coded}
         encodings = {column: encoded_name(column) for column in feature_set.target_encoded}
@@ -150,7 +161,7 @@ class Preprocessor:
             | {encoding: F.coalesce(encoding, unseen) for encoding in encodings.values()}
         )
         features = (f"double({feature_set.formulas.get(name, name)}) as {name}" for name in feature_set.features)
-        return encoded.selectExpr(*carried, *features)
+        return (join(encoded) if join else encoded).selectExpr(*carried, *features)
 
     def _limit(self, derived: DataFrame, fill: bool = True) -> DataFrame:
         return derived.withColumns({name: self.limits.applied(name, fill) for name in self.feature_set.features})

@@ -1,6 +1,6 @@
 """Joining many rows to a table with one row per key, whatever its size and however skewed the keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,9 @@ PIECES = "_pieces"
 MAX_HOT_KEYS = 100_000
 MAX_PIECES = 100_000
 
+# Joins the given rows to a table that has been measured already.
+Join = Callable[[DataFrame], DataFrame]
+
 
 def row_bytes(frame: DataFrame) -> Column:
     """The size of a row in memory: a word per field, plus its text and its arrays of numbers."""
@@ -50,10 +53,14 @@ class LookupTable:
         ``row_key`` is a column that tells the rows of one key apart. ``how`` is ``left``, ``inner``,
         ``left_semi`` or ``left_anti``.
         """
-        if self.n_bytes <= BROADCAST_BYTES.get(rows.sparkSession):
-            return rows.join(F.broadcast(self.table), list(self.keys), how)
-        hot = HotKeys(rows, self.keys)
-        return hot.scatter(rows, row_key).join(hot.replicate(self.table), [*self.keys, SALT], how).drop(SALT)
+        return self.join_for(rows, row_key=row_key, how=how)(rows)
+
+    def join_for(self, keyed: DataFrame, *, row_key: str = "row_id", how: str = "left") -> Join:
+        """``join`` for any rows with the same keys as ``keyed``, in which the hot ones are looked for only once."""
+        if self.n_bytes <= BROADCAST_BYTES.get(keyed.sparkSession):
+            return lambda rows: rows.join(F.broadcast(self.table), list(self.keys), how)
+        hot, salted = HotKeys(keyed, self.keys), [*self.keys, SALT]
+        return lambda rows: hot.scatter(rows, row_key).join(hot.replicate(self.table), salted, how).drop(SALT)
 
 
 def lookup(

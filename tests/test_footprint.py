@@ -10,7 +10,8 @@ import pytest
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from bagframe.features.feature_sets import PERSON_V2
+from bagframe.features import preprocessing
+from bagframe.features.feature_sets import PERSON_V1, PERSON_V2
 from bagframe.models import learners, recipes
 from bagframe.models.focal import FocalTraining
 from bagframe.models.validation import Fold, Recipe, cross_validation
@@ -22,7 +23,7 @@ from bagframe.plans.encodings import frequency_encode
 from bagframe.plans.features import prepare_features_v2
 from bagframe.plans.person_validation import leak_free_person_validation
 from bagframe.plans.submission import tuned_ensemble_submission
-from tests.helpers import assert_same_rows, overridden, physical_plan, read_csv_folder, read_input, write_inputs
+from tests.helpers import assert_same_rows, frame, overridden, physical_plan, read_csv_folder, read_input, write_inputs
 
 
 @pytest.fixture
@@ -224,3 +225,19 @@ def test_frequency_encoding_stores_no_column_that_it_does_not_need(spark, tmp_pa
         encoded = frequency_encode(spark, write_inputs(tmp_path, survey_train=persons))
     assert sum(file.stat().st_size for file in set(shared.rglob("part-*")) - earlier) < len(persons) * len(unneeded) / 2
     assert [row.interviewer_id_freq for row in encoded.collect()] == [1 / 500] * 500
+
+
+def test_persons_are_encoded_before_they_are_shuffled_to_their_households(spark, monkeypatch):
+    store, plans = preprocessing.checkpoint, []
+
+    def noting(rows: DataFrame) -> DataFrame:
+        plans.append(physical_plan(rows))
+        return store(rows)
+
+    persons = [{"bag_id": n // 2 or None, "occupation": "ab"[n % 3 :] or None, "label": "upper"} for n in range(60)]
+    expected = preprocessing.training_features(PERSON_V1, frame(spark, persons))
+    monkeypatch.setattr(preprocessing, "checkpoint", noting)
+    with overridden(spark, {"spark.bagframe.broadcastBytes": "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(preprocessing.training_features(PERSON_V1, frame(spark, persons)), expected)
+    after_the_join, before_the_join = plans[-1].split("SortMergeJoin")
+    assert "_occupation_key" in before_the_join and "occupation#" not in after_the_join
