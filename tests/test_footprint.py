@@ -20,7 +20,7 @@ from bagframe.operators.encoding import OutOfFoldEncoder, with_frequencies
 from bagframe.operators.neighbours import nearest_neighbours
 from bagframe.plans import household_model, person_models, searches
 from bagframe.plans.encodings import frequency_encode
-from bagframe.plans.features import prepare_features_v2
+from bagframe.plans.features import prepare_features_targeted, prepare_features_v2
 from bagframe.plans.person_validation import leak_free_person_validation
 from bagframe.plans.submission import tuned_ensemble_submission
 from tests.helpers import assert_same_rows, frame, overridden, physical_plan, read_csv_folder, read_input, write_inputs
@@ -241,3 +241,13 @@ def test_persons_are_encoded_before_they_are_shuffled_to_their_households(spark,
         assert_same_rows(preprocessing.training_features(PERSON_V1, frame(spark, persons)), expected)
     after_the_join, before_the_join = plans[-1].split("SortMergeJoin")
     assert "_occupation_key" in before_the_join and "occupation#" not in after_the_join
+
+
+def test_the_labels_and_parquet_of_a_large_split_are_packed_tightly(spark, tmp_path):
+    persons = [{"bag_id": number // 2, "label": "middle"} for number in range(20)]
+    data_dir, output = write_inputs(tmp_path / "in", survey_train=persons, survey_test=persons[:4]), tmp_path / "out"
+    with overridden(spark, {"spark.bagframe.plainCsvRows": "4"}):
+        assert prepare_features_targeted(spark, data_dir, str(output)).count() == 24
+    assert {part.parent.name for part in output.rglob("part-*.zstd.parquet")} == {"train"}
+    labels = pd.concat(map(pd.read_csv, (output / "csv" / "train_labels").glob("*.csv.gz")))
+    assert sorted(labels.itertuples(index=False)) == [(number, number // 2, 1) for number in range(20)]
