@@ -1,6 +1,6 @@
 """The household classifier: how good and how stable it is, what it relies on, and whether it is ready."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +16,7 @@ from bagframe.functions.weights import HOUSEHOLD_CLASS_WEIGHTS
 from bagframe.models import learners, recipes
 from bagframe.models.datasets import refitted_household_dataset
 from bagframe.models.learners import Learner, tree_learner
-from bagframe.models.validation import Recipe, cross_validation, settings_table, training_table
+from bagframe.models.validation import Recipe, cross_validation, room_for, settings_table, suited_to, training_table
 from bagframe.sources.sinks import write_csv, write_tables
 from bagframe.sources.tables import read_train, small_table
 from bagframe.sources.workspace import output_folder
@@ -51,8 +51,9 @@ def _rank_on_all_households(
 ) -> Ranking:
     labelled = train_features.where("y is not null")
     rows = labelled.select("bag_id", "y", learners.feature_array(names).alias("features"))
-    with training_table(rows, ["bag_id"], labelled.count()) as table:
-        model = learner.fit(table, by_class(HOUSEHOLD_CLASS_WEIGHTS))
+    n_rows = labelled.count()
+    with training_table(rows, ["bag_id"], n_rows) as table:
+        model = suited_to(learner, table.sparkSession, n_rows).fit(table, by_class(HOUSEHOLD_CLASS_WEIGHTS))
     return learners.ranked_importances(model, names)
 
 
@@ -61,6 +62,16 @@ def _prepare_and_rank(learner: Learner, households: TrainingRows) -> Ranking:
     return _rank_on_all_households(learner, features)
 
 
+def _validate_and_refit(
+    learner: Learner, households: TrainingRows, refit: Callable[[], Ranking]
+) -> tuple[DataFrame, Ranking]:
+    """The refit runs beside the folds only if the memory holds the households twice."""
+    spark = households.assembled.sparkSession
+    steps = [partial(_held_out, learner, households), refit]
+    scored, ranking = concurrently(spark, steps, at_most=room_for(spark, households.assembled.count()))
+    return scored, ranking
+
+
 def _importance_table(spark: SparkSession, ranking: Ranking) -> DataFrame:
     largest = ranking[0][1] or 1.0
     return small_table(
@@ -100,7 +111,7 @@ def train_stability_v3(
             store.save(households)
         return _rank_on_all_households(learner, store.training_features(HOUSEHOLD_V3))
 
-    scored, ranking = concurrently(spark, [partial(_held_out, learner, households), refit])
+    scored, ranking = _validate_and_refit(learner, households, refit)
     write_tables(
         output_dir,
         results=metrics.with_gains(metrics.score(scored)),

@@ -251,3 +251,23 @@ def test_the_labels_and_parquet_of_a_large_split_are_packed_tightly(spark, tmp_p
     assert {part.parent.name for part in output.rglob("part-*.zstd.parquet")} == {"train"}
     labels = pd.concat(map(pd.read_csv, (output / "csv" / "train_labels").glob("*.csv.gz")))
     assert sorted(labels.itertuples(index=False)) == [(number, number // 2, 1) for number in range(20)]
+
+
+def check_the_refit_waits_for_the_folds(monkeypatch, job: Callable[..., DataFrame], session, folder: Path) -> None:
+    events = []
+
+    def wait_and_stop(*_: object) -> None:
+        events.append("started")
+        time.sleep(1)
+        events.append("ended")
+        raise InterruptedError
+
+    monkeypatch.setattr(household_model, "refitted_household_dataset", wait_and_stop)
+    monkeypatch.setattr(preprocessing.Preprocessor, "fit_transform", wait_and_stop)
+    with pytest.raises(InterruptedError):
+        job(session, write_inputs(folder, survey_train=[{"bag_id": n, "label": "lower"} for n in range(500)]))
+    assert events[:2] == ["started", "ended"]
+
+
+def test_many_households_are_refitted_after_their_folds(cramped, tmp_path, monkeypatch):
+    check_the_refit_waits_for_the_folds(monkeypatch, household_model.train_stability_v3, cramped, tmp_path)
