@@ -148,7 +148,7 @@ def acceptance_criteria(macro_f1: float, lower_f1: float, fold_deviation: float,
 def acceptance_check(spark: SparkSession, data_dir: str, model: str = HOUSEHOLD_MODEL) -> DataFrame:
     """Train the household model and say, criterion by criterion, whether it is ready to submit."""
     learner, households = tree_learner(model), _training_households(spark, data_dir)
-    scored, ranking = concurrently(spark, [partial(fit, learner, households) for fit in (_held_out, _prepare_and_rank)])
+    scored, ranking = _validate_and_refit(learner, households, partial(_prepare_and_rank, learner, households))
     overall, a_fold = concurrently(spark, [metrics.score(scored).first, metrics.fold_scores(scored).first])
     criteria = acceptance_criteria(overall.macro_f1, overall.f1_lower, a_fold.std_macro_f1, ranking)
     ready = all(criterion.passed for criterion in criteria)

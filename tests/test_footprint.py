@@ -271,3 +271,7 @@ def check_the_refit_waits_for_the_folds(monkeypatch, job: Callable[..., DataFram
 
 def test_many_households_are_refitted_after_their_folds(cramped, tmp_path, monkeypatch):
     check_the_refit_waits_for_the_folds(monkeypatch, household_model.train_stability_v3, cramped, tmp_path)
+
+
+def test_accepting_a_model_of_many_households_refits_after_the_folds(cramped, tmp_path, monkeypatch):
+    check_the_refit_waits_for_the_folds(monkeypatch, household_model.acceptance_check, cramped, tmp_path)
