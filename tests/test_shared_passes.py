@@ -87,3 +87,22 @@ def test_a_setting_that_shared_passes_lack_is_left_to_spark_ml(spark, sharing):
     recipe = recipes.three_classes(SMALL_FOREST.pin(impurity="entropy"), recipes.balanced)
     (first,), (second,) = (held_out(noisy_rows(session), recipe, n_folds=1) for session in (spark, sharing))
     assert first.equals(second)
+
+
+def test_boosted_trials_without_chance_equal_single_fits(spark, sharing, monkeypatch):
+    boosted = learners.BOOSTED_TREES.pin(featureSubsetStrategy="1.0")
+    trials = [
+        boosted.pin(maxIter=8, maxDepth=1, stepSize=0.3),
+        boosted.pin(maxIter=3, maxDepth=3, minInstancesPerNode=150, minInfoGain=0.01),
+    ]
+    for gap in gaps(spark, sharing, monkeypatch, *(recipes.three_classes(each, recipes.balanced) for each in trials)):
+        assert gap.max() < 1e-5
+
+
+def test_each_fold_is_boosted_on_its_own_features_and_unlabelled_rows_are_scored(sharing, monkeypatch):
+    forbid_single_fits(monkeypatch)
+    per_fold = [learners.feature_vector([f"(id + {fold}) % 3"]).alias(f"features_{fold}") for fold in range(5)]
+    rows = sharing.range(600).selectExpr("id", "int(id % 5) as fold", "if(id < 570, int(id % 3), null) as y")
+    boosted = learners.BOOSTED_TREES.pin(maxIter=2, maxDepth=2, subsamplingRate=0.6)
+    (scored,) = held_out(rows.select("*", *per_fold), recipes.three_classes(boosted, recipes.balanced))
+    assert scored.y_pred.tolist() == [number % 3 for number in range(600)]
