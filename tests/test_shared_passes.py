@@ -106,3 +106,10 @@ def test_each_fold_is_boosted_on_its_own_features_and_unlabelled_rows_are_scored
     boosted = learners.BOOSTED_TREES.pin(maxIter=2, maxDepth=2, subsamplingRate=0.6)
     (scored,) = held_out(rows.select("*", *per_fold), recipes.three_classes(boosted, recipes.balanced))
     assert scored.y_pred.tolist() == [number % 3 for number in range(600)]
+
+
+def test_each_row_weighting_without_chance_equals_a_single_fit(spark, sharing, monkeypatch):
+    tree = learners.FOREST.pin(numTrees=1, maxDepth=5, featureSubsetStrategy="1.0", bootstrap=False)
+    tried = recipes.under_each(tree.pin(minInstancesPerNode=40), weightings().values())
+    for gap in gaps(spark, sharing, monkeypatch, *tried):
+        assert gap.max() < 1e-5
