@@ -113,3 +113,9 @@ def test_each_row_weighting_without_chance_equals_a_single_fit(spark, sharing, m
     tried = recipes.under_each(tree.pin(minInstancesPerNode=40), weightings().values())
     for gap in gaps(spark, sharing, monkeypatch, *tried):
         assert gap.max() < 1e-5
+
+
+def test_both_boosted_stages_without_chance_equal_single_fits(spark, sharing, monkeypatch):
+    boosted = learners.BOOSTED_TREES.pin(maxIter=3, maxDepth=2, featureSubsetStrategy="1.0")
+    for gap in gaps(spark, sharing, monkeypatch, *recipes.two_stages(boosted, weightings()["class_only"], 2.0)):
+        assert gap.max() < 1e-5
