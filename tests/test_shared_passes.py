@@ -119,3 +119,16 @@ def test_both_boosted_stages_without_chance_equal_single_fits(spark, sharing, mo
     boosted = learners.BOOSTED_TREES.pin(maxIter=3, maxDepth=2, featureSubsetStrategy="1.0")
     for gap in gaps(spark, sharing, monkeypatch, *recipes.two_stages(boosted, weightings()["class_only"], 2.0)):
         assert gap.max() < 1e-5
+
+
+def test_boosted_trees_and_a_forest_share_their_passes(sharing, monkeypatch):
+    forbid_single_fits(monkeypatch)
+    sharing.conf.set("spark.bagframe.model.boostedTrees", '{"maxIter": 3, "featureSubsetStrategy": "0.7"}')
+    next_levels, passes = trees._next_levels, []
+    monkeypatch.setattr(trees, "_next_levels", lambda *arguments: passes.append(None) or next_levels(*arguments))
+    with cross_validation(noisy_rows(sharing).withColumnRenamed("id", "row_id"), "row_id") as validation:
+        blended = held_out_blend(validation).toPandas()
+    assert len(passes) == 6 and sorted(blended.row_id) == list(range(N_ROWS))
+    boosted, forest, blend = (np.stack(blended[name]) for name in ("p_boosted", "p_forest", "p_blend"))
+    assert np.allclose(blend, (boosted + forest) / 2) and not np.allclose(boosted, forest)
+    assert np.allclose(blend.sum(axis=1), 1) and (blend.argmax(axis=1) == blended.y_true).mean() > 0.5
