@@ -28,3 +28,9 @@ def test_a_saved_regression_has_the_optimum_of_spark_ml(spark, monkeypatch, tmp_
     rows = households(spark).select(learners.feature_vector(FEATURES.features).alias("features"))
     scored = (learners.with_probabilities(model, rows) for model in (expected, PipelineModel.load(f"{tmp_path}/model")))
     assert np.allclose(*(each.drop("features").toPandas() for each in scored), rtol=0, atol=1e-5)
+
+
+def test_training_on_many_households_does_not_shuffle_them(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "repartition", None)
+    with overridden(spark, AS_IF_LARGE):
+        assert serving._fit_balanced(learners.LOGISTIC, households(spark), FEATURES).numClasses == 3
