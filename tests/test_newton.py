@@ -34,3 +34,11 @@ def test_training_on_many_households_does_not_shuffle_them(spark, monkeypatch):
     monkeypatch.setattr(type(spark.range(0)), "repartition", None)
     with overridden(spark, AS_IF_LARGE):
         assert serving._fit_balanced(learners.LOGISTIC, households(spark), FEATURES).numClasses == 3
+
+
+def test_the_folds_of_a_regression_reach_the_optimum_together(spark, monkeypatch):
+    (expected,) = held_out(noisy_rows(spark), recipes.three_classes(CONVERGED, recipes.balanced), n_folds=2)
+    forbid_single_fits(monkeypatch)
+    with overridden(spark, AS_IF_LARGE):
+        (scored,) = held_out(noisy_rows(spark), recipes.three_classes(learners.LOGISTIC, recipes.balanced), n_folds=2)
+    assert scored.dtypes.equals(expected.dtypes) and np.allclose(scored, expected, rtol=0, atol=1e-5)
