@@ -1,8 +1,9 @@
 """Training rows as cached blocks of arrays, which any number of fits read in the same pass."""
 
+import math
 import pickle
 import sys
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,12 @@ BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 LEFT_OUT = -1
 
+# A task sorts this many bytes of rows into strata at once, and cuts them into blocks of at most this many rows.
+SORTED_BYTES, STRATUM_ROWS = 100_000_000, 32_768
+
+# Weights that would lead to more strata than this stay with their rows.
+MOST_STRATA = 64
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -46,6 +53,10 @@ class Fit:
                 is_own &= block["y"] != code
         return np.flatnonzero(is_own)
 
+    def learns_from(self, block: Block) -> bool:
+        """Whether to learn from a block whose rows all have the same fold and class."""
+        return block["fold"].item() != self.fold and self.targets[block["y"].item()] != LEFT_OUT
+
 
 def as_array(column: pa.Array) -> np.ndarray:
     """A column of numbers as a vector, and one of features as a matrix. Like Spark ML, it refuses NaN and infinity."""
@@ -56,8 +67,45 @@ def as_array(column: pa.Array) -> np.ndarray:
     return values
 
 
-def cached_blocks(rows: DataFrame, prepare: Callable[[Block], Block] = dict, partitions: int | None = None) -> RDD:
-    """All rows as blocks, dealt out evenly if ``partitions`` is given. The caller unpersists them."""
+def in_batches(blocks: Iterable[Block], n_bytes: int) -> Iterator[list[Block]]:
+    """Lists of consecutive blocks, each ending as soon as it holds so many bytes."""
+    batch, size = [], 0
+    for block in blocks:
+        batch.append(block)
+        size += sum(values.nbytes for values in block.values())
+        if size >= n_bytes:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
+def _equal_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which rows that agree in all the columns follow each other, and the places where they change."""
+    order = np.lexsort(columns)
+    return order, 1 + np.flatnonzero(np.any([np.diff(column.take(order)) != 0 for column in columns], axis=0))
+
+
+def by_stratum(blocks: Iterable[Block], weights: Sequence[str]) -> Iterator[Block]:
+    """The same rows in blocks of one fold and class each, so that a fit learns from all of a block or from none.
+
+    Rows are also kept apart by their weights, if those take few values. What a block's rows share of these columns
+    is stored as a single value. Matrices are turned to have a line for each feature.
+    """
+    for batch in in_batches(blocks, SORTED_BYTES):
+        whole = {name: np.concatenate([block[name] for block in batch]) for name in batch[0]}
+        order, changes = _equal_rows([whole[name] for name in ("fold", "y", *weights)])
+        if len(changes) >= MOST_STRATA:
+            order, changes = _equal_rows([whole["fold"], whole["y"]])
+        for stratum in np.split(order, changes):
+            for rows in np.array_split(stratum, math.ceil(len(stratum) / STRATUM_ROWS)):
+                block = {name: np.ascontiguousarray(values.take(rows, axis=0).T) for name, values in whole.items()}
+                shared = [name for name in ("fold", "y", *weights) if (block[name] == block[name][0]).all()]
+                yield block | {name: block[name][:1].copy() for name in shared}
+
+
+def as_blocks(rows: DataFrame, prepare: Callable[[Block], Block] = dict, partitions: int | None = None) -> RDD:
+    """All rows as blocks, dealt out evenly if ``partitions`` is given."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -66,4 +114,9 @@ def cached_blocks(rows: DataFrame, prepare: Callable[[Block], Block] = dict, par
 
     packed = rows.mapInArrow(pack, "block binary")
     packed = packed.repartition(partitions) if partitions else packed
-    return packed.rdd.map(lambda row: pickle.loads(row.block)).persist(BLOCK_STORAGE)
+    return packed.rdd.map(lambda row: pickle.loads(row.block))
+
+
+def cached_blocks(rows: DataFrame) -> RDD:
+    """All rows as blocks, which the caller unpersists."""
+    return as_blocks(rows).persist(BLOCK_STORAGE)

@@ -1,4 +1,4 @@
-"""What a task does for one level of a tree: tally its rows by node, feature and bin, or choose splits from tallies.
+"""Trees on binned features, and the choice of their next splits from totals by node, feature and bin.
 
 The rules are Spark ML's: Gini gain on bootstrap samples in a forest, variance gain on the log loss's gradient in
 boosting, and a fresh choice of candidate features for every node.
@@ -8,7 +8,6 @@ import math
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 from pyspark import cloudpickle
@@ -22,11 +21,8 @@ BINS = 32
 # Amounts are whole multiples of one part in this many. Their sums are then exact, in whatever order they are added.
 RESOLUTION = 2.0**20
 
-# Up to this many histograms per feature, two features are tallied in one step and their table still fits the cache.
-MOST_PAIRED = 12
-
-# Beyond this many, only one feature's histograms fit the cache, so they are filled from several blocks at once.
-MOST_CACHED = 50
+# Up to this many nodes in a level, testing all rows for each node is quicker than looking up each row's own test.
+FEW_NODES = 16
 
 # For each node of a level, the feature that it tests and the last bin that goes left. That is ``BINS`` in a leaf.
 Level = tuple[np.ndarray, np.ndarray]
@@ -44,19 +40,28 @@ class Tree:
     levels: Sequence[Level] = ()
     values: np.ndarray | None = None
 
-    def nodes(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The node that each of the rows reaches below the last level."""
-        starts, nodes = rows * bins.shape[1], np.zeros(1, np.intp)
+    def nodes(self, bins: np.ndarray) -> np.ndarray:
+        """The node that each row reaches below the last level. ``bins`` has a line for each feature."""
+        n_rows = bins.shape[1]
+        nodes = np.zeros(n_rows, np.uint8)
         for feature, last_left in self.levels:
-            nodes = nodes + nodes + (bins.take(starts + feature.take(nodes)) > last_left.take(nodes))
-        return nodes if self.levels else np.zeros_like(rows)
-
-
-def margins(block: Block, fit: Fit, rows: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
+            if len(feature) == 1:
+                goes_right = bins[feature[0]] > last_left[0]
+            elif len(feature) <= FEW_NODES:
+                is_own = nodes == np.arange(len(feature), dtype=np.uint8)[:, None]
+                goes_right = (is_own & (bins[feature] > last_left[:, None])).any(axis=0)
+            else:
+                nodes = nodes.astype(np.intp, copy=False)
+                goes_right = bins.take((feature * n_rows).take(nodes) + np.arange(n_rows)) > last_left.take(nodes)
+            nodes = nodes + nodes + goes_right.view(np.uint8)
+        return nodes
+
+
+def margins(block: Block, fit: Fit, trees: Sequence[Tree]) -> np.ndarray:
     """The margins that the block has stored for a boosted fit, if any, plus those of further trees."""
-    total = block[fit.name] if fit.name in block else np.zeros(len(rows), np.float32)
+    total = block[fit.name] if fit.name in block else np.zeros(len(block["ticket"]), np.float32)
     for tree in trees:
-        total = total + tree.values.astype(np.float32).take(tree.nodes(block[fit.features], rows))
+        total = total + tree.values.astype(np.float32).take(tree.nodes(block[fit.features]))
     return total
 
 
@@ -86,7 +91,7 @@ class Growth:
     def best_splits(self, totals: np.ndarray) -> tuple[Level, np.ndarray]:
         """The level that the totals of all rows lead to, and each child's boosting step or weights by outcome."""
         settings, (_, n_nodes, n_outcomes) = self.fit.settings, self.shape
-        left = totals.transpose(0, 2, 1, 3).cumsum(axis=3)
+        left = totals.cumsum(axis=3)
         sides = np.stack([left, left[..., -1:] - left], axis=1).reshape(len(totals), 2, n_nodes, -1)
         weights = sides[1 : 1 + n_outcomes].sum(axis=0)
         means = sides[-n_outcomes:] / np.maximum(weights, 1 / RESOLUTION)
@@ -113,85 +118,3 @@ def leaf_shares(weights: np.ndarray) -> np.ndarray:
         span = len(pooled) // len(weights)
         pooled = np.where(is_leaf.repeat(span)[:, None], weights.repeat(span, axis=0), pooled)
     return pooled / np.maximum(pooled.sum(axis=1, keepdims=True), 1 / RESOLUTION)
-
-
-def _draw_counts(fit: Fit) -> np.ndarray:
-    """How often a tree takes a row, for each of 65,536 equally likely tickets."""
-    rate, tickets = fit.settings["subsamplingRate"], (np.arange(2**16) + 0.5) / 2**16
-    if is_boosted(fit) or not fit.settings["bootstrap"]:
-        return (tickets < rate).astype(np.uint8)
-    poisson = np.cumsum([math.exp(-rate) * rate**count / math.factorial(count) for count in range(16)])
-    return np.searchsorted(poisson, tickets).astype(np.uint8)
-
-
-def _exact(amounts: np.ndarray) -> np.ndarray:
-    return (np.rint(amounts * RESOLUTION) / RESOLUTION).astype(float)
-
-
-class Tally:
-    """One task's histograms for a ``Growth``. Counts and weights are summed together, as complex numbers."""
-
-    def __init__(self, growth: Growth):
-        n_candidates, n_nodes, n_outcomes = growth.shape
-        self._growth, self._n_outcomes = growth, n_outcomes
-        self._width = 2 if n_nodes * n_outcomes <= MOST_PAIRED else 1
-        self._candidates = np.pad(growth.candidates(), ((0, 0), (0, n_candidates % self._width)))
-        cells = math.ceil(n_candidates / self._width), n_nodes * n_outcomes * BINS**self._width
-        self._sums = [np.zeros(cells, kind) for kind in ([complex, float] if is_boosted(growth.fit) else [complex])]
-        self._draw_counts = _draw_counts(growth.fit)
-        self._takes_all = (self._draw_counts == 1).all()
-        self._shuffler = growth.random(0).integers(2**32, dtype=np.uint32) | 1
-
-    def add(self, blocks: Sequence[Block]) -> None:
-        for some in batched(blocks, len(blocks) if len(self._candidates) * self._n_outcomes > MOST_CACHED else 1):
-            cells, histograms, *amounts = map(np.concatenate, zip(*map(self._entries, some)))
-            starts = histograms * BINS**self._width
-            for place, own_cells in enumerate(cells.T):
-                keys = starts + own_cells
-                for sums, amount in zip(self._sums, amounts):
-                    np.add.at(sums[place], keys, amount)
-
-    def _entries(self, block: Block) -> tuple[np.ndarray, ...]:
-        """For each row that the tree draws: its cells, the histogram that they lie in, and the amounts to add."""
-        fit, tree = self._growth.fit, self._growth.tree
-        rows, counts, drawn = fit.rows(block), 1, slice(None)
-        margin = margins(block, fit, rows, self._growth.recent) if is_boosted(fit) else None
-        if not self._takes_all:
-            counts = self._draw_counts.take(block["ticket"].take(rows).view(np.uint32) * self._shuffler >> 16)
-            drawn = np.flatnonzero(counts > 0)
-            rows, counts = rows.take(drawn), counts.take(drawn)
-
-        bins, weights = block[fit.features], block[fit.weight].take(rows)
-        nodes, targets = tree.nodes(bins, rows), np.take(fit.targets, block["y"].take(rows))
-        sizes = np.empty(len(rows), complex)
-        sizes.real, sizes.imag = counts, counts * _exact(weights)
-        if margin is None:
-            return self._cells(bins, rows, nodes), nodes * self._n_outcomes + targets, sizes
-        signs = 2 * targets.astype(np.float32) - 1
-        residuals = 2 * (signs - np.tanh(margin[drawn])) if tree.number else signs
-        return self._cells(bins, rows, nodes), nodes, sizes, _exact(weights * residuals)
-
-    def _cells(self, bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        if len(self._candidates) == 1:
-            cells = bins.take(rows, axis=0).take(self._candidates[0], axis=1)
-        else:
-            places = self._candidates.take(nodes, axis=0)
-            places += (rows * bins.shape[1])[:, None]
-            cells = bins.take(places)
-        if self._width == 2:
-            pairs = cells.view("<u2")
-            cells = (pairs & 255) * BINS + (pairs >> 8)
-        return cells
-
-    def totals(self) -> np.ndarray:
-        """The count, the weight of each outcome and any weighted residual, each by candidate, node and bin."""
-        n_candidates, n_nodes, n_outcomes = self._growth.shape
-
-        def by_outcome(sums: np.ndarray) -> np.ndarray:
-            sums = sums.reshape(-1, n_nodes, n_outcomes, *[BINS] * self._width)
-            if self._width == 2:
-                sums = np.stack([sums.sum(axis=4), sums.sum(axis=3)], axis=1).reshape(-1, n_nodes, n_outcomes, BINS)
-            return np.moveaxis(sums[:n_candidates], 2, 0)
-
-        sizes, *residuals = map(by_outcome, self._sums)
-        return np.concatenate([sizes.real.sum(axis=0, keepdims=True), sizes.imag, *residuals])

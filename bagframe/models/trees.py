@@ -10,14 +10,14 @@ from collections import deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched
 
 import numpy as np
 from pyspark import RDD, cloudpickle
 from pyspark.sql import DataFrame
 
-from bagframe.models.blocks import BLOCK_STORAGE, Block, Fit, as_array, cached_blocks
-from bagframe.models.splits import BINS, Growth, Level, Tally, Tree, is_boosted, leaf_shares, margins
+from bagframe.models import tallies
+from bagframe.models.blocks import BLOCK_STORAGE, Block, Fit, as_array, as_blocks, by_stratum
+from bagframe.models.splits import BINS, Growth, Level, Tree, is_boosted, leaf_shares, margins
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -35,9 +35,6 @@ EDGE_ROWS = 20_000
 # A pass takes on trees until they have this many histograms, about 130 MB in a task, or there are this many.
 PASS_HISTOGRAMS, PASS_TREES = 250_000, 100
 
-# A task tallies this many blocks for one tree before it turns to the next, so that the histograms stay in its cache.
-BLOCKS_AT_ONCE = 16
-
 # Boosting stores the rows' margins after this many trees, and applies the trees since then in every pass.
 UNSTORED_TREES = 6
 
@@ -59,8 +56,9 @@ def _edges(values: np.ndarray) -> np.ndarray:
 
 
 def _binned(features: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
+    """The bins of the rows, with a line for each feature."""
     columns = zip(np.ascontiguousarray(features.T), edges, strict=True)
-    return np.stack([(column > cuts[:, None]).sum(axis=0, dtype=np.uint8) for column, cuts in columns], axis=1)
+    return np.stack([(column > cuts[:, None]).sum(axis=0, dtype=np.uint8) for column, cuts in columns])
 
 
 @dataclass(frozen=True)
@@ -75,8 +73,7 @@ class Ensemble:
         return _binned(features, self.edges)
 
     def probabilities(self, bins: np.ndarray) -> np.ndarray:
-        rows = np.arange(len(bins))
-        total = sum(tree.values.take(tree.nodes(bins, rows), axis=0) for tree in self.trees)
+        total = sum(tree.values.take(tree.nodes(bins), axis=0) for tree in self.trees)
         return (1 + np.tanh(total) * [-1, 1]) / 2 if is_boosted(self.fit) else total / total.sum(axis=1, keepdims=True)
 
 
@@ -84,12 +81,7 @@ def _next_levels(blocks: RDD, growths: Sequence[Growth]) -> dict[int, tuple[Leve
     """One pass: the best splits for each of the growths, by its position."""
 
     def tally(own_blocks: Iterable[Block]) -> Iterator[tuple]:
-        tallies = dict(enumerate(map(Tally, growths)))
-        for some in batched(own_blocks, BLOCKS_AT_ONCE):
-            for each in tallies.values():
-                each.add(some)
-        for place in range(len(growths)):
-            totals = tallies.pop(place).totals()
+        for place, totals in enumerate(tallies.totals(growths, own_blocks)):
             is_filled = totals[0] > 0
             yield place, (is_filled, totals.reshape(len(totals), -1).compress(is_filled.ravel(), axis=1))
 
@@ -98,8 +90,9 @@ def _next_levels(blocks: RDD, growths: Sequence[Growth]) -> dict[int, tuple[Leve
         for place, (is_filled, filled) in parts:
             if place not in totals:
                 totals[place] = np.zeros((len(filled), *is_filled.shape))
+            cells = np.flatnonzero(is_filled)
             for total, amounts in zip(totals[place], filled):
-                total[is_filled] += amounts
+                total.ravel()[cells] += amounts
         return ((place, growths[place].best_splits(total)) for place, total in totals.items())
 
     histograms = sum(math.prod(growth.shape) for growth in growths)
@@ -119,7 +112,7 @@ def _take_pass(waiting: deque[Growth]) -> list[Growth]:
 
 
 def _with_margins(boosted: Sequence[Growth], unneeded: set[str], block: Block) -> Block:
-    updated = {each.fit.name: margins(block, each.fit, each.fit.rows(block), each.recent) for each in boosted}
+    updated = {each.fit.name: margins(block, each.fit, each.recent) for each in boosted if each.fit.learns_from(block)}
     return {name: values for name, values in block.items() if name not in unneeded} | updated
 
 
@@ -162,7 +155,7 @@ def train(rows: DataFrame, n_rows: int, fits: Sequence[Fit]) -> list[Ensemble]:
     edges = {name: list(map(_edges, as_array(some[name].combine_chunks()).T)) for name in names}
 
     def binned(block: Block) -> Block:
-        return block | {name: _binned(block[name], edges[name]) for name in names}
+        return block | {name: np.ascontiguousarray(_binned(block[name], edges[name]).T) for name in names}
 
     first_trees = [
         Growth(fit, len(edges[fit.features]), Tree(number))
@@ -170,5 +163,7 @@ def train(rows: DataFrame, n_rows: int, fits: Sequence[Fit]) -> list[Ensemble]:
         for number in range(1 if is_boosted(fit) else fit.settings["numTrees"])
     ]
     # Each task sends tallies of its own for every node, so there are no more tasks than cores.
-    finished = _grow(cached_blocks(rows, binned, rows.sparkSession.sparkContext.defaultParallelism), first_trees)
+    blocks = as_blocks(rows, binned, rows.sparkSession.sparkContext.defaultParallelism)
+    strata = blocks.mapPartitions(partial(by_stratum, weights=sorted({fit.weight for fit in fits})))
+    finished = _grow(strata.persist(BLOCK_STORAGE), first_trees)
     return [Ensemble(fit, edges[fit.features], finished[fit.name]) for fit in fits]
