@@ -275,3 +275,10 @@ def test_many_households_are_refitted_after_their_folds(cramped, tmp_path, monke
 
 def test_accepting_a_model_of_many_households_refits_after_the_folds(cramped, tmp_path, monkeypatch):
     check_the_refit_waits_for_the_folds(monkeypatch, household_model.acceptance_check, cramped, tmp_path)
+
+
+def test_a_wide_feature_array_is_not_fused_into_one_method(spark):
+    rows = spark.range(2).select(learners.feature_array([f"id + {shift}" for shift in range(80)]).alias("features"))
+    assert rows.dtypes == [("features", "array<float>")]
+    assert [row.features for row in rows.collect()] == [list(range(80)), list(range(1, 81))]
+    assert rows._jdf.queryExecution().executedPlan().nodeName() == "Project"

@@ -65,3 +65,16 @@ def test_totals_of_strata_are_those_of_their_rows(monkeypatch, n_weights, depth)
     kinds = [(BOOSTED, (1, 0, 0)), (BOOSTED, (LEFT_OUT, 0, 1)), (FOREST, (0, 1, 2)), (FOREST, (LEFT_OUT, 0, 1))]
     fits = [Fit(f"fit_{fold}", settings, fold=fold, targets=targets) for fold, (settings, targets) in enumerate(kinds)]
     assert_totals([Growth(fit, N_FEATURES, random_tree(depth, fit.fold)) for fit in fits], random_rows(n_weights))
+
+
+def test_a_node_that_several_forests_have_is_counted_once(monkeypatch):
+    histograms, counted = tallies.ForestRows._histograms, []
+
+    def noting(own: tallies.ForestRows, rows: np.ndarray, *rest: np.ndarray) -> np.ndarray:
+        counted.extend(rows)
+        return histograms(own, rows, *rest)
+
+    monkeypatch.setattr(tallies.ForestRows, "_histograms", noting)
+    fits = [Fit(f"fit_{fold}", FOREST | {"bootstrap": False}, fold=fold) for fold in range(5)]
+    assert_totals([Growth(fit, N_FEATURES, random_tree(3)) for fit in fits], random_rows(n_weights=3))
+    assert sorted(counted) == list(range(N_ROWS))
