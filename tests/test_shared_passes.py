@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bagframe.domain import PROBABILITIES
 from bagframe.functions.weights import CANDIDATE_CLASS_WEIGHTS, weightings
-from bagframe.models import learners, recipes, trees
+from bagframe.models import ensemble, learners, recipes, trees
 from bagframe.models.ensemble import held_out_blend
 from bagframe.models.validation import Recipe, cross_validation
 
@@ -132,3 +132,14 @@ def test_boosted_trees_and_a_forest_share_their_passes(sharing, monkeypatch):
     boosted, forest, blend = (np.stack(blended[name]) for name in ("p_boosted", "p_forest", "p_blend"))
     assert np.allclose(blend, (boosted + forest) / 2) and not np.allclose(boosted, forest)
     assert np.allclose(blend.sum(axis=1), 1) and (blend.argmax(axis=1) == blended.y_true).mean() > 0.5
+
+
+def test_members_that_share_their_passes_are_blended_without_a_join(sharing, monkeypatch):
+    sharing.conf.set("spark.bagframe.model.boostedTrees", '{"maxIter": 1}')
+    sharing.conf.set("spark.bagframe.model.forest", '{"numTrees": 2, "maxDepth": 2}')
+    members = [recipes.three_classes(learner, recipes.balanced) for learner in ensemble.MEMBERS.values()]
+    with cross_validation(noisy_rows(sharing).withColumnRenamed("id", "row_id"), "row_id") as validation:
+        joined = ensemble.blend_members(*validation.held_out(*members), key="row_id").drop("y_pred")
+        monkeypatch.setattr(type(joined), "join", lambda *_: pytest.fail("The members were joined"))
+        blended = held_out_blend(validation)
+    assert blended.dtypes == joined.dtypes and sorted(blended.collect()) == sorted(joined.collect())
