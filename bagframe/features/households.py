@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from bagframe.domain import DEGREE_LEVEL, FEW_VALUED, FULL_TIME_HOURS, INTERVIEW_YEAR, MANY_VALUED
 from bagframe.operators.counts import value_counts
 from bagframe.operators.joins import HotKeys
+from bagframe.operators.packed_texts import PackedTexts
+from bagframe.settings import PLAIN_TEXT_ROWS
 
 AGE = f"({INTERVIEW_YEAR}D - year_of_birth)"
 FULL_TIME = f"hours_per_week >= {FULL_TIME_HOURS}"
@@ -127,17 +129,27 @@ def _first_longest_run(ascending: str) -> str:
 
 
 def _from_lists(members: DataFrame, statistics: Sequence[str]) -> DataFrame:
-    """Each member is shuffled once. A frequency table would have nearly a row for each member and column."""
+    """Each member is shuffled once. A frequency table would have nearly a row for each member and column.
+
+    Spark sorts the members to list them, and spills what does not fit, so those of a large table go without text.
+    """
+    is_large = members.count() > PLAIN_TEXT_ROWS.get(members.sparkSession)
+    texts = PackedTexts.of(members) if is_large else PackedTexts({})
+    if texts.columns:
+        members = members.withColumn("texts", F.expr(texts.packed())).drop(*texts.columns)
 
     def formula(name: str) -> str:
-        values = f"members.{COUNTED_COLUMNS[name]}"
+        column = COUNTED_COLUMNS[name]
+        values = f"members.{column}"
+        if column in texts.columns:
+            values = f"transform(members.texts, number -> {texts.unpacked(column, 'number')})"
         if name in DISTINCT_COUNTS:
             return f"bigint(size(array_compact(array_distinct({values})))) as {name}"
         if name in MODES:
             return f"{_first_longest_run(f'sort_array(cast({values} as array<string>))')} as {name}"
         return f"size(filter({values}, level -> level * n_levels < level_total)) / size(members) as {name}"
 
-    aggregates = [F.collect_list(F.struct(*_counted_columns(statistics))).alias("members")]
+    aggregates = [F.collect_list(F.struct(*members.drop("bag_id").columns)).alias("members")]
     if BELOW_MEAN_EDUCATION in statistics:
         level = COUNTED_COLUMNS[BELOW_MEAN_EDUCATION]
         aggregates += [F.count(level).alias("n_levels"), F.sum(level).alias("level_total")]

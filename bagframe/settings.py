@@ -25,6 +25,9 @@ HOT_KEY_ROWS = Setting("spark.bagframe.hotKeyRows", 10_000)
 # Running totals use plain windows on a table of at most this many rows, and ranges of rows beyond it.
 WINDOW_ROWS = Setting("spark.bagframe.windowRows", 500_000)
 
+# On a table of more rows than this, the texts of a household's members are packed into a number for their shuffle.
+PLAIN_TEXT_ROWS = Setting("spark.bagframe.plainTextRows", 250_000)
+
 # The neighbour search compares vectors in cells of about this many.
 CELL_POINTS = Setting("spark.bagframe.cellPoints", 2_500)
 
